@@ -4,13 +4,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_document(text: Column) -> Column:
-    """A JSON text as a variant, or null if it is cut off or malformed.
+def enveloped(text: Column, key: str) -> Column:
+    """A JSON text as the value of `key` in an object that ends with `"complete": true`.
 
-    Spark stops reading after the first value. Wrapping the text in an object makes anything after it an error.
+    Spark's parsers stop after the first value. Inside the envelope, anything that follows it is an error.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}')))
-    return F.try_variant_get(wrapped, "$.document", "variant")
+    return F.concat(F.lit(f'{{"{key}":'), text, F.lit(',"complete":true}'))
+
+
+def parse_document(text: Column, path: str = "") -> Column:
+    """A JSON text as a variant, or just its part at a path such as `.a.b`. Null if it is cut off or malformed."""
+    return F.try_variant_get(F.try_parse_json(enveloped(text, "document")), f"$.document{path}", "variant")
 
 
 def string_at(document: Column, path: str) -> Column:

@@ -42,6 +42,12 @@ def time_slot(time: Column, seconds: int) -> Column:
     return F.floor(F.unix_seconds(time) / seconds)
 
 
+def utc_text(time: Column) -> Column:
+    """The UTC time as `2023-05-25 08:30:00`, with a fraction of a second only if there is one."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch).cast("string")
+
+
 def utc_day(time: Column) -> Column:
     """The UTC date."""
     return F.date_from_unix_date(time_slot(time, DAY).cast("int"))

@@ -13,7 +13,8 @@ from forecourt.session import stored
 def listing_segments(cards: DataFrame, n_segments: int = 8, seed: int = 1) -> DataFrame:
     """Each priced listing with its `segment`, from k-means on the standardised year, log mileage and log price."""
     listings = stored(priced_listings(cards), "listings")
-    if listings.isEmpty():
+    # Spark's k-means needs two different points to start from.
+    if not any(listings.agg(*(F.min(name) < F.max(name) for name in ("year", "miles", "price_usd"))).first()):
         return listings.withColumn("segment", F.lit(0))
     points = listings.withColumn("point", array_to_vector(F.array("year", F.log1p("miles"), F.ln("price_usd"))))
     scaled = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points).transform(points)

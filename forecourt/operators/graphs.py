@@ -55,7 +55,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return join_lookup(members, components, ["leader"]).drop("leader")
 
 
-def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def page_rank(
+    edges: DataFrame, iterations: int = 20, damping: float = 0.85, links_per_shard: int = LINKS_PER_SHARD
+) -> DataFrame:
     """Each `node` with its `in_links`, `out_links` and PageRank `score`. Repeated edges and loops are ignored."""
     edges = stored(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(), "edges")
     ends = edges.select(F.posexplode(F.array("src", "dst")).alias("is_target", "node"))
@@ -64,7 +66,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     )
     nodes = stored(degrees, "nodes")
     n_nodes = max(nodes.count(), 1)
-    n_shards = F.ceil(F.col("out_links") / LINKS_PER_SHARD)
+    n_shards = F.ceil(F.col("out_links") / links_per_shard)
 
     # The links keep their partitioning in the cache, so only the scores are shuffled to meet them.
     links = (

@@ -22,11 +22,12 @@ from pyspark.sql.types import ArrayType, DataType
 
 from forecourt.schemas import FLAG, TEXT, table
 
-_TAG_BODY = r"""((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""
+# Markup is a script with its content, a tag, a comment, a tag cut off by the end of the page, or a declaration.
+_TAG_BODY = r"""((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>"""
 _MARKUP = re.compile(
     rf"<(?:(?i:(script|style))(?=[\s/>]){_TAG_BODY}(.*?)(?:</(?i:\1)[^>]*+>|\Z)"
     rf"|(/?[a-zA-Z][^\s/>]*+){_TAG_BODY}"
-    r"|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)",
+    r"|!--.*?(?:-->|\Z)|/?[a-zA-Z].*+|[!?/][^>]*+>?)",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")

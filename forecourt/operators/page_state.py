@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.json_values import integer_at, list_at, parse_document
 from forecourt.operators.frames import with_column_once
 
-STATE_PATH = "$.props.initialState.advert"
+STATE_PATH = ".props.initialState.advert"
 
 
 def _identity(advert: Column) -> Column:
@@ -23,9 +23,7 @@ def _is_complete(identity: Column) -> Column:
 
 
 def _usable_states(cards: DataFrame) -> DataFrame:
-    states = with_column_once(
-        cards, "state", F.try_variant_get(parse_document(F.col("page_state")), STATE_PATH, "variant")
-    )
+    states = with_column_once(cards, "state", parse_document(F.col("page_state"), STATE_PATH))
     advert = F.try_variant_get("state", "$.advert", "variant")
     parts = F.struct(
         advert.alias("advert"),

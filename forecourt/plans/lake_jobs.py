@@ -9,8 +9,8 @@ from forecourt.operators import site_a
 from forecourt.operators.cards import CLEAN_TABLES, card_direct, rejected_cards, selected_tables, tokenize, with_lineage
 from forecourt.operators.pages import PARSED, cards_of
 from forecourt.session import session_settings, stored
-from forecourt.sources.card_files import CardFolder, listing_settings, read_cards
-from forecourt.sources.dispositions import KEEP, archive_files, file_dispositions, list_card_files
+from forecourt.sources.card_files import CardFolder, listing_settings, parse_card_files, read_card_files
+from forecourt.sources.dispositions import KEEP, archive_files, file_dispositions, with_empty_files
 from forecourt.sources.lake import Lake
 
 # A card that was rebuilt from a stored page has this, followed by the page's id, as its file name.
@@ -37,20 +37,16 @@ def load_lake(cards: DataFrame, lake: Lake, load_time: datetime, selection: str
     return tokens
 
 
-def write_dispositions(tokens: DataFrame, source: CardFolder, lake: Lake, on_valid: str, on_rejected: str) -> None:
-    """Write the manifest for the files that gave these cards, and for the files that hold nothing."""
-    empty_files = list_card_files(lake.spark, source).where(F.col("n_bytes") == 0)
-    lake.write({"file_dispositions": file_dispositions(tokens, empty_files, on_valid, on_rejected)})
-
-
 def batch_etl(
     source: CardFolder, lake: Lake, load_time: datetime, on_valid: str = KEEP, on_rejected: str = KEEP
 ) -> None:
     """Replace the lake's tables by those of all cards in the landing folder. By default the files stay in place."""
+    files = read_card_files(lake.spark, source)
     with session_settings(lake.spark, listing_settings(lake.spark)):
-        tokens = load_lake(read_cards(lake.spark, source), lake, load_time)
+        tokens = load_lake(parse_card_files(files), lake, load_time)
     if (on_valid, on_rejected) != (KEEP, KEEP):
-        write_dispositions(tokens, source, lake, on_valid, on_rejected)
+        manifest = file_dispositions(tokens, with_empty_files(files, source), on_valid, on_rejected)
+        lake.write({"file_dispositions": manifest})
         archive_files(lake.read("file_dispositions"), source.base)
 
 

@@ -26,9 +26,9 @@ def card_direct(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Data
 
 
 def write_csv_table(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """Export the raw table as CSV, with its lists as JSON."""
+    """Export the raw table as CSV, with its lists as JSON. Missing text comes back as ''."""
     raw = cards.card_direct(_loaded_cards(spark, data_dir, now))
-    return flatten_lists(materialize(raw, scratch_folder(spark, "csv-export"), "csv"))
+    return flatten_lists(materialize(raw, scratch_folder(spark, "csv-export"), "csv")).fillna("")
 
 
 def write_landing(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:

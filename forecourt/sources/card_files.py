@@ -6,13 +6,14 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from forecourt import schemas
+from forecourt.functions.json_values import enveloped
 from forecourt.functions.prices import price_range, scraped_price
 from forecourt.functions.text import first_word, normalize_nested, replace_text
 from forecourt.functions.urls import LANDING_FOLDER
-from forecourt.functions.utc import as_utc
+from forecourt.functions.utc import as_utc, utc_text
 from forecourt.operators.frames import with_column_once
 from forecourt.operators.outcomes import can_land
 from forecourt.session import session_settings
@@ -62,17 +63,15 @@ def parse_card_files(files: DataFrame) -> DataFrame:
     exactly one card gives a corrupt row, whose card fields are all null. Other columns are passed on.
     """
     as_written = schemas.table(schemas.CARD[:-1], scrap_date=schemas.TEXT)
-    envelope = schemas.table(cards=ArrayType(as_written), malformed=schemas.TEXT)
-    # Spark stops reading after the first JSON value. Inside a list, anything that follows it is noticed.
-    wrapped = F.concat(F.lit('{"cards":['), "content", F.lit("]}"))
+    envelope = schemas.table(card=as_written, complete=schemas.FLAG, malformed=schemas.TEXT)
     options = {"columnNameOfCorruptRecord": "malformed", "allowNonNumericNumbers": "false"}
     filled = files.where(first_word(F.col("content")).isNotNull())
-    parsed = with_column_once(filled, "parsed", F.from_json(wrapped, envelope, options))
+    parsed = with_column_once(filled, "parsed", F.from_json(enveloped(F.col("content"), "card"), envelope, options))
 
-    card = F.get("parsed.cards", 0)
+    card = F.col("parsed.card")
     time_text = card["scrap_date"]
     time = F.when(time_text.rlike(CARD_TIME_SHAPE), F.concat(time_text, F.lit("Z")).try_cast(schemas.TIME))
-    is_one_card = F.col("parsed.malformed").isNull() & card.isNotNull() & (F.array_size("parsed.cards") == 1)
+    is_one_card = F.col("parsed.malformed").isNull() & card.isNotNull() & F.col("parsed.complete").isNotNull()
     readable = is_one_card & (time_text.isNull() | time.isNotNull())
     fields = {name: card[name] for name in schemas.CARD.names} | {"scrap_date": time}
     return with_column_once(parsed, "corrupt", ~readable).select(
@@ -93,25 +92,30 @@ def _text_options(folder: CardFolder) -> dict[str, bool]:
     return {"wholetext": not folder.json_lines, "recursiveFileLookup": True}
 
 
-def _cards_in(texts: DataFrame, folder: CardFolder) -> DataFrame:
+def _records_in(texts: DataFrame, folder: CardFolder) -> DataFrame:
     located = with_column_once(texts, "file_path", _relative_path(texts.sparkSession, folder.base))
     depth = len(folder.subfolder.split("/")) + len(FOLDER_LEVELS) + 1
     holds_lines = F.substring_index("file_path", "/", -1).startswith("part-")
     records = F.when(holds_lines, F.split("value", "\n")).otherwise(F.array("value"))
     in_place = located.where(F.size(F.split("file_path", "/")) == depth)
-    return parse_card_files(in_place.select("file_path", F.explode(records).alias("content")))
+    return in_place.select("file_path", F.explode(records).alias("content"))
+
+
+def read_card_files(spark: SparkSession, folder: CardFolder) -> DataFrame:
+    """The `file_path` and unparsed `content` of every record in a landing folder."""
+    with session_settings(spark, listing_settings(spark)):
+        return _records_in(spark.read.format("text").options(**_text_options(folder)).load(folder.path), folder)
 
 
 def read_cards(spark: SparkSession, folder: CardFolder) -> DataFrame:
     """All cards in a landing folder, as `parse_card_files` gives them."""
-    with session_settings(spark, listing_settings(spark)):
-        return _cards_in(spark.read.format("text").options(**_text_options(folder)).load(folder.path), folder)
+    return parse_card_files(read_card_files(spark, folder))
 
 
-def read_card_stream(spark: SparkSession, folder: CardFolder, max_files: int = 100) -> DataFrame:
-    """Present and future cards of a landing folder, from at most `max_files` files per micro-batch."""
+def read_card_file_stream(spark: SparkSession, folder: CardFolder, max_files: int = 100) -> DataFrame:
+    """`read_card_files` as a stream of present and future files, at most `max_files` per micro-batch."""
     reader = spark.readStream.format("text").options(maxFilesPerTrigger=max_files, maxFileAge=NO_AGE_LIMIT)
-    return _cards_in(reader.options(**_text_options(folder)).load(folder.path), folder)
+    return _records_in(reader.options(**_text_options(folder)).load(folder.path), folder)
 
 
 def run_name(start: datetime) -> str:
@@ -133,8 +137,8 @@ def landable_cards(cards: DataFrame) -> DataFrame:
 def write_landing(cards: DataFrame, folder: CardFolder, run: str, mode: str = "overwrite") -> None:
     """Land cards as JSON Lines, with plain spaces, by their `year` and `price_range`. Other runs are not touched."""
     plain = cards.withColumns({field.name: normalize_nested(F.col(field.name), field.dataType) for field in cards.schema})
-    options = CARD_TIMES | {"ignoreNullFields": "false"}
-    write_table(plain, f"{folder.path}/run={run}", "json", mode, FOLDER_LEVELS[1:], options)
+    dated = plain.withColumn("scrap_date", utc_text(F.col("scrap_date")))
+    write_table(dated, f"{folder.path}/run={run}", "json", mode, FOLDER_LEVELS[1:], {"ignoreNullFields": "false"})
 
 
 def read_landing(spark: SparkSession, folder: CardFolder, schema: StructType = schemas.CARD) -> DataFrame:

@@ -81,6 +81,12 @@ def list_card_files(spark: SparkSession, folder: CardFolder) -> DataFrame:
     return _descend(years, base_uri, levels=2).where(F.col("n_bytes").isNotNull())
 
 
+def with_empty_files(files: DataFrame, folder: CardFolder) -> DataFrame:
+    """The `file_path` of the files that were read, and of the folder's empty files, which no reader reports."""
+    empty_files = list_card_files(files.sparkSession, folder).where(F.col("n_bytes") == 0)
+    return files.select("file_path").unionByName(empty_files.select("file_path"))
+
+
 def archive_files(dispositions: DataFrame, base: str) -> None:
     """Move the files that a manifest marks for archiving, replacing any file at the target.
 

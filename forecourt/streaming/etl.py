@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators.cards import batch_counts, card_tokenized, tokenize
-from forecourt.plans.lake_jobs import load_lake, write_dispositions
+from forecourt.plans.lake_jobs import load_lake
 from forecourt.session import session_settings
-from forecourt.sources.card_files import CardFolder, listing_settings, read_card_stream
-from forecourt.sources.dispositions import KEEP, archive_files
+from forecourt.sources.card_files import CardFolder, listing_settings, parse_card_files, read_card_file_stream
+from forecourt.sources.dispositions import KEEP, archive_files, file_dispositions, with_empty_files
 from forecourt.sources.lake import Lake, preview_tables
 from forecourt.sources.warehouse import Warehouse, load_warehouse_batch
 from forecourt.streaming.runner import Schedule
@@ -51,7 +51,7 @@ def _log_counts(tokens: DataFrame, lake: Lake, batch_id: int) -> None:
     log.info("Batch %d: %d valid and %d rejected cards", batch_id, *lake.read("batch_counts").first())
 
 
-def write_micro_batch(cards: DataFrame, batch_id: int, stream_id: str, settings: StreamSettings) -> None:
+def write_micro_batch(files: DataFrame, batch_id: int, stream_id: str, settings: StreamSettings) -> None:
     """Store one micro-batch, and only then move its files. Any failure fails the batch, which is later replayed.
 
     The batch's entry in `batch_counts` is written last and marks it as stored. A replay before that point
@@ -59,14 +59,16 @@ def write_micro_batch(cards: DataFrame, batch_id: int, stream_id: str, settings:
     """
     lake = settings.lake.batch(stream_id, batch_id)
     if not lake.is_written("batch_counts"):
-        tokens = load_lake(cards, lake, settings.load_time or datetime.now(UTC), settings.tables)
+        tokens = load_lake(parse_card_files(files), lake, settings.load_time or datetime.now(UTC), settings.tables)
         if settings.preview:
             preview_tables(lake.read("card_direct"), settings.tables)
         if settings.warehouse:
             typed = lake.read("card_tokenized") if lake.is_written("card_tokenized") else card_tokenized(tokens)
             load_warehouse_batch(typed, settings.warehouse, settings.warehouse_table, stream_id, batch_id)
         if not settings.keeps_files:
-            write_dispositions(tokens, settings.source, lake, settings.on_valid, settings.on_rejected)
+            all_files = with_empty_files(files, settings.source)
+            manifest = file_dispositions(tokens, all_files, settings.on_valid, settings.on_rejected)
+            lake.write({"file_dispositions": manifest})
         _log_counts(tokens, lake, batch_id)
     if not settings.keeps_files:
         archive_files(lake.read("file_dispositions"), settings.source.base)
@@ -75,8 +77,8 @@ def write_micro_batch(cards: DataFrame, batch_id: int, stream_id: str, settings:
 def _start(settings: StreamSettings, handle: Callable[[DataFrame, int, str, StreamSettings], None]) -> StreamingQuery:
     spark = settings.lake.spark
     stream_id = settings.schedule.stream_id(spark)
-    cards = read_card_stream(spark, settings.source, settings.max_files)
-    writer = cards.writeStream.foreachBatch(lambda batch, batch_id: handle(batch, batch_id, stream_id, settings))
+    files = read_card_file_stream(spark, settings.source, settings.max_files)
+    writer = files.writeStream.foreachBatch(lambda batch, batch_id: handle(batch, batch_id, stream_id, settings))
     with session_settings(spark, listing_settings(spark)):
         return settings.schedule.start(spark, writer)
 
@@ -86,8 +88,8 @@ def stream_etl(settings: StreamSettings) -> StreamingQuery:
     return _start(settings, write_micro_batch)
 
 
-def _count_micro_batch(cards: DataFrame, batch_id: int, stream_id: str, settings: StreamSettings) -> None:
-    _log_counts(tokenize(cards), settings.lake.batch(stream_id, batch_id), batch_id)
+def _count_micro_batch(files: DataFrame, batch_id: int, stream_id: str, settings: StreamSettings) -> None:
+    _log_counts(tokenize(parse_card_files(files)), settings.lake.batch(stream_id, batch_id), batch_id)
 
 
 def stream_batch_counts(settings: StreamSettings) -> StreamingQuery:
