@@ -43,9 +43,11 @@ def time_slot(time: Column, seconds: int) -> Column:
 
 
 def utc_text(time: Column) -> Column:
-    """The UTC time as `2023-05-25 08:30:00`, with a fraction of a second only if there is one."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch).cast("string")
+    """The UTC time as `2023-05-25 08:30:00`, followed by six digits of microseconds only if there are any."""
+    micros = F.unix_micros(time)
+    text = F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz")).cast("string")
+    padded = F.rpad(text, len("2023-05-25 08:30:00.000000"), "0")
+    return F.when(micros % MICROS_PER_SECOND == 0, text).otherwise(padded)
 
 
 def utc_day(time: Column) -> Column:
