@@ -1,195 +1,142 @@
 """Pull raw values out of a column of HTML.
 
-Spark has no function for markup that is not well-formed XML, so this one step runs in Python, on Arrow
-batches. It only locates elements; what they mean is decided afterwards with native expressions.
+Spark has no function for markup that is not well-formed XML, so this one step works on Arrow batches inside
+the tasks. It only locates elements; what they mean is decided afterwards with native expressions.
 
 A selector is a series of `tag.class`, `.class`, `tag#id` or `tag` steps, separated by spaces. Each step
 takes the first match inside the previous one.
 """
 
-import re
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Callable, Iterator
-from html import unescape
-from html.entities import html5
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType
 
+from forecourt.operators.tags import Tags
 from forecourt.schemas import FLAG, TEXT, table
 
-# Markup is a script with its content, a tag, a comment, a tag cut off by the end of the page, or a declaration.
-_TAG_BODY = r"""((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>"""
-_MARKUP = re.compile(
-    rf"<(?:(?i:(script|style))(?=[\s/>]){_TAG_BODY}(.*?)(?:</(?i:\1)[^>]*+>|\Z)"
-    rf"|(/?[a-zA-Z][^\s/>]*+){_TAG_BODY}"
-    r"|!--.*?(?:-->|\Z)|/?[a-zA-Z].*+|[!?/][^>]*+>?)",
-    re.DOTALL,
-)
-_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_ENTITY = re.compile(r"&(#\w+;?|\w+[;=]?)")
-
-# From the HTML standard: elements without content, and the open elements that a start tag closes.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-IMPLIED_ENDS = {
-    "p": {"p"},
-    "li": {"li", "p"},
-    "dt": {"dt", "dd", "p"},
-    "dd": {"dt", "dd", "p"},
-    "td": {"td", "th", "p"},
-    "th": {"td", "th", "p"},
-    "tr": {"tr", "td", "th", "p"},
-}
-
-
-def _attribute(tag_body: str, name: str) -> str | None:
-    for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(tag_body):
-        if key.lower() == name:
-            # Only whole entities are decoded here, so a query string such as `?a=1&copy=2` survives.
-            return _ENTITY.sub(
-                lambda entity: unescape(entity[0]) if entity[1] in html5 or entity[1][0] == "#" else entity[0],
-                double_quoted or single_quoted or bare,
-            )
-    return None
-
-
-class Page:
-    """One page as a flat list of tags. An element is the position of its start tag; 0 is the page itself."""
-
-    def __init__(self, html: str) -> None:
-        parts = [None] * 5 + _MARKUP.split(html)
-        self.scripts, self.text_after = parts[2::6], parts[5::6]
-        self.tags = [(tag or script or "").lower() for script, tag in zip(parts[0::6], parts[3::6])]
-        self.bodies = [body or script or "" for script, body in zip(parts[1::6], parts[4::6])]
-        self.ends = self._find_ends()
-        self._matches: dict[str, list[int]] = {}
-
-    def _find_ends(self) -> list[int]:
-        tags, ends = self.tags, [len(self.tags)] * len(self.tags)
-        stack, depth = [0], defaultdict(int)
-        for position, tag in enumerate(tags):
-            if not tag:
-                continue
-            if tag[0] == "/":
-                name = tag[1:]
-                remaining = depth[name] - 1
-                while depth[name] > remaining >= 0:
-                    ends[element := stack.pop()] = position
-                    depth[tags[element]] -= 1
-            elif tag in VOID_TAGS or self.scripts[position] is not None:
-                ends[position] = position
-            else:
-                while tag in IMPLIED_ENDS and tags[stack[-1]] in IMPLIED_ENDS[tag]:
-                    ends[element := stack.pop()] = position
-                    depth[tags[element]] -= 1
-                stack.append(position)
-                depth[tag] += 1
-        return ends
-
-    def _matching(self, step: str) -> list[int]:
-        tag, marker, token = step.partition("#" if "#" in step else ".")
-        if not marker:
-            return [position for position, name in enumerate(self.tags) if name == tag]
-        return [
-            position
-            for position, body in enumerate(self.bodies)
-            if token in body
-            and tag in ("", self.tags[position])
-            and token in (_attribute(body, "id" if marker == "#" else "class") or "").split()
-        ]
-
-    def find(self, element: int, step: str) -> list[int]:
-        """The elements inside `element` that match one selector step, in page order."""
-        if step not in self._matches:
-            self._matches[step] = self._matching(step)
-        found = self._matches[step]
-        return found[bisect_left(found, element + 1) : bisect_left(found, self.ends[element])]
-
-    def text_nodes(self, element: int) -> list[str]:
-        """The runs of text inside an element, with entities decoded."""
-        if self.scripts[element] is not None:
-            return [self.scripts[element]]
-        return [unescape(text) for text in self.text_after[element : self.ends[element]] if text]
-
-    def next_sibling(self, element: int) -> int | None:
-        """The tag that follows the end of an element."""
-        skipped = ("", "/" + self.tags[element])
-        return next((at for at in range(self.ends[element], len(self.tags)) if self.tags[at] not in skipped), None)
+# Enough pages to spread the cost of an array operation, and few enough to stay near the processor's caches.
+PAGES_PER_STEP = 2_000
 
 
 class Value(NamedTuple):
-    """How to read a value from an element, and the Spark type of the result."""
+    """How to read one value from each of an array of elements, and the Spark type of the result."""
 
     data_type: DataType
-    read: Callable[[Page, int], Any]
+    read: Callable[[Tags, np.ndarray], pa.Array]
 
 
-EXISTS = Value(FLAG, lambda page, element: True)
-FULL_TEXT = Value(TEXT, lambda page, element: "".join(page.text_nodes(element)))
-TRIMMED_TEXT = Value(TEXT, lambda page, element: "".join(page.text_nodes(element)).strip())
-PIECES = Value(ArrayType(TEXT), lambda page, element: list(filter(None, map(str.strip, page.text_nodes(element)))))
+def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges, one range after another, and the offsets at which the ranges begin and end."""
+    sizes = np.maximum(stops - starts, 0)
+    offsets = np.append(0, np.cumsum(sizes))
+    return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1]), offsets
+
+
+def _kept(values: pa.Array, offsets: np.ndarray, keep: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(keep))[offsets], values.filter(keep))
+
+
+def _or_null(value: Value, tags: Tags, elements: np.ndarray, present: np.ndarray) -> pa.Array:
+    return value.read(tags, elements[present]).take(pa.array(np.cumsum(present) - 1, mask=~present))
+
+
+def _matches(tags: Tags, step: str) -> np.ndarray:
+    name, marker, word = step.partition("#" if "#" in step else ".")
+    if marker == ".":
+        found = tags.with_class(word)
+        return found[tags.names[found] == tags.number(name)] if name else found
+    found = np.flatnonzero(tags.names == tags.number(name))
+    return found[np.asarray(tags.attribute(found, "id")) == word] if marker else found
+
+
+def _text_nodes(tags: Tags, elements: np.ndarray) -> pa.ListArray:
+    """The runs of text inside each element. Code is the text of its own element only."""
+    positions, offsets = _ranges(elements, tags.ends[elements])
+    is_own = positions == np.repeat(elements, np.diff(offsets))
+    return _kept(tags.text_after(positions), offsets, is_own | ~tags.is_code(positions))
+
+
+def _pieces(tags: Tags, elements: np.ndarray) -> pa.ListArray:
+    nodes = _text_nodes(tags, elements)
+    trimmed = pc.utf8_trim_whitespace(nodes.values)
+    return _kept(trimmed, nodes.offsets.to_numpy(), pc.binary_length(trimmed).to_numpy() > 0)
+
+
+EXISTS = Value(FLAG, lambda tags, elements: pa.repeat(True, len(elements)))
+FULL_TEXT = Value(TEXT, lambda tags, elements: pc.binary_join(_text_nodes(tags, elements), ""))
+TRIMMED_TEXT = Value(TEXT, lambda tags, elements: pc.utf8_trim_whitespace(FULL_TEXT.read(tags, elements)))
+PIECES = Value(ArrayType(TEXT), _pieces)
 
 
 def attribute(name: str) -> Value:
     """An attribute of the element, or null if it has none of that name."""
-    return Value(TEXT, lambda page, element: _attribute(page.bodies[element], name))
+    return Value(TEXT, lambda tags, elements: tags.attribute(elements, name))
 
 
 def record(**values: Value) -> Value:
     """Several values of one element, as a struct."""
-    readers = [value.read for value in values.values()]
-    data_type = table(**{name: value.data_type for name, value in values.items()})
-    return Value(data_type, lambda page, element: tuple([read(page, element) for read in readers]))
+
+    def read(tags: Tags, elements: np.ndarray) -> pa.Array:
+        return pa.StructArray.from_arrays([value.read(tags, elements) for value in values.values()], list(values))
+
+    return Value(table(**{name: value.data_type for name, value in values.items()}), read)
 
 
 def first(selector: str, value: Value = FULL_TEXT) -> Value:
     """A value of the first element that matches, or null without one."""
-    steps = selector.split()
+    if not selector:
+        return value
+    container, _, step = selector.rpartition(" ")
 
-    def read(page: Page, element: int) -> Any:
-        for step in steps:
-            found = page.find(element, step)
-            if not found:
-                return None
-            element = found[0]
-        return value.read(page, element)
+    def read(tags: Tags, elements: np.ndarray) -> pa.Array:
+        matches = np.append(_matches(tags, step), len(tags.ends))
+        following = matches[np.searchsorted(matches, elements, "right")]
+        return _or_null(value, tags, following, following < tags.ends[elements])
 
-    return Value(value.data_type, read)
+    return first(container, Value(value.data_type, read))
 
 
 def each(selector: str, value: Value = FULL_TEXT) -> Value:
     """A value of every match of the last step, or null if an earlier step finds nothing."""
     container, _, step = selector.rpartition(" ")
 
-    def read(page: Page, element: int) -> list:
-        return [value.read(page, found) for found in page.find(element, step)]
+    def read(tags: Tags, elements: np.ndarray) -> pa.Array:
+        matches = _matches(tags, step)
+        inside, offsets = _ranges(*np.searchsorted(matches, [elements + 1, tags.ends[elements]]))
+        return pa.ListArray.from_arrays(offsets, value.read(tags, matches[inside]))
 
     return first(container, Value(ArrayType(value.data_type), read))
 
 
-def sibling(tag: str, value: Value) -> Value:
-    """A value of the next sibling if it has this tag, else null."""
+def sibling(name: str, value: Value) -> Value:
+    """A value of the next sibling if it has this tag name, else null."""
 
-    def read(page: Page, element: int) -> Any:
-        following = page.next_sibling(element)
-        return value.read(page, following) if following and page.tags[following] == tag else None
+    def read(tags: Tags, elements: np.ndarray) -> pa.Array:
+        following = tags.next_siblings(elements)
+        return _or_null(value, tags, following, tags.names[following] == tags.number(name))
 
     return Value(value.data_type, read)
 
 
+def select(html: pa.Array, value: Value) -> pa.Array:
+    """A value of each page. Null HTML gives null."""
+    tags = Tags(html)
+    return _or_null(value, tags, tags.roots, np.asarray(html.is_valid()))
+
+
 def read_html(pages: DataFrame, value: Value, name: str) -> DataFrame:
-    """Replace the `html` column by a column `name` that holds `value`. Null HTML gives null."""
+    """Replace the `html` column by a column `name` that holds `value`."""
     kept = [field for field in pages.schema if field.name != "html"]
-    kept_names = [field.name for field in kept]
-    arrow_type = to_arrow_type(value.data_type)
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [None if html is None else value.read(Page(html), 0) for html in batch["html"].to_pylist()]
-            yield batch.select(kept_names).append_column(name, pa.array(found, arrow_type))
+            for start in range(0, len(batch), PAGES_PER_STEP):
+                step = batch.slice(start, PAGES_PER_STEP)
+                yield step.drop_columns("html").append_column(name, select(step["html"], value))
 
     return pages.mapInArrow(read_batches, table(kept, **{name: value.data_type}))

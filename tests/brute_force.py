@@ -45,12 +45,14 @@ class Element:
 
 
 class TreeBuilder(HTMLParser):
-    def __init__(self):
+    def __init__(self, implied_ends: dict):
         super().__init__()
         self.root = self.open = Element("root")
-        self.in_text = False
+        self.in_text, self.implied_ends = False, implied_ends
 
     def handle_starttag(self, tag, attrs):
+        while self.open.tag in self.implied_ends.get(tag, ()):
+            self.open = self.open.parent
         element = Element(tag, attrs, self.open)
         self.open.children.append(element)
         self.open = self.open if tag in ("img", "br", "meta") else element
@@ -71,8 +73,8 @@ class TreeBuilder(HTMLParser):
         self.in_text = True
 
 
-def parse_html(html: str | None) -> Element:
-    builder = TreeBuilder()
+def parse_html(html: str | None, implied_ends: dict | None = None) -> Element:
+    builder = TreeBuilder(implied_ends or {})
     # By the HTML standard, a comment that is never closed runs to the end of the page.
     builder.feed(f"{html or ''}<!-- -->")
     builder.close()

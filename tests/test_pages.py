@@ -1,14 +1,17 @@
 """Stored pages become links and cards."""
 
 import json
+import random
 import time
 
+import pyarrow as pa
 import pytest
 
 from forecourt import schemas
 from forecourt.operators import page_state, site_a, site_b
-from forecourt.operators.markup import PIECES, Page, attribute, each, first, sibling
+from forecourt.operators.markup import PIECES, attribute, each, first, record, select, sibling
 from forecourt.operators.pages import cards_of, latest_pages
+from forecourt.operators.tags import IMPLIED_ENDS
 from forecourt.queries import pages as queries
 from forecourt.sources.tables import read_input
 from tests import brute_force
@@ -39,13 +42,27 @@ from tests.support import ORIGIN_A, ORIGIN_B, ago, assert_same_rows, frame, reco
     ],
 )
 def test_selecting_from_markup(html, value, expected):
-    assert value.read(Page(html), 0) == expected
+    assert select(pa.array([html]), value).to_pylist() == [expected]
+    assert select(pa.array(["<p", html, None, html]).slice(1), value).to_pylist() == [expected, None, expected]
+
+
+def test_a_batch_of_tag_soup_reads_as_the_standard_parser_reads_each_page():
+    # Made-up pages, so that tags are left open, crossed and stray in every way.
+    pick, names = random.Random(4), ["div", "b", "ul", "li", "p", "dt", "dd", "tr", "td"]
+    parts = [form.format(name) for name in names for form in ("<{0}>", "</{0}>", "<{0} class='a'>{0}</{0}>", " {0}")]
+    parts += ["<br>", "</br>", "<!-- <p> -->", "<script>'</p>'</script>", "<b title='>'>", "<i title='<b'>", "é &amp; "]
+    pages = ["".join(pick.choices(parts, k=pick.randrange(40))) for _ in range(3_000)]
+    steps = {name.strip("."): name for name in [*names, ".a"]}
+    found = select(pa.array(pages), record(**{key: each(step) for key, step in steps.items()}))
+    for html, texts in zip(pages, found.to_pylist(), strict=True):
+        root = brute_force.parse_html(html, IMPLIED_ENDS)
+        assert texts == {key: [element.text for element in root.all(step)] for key, step in steps.items()}, html
 
 
 @pytest.mark.parametrize("junk", ["<div>", "</div>", "<a ", '<a b="', "<!--", "<script>", "<", "<b></i>", "&", "</"])
 def test_hostile_markup_is_read_in_linear_time(junk):
     started = time.process_time()
-    first("div").read(Page(junk * 200_000), 0)
+    select(pa.array([junk * 200_000]), first("div"))
     assert time.process_time() - started < 5
 
 
