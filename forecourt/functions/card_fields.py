@@ -1,5 +1,7 @@
 """Typed attributes read out of the texts of a site A card. Malformed text gives null or '', never an error."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,7 +53,9 @@ def vin(labels: Column) -> Column:
 
 def usable_vin(text: Column) -> Column:
     """A VIN in upper case if it is 17 letters or digits and so can identify a car; otherwise null."""
-    return F.upper(F.regexp_substr(text, F.lit(r"^[A-Za-z0-9]{17}\z")))
+    # `upper` would have each executor spend seconds on loading Unicode tables that no VIN needs.
+    capitals = F.translate(text, ascii_lowercase, ascii_uppercase)
+    return F.when(text.rlike(r"^[A-Z0-9]{17}\z"), text).when(text.rlike(r"^[A-Za-z0-9]{17}\z"), capitals)
 
 
 def description_parts(description: Column) -> Column:

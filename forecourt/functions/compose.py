@@ -11,7 +11,7 @@ UNKNOWN_MPG = "0–0"
 
 
 def card_id(basics: Column) -> Column:
-    """The dealer's stock number, else the VIN, from the map of a page's basic facts."""
+    """The dealer's stock number, else the VIN, from a map or struct of a page's basic facts."""
     return F.coalesce(*(F.when(~basics[key].isin("", "-"), basics[key]) for key in ("stock #", "vin")))
 
 

@@ -12,22 +12,21 @@ def enveloped(text: Column, key: str) -> Column:
     return F.concat(F.lit(f'{{"{key}":'), text, F.lit(',"complete":true}'))
 
 
-def parse_document(text: Column, path: str = "") -> Column:
-    """A JSON text as a variant, or just its part at a path such as `.a.b`. Null if it is cut off or malformed."""
-    return F.try_variant_get(F.try_parse_json(enveloped(text, "document")), f"$.document{path}", "variant")
+def parse_document(text: Column) -> Column:
+    """A JSON text as a variant for `value_at`. Null if it is cut off or malformed."""
+    return F.try_parse_json(enveloped(text, "document"))
 
 
-def string_at(document: Column, path: str) -> Column:
-    """The value at a path if it is a JSON string, else null."""
-    value = F.try_variant_get(document, path, "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def value_at(document: Column, path: str, data_type: str = "variant") -> Column:
+    """The value at a path such as `a.b`, or null if there is none that fits the type."""
+    return F.try_variant_get(document, f"$.document.{path}", data_type)
 
 
-def integer_at(document: Column, path: str) -> Column:
-    """The value at a path if it spells a whole number, else null."""
-    return F.try_variant_get(document, path, "string").try_cast("long")
+def string_at(document: Column, path: str) -> Column:
+    """The value at a path if it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(value_at(document, path)) == "STRING", value_at(document, path, "string"))
 
 
-def list_at(document: Column, path: str) -> Column:
-    """The elements at a path if it holds a JSON list, else null."""
-    return F.try_variant_get(document, path, "array<variant>")
+def length_at(document: Column, path: str) -> Column:
+    """The number of elements at a path if it holds a JSON list, else null."""
+    return F.array_size(value_at(document, path, "array<boolean>"))

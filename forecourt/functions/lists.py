@@ -15,10 +15,16 @@ def map_keeping_last(entries: Column) -> Column:
     return F.map_from_entries(F.transform(F.array(entries), without_overridden)[0])
 
 
+def last_match(keys: Column, values: Column, key: str) -> Column:
+    """The element of `values` at the last place where `keys` holds the key, or null if it never does."""
+    from_end = F.array_position(F.reverse(keys), key).cast("int")
+    return F.get(values, F.size(values) - from_end)
+
+
 def until_first_null(values: Column) -> Column:
     """The elements before the first null one. A null array counts as empty."""
-    gap = F.array_position(F.transform(values, lambda value: value.isNull()), True).cast("int")
-    return F.when(gap > 0, F.slice(values, 1, gap - 1)).otherwise(F.coalesce(values, F.array()))
+    gaps = F.array_append(F.transform(values, lambda value: value.isNull()), True)
+    return F.coalesce(F.slice(values, 1, F.array_position(gaps, True).cast("int") - 1), F.array())
 
 
 def flat_gallery(gallery: Column) -> Column:
@@ -30,6 +36,7 @@ def flat_options(options: Column) -> Column:
     """Equipment as one text, `category: item|item; category: item`."""
 
     def flat_group(group: Column) -> Column:
-        return F.concat(F.coalesce(group["category"], F.lit("")), F.lit(": "), F.concat_ws("|", group["items"]))
+        parts = F.array(group["category"], F.array_join(group["items"], "|"))
+        return F.when(group.isNotNull(), F.array_join(parts, ": ", null_replacement=""))
 
-    return F.array_join(F.transform(F.array_compact(options), flat_group), "; ")
+    return F.array_join(F.transform(options, flat_group), "; ")

@@ -17,7 +17,7 @@ from forecourt.functions import card_fields, prices
 from forecourt.functions.text import is_missing
 from forecourt.functions.urls import ARCHIVE_FOLDER, relocated
 from forecourt.functions.utc import instant
-from forecourt.operators.frames import with_column_once
+from forecourt.operators.frames import built_once, with_column_once
 
 # The producer's name, as the lake's `source_id` spells it.
 SITE_A_PRODUCER = "site_a scrapper"
@@ -33,11 +33,10 @@ def with_lineage(cards: DataFrame, load_time: datetime, producer: str = SITE_A_P
     return cards.withColumns({"source_id": F.lit(producer), "dl_loaded_date": instant(load_time)})
 
 
-def tokenize(cards: DataFrame) -> DataFrame:
-    """Add every typed attribute to each card, valid or not. Spark computes only those that are used later."""
-    parsed = with_column_once(cards, "description_parts", card_fields.description_parts(F.col("description")))
+@built_once
+def _attributes() -> dict[str, Column]:
     price = prices.price_usd(F.col("price_primary"))
-    attributes = {
+    return {
         **card_fields.title_parts(F.col("title")),
         "price_usd": price,
         "price_range": prices.price_range(price),
@@ -48,13 +47,27 @@ def tokenize(cards: DataFrame) -> DataFrame:
         "vehicle_history_map": card_fields.vehicle_history_map(F.col("vehicle_history")),
         "source_file_name": relocated(F.col("input_file_name"), ARCHIVE_FOLDER),
     }
-    return parsed.withColumns(attributes).drop("description_parts")
 
 
+def tokenize(cards: DataFrame) -> DataFrame:
+    """Add every typed attribute to each card, valid or not. Spark computes only those that are used later."""
+    parsed = with_column_once(cards, "description_parts", card_fields.description_parts(F.col("description")))
+    return parsed.withColumns(_attributes()).drop("description_parts")
+
+
+def with_attributes(cards: DataFrame, *names: str) -> DataFrame:
+    """Add the named attributes of `tokenize`. The description is read only if one of them comes from it."""
+    if set(names) & set(schemas.DESCRIPTION_FIELDS.names):
+        return tokenize(cards).select(*cards.columns, *names)
+    return cards.withColumns({name: _attributes()[name] for name in names})
+
+
+@built_once
 def _failed_checks() -> dict[str, Column]:
     return {**{name: is_missing(F.col(name)) for name in REQUIRED_FIELDS}, "price_usd": F.col("price_usd").isNull()}
 
 
+@built_once
 def is_valid() -> Column:
     """Whether a tokenized card has all required fields and a price. Never null."""
     return ~reduce(or_, _failed_checks().values())
@@ -88,12 +101,15 @@ def card_direct(cards: DataFrame) -> DataFrame:
     return cards.select(schemas.CARD_DIRECT.names)
 
 
+@built_once
+def _history_columns() -> dict[str, Column]:
+    history = F.col("vehicle_history")
+    return {name: card_fields.vehicle_history_value(history, key) for name, key in card_fields.HISTORY_COLUMNS.items()}
+
+
 def with_history_columns(tokens: DataFrame) -> DataFrame:
     """Lift the well-known keys of the vehicle history into columns."""
-    history = F.col("vehicle_history")
-    return tokens.withColumns(
-        {name: card_fields.vehicle_history_value(history, key) for name, key in card_fields.HISTORY_COLUMNS.items()}
-    )
+    return tokens.withColumns(_history_columns())
 
 
 def card_tokenized(tokens: DataFrame, *extra_columns: str) -> DataFrame:

@@ -1,13 +1,35 @@
 """Small DataFrame helpers shared by the operators."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import lru_cache, reduce, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.lists import flat_gallery, flat_options
 
+T = TypeVar("T")
+
+
+def built_once(build: Callable[[], T]) -> Callable[[], T]:
+    """Keep the columns that a function builds for as long as the Spark context lives.
+
+    A large expression takes thousands of calls into the JVM, which every table and micro-batch would repeat.
+    """
+    per_context = lru_cache(maxsize=1)(lambda context: build())
+    return wraps(build)(lambda: per_context(SparkContext.getOrCreate()))
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a scan whose rows are slow to parse. One that fills the cores is not shuffled.
+
+    HTML and JSON compress so well that a table too small to be split can still hold minutes of work.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() < cores else df
+
 
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row.

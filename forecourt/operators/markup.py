@@ -70,6 +70,7 @@ def _pieces(tags: Tags, elements: np.ndarray) -> pa.ListArray:
 EXISTS = Value(FLAG, lambda tags, elements: pa.repeat(True, len(elements)))
 FULL_TEXT = Value(TEXT, lambda tags, elements: pc.binary_join(_text_nodes(tags, elements), ""))
 TRIMMED_TEXT = Value(TEXT, lambda tags, elements: pc.utf8_trim_whitespace(FULL_TEXT.read(tags, elements)))
+LOWER_CASE_TEXT = Value(TEXT, lambda tags, elements: pc.utf8_lower(TRIMMED_TEXT.read(tags, elements)))
 PIECES = Value(ArrayType(TEXT), _pieces)
 
 

@@ -6,37 +6,32 @@ A state is used whole or not at all: if any expected key is missing, the card gi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.json_values import integer_at, list_at, parse_document
+from forecourt.functions.json_values import length_at, parse_document, value_at
 from forecourt.operators.frames import with_column_once
 
-STATE_PATH = ".props.initialState.advert"
-
-
-def _identity(advert: Column) -> Column:
-    return F.struct(
-        integer_at(advert, "$.id").alias("id"), F.try_variant_get(advert, "$.publicUrl", "string").alias("publicUrl")
-    )
-
-
-def _is_complete(identity: Column) -> Column:
-    return identity["id"].isNotNull() & identity["publicUrl"].isNotNull()
+# Where the state keeps the page's own advert, and the list of similar ones.
+ADVERT = "props.initialState.advert.advert"
+SIMILAR = "props.initialState.advert.similarAdverts"
 
 
 def _usable_states(cards: DataFrame) -> DataFrame:
-    states = with_column_once(cards, "state", parse_document(F.col("page_state"), STATE_PATH))
-    advert = F.try_variant_get("state", "$.advert", "variant")
-    parts = F.struct(
-        advert.alias("advert"),
-        _identity(advert).alias("own"),
-        list_at(advert, "$.photos").alias("photos"),
-        list_at(advert, "$.properties").alias("properties"),
-        F.transform(list_at(F.col("state"), "$.similarAdverts"), _identity).alias("similar"),
-    )
+    state = F.col("state")
+    required = {
+        "advert_id": value_at(state, f"{ADVERT}.id", "string").try_cast("long"),
+        "public_url": value_at(state, f"{ADVERT}.publicUrl", "string"),
+        "n_photos": length_at(state, f"{ADVERT}.photos"),
+        "n_properties": length_at(state, f"{ADVERT}.properties"),
+        # Ids are read as text first, so that a fraction is refused rather than cut off.
+        "similar": value_at(state, SIMILAR, "array<struct<id: string, publicUrl: string>>").try_cast(
+            "array<struct<similar_id: long, similar_url: string>>"
+        ),
+    }
+    states = with_column_once(cards, "state", parse_document(F.col("page_state")))
     return (
-        with_column_once(states, "parts", parts)
-        .select("url", "scrap_date", "parts.*")
-        .where(_is_complete(F.col("own")) & F.col("photos").isNotNull() & F.col("properties").isNotNull())
-        .where(F.forall("similar", _is_complete))
+        with_column_once(states, "parts", F.struct(*(value.alias(name) for name, value in required.items())))
+        .select("url", "scrap_date", state, "parts.*")
+        .dropna(subset=list(required))
+        .where(F.forall("similar", lambda link: link["similar_id"].isNotNull() & link["similar_url"].isNotNull()))
     )
 
 
@@ -44,22 +39,17 @@ def extract_page_state(cards: DataFrame) -> DataFrame:
     """The advert, its photos and its properties as three JSON documents, each tagged with the advert's id and URL."""
 
     def tagged(name: str) -> Column:
-        return F.to_json(F.struct("own.id", "own.publicUrl", name)).alias(f"{name}_json")
+        tag = [F.col("advert_id").alias("id"), F.col("public_url").alias("publicUrl")]
+        return F.to_json(F.struct(*tag, value_at(F.col("state"), f"{ADVERT}.{name}").alias(name)))
 
-    return _usable_states(cards).select(
-        "url",
-        "scrap_date",
-        F.col("own.id").alias("advert_id"),
-        F.col("own.publicUrl").alias("public_url"),
-        F.size("photos").alias("n_photos"),
-        F.size("properties").alias("n_properties"),
-        F.to_json("advert").alias("advert_json"),
-        tagged("photos"),
-        tagged("properties"),
-    )
+    documents = {
+        "advert_json": value_at(F.col("state"), ADVERT, "string"),
+        "photos_json": tagged("photos"),
+        "properties_json": tagged("properties"),
+    }
+    return _usable_states(cards).withColumns(documents).drop("state", "similar")
 
 
 def similar_adverts(cards: DataFrame) -> DataFrame:
     """One row per link from an advert to one that its page calls similar."""
-    links = _usable_states(cards).select(F.col("own.id").alias("advert_id"), F.inline("similar"), "scrap_date")
-    return links.withColumnsRenamed({"id": "similar_id", "publicUrl": "similar_url"})
+    return _usable_states(cards).select("advert_id", F.inline("similar"), "scrap_date")

@@ -6,15 +6,28 @@ from pyspark.sql import functions as F
 from forecourt import schemas
 from forecourt.functions import compose
 from forecourt.functions.json_values import parse_document, string_at
-from forecourt.functions.lists import map_keeping_last, until_first_null
+from forecourt.functions.lists import last_match, until_first_null
 from forecourt.functions.text import first_word, normalize_nested, one_line
-from forecourt.operators.frames import with_column_once
-from forecourt.operators.markup import EXISTS, PIECES, TRIMMED_TEXT, attribute, each, first, read_html, record, sibling
+from forecourt.operators.frames import built_once, with_column_once
+from forecourt.operators.markup import (
+    EXISTS,
+    LOWER_CASE_TEXT,
+    PIECES,
+    TRIMMED_TEXT,
+    attribute,
+    each,
+    first,
+    read_html,
+    record,
+    sibling,
+)
 from forecourt.operators.pages import EMPTY, ERROR, PARSED, html_worth_reading
 
 # Where a detail page shows each value.
 OVERVIEW = "section.listing-overview"
-DEFINITIONS = each("dl.fancy-description-list dt", record(term=TRIMMED_TEXT, pieces=sibling("dd", PIECES)))
+TERMS = "dl.fancy-description-list dt"
+DEFINITIONS = each(TERMS, record(term=TRIMMED_TEXT, pieces=sibling("dd", PIECES)))
+FACTS = each(TERMS, record(term=LOWER_CASE_TEXT, pieces=sibling("dd", PIECES)))
 PAGE_LAYOUT = record(
     overview=first(
         OVERVIEW,
@@ -29,7 +42,7 @@ PAGE_LAYOUT = record(
     content=first(
         "div.basics-content-wrapper",
         record(
-            basics=first("section.basics-section", DEFINITIONS),
+            basics=first("section.basics-section", FACTS),
             features=first("section.features-section", DEFINITIONS),
             more_features=first("div.all-features-text-container", PIECES),
             history=first("section.vehicle-history-section", DEFINITIONS),
@@ -41,7 +54,7 @@ PAGE_LAYOUT = record(
     price_rows=each("div.price-history tr", each("td")),
 )
 
-# Basic facts that every complete page lists.
+# Basic facts that every complete page lists, and others that a card uses.
 REQUIRED_BASICS = (
     "transmission",
     "engine",
@@ -52,16 +65,22 @@ REQUIRED_BASICS = (
     "interior color",
     "vin",
 )
+OPTIONAL_BASICS = ("stock #", "mpg")
+
 
+@built_once
+def _basics() -> Column:
+    """A struct of the basic facts: each one's first piece of text, or null if the page does not list it."""
+    terms, definitions = F.col("terms"), F.col("definitions")
 
-def _basics(definitions: Column) -> Column:
-    def entry(definition: Column) -> Column:
-        value = F.substring_index(F.concat_ws("|", definition["pieces"]), "|", 1)
-        return F.struct(F.lower(definition["term"]).alias("key"), value.alias("value"))
+    def fact(key: str) -> Column:
+        text = F.coalesce(F.get(last_match(terms, definitions, key), 0), F.lit(""))
+        return F.when(F.array_contains(terms, key), F.substring_index(text, "|", 1)).alias(key)
 
-    return map_keeping_last(F.transform(definitions, entry))
+    return F.when(terms.isNotNull(), F.struct(*map(fact, REQUIRED_BASICS + OPTIONAL_BASICS)))
 
 
+@built_once
 def _parse_status() -> Column:
     basics = F.col("basics")
     required = [first_word(F.col("overview.title")), F.col("overview.price"), F.col("body_style")]
@@ -97,6 +116,7 @@ def _vehicle_history(definitions: Column) -> Column:
     return compose.compose_history(pairs)
 
 
+@built_once
 def _card() -> Column:
     overview, content, basics = F.col("overview"), F.col("content"), F.col("basics")
     fields = {
@@ -125,9 +145,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """
     readable = pages.select("page_id", "url", "status_code", "fetched_at", html_worth_reading(OVERVIEW).alias("html"))
     found = read_html(readable, PAGE_LAYOUT, "page").select("*", "page.*")
-    found = with_column_once(found, "basics", _basics(F.col("content.basics")))
+    found = found.withColumns({"terms": F.col("content.basics.term"), "definitions": F.col("content.basics.pieces")})
+    found = with_column_once(found, "basics", _basics())
     found = with_column_once(found, "payload", parse_document(F.col("overview.payload")))
-    found = found.withColumn("body_style", string_at(F.col("payload"), "$.bodystyle"))
+    found = found.withColumn("body_style", string_at(F.col("payload"), "bodystyle"))
     contents = {
         "card_id": compose.card_id(F.col("basics")),
         "title": F.col("overview.title"),

@@ -9,6 +9,7 @@ from forecourt import schemas
 from forecourt.functions.lists import until_first_null
 from forecourt.functions.text import digits_as_number, first_word, normalize_text, one_line, words
 from forecourt.functions.urls import site_b_card_id
+from forecourt.operators.frames import built_once
 from forecourt.operators.markup import FULL_TEXT, PIECES, attribute, each, first, read_html, record
 from forecourt.operators.pages import EMPTY, ERROR, HTTP_OK, PARSED, html_worth_reading
 
@@ -56,6 +57,7 @@ KILOMETRES = "км"
 MAX_DIGITS = 10
 
 
+@built_once
 def _missing_class() -> Column:
     unnamed_group = F.exists("card.options", lambda group: group["category"].isNull())
     return F.coalesce(
@@ -69,6 +71,7 @@ def _label(badge: Column) -> Column:
     return F.when(second_class == TOP_BADGE, "Top").when(second_class.isin(*TEXT_BADGES), badge["text"])
 
 
+@built_once
 def _card() -> Column:
     card = F.col("card")
     fields = {

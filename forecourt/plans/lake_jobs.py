@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from forecourt.operators import site_a
 from forecourt.operators.cards import CLEAN_TABLES, card_direct, rejected_cards, selected_tables, tokenize, with_lineage
 from forecourt.operators.pages import PARSED, cards_of
-from forecourt.session import session_settings, stored
-from forecourt.sources.card_files import CardFolder, listing_settings, parse_card_files, read_card_files
-from forecourt.sources.dispositions import KEEP, archive_files, file_dispositions, with_empty_files
+from forecourt.session import stored
+from forecourt.sources.card_files import CardSource, parse_card_files
+from forecourt.sources.dispositions import KEEP, archive_files, check_actions, file_dispositions
 from forecourt.sources.lake import Lake
 
 # A card that was rebuilt from a stored page has this, followed by the page's id, as its file name.
@@ -38,16 +38,22 @@ def load_lake(cards: DataFrame, lake: Lake, load_time: datetime, selection: str
 
 
 def batch_etl(
-    source: CardFolder, lake: Lake, load_time: datetime, on_valid: str = KEEP, on_rejected: str = KEEP
+    source: CardSource,
+    lake: Lake,
+    load_time: datetime,
+    on_valid: str = KEEP,
+    on_rejected: str = KEEP,
+    selection: str | None = None,
 ) -> None:
-    """Replace the lake's tables by those of all cards in the landing folder. By default the files stay in place."""
-    files = read_card_files(lake.spark, source)
-    with session_settings(lake.spark, listing_settings(lake.spark)):
-        tokens = load_lake(parse_card_files(files), lake, load_time)
+    """Replace the lake's tables by those of all cards in the source. By default the files stay in place."""
+    check_actions(on_valid, on_rejected)
+    files = source.read(lake.spark)
+    tokens = load_lake(parse_card_files(files), lake, load_time, selection)
     if (on_valid, on_rejected) != (KEEP, KEEP):
-        manifest = file_dispositions(tokens, with_empty_files(files, source), on_valid, on_rejected)
+        manifest = file_dispositions(tokens, source.with_empty_files(files), on_valid, on_rejected)
         lake.write({"file_dispositions": manifest})
-        archive_files(lake.read("file_dispositions"), source.base)
+        if source.base:
+            archive_files(lake.read("file_dispositions"), source.base)
 
 
 def pages_to_lake(pages: DataFrame, lake: Lake, load_time: datetime) -> None:

@@ -9,7 +9,8 @@ from forecourt.operators.pages import latest_pages, search_results
 from forecourt.operators.refresh import REFRESH_HOURS, due_ads, refresh_priority
 from forecourt.session import stored
 from forecourt.sites import SITE_A, Site
-from forecourt.sources.card_files import CardFolder, landable_cards, run_name, write_landing
+from forecourt.sources.card_files import CardFolder
+from forecourt.sources.landing import landable_cards, run_name, write_landing
 from forecourt.sources.registry import Registry, Run
 
 

@@ -11,7 +11,8 @@ from forecourt.operators import site_b
 from forecourt.operators.pages import PARSED, latest_pages, listing_links, search_results
 from forecourt.session import run_together, stored
 from forecourt.sites import SITE_B, Site
-from forecourt.sources.card_files import CardFolder, write_landing
+from forecourt.sources.card_files import CardFolder
+from forecourt.sources.landing import write_landing
 from forecourt.sources.tables import read_table, write_table
 
 CARD_SUBFOLDER = f"{LANDING_FOLDER}site_b/json"

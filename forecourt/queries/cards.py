@@ -11,26 +11,29 @@ from forecourt.queries.defaults import NOW
 from forecourt.session import scratch_folder
 from forecourt.sources.tables import materialize, read_input
 
-CARD_KEY = ("input_file_name", "scrap_date")
-
 
 def _tokens(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     return cards.tokenize(cards.with_lineage(read_input(spark, data_dir, "cards"), now))
 
 
+def _attributes(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    typed = cards.with_attributes(read_input(spark, data_dir, "cards"), *names)
+    return typed.select("input_file_name", "scrap_date", *names)
+
+
 def title_and_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model year, vehicle, dollar price and price band of every card."""
-    return _tokens(spark, data_dir).select(*CARD_KEY, "year", "vehicle", "price_usd", "price_range")
+    return _attributes(spark, data_dir, "year", "vehicle", "price_usd", "price_range")
 
 
 def label_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery, appointment and warranty flags and the VIN of every card."""
-    return _tokens(spark, data_dir).select(*CARD_KEY, *LABEL_FLAGS, "VIN")
+    return _attributes(spark, data_dir, *LABEL_FLAGS, "VIN")
 
 
 def description_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transmission, engine, fuel, mileage, body, drive and colour of every card."""
-    return _tokens(spark, data_dir).select(*CARD_KEY, *schemas.DESCRIPTION_FIELDS.names)
+    return _attributes(spark, data_dir, *schemas.DESCRIPTION_FIELDS.names)
 
 
 def vehicle_history_entries(spark: SparkSession, data_dir: str) -> DataFrame:

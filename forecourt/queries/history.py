@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.analytics import lifecycle, price_moves, quality, sketches
 from forecourt.queries.defaults import FIRST_DAY, LAST_DAY, LAST_MONTH, NOW
-from forecourt.sources.card_files import parse_card_files
+from forecourt.sources.card_files import PackedFiles, read_cards
 from forecourt.sources.tables import read_input
 
 
@@ -74,5 +74,5 @@ def card_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def scrapes_without_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful scrapes whose card is neither loaded nor waiting in a readable file."""
     loaded = read_input(spark, data_dir, "cards")
-    waiting = parse_card_files(read_input(spark, data_dir, "card_files")).drop("corrupt")
+    waiting = read_cards(spark, PackedFiles.among(data_dir)).drop("corrupt")
     return quality.scrapes_without_cards(read_input(spark, data_dir, "ads_archive"), loaded.unionByName(waiting))

@@ -11,12 +11,20 @@ from forecourt.operators.outcomes import SCRAPED
 from forecourt.plans import lake_jobs, listings_job, registry_jobs, site_b_job
 from forecourt.queries.defaults import FINDER_RUN, NOW, SCRAPER_RUN
 from forecourt.session import scratch_folder
-from forecourt.sources.card_files import CardFolder, landing_folders, parse_card_files, run_name
+from forecourt.sources.card_files import CardFolder, PackedFiles, read_cards
 from forecourt.sources.lake import Lake
+from forecourt.sources.landing import landing_folders, run_name
 from forecourt.sources.registry import Registry, Run
 from forecourt.sources.tables import read_input, read_pages
 
 
+def batch_etl(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Load the waiting card files into a new lake, and return its typed table as stored."""
+    lake = Lake(spark, scratch_folder(spark, "lake"))
+    lake_jobs.batch_etl(PackedFiles.among(data_dir), lake, now)
+    return lake.read("card_tokenized")
+
+
 def discover_ads(spark: SparkSession, data_dir: str, now: datetime = NOW, run_id: int = FINDER_RUN) -> DataFrame:
     """Run the finder over the stored search pages, and return the adverts that it registered."""
     registry = Registry(spark, scratch_folder(spark, "registry"), data_dir)
@@ -59,4 +67,4 @@ def upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the latest listings of the loaded cards, then merge the newly landed card files into them."""
     root = scratch_folder(spark, "listings")
     listings_job.upsert_listings(read_input(spark, data_dir, "cards"), root)
-    return listings_job.upsert_listings(parse_card_files(read_input(spark, data_dir, "card_files")), root)
+    return listings_job.upsert_listings(read_cards(spark, PackedFiles.among(data_dir)), root)

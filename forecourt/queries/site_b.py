@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.analytics import networks
 from forecourt.operators import page_state, site_b
+from forecourt.operators.frames import spread
 from forecourt.sources.tables import read_input
 
 
@@ -11,6 +12,10 @@ def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "site_b_cards")
 
 
+def _states(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(_cards(spark, data_dir).select("url", "scrap_date", "page_state"))
+
+
 def site_b_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat row per site B card, with its id and plain spaces."""
     return site_b.card_table(_cards(spark, data_dir))
@@ -38,19 +43,19 @@ def site_b_typed_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_page_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advert, photos and properties in the JSON state of site B cards."""
-    return page_state.extract_page_state(_cards(spark, data_dir))
+    return page_state.extract_page_state(_states(spark, data_dir))
 
 
 def similar_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links from each site B advert to those that its page calls similar."""
-    return page_state.similar_adverts(_cards(spark, data_dir))
+    return page_state.similar_adverts(_states(spark, data_dir))
 
 
 def similar_advert_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market groups that similar-advert links connect."""
-    return networks.similar_advert_groups(_cards(spark, data_dir))
+    return networks.similar_advert_groups(_states(spark, data_dir))
 
 
 def similar_advert_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much exposure the similar-advert links give each advert."""
-    return networks.similar_advert_rank(_cards(spark, data_dir))
+    return networks.similar_advert_rank(_states(spark, data_dir))

@@ -10,7 +10,7 @@ from forecourt.operators import cards
 from forecourt.operators.frames import flatten_lists, union_all
 from forecourt.queries.defaults import NOW
 from forecourt.session import scratch_folder
-from forecourt.sources import card_files, dispositions, lake, warehouse
+from forecourt.sources import card_files, dispositions, lake, landing, warehouse
 from forecourt.sources.dispositions import ARCHIVE
 from forecourt.sources.tables import input_path, materialize, read_input
 
@@ -34,9 +34,9 @@ def write_csv_table(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
 def write_landing(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Land the cards as JSON in folders by run, model year and price band."""
     folder = card_files.CardFolder(scratch_folder(spark, "landing"))
-    landable = card_files.landable_cards(read_input(spark, data_dir, "cards"))
-    card_files.write_landing(landable, folder, card_files.run_name(now))
-    return card_files.read_landing(spark, folder).select(
+    landable = landing.landable_cards(read_input(spark, data_dir, "cards"))
+    landing.write_landing(landable, folder, landing.run_name(now))
+    return landing.read_landing(spark, folder).select(
         *card_files.FOLDER_LEVELS, "card_id", "url", "title", "price_primary", "comment", "scrap_date"
     )
 
@@ -74,7 +74,7 @@ def file_dispositions(
     spark: SparkSession, data_dir: str, on_valid: str = ARCHIVE, on_rejected: str = ARCHIVE
 ) -> DataFrame:
     """Store a manifest that says where each landed file belongs. No file is moved."""
-    files = read_input(spark, data_dir, "card_files")
+    files = card_files.PackedFiles.among(data_dir).read(spark)
     tokens = cards.tokenize(card_files.parse_card_files(files))
     manifest = dispositions.file_dispositions(tokens, files, on_valid, on_rejected)
     return materialize(manifest, scratch_folder(spark, "file-dispositions"))

@@ -1,21 +1,55 @@
 """Run the streams that read tables until their input is used up, and return what they stored."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.queries.defaults import NOW
 from forecourt.session import scratch_folder
+from forecourt.sources.card_files import CardSource, PackedFiles
+from forecourt.sources.lake import Lake
 from forecourt.sources.registry import Registry
 from forecourt.sources.snapshots import Snapshots
-from forecourt.streaming import monitors
+from forecourt.sources.tables import read_input_stream
+from forecourt.sources.warehouse import Warehouse, without_replays
+from forecourt.streaming import etl, monitors
 from forecourt.streaming.price_alerts import open_alerts, price_alerts
 from forecourt.streaming.registry_merge import merge_attempts
-from forecourt.streaming.runner import Schedule, read_input_stream
+from forecourt.streaming.runner import Schedule
 
 
 def _until_done(store: Snapshots) -> Schedule:
     return Schedule(f"{store.root}/checkpoint", trigger_seconds=None)
 
 
+def backlog_settings(spark: SparkSession, source: CardSource, now: datetime = NOW) -> etl.StreamSettings:
+    """Settings for working off a source, without pauses, into a new lake and warehouse."""
+    output = scratch_folder(spark, "stream")
+    return etl.StreamSettings(
+        source=source,
+        lake=Lake(spark, f"{output}/lake"),
+        schedule=Schedule(f"{output}/checkpoint", trigger_seconds=None),
+        warehouse=Warehouse(output + "/warehouse/{table}"),
+        load_time=now,
+    )
+
+
+def stream_etl(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Stream the waiting card files into a new lake and warehouse, and return the warehouse table."""
+    settings = backlog_settings(spark, PackedFiles.among(data_dir), now)
+    etl.stream_etl(settings).awaitTermination()
+    return without_replays(settings.warehouse.read(spark, settings.warehouse_table))
+
+
+def stream_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log the valid and rejected cards of each micro-batch, and return the totals of the stored log."""
+    settings = backlog_settings(spark, PackedFiles.among(data_dir))
+    etl.stream_batch_counts(settings).awaitTermination()
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("n_valid", "n_rejected")]
+    return settings.lake.read("batch_counts").agg(*totals, F.count("*").alias("n_batches"))
+
+
 def stream_dedup_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each visit on once, although cards are delivered twice or late."""
     store = monitors.open_monitor(spark, scratch_folder(spark, "deliveries"))

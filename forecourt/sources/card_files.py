@@ -1,59 +1,51 @@
-"""The landing folder: scraped cards as JSON files, in folders by run, model year and price band."""
+"""Card files, loose in the landing folder or packed into a table, and the cards in them."""
 
 from dataclasses import dataclass
-from datetime import datetime
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from forecourt import schemas
 from forecourt.functions.json_values import enveloped
-from forecourt.functions.prices import price_range, scraped_price
-from forecourt.functions.text import first_word, normalize_nested, replace_text
+from forecourt.functions.text import first_word, replace_text
 from forecourt.functions.urls import LANDING_FOLDER
-from forecourt.functions.utc import as_utc, utc_text
-from forecourt.operators.frames import with_column_once
-from forecourt.operators.outcomes import can_land
-from forecourt.session import session_settings
-from forecourt.sources import filesystem
-from forecourt.sources.tables import write_table
+from forecourt.operators.frames import built_once, spread, with_column_once
+from forecourt.session import stored
+from forecourt.sources import filesystem, small_files
+from forecourt.sources.tables import NO_AGE_LIMIT, input_path, limit_listing_tasks, read_table_stream
 
 # Folders between the landing folder and a card file.
 FOLDER_LEVELS = ("run", "year", "price_range")
 
-CARD_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]", "timeZone": "UTC"}
 CARD_TIME_SHAPE = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
-# Spark's file stream would otherwise skip files that are a week older than the newest one.
-NO_AGE_LIMIT = "36500d"
+# The columns of Spark's `binaryFile` source.
+WHOLE_FILES = "path string, modificationTime timestamp, length long, content binary"
+FILES_PER_TASK = 5_000
 
 
-@dataclass(frozen=True)
-class CardFolder:
-    """Where cards land. File names are recorded relative to `base`, so they do not depend on where it is mounted.
+@built_once
+def _parsed_content() -> Column:
+    as_written = schemas.table(schemas.CARD[:-1], scrap_date=schemas.TEXT)
+    envelope = schemas.table(card=as_written, complete=schemas.FLAG, malformed=schemas.TEXT)
+    options = {"columnNameOfCorruptRecord": "malformed", "allowNonNumericNumbers": "false"}
+    return F.from_json(enveloped(F.col("content"), "card"), envelope, options)
 
-    A file holds one card, on one line or many. The `part-` files of `write_landing` hold one card per line.
-    Set `json_lines` if every card is on a line of its own: large files are then split among tasks.
-    """
 
-    base: str
-    subfolder: str = f"{LANDING_FOLDER}site_a/json"
-    json_lines: bool = False
-
-    @property
-    def path(self) -> str:
-        """The folder that holds the run folders."""
-        return f"{self.base}/{self.subfolder}"
+@built_once
+def _parsed_time() -> Column:
+    text = F.col("parsed.card.scrap_date")
+    return F.when(text.rlike(CARD_TIME_SHAPE), F.concat(text, F.lit("Z")).try_cast(schemas.TIME))
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings for folders of many tiny files. By default Spark would start one listing task per path."""
-    return {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
-        "spark.sql.files.openCostInBytes": "64k",
-    }
+@built_once
+def _card_columns() -> list[Column]:
+    card, time = F.col("parsed.card"), F.col("parsed_time")
+    is_one_card = F.col("parsed.malformed").isNull() & card.isNotNull() & F.col("parsed.complete").isNotNull()
+    readable = is_one_card & (card["scrap_date"].isNull() | time.isNotNull())
+    fields = {name: card[name] for name in schemas.CARD.names} | {"scrap_date": time}
+    return [(~readable).alias("corrupt"), *(F.when(readable, value).alias(name) for name, value in fields.items())]
 
 
 def parse_card_files(files: DataFrame) -> DataFrame:
@@ -62,87 +54,126 @@ def parse_card_files(files: DataFrame) -> DataFrame:
     Single quotes are accepted and unknown keys ignored. Blank content gives no row. Content that is not
     exactly one card gives a corrupt row, whose card fields are all null. Other columns are passed on.
     """
-    as_written = schemas.table(schemas.CARD[:-1], scrap_date=schemas.TEXT)
-    envelope = schemas.table(card=as_written, complete=schemas.FLAG, malformed=schemas.TEXT)
-    options = {"columnNameOfCorruptRecord": "malformed", "allowNonNumericNumbers": "false"}
-    filled = files.where(first_word(F.col("content")).isNotNull())
-    parsed = with_column_once(filled, "parsed", F.from_json(enveloped(F.col("content"), "card"), envelope, options))
-
-    card = F.col("parsed.card")
-    time_text = card["scrap_date"]
-    time = F.when(time_text.rlike(CARD_TIME_SHAPE), F.concat(time_text, F.lit("Z")).try_cast(schemas.TIME))
-    is_one_card = F.col("parsed.malformed").isNull() & card.isNotNull() & F.col("parsed.complete").isNotNull()
-    readable = is_one_card & (time_text.isNull() | time.isNotNull())
-    fields = {name: card[name] for name in schemas.CARD.names} | {"scrap_date": time}
-    return with_column_once(parsed, "corrupt", ~readable).select(
+    content = F.col("content")
+    filled = files.where(content.startswith("{") | first_word(content).isNotNull())
+    parsed = with_column_once(filled, "parsed", _parsed_content())
+    return with_column_once(parsed, "parsed_time", _parsed_time()).select(
         F.col("file_path").alias("input_file_name"),
-        "corrupt",
-        *(F.when(~F.col("corrupt"), value).alias(name) for name, value in fields.items()),
+        *_card_columns(),
         *(name for name in files.columns if name not in ("file_path", "content")),
     )
 
 
-def _relative_path(spark: SparkSession, base: str) -> Column:
-    encoded = F.regexp_replace("_metadata.file_path", r"^[^/]*(//[^/]*)?", "")
-    prefix = unquote(urlsplit(filesystem.full_uri(spark, base)).path).rstrip("/") + "/"
-    return F.substr(F.url_decode(replace_text(encoded, "+", "%2B")), F.lit(len(prefix) + 1))
-
+def _records(files: DataFrame) -> DataFrame:
+    """A file holds one card, on one line or many, except that the `part-` files of a Spark job hold one per line."""
+    holds_lines = F.substring_index("file_path", "/", -1).startswith("part-")
+    records = F.when(holds_lines, F.split("content", "\n")).otherwise(F.array("content"))
+    return files.withColumn("content", F.explode(records))
 
-def _text_options(folder: CardFolder) -> dict[str, bool]:
-    return {"wholetext": not folder.json_lines, "recursiveFileLookup": True}
 
+@dataclass(frozen=True)
+class CardFolder:
+    """Where cards land. File names are recorded relative to `base`, so they do not depend on where it is mounted.
 
-def _records_in(texts: DataFrame, folder: CardFolder) -> DataFrame:
-    located = with_column_once(texts, "file_path", _relative_path(texts.sparkSession, folder.base))
-    depth = len(folder.subfolder.split("/")) + len(FOLDER_LEVELS) + 1
-    holds_lines = F.substring_index("file_path", "/", -1).startswith("part-")
-    records = F.when(holds_lines, F.split("value", "\n")).otherwise(F.array("value"))
-    in_place = located.where(F.size(F.split("file_path", "/")) == depth)
-    return in_place.select("file_path", F.explode(records).alias("content"))
+    Files must appear whole, as by a rename. Set `json_lines` if they are large and have a card on each line,
+    as those of `write_landing` do: each file is then split among tasks.
+    """
 
+    base: str
+    subfolder: str = f"{LANDING_FOLDER}site_a/json"
+    json_lines: bool = False
 
-def read_card_files(spark: SparkSession, folder: CardFolder) -> DataFrame:
-    """The `file_path` and unparsed `content` of every record in a landing folder."""
-    with session_settings(spark, listing_settings(spark)):
-        return _records_in(spark.read.format("text").options(**_text_options(folder)).load(folder.path), folder)
+    @property
+    def path(self) -> str:
+        """The folder that holds the run folders."""
+        return f"{self.base}/{self.subfolder}"
 
+    def list_files(self, spark: SparkSession) -> DataFrame:
+        """The `file_path`, `n_bytes` and `modified_at` of every card file."""
+        return small_files.list_files(spark, self.base, self.subfolder, len(FOLDER_LEVELS))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The `file_path`, unparsed `content` and `landed_at` of every record in the files that are there now."""
+        if not filesystem.exists(spark, self.path):
+            raise FileNotFoundError(f"There is no landing folder at {self.path}.")
+        if self.json_lines:
+            limit_listing_tasks(spark)
+            return self._located(spark.read.text(self.path, recursiveFileLookup=True), F.col("value"))
+        files = small_files.read_files(stored(self.list_files(spark), "card-file-names"), self.base)
+        return _records(files.withColumnRenamed("modified_at", "landed_at"))
+
+    def read_stream(self, spark: SparkSession, max_files: int) -> DataFrame:
+        """`read` as a stream of present and future files, at most `max_files` per micro-batch.
+
+        Spark remembers the name of every file that it has streamed. Beyond a few million, stream `PackedFiles`.
+        """
+        limit_listing_tasks(spark)
+        reader = spark.readStream.options(maxFilesPerTrigger=max_files, maxFileAge=NO_AGE_LIMIT)
+        reader = reader.option("recursiveFileLookup", True)
+        if self.json_lines:
+            return self._located(reader.text(self.path), F.col("value"))
+        files = reader.format("binaryFile").schema(WHOLE_FILES).load(self.path)
+        # Spark would give each task only a few dozen files, however small they are.
+        n_tasks = max(spark.sparkContext.defaultParallelism, max_files // FILES_PER_TASK)
+        return _records(self._located(files, F.col("content").cast("string"))).coalesce(n_tasks)
+
+    def with_empty_files(self, records: DataFrame) -> DataFrame:
+        """The `file_path` of each record that was read, and of each empty file, which Spark's readers pass over."""
+        empty_files = self.list_files(records.sparkSession).where(F.col("n_bytes") == 0)
+        return records.select("file_path").unionByName(empty_files.select("file_path"))
+
+    def _located(self, scan: DataFrame, content: Column) -> DataFrame:
+        encoded = F.regexp_replace("_metadata.file_path", r"^[^/]*(//[^/]*)?", "")
+        prefix = unquote(urlsplit(filesystem.full_uri(scan.sparkSession, self.base)).path).rstrip("/") + "/"
+        files = scan.select(
+            F.substr(F.url_decode(replace_text(encoded, "+", "%2B")), F.lit(len(prefix) + 1)).alias("file_path"),
+            content.alias("content"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+        )
+        depth = len(self.subfolder.split("/")) + len(FOLDER_LEVELS) + 1
+        in_place = F.size(F.split("file_path", "/")) == depth
+        return with_column_once(files, "in_place", in_place).where("in_place").drop("in_place")
 
-def read_cards(spark: SparkSession, folder: CardFolder) -> DataFrame:
-    """All cards in a landing folder, as `parse_card_files` gives them."""
-    return parse_card_files(read_card_files(spark, folder))
 
+@dataclass(frozen=True)
+class PackedFiles:
+    """Card files as rows of a Parquet table, as `pack_card_files` keeps it. The originals, if any, lie under `base`."""
 
-def read_card_file_stream(spark: SparkSession, folder: CardFolder, max_files: int = 100) -> DataFrame:
-    """`read_card_files` as a stream of present and future files, at most `max_files` per micro-batch."""
-    reader = spark.readStream.format("text").options(maxFilesPerTrigger=max_files, maxFileAge=NO_AGE_LIMIT)
-    return _records_in(reader.options(**_text_options(folder)).load(folder.path), folder)
+    path: str
+    base: str | None = None
 
+    @classmethod
+    def among(cls, data_dir: str) -> "PackedFiles":
+        """The table `card_files` of a data folder."""
+        return cls(input_path(data_dir, "card_files"))
 
-def run_name(start: datetime) -> str:
-    """The folder name of a run that started at this time."""
-    return as_utc(start).strftime("%Y-%m-%d-%H-%M-%S")
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The `file_path`, unparsed `content` and `landed_at` of every record."""
+        return spread(spark.read.schema(schemas.CARD_FILE).parquet(self.path))
 
+    def read_stream(self, spark: SparkSession, max_files: int) -> DataFrame:
+        """`read` as a stream of present and future rows, from at most `max_files` Parquet files per micro-batch."""
+        return read_table_stream(spark, self.path, schemas.CARD_FILE, max_files)
 
-def landing_folders(title: Column, price: Column) -> dict[str, Column]:
-    """The `year` and `price_range` folders of a site A card."""
-    return {"year": first_word(title), "price_range": price_range(scraped_price(price))}
+    def with_empty_files(self, records: DataFrame) -> DataFrame:
+        """The `file_path` of each record that was read. Empty files are among them."""
+        return records.select("file_path")
 
 
-def landable_cards(cards: DataFrame) -> DataFrame:
-    """The site A cards that can be landed, each with its `landing_folders`."""
-    title, price = F.col("title"), F.col("price_primary")
-    return cards.where(can_land(title, price)).select(schemas.CARD.names).withColumns(landing_folders(title, price))
+CardSource = CardFolder | PackedFiles
 
 
-def write_landing(cards: DataFrame, folder: CardFolder, run: str, mode: str = "overwrite") -> None:
-    """Land cards as JSON Lines, with plain spaces, by their `year` and `price_range`. Other runs are not touched."""
-    plain = cards.withColumns({field.name: normalize_nested(F.col(field.name), field.dataType) for field in cards.schema})
-    dated = plain.withColumn("scrap_date", utc_text(F.col("scrap_date")))
-    write_table(dated, f"{folder.path}/run={run}", "json", mode, FOLDER_LEVELS[1:], {"ignoreNullFields": "false"})
+def read_cards(spark: SparkSession, source: CardSource) -> DataFrame:
+    """All cards of a source, as `parse_card_files` gives them, each with the time at which it landed."""
+    return parse_card_files(source.read(spark))
 
 
-def read_landing(spark: SparkSession, folder: CardFolder, schema: StructType = schemas.CARD) -> DataFrame:
-    """The cards that `write_landing` wrote, each with the run, year and price band of its folder."""
-    with session_settings(spark, listing_settings(spark)):
-        reader = spark.read.schema(schemas.table(schema, schemas.texts(*FOLDER_LEVELS)))
-        return reader.options(**CARD_TIMES).json(folder.path)
+def pack_card_files(spark: SparkSession, folder: CardFolder, packed: PackedFiles) -> None:
+    """Append the folder's new and rewritten files to a packed table. Files that it has already are not opened."""
+    files = folder.list_files(spark)
+    if filesystem.exists(spark, packed.path):
+        known = spark.read.schema(schemas.CARD_FILE).parquet(packed.path).withColumnRenamed("landed_at", "modified_at")
+        key = ["file_path", "modified_at"]
+        files = files.join(known.select(key).distinct(), key, "left_anti")
+    records = _records(small_files.read_files(stored(files, "card-file-names"), folder.base))
+    records.withColumnRenamed("modified_at", "landed_at").write.mode("append").parquet(packed.path)

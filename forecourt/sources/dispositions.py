@@ -1,37 +1,32 @@
 """What becomes of a card file once it is processed.
 
-The decision is a table. Listing and moving files are Spark jobs over such tables, done by the executors
-through Arrow's file systems. Nothing here removes a file: `delete` only marks it in the manifest, for
-whoever owns the retention of the landing folder.
+The decision is a table, and the executors carry it out. Nothing here removes a file: `delete` only marks it
+in that table, for whoever owns the retention of the landing folder.
 """
 
-import posixpath
-import re
-from collections.abc import Iterator
-from contextlib import suppress
-
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.urls import ARCHIVE_FOLDER, BAD_DATA_FOLDER, relocated
 from forecourt.operators.cards import is_valid
-from forecourt.sources import filesystem
-from forecourt.sources.card_files import CardFolder
-from forecourt.sources.filesystem import is_hidden
+from forecourt.sources.small_files import move_files
 
 KEEP, ARCHIVE, DELETE = ACTIONS = ("keep", "archive", "delete")
 
 
+def check_actions(*actions: str) -> None:
+    """Refuse an unknown action before any work is done."""
+    if not set(actions) <= set(ACTIONS):
+        raise ValueError(f"File actions must be among {ACTIONS}, not {actions}.")
+
+
 def file_dispositions(tokens: DataFrame, files: DataFrame, on_valid: str, on_rejected: str) -> DataFrame:
     """One row per file: whether it holds a `valid` card, the `action` for it, and its `target_path`.
 
     `files` adds the `file_path` of files that may have given no card at all, such as empty ones.
     A kept file's target is its own path, and a file to delete has none.
     """
-    if not {on_valid, on_rejected} <= set(ACTIONS):
-        raise ValueError(f"File actions must be among {ACTIONS}, not {on_valid!r} and {on_rejected!r}.")
+    check_actions(on_valid, on_rejected)
     path, valid, action = F.col("input_file_name"), F.col("valid"), F.col("action")
     archived = F.when(valid, relocated(path, ARCHIVE_FOLDER)).otherwise(relocated(path, BAD_DATA_FOLDER))
     return (
@@ -44,64 +39,7 @@ def file_dispositions(tokens: DataFrame, files: DataFrame, on_valid: str, on_rej
     )
 
 
-def open_folder(uri: str) -> fs.FileSystem:
-    """A file system, usable inside tasks, whose paths are relative to the folder at `uri`."""
-    storage, path = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-    return fs.SubTreeFileSystem(path, storage)
-
-
-def _descend(folders: DataFrame, base_uri: str, levels: int) -> DataFrame:
-    def entries_below(storage: fs.FileSystem, folder: str, depth: int) -> Iterator[pa.RecordBatch]:
-        listed = storage.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-        entries = [entry for entry in listed if not is_hidden(entry.base_name)]
-        if depth > 1:
-            for entry in entries:
-                if not entry.is_file:
-                    yield from entries_below(storage, entry.path, depth - 1)
-        elif entries:
-            sizes = pa.array([entry.size for entry in entries], pa.int64())
-            yield pa.record_batch({"file_path": [entry.path for entry in entries], "n_bytes": sizes})
-
-    def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage = open_folder(base_uri)
-        for batch in batches:
-            for folder in storage.get_file_info(batch["file_path"].to_pylist()):
-                if not folder.is_file:
-                    yield from entries_below(storage, folder.path, levels)
-
-    spread = folders.repartition(folders.sparkSession.sparkContext.defaultParallelism, "file_path")
-    return spread.mapInArrow(list_batches, "file_path string, n_bytes long")
-
-
-def list_card_files(spark: SparkSession, folder: CardFolder) -> DataFrame:
-    """The `file_path` and `n_bytes` of every card file. Unlike Spark's readers, this sees empty files too."""
-    base_uri = filesystem.full_uri(spark, folder.base)
-    runs = pa.array([f"{folder.subfolder}/{run}" for run in filesystem.list_names(spark, folder.path)], pa.string())
-    years = _descend(spark.createDataFrame(pa.table({"file_path": runs})), base_uri, levels=1)
-    return _descend(years, base_uri, levels=2).where(F.col("n_bytes").isNotNull())
-
-
-def with_empty_files(files: DataFrame, folder: CardFolder) -> DataFrame:
-    """The `file_path` of the files that were read, and of the folder's empty files, which no reader reports."""
-    empty_files = list_card_files(files.sparkSession, folder).where(F.col("n_bytes") == 0)
-    return files.select("file_path").unionByName(empty_files.select("file_path"))
-
-
 def archive_files(dispositions: DataFrame, base: str) -> None:
-    """Move the files that a manifest marks for archiving, replacing any file at the target.
-
-    A file that is gone has been moved already, so a retried task or a replayed batch does no harm.
-    """
-    spark = dispositions.sparkSession
-    base_uri = filesystem.full_uri(spark, base)
-
-    def move(rows: Iterator[Row]) -> None:
-        storage = open_folder(base_uri)
-        for source, target in rows:
-            storage.create_dir(posixpath.dirname(target))
-            with suppress(FileNotFoundError):
-                storage.move(source, target)
-
+    """Move the files under `base` that a manifest marks for archiving, replacing any file at the target."""
     due = dispositions.where((F.col("action") == ARCHIVE) & (F.col("target_path") != F.col("input_file_name")))
-    moves = due.select("input_file_name", "target_path")
-    moves.repartition(spark.sparkContext.defaultParallelism, "input_file_name").foreachPartition(move)
+    move_files(due.withColumnRenamed("input_file_name", "file_path"), base)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from forecourt import schemas
+from forecourt.operators.frames import spread
 
 # RFC 4180 quoting with nothing trimmed, so that any text reads back as it was written.
 CSV_OPTIONS = {
@@ -21,6 +22,19 @@ CSV_OPTIONS = {
 EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
 FORMAT_OPTIONS = {"csv": CSV_OPTIONS | EXACT_TIMES, "json": EXACT_TIMES}
 
+# Spark's file stream would otherwise skip files that are a week older than the newest one.
+NO_AGE_LIMIT = "36500d"
+
+
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """Have Spark list many paths in a few tasks per core rather than in one each, unless the user has chosen.
+
+    The setting stays, because a stream looks it up again for each micro-batch.
+    """
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, 2 * spark.sparkContext.defaultParallelism)
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps one of the input tables."""
@@ -33,13 +47,24 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table of stored pages, in at least as many partitions as there are cores.
+    """An input table of stored pages, in at least as many partitions as there are cores."""
+    return spread(read_input(spark, data_dir, name), "page_id")
 
-    HTML compresses so well that a table too small to be split can still be slow to parse.
-    A table that already fills the cores is not shuffled.
-    """
-    pages, cores = read_input(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return pages.repartition(cores, "page_id") if pages.rdd.getNumPartitions() < cores else pages
+
+def read_table_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """A Parquet table as a stream of its present and future files, at most `max_files` per micro-batch if given."""
+    limit_listing_tasks(spark)
+    reader = spark.readStream.schema(schema).option("maxFileAge", NO_AGE_LIMIT)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    # As a glob, the path may name a single file as well as a folder.
+    folder, separator, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{folder}{separator}{{{name}}}")
+
+
+def read_input_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """One of `schemas.INPUT_TABLES` from a data folder, as a stream."""
+    return read_table_stream(spark, input_path(data_dir, name), schemas.INPUT_TABLES[name], max_files)
 
 
 def _nested_columns(schema: StructType) -> list[str]:
@@ -78,6 +103,7 @@ def read_table(
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read what `write_table` wrote. CSV cannot tell null text from '', and gives '' for both."""
+    limit_listing_tasks(spark)
     reader = spark.read.format(file_format).options(**{**FORMAT_OPTIONS.get(file_format, {}), **(options or {})})
     if file_format != "csv":
         return reader.schema(schema).load(path).select(schema.names)

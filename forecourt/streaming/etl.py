@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators.cards import batch_counts, card_tokenized, tokenize
+from forecourt.operators.frames import spread
 from forecourt.plans.lake_jobs import load_lake
-from forecourt.session import session_settings
-from forecourt.sources.card_files import CardFolder, listing_settings, parse_card_files, read_card_file_stream
-from forecourt.sources.dispositions import KEEP, archive_files, file_dispositions, with_empty_files
+from forecourt.sources.card_files import CardSource, parse_card_files
+from forecourt.sources.dispositions import KEEP, archive_files, check_actions, file_dispositions
 from forecourt.sources.lake import Lake, preview_tables
 from forecourt.sources.warehouse import Warehouse, load_warehouse_batch
 from forecourt.streaming.runner import Schedule
@@ -28,7 +28,7 @@ class StreamSettings:
     `on_rejected` say what becomes of processed files. Without `load_time`, each batch takes the clock's.
     """
 
-    source: CardFolder
+    source: CardSource
     lake: Lake
     schedule: Schedule
     warehouse: Warehouse | None = None
@@ -40,6 +40,9 @@ class StreamSettings:
     load_time: datetime | None = None
     preview: bool = False
 
+    def __post_init__(self) -> None:
+        check_actions(self.on_valid, self.on_rejected)
+
     @property
     def keeps_files(self) -> bool:
         """Whether processed files are simply left where they are."""
@@ -66,21 +69,20 @@ def write_micro_batch(files: DataFrame, batch_id: int, stream_id: str, settings:
             typed = lake.read("card_tokenized") if lake.is_written("card_tokenized") else card_tokenized(tokens)
             load_warehouse_batch(typed, settings.warehouse, settings.warehouse_table, stream_id, batch_id)
         if not settings.keeps_files:
-            all_files = with_empty_files(files, settings.source)
+            all_files = settings.source.with_empty_files(files)
             manifest = file_dispositions(tokens, all_files, settings.on_valid, settings.on_rejected)
             lake.write({"file_dispositions": manifest})
         _log_counts(tokens, lake, batch_id)
-    if not settings.keeps_files:
+    if settings.source.base and not settings.keeps_files:
         archive_files(lake.read("file_dispositions"), settings.source.base)
 
 
 def _start(settings: StreamSettings, handle: Callable[[DataFrame, int, str, StreamSettings], None]) -> StreamingQuery:
     spark = settings.lake.spark
     stream_id = settings.schedule.stream_id(spark)
-    files = read_card_file_stream(spark, settings.source, settings.max_files)
-    writer = files.writeStream.foreachBatch(lambda batch, batch_id: handle(batch, batch_id, stream_id, settings))
-    with session_settings(spark, listing_settings(spark)):
-        return settings.schedule.start(spark, writer)
+    files = settings.source.read_stream(spark, settings.max_files)
+    writer = files.writeStream.foreachBatch(lambda batch, number: handle(spread(batch), number, stream_id, settings))
+    return settings.schedule.start(spark, writer)
 
 
 def stream_etl(settings: StreamSettings) -> StreamingQuery:

@@ -1,4 +1,4 @@
-"""What all streams share: a table as a source, triggers, checkpoints and state settings."""
+"""What all streams share: triggers, checkpoints, state settings and exactly-once commits."""
 
 import uuid
 from collections.abc import Callable
@@ -7,12 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from forecourt import schemas
 from forecourt.session import session_settings
 from forecourt.sources import filesystem
-from forecourt.sources.card_files import NO_AGE_LIMIT
 from forecourt.sources.snapshots import Snapshots
-from forecourt.sources.tables import input_path
 
 # No row is ever too late for these streams, so their state outgrows the heap and is kept in RocksDB.
 STATE_SETTINGS = {
@@ -53,15 +50,6 @@ class Schedule:
         return filesystem.read_text(spark, path)
 
 
-def read_input_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """An input table as a stream of its present and future files, at most `max_files` per micro-batch if given."""
-    reader = spark.readStream.schema(schemas.INPUT_TABLES[name]).option("maxFileAge", NO_AGE_LIMIT)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    # As a glob, the path may name a single file as well as a folder.
-    return reader.parquet(input_path(data_dir, f"{{{name}}}"))
-
-
 @dataclass(frozen=True)
 class Changes:
     """What one micro-batch does to a set of stored tables."""

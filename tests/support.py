@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -93,11 +94,13 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 
 def land_files(base: Path, files: Iterable[dict]) -> CardFolder:
-    """Write each `content` to its `file_path` under a base folder."""
+    """Write each `content` to its `file_path` under a base folder, dated `landed_at` if that is given."""
     for file in files:
         path = base / file["file_path"]
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(file["content"].encode())
+        if "landed_at" in file:
+            os.utime(path, (file["landed_at"].replace(tzinfo=UTC).timestamp(),) * 2)
     return CardFolder(str(base))
 
 

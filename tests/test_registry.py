@@ -11,7 +11,8 @@ from forecourt import schemas
 from forecourt.plans.registry_jobs import discover_ads, refresh_ads
 from forecourt.queries import history, jobs, registry_sql
 from forecourt.queries import registry as queries
-from forecourt.sources.card_files import CardFolder, read_landing
+from forecourt.sources.card_files import CardFolder
+from forecourt.sources.landing import read_landing
 from forecourt.sources.registry import Registry, Run
 from tests import brute_force
 from tests.html_pages import search_page, site_a_html, stored_page

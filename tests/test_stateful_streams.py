@@ -12,9 +12,10 @@ from forecourt import schemas
 from forecourt.queries import registry_sql, streams_sql
 from forecourt.sources.registry import Registry
 from forecourt.sources.snapshots import Snapshots
+from forecourt.sources.tables import read_input_stream
 from forecourt.streaming import monitors, price_alerts
 from forecourt.streaming.registry_merge import merge_attempts
-from forecourt.streaming.runner import Schedule, read_input_stream
+from forecourt.streaming.runner import Schedule
 from tests.support import arrow_table, assert_same_rows, run_sql, table_rows
 
 N_WAVES = 3

@@ -14,9 +14,9 @@ from forecourt.operators.cards import with_lineage
 from forecourt.queries import storage
 from forecourt.queries.cards_sql import TOKENS
 from forecourt.sources import card_files
-from forecourt.sources.card_files import CardFolder, landable_cards, read_cards, read_landing, write_landing
-from forecourt.sources.dispositions import list_card_files
+from forecourt.sources.card_files import CardFolder, PackedFiles, pack_card_files, read_cards
 from forecourt.sources.lake import Lake, preview_tables, write_tables
+from forecourt.sources.landing import landable_cards, read_landing, write_landing
 from forecourt.sources.snapshots import Snapshots
 from forecourt.sources.tables import materialize, read_table, write_table
 from forecourt.sources.warehouse import Warehouse, copy_warehouse_table, load_warehouse_batch, without_replays
@@ -33,10 +33,25 @@ def numbers(df) -> list[int]:
 def test_card_files_match_brute_force(spark, any_dir, tmp_path):
     files = table_rows(any_dir, "card_files")
     folder = land_files(tmp_path / "mounted at+ü%20", files)
-    expected = [{name: value for name, value in row.items() if name != "landed_at"} for row in brute_force.cards_in(files)]
+    expected = brute_force.cards_in(files)
     assert_same_rows(read_cards(spark, folder), expected)
+    assert_same_rows(read_cards(spark, PackedFiles.among(any_dir)), expected)
     sizes = [{"file_path": file["file_path"], "n_bytes": len(file["content"].encode())} for file in files]
-    assert_same_rows(list_card_files(spark, folder), sizes)
+    assert_same_rows(folder.list_files(spark).drop("modified_at"), sizes)
+
+
+def test_packing_takes_each_file_once_and_again_if_it_is_rewritten(spark, awkward_dir, tmp_path):
+    files = table_rows(awkward_dir, "card_files")
+    rewritten = files[0] | {"content": "{}", "landed_at": ago(days=-30)}
+    packed = PackedFiles(f"{tmp_path}/packed")
+    for wave in (files[:100], [], [*files[100:], rewritten]):
+        pack_card_files(spark, land_files(tmp_path, wave), packed)
+    assert_same_rows(packed.read(spark), [*files, rewritten])
+
+
+def test_a_missing_landing_folder_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_cards(spark, CardFolder(f"{tmp_path}/mistyped"))
 
 
 def test_what_makes_a_file_corrupt(spark):
@@ -59,7 +74,7 @@ def test_only_files_three_folders_deep_are_cards(spark, tmp_path):
     folder = land_files(tmp_path, [{"file_path": f"scrapped_data/site_a/json/{path}", "content": "{}"} for path in paths])
     expected = ["scrapped_data/site_a/json/run/2021/band/card.json"]
     assert [row.input_file_name for row in read_cards(spark, folder).collect()] == expected
-    assert [row.file_path for row in list_card_files(spark, folder).collect()] == expected
+    assert [row.file_path for row in folder.list_files(spark).collect()] == expected
 
 
 @pytest.mark.parametrize("json_lines", [False, True])
