@@ -15,6 +15,7 @@ from forecourt.functions.utc import instant
 from forecourt.operators.audit import process_log
 from forecourt.operators.frames import union_all
 from forecourt.schemas import INT, LONG, TEXT, table
+from forecourt.sources import filesystem
 from forecourt.sources.snapshots import Snapshots
 from forecourt.sources.tables import input_path
 
@@ -28,7 +29,12 @@ REGISTRY_TABLES = {
 }
 
 # Generated ids, and the tables in which each may already be in use.
-ID_TABLES = {"ads_id": ("ads", "ads_archive"), "ad_group_id": ("ad_groups",), "row_id": ("ads_archive",)}
+ID_TABLES = {
+    "ads_id": ("ads", "ads_archive"),
+    "ad_group_id": ("ad_groups",),
+    "row_id": ("ads_archive",),
+    "process_log_id": ("process_log",),
+}
 
 
 @dataclass(frozen=True)
@@ -45,27 +51,25 @@ class Run:
 
 
 class Registry(Snapshots):
-    """The registry under `root`. A new one starts from the tables in `data_dir`, or else empty."""
+    """The registry under `root`. A new one starts from those of its tables that `data_dir` has."""
 
     def __init__(self, spark: SparkSession, root: str, data_dir: str | None = None) -> None:
         super().__init__(spark, root, REGISTRY_TABLES)
         if data_dir:
-            self.start_from({name: input_path(data_dir, name) for name in CORE_TABLES})
+            paths = {name: input_path(data_dir, name) for name in CORE_TABLES}
+            self.start_from({name: path for name, path in paths.items() if filesystem.exists(spark, path)})
 
     def next_id(self, column: str) -> int:
         """The lowest id above all that are in use.
 
         The answer is noted with the next snapshot, so that later calls scan only the folders written since.
         """
-        known = self.notes.get(column, {"highest": 0, "last_folders": {}})
-        unseen = []
-        for name in ID_TABLES[column]:
-            folders, last_seen = self.folders.get(name, []), known["last_folders"].get(name)
-            start = folders.index(last_seen) + 1 if last_seen in folders else 0
-            unseen.append(self._read(name, folders[start:]).select(column))
-        highest = max(union_all(unseen).agg(F.max(column)).first()[0] or 0, known["highest"])
-        last_folders = {name: self.folders[name][-1] for name in ID_TABLES[column] if name in self.folders}
-        self.notes[column] = {"highest": highest, "last_folders": last_folders}
+        known = self.notes.get(column, {"highest": 0, "scanned": []})
+        folders = {name: self.folders.get(name, []) for name in ID_TABLES[column]}
+        unseen = [self._read(name, sorted(set(paths) - set(known["scanned"]))) for name, paths in folders.items()]
+        found = union_all(rows.select(column) for rows in unseen).agg(F.max(column)).first()[0]
+        highest = max(found or 0, known["highest"])
+        self.notes[column] = {"highest": highest, "scanned": [path for paths in folders.values() for path in paths]}
         return highest + 1
 
     def runs(self) -> DataFrame:

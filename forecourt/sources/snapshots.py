@@ -4,6 +4,7 @@ import json
 import uuid
 from collections.abc import Mapping
 from functools import partial
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from pyspark.sql.types import StructType
 from forecourt.session import run_together
 from forecourt.sources import filesystem
 
+# `merge_appends` rewrites this many folders of one tier as one folder of the next.
+FOLDERS_PER_MERGE = 32
+
 
 class Snapshots:
     """A set of tables under `root` that change together or not at all.
@@ -31,6 +35,9 @@ class Snapshots:
     def _version_path(self, version: int) -> str:
         return f"{self.root}/versions/{version:010d}"
 
+    def _new_folder(self, name: str, tier: int = 0) -> str:
+        return filesystem.absolute(self.spark, f"{self.root}/{name}/{self.version + 1}-{uuid.uuid4().hex}-tier{tier}")
+
     def _publish(self, folders: Mapping[str, list[str]], notes: Mapping[str, Any]) -> None:
         snapshot = {"folders": self.folders | dict(folders), "notes": self.notes | dict(notes)}
         filesystem.publish_text(self.spark, self._version_path(self.version + 1), json.dumps(snapshot, indent=1))
@@ -60,9 +67,19 @@ class Snapshots:
     ) -> None:
         """Replace some tables, add rows to others and record notes, as one new snapshot."""
         replace, append = dict(replace or {}), dict(append or {})
-        paths = {name: f"{self.root}/{name}/{self.version + 1}-{uuid.uuid4().hex}" for name in replace | append}
+        paths = {name: self._new_folder(name) for name in replace | append}
         writers = {name: df.select(self.schemas[name].names).write for name, df in (replace | append).items()}
         run_together(self.spark, [partial(writer.parquet, paths[name]) for name, writer in writers.items()])
         earlier = {name: self.folders.get(name, []) for name in append}
-        folders = {name: [*earlier.get(name, []), filesystem.absolute(self.spark, path)] for name, path in paths.items()}
-        self._publish(folders, notes or {})
+        self._publish({name: [*earlier.get(name, []), path] for name, path in paths.items()}, notes or {})
+
+    def merge_appends(self) -> None:
+        """Keep the folders of every table few, however long a stream runs. A row is rewritten once per tier."""
+        for name in list(self.folders):
+            for tier in count():
+                due = [path for path in self.folders[name][1:] if path.endswith(f"-tier{tier}")]
+                if len(due) < FOLDERS_PER_MERGE:
+                    break
+                merged = self._new_folder(name, tier + 1)
+                self._read(name, due).write.parquet(merged)
+                self._publish({name: [*(path for path in self.folders[name] if path not in due), merged]}, {})

@@ -74,5 +74,6 @@ def commit_each_batch(
             return
         changes = apply(batch)
         store.commit(changes.replace, changes.append, {stream_id: batch_id})
+        store.merge_appends()
 
     return schedule.start(store.spark, rows.writeStream.outputMode(output_mode).foreachBatch(commit))

@@ -13,7 +13,7 @@ from forecourt import schemas
 from forecourt.operators.cards import with_lineage
 from forecourt.queries import storage
 from forecourt.queries.cards_sql import TOKENS
-from forecourt.sources import card_files
+from forecourt.sources import card_files, snapshots
 from forecourt.sources.card_files import CardFolder, PackedFiles, pack_card_files, read_cards
 from forecourt.sources.lake import Lake, preview_tables, write_tables
 from forecourt.sources.landing import landable_cards, read_landing, write_landing
@@ -171,6 +171,16 @@ def test_a_failed_commit_changes_no_table(spark, tmp_path):
     assert (numbers(reopened.read("state")), numbers(reopened.read("log"))) == ([1], [0, 1])
 
 
+def test_many_appends_leave_few_folders_and_every_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "FOLDERS_PER_MERGE", 3)
+    store = Snapshots(spark, str(tmp_path), {"log": NUMBERS})
+    for number in range(11):
+        store.commit(append={"log": spark.range(number, number + 1, numPartitions=1)})
+        store.merge_appends()
+    reopened = Snapshots(spark, str(tmp_path), {"log": NUMBERS})
+    assert (numbers(reopened.read("log")), len(reopened.folders["log"])) == (list(range(11)), 3)
+
+
 def test_a_second_writer_cannot_undo_the_first(spark, tmp_path):
     first, second = (Snapshots(spark, str(tmp_path), {"state": NUMBERS}) for _ in range(2))
     first.commit(replace={"state": spark.range(1)})
