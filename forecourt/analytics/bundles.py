@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.analytics.listings import latest_listings
+from forecourt.functions.lists import equipment
 from forecourt.session import checkpointed, stored
 
 
 def option_bundles(cards: DataFrame, min_support: float = 0.15) -> DataFrame:
     """Every set of two or more items that at least `min_support` of the listings have, with its support and lift."""
-    baskets = stored(latest_listings(cards, ["equipment"]).select(F.col("equipment").alias("items")), "baskets")
+    listings = latest_listings(cards, ["options"])
+    baskets = stored(listings.select(equipment(F.col("options")).alias("items")), "baskets")
     n_baskets = max(baskets.count(), 1)
     # Half a listing below the exact threshold, so that floating point cannot move it either way.
     threshold = (math.ceil(Fraction(str(min_support)) * n_baskets) - 0.5) / n_baskets

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import words
-from forecourt.operators.cards import tokenize, valid_cards, with_history_columns
+from forecourt.operators.cards import tokenize, valid_cards
 from forecourt.schemas import DOLLARS, INT, LONG, TEXT, TIME, table, texts
 
 LISTING = table(
@@ -28,14 +28,11 @@ MAX_MILEAGE_DIGITS = 9
 
 
 def observations(cards: DataFrame) -> DataFrame:
-    """The valid cards that have a URL and a time, typed, and with `make`, `model`, `miles` and `equipment`."""
+    """The valid cards that have a URL and a time, typed, and with `make`, `model` and `miles`."""
     dated = cards.where(F.col("url").isNotNull() & F.col("scrap_date").isNotNull())
     name = words(F.col("vehicle"))
     miles = F.when(F.length("milage") <= MAX_MILEAGE_DIGITS, F.col("milage").try_cast("long"))
-    items = F.flatten(F.array_compact(F.col("options.items")))
-    equipment = F.coalesce(F.array_distinct(F.array_compact(items)), F.array())
-    typed = with_history_columns(valid_cards(tokenize(dated)))
-    return typed.withColumns({"make": F.get(name, 0), "model": F.get(name, 1), "miles": miles, "equipment": equipment})
+    return valid_cards(tokenize(dated)).withColumns({"make": F.get(name, 0), "model": F.get(name, 1), "miles": miles})
 
 
 def first_observed(*columns: str) -> Column:

@@ -27,6 +27,12 @@ def until_first_null(values: Column) -> Column:
     return F.coalesce(F.slice(values, 1, F.array_position(gaps, True).cast("int") - 1), F.array())
 
 
+def equipment(options: Column) -> Column:
+    """The different items of all option groups, whatever their category. Never null."""
+    items = F.flatten(F.array_compact(options["items"]))
+    return F.coalesce(F.array_distinct(F.array_compact(items)), F.array())
+
+
 def flat_gallery(gallery: Column) -> Column:
     """Photo URLs as one text, `url|url`."""
     return F.array_join(gallery, "|")

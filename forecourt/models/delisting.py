@@ -21,12 +21,12 @@ PHOTO_KNOTS = (0, 1, 6, 20)
 
 
 def _first_cards(cards: DataFrame, seen_before: datetime) -> DataFrame:
+    early = observations(cards).where(F.col("scrap_date") < instant(seen_before))
+    first = first_observed(*CAR_ATTRIBUTES, "labels", "n_photos", "price_usd", "scrap_date").alias("first")
+    adverts = early.withColumn("n_photos", F.array_size("gallery")).groupBy("url").agg(first).select("url", "first.*")
     # Badges with digits are amounts or VINs, which never recur.
-    badges = F.filter(F.split(F.lower("labels"), r" *\| *"), lambda badge: ~badge.rlike("[0-9]"))
-    extras = {"badges": F.coalesce(badges, F.array()), "n_photos": F.array_size("gallery")}
-    early = observations(cards).where(F.col("scrap_date") < instant(seen_before)).withColumns(extras)
-    first = first_observed(*CAR_ATTRIBUTES, *extras, "price_usd", "scrap_date")
-    return early.groupBy("url").agg(first.alias("first")).select("url", "first.*")
+    badges = F.filter(F.split("labels", r" *\| *"), lambda badge: ~badge.rlike("[0-9]"))
+    return adverts.withColumn("badges", F.coalesce(badges, F.array())).drop("labels")
 
 
 def _with_label(adverts: DataFrame, archive: DataFrame, days: int) -> DataFrame:
@@ -46,7 +46,7 @@ def quick_delisting_model(
     cars, the number of photos and the badges, all as the first card shows them.
     """
     first_cards = _first_cards(cards, now - timedelta(days=days)).withColumn("split", time_split(cutoff))
-    valued = with_fair_price(stored(first_cards, "first-cards"), cutoff)
+    valued = with_fair_price(first_cards, cutoff)
     markup = (F.col("price_usd") / F.col("predicted_price")).alias("markup")
     labelled = _with_label(valued, archive, days).select("url", "split", "delisted", markup, "n_photos", "badges")
     numbers = [*ramps(F.col("markup"), MARKUP_KNOTS), *ramps(F.col("n_photos"), PHOTO_KNOTS)]

@@ -7,14 +7,19 @@ from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.card_fields import HISTORY_COLUMNS
+from forecourt.functions.lists import equipment
 from forecourt.functions.utc import as_utc, instant
+from forecourt.operators.cards import with_history_columns
 
 # Prices outside this range are bait or typing errors.
 PLAUSIBLE_PRICES = (500, 500_000)
 
-CATEGORIES = ("make", "body", "drive", "fuel", "transmission_type", "one_owner", "accidents_or_damage", "clean_title")
-CAR_ATTRIBUTES = (*CATEGORIES, "model", "year", "miles", "engine_vol", "equipment")
-HASH_BUCKETS = 2**14
+TYPES = ("make", "body", "drive", "fuel", "transmission_type")
+CAR_ATTRIBUTES = (*TYPES, "model", "year", "miles", "engine_vol", "vehicle_history", "options")
+
+# Few enough for a regression to be solved exactly, in one pass over the rows.
+HASH_BUCKETS = 512
 
 # Value falls with age and mileage along straight lines between these points; very old cars gain again.
 AGE_KNOTS = (0, 5, 10, 15, 25, 40)
@@ -58,12 +63,13 @@ def with_features(rows: DataFrame, numbers: Sequence[Column], tags: Column) -> D
 
 
 def with_car_features(cars: DataFrame, today: datetime) -> DataFrame:
-    """Add `features` made from `CAR_ATTRIBUTES`."""
+    """Add `features` made from `CAR_ATTRIBUTES`, in place of the bulky ones among them."""
     numbers = [
         *ramps(as_utc(today).year - F.col("year"), AGE_KNOTS),
         *ramps(F.col("miles"), MILEAGE_KNOTS),
         *ramps(F.col("engine_vol"), (0, 8_000)),
         F.col("year").isNull(),
     ]
-    categories = F.array(tag("model", "make", "model"), *(tag(name, name) for name in CATEGORIES))
-    return with_features(cars, numbers, F.concat(categories, "equipment"))
+    categories = F.array(tag("model", "make", "model"), *(tag(name, name) for name in (*TYPES, *HISTORY_COLUMNS)))
+    featured = with_features(with_history_columns(cars), numbers, F.concat(categories, equipment(F.col("options"))))
+    return featured.drop("options", "vehicle_history", *HISTORY_COLUMNS)

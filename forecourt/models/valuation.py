@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from forecourt.analytics.listings import latest_listings
 from forecourt.models.features import CAR_ATTRIBUTES, PLAUSIBLE_PRICES, clamp, is_train, time_split, with_car_features
+from forecourt.operators.frames import join_lookup
 from forecourt.session import stored
 
+# The correction for a model counts half once this many of its cars were seen.
+CARS_FOR_HALF_TRUST = 5
+
 
 def priced_listings(cards: DataFrame, *columns: str) -> DataFrame:
     """The listings that have a year, a mileage and a plausible price, with those three and the given columns."""
@@ -19,19 +23,26 @@ def priced_listings(cards: DataFrame, *columns: str) -> DataFrame:
 
 
 def with_fair_price(cars: DataFrame, today: datetime) -> DataFrame:
-    """Add `predicted_price` to every row, from a ridge regression of the log price on the plausible train rows."""
+    """Add `predicted_price` to every row, as learned from the train rows that have a plausible price.
+
+    A ridge regression gives the log price. Its hashed features cannot keep a large catalogue of models apart,
+    so each model is then corrected by the mean error on its own cars, which is a table of any size.
+    """
     lowest, highest = map(math.log, PLAUSIBLE_PRICES)
-    featured = with_car_features(cars, today)
-    examples = featured.where(is_train() & F.col("price_usd").between(*PLAUSIBLE_PRICES))
+    label = F.when(is_train() & F.col("price_usd").between(*PLAUSIBLE_PRICES), F.ln("price_usd"))
+    featured = stored(with_car_features(cars, today).withColumn("label", label), "car-features")
+    examples = featured.dropna(subset=["label"])
     if examples.isEmpty():
-        return cars.withColumn("predicted_price", F.lit(math.exp((lowest + highest) / 2)))
-    regression = LinearRegression(solver="l-bfgs", regParam=0.003, maxIter=40, tol=1e-4)
-    model = regression.fit(examples.select("features", F.ln("price_usd").alias("label")))
-    price = F.exp(clamp(F.col("prediction"), lowest, highest))
-    return model.transform(featured).select(*cars.columns, price.alias("predicted_price"))
+        return featured.drop("features", "label").withColumn("predicted_price", F.exp(F.lit((lowest + highest) / 2)))
+    regression = LinearRegression(solver="normal", regParam=0.003).fit(examples)
+    correction = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + CARS_FOR_HALF_TRUST)
+    corrections = regression.transform(examples).groupBy("make", "model").agg(correction.alias("correction"))
+    scored = join_lookup(regression.transform(featured), corrections, ["make", "model"], "left")
+    price = F.exp(clamp(F.col("prediction") + F.zeroifnull("correction"), lowest, highest))
+    return scored.withColumn("predicted_price", price).drop("features", "label", "prediction", "correction")
 
 
 def price_model(cards: DataFrame, cutoff: datetime) -> DataFrame:
     """Value every listing with a model that has seen only the listings scraped before `cutoff`."""
     listings = priced_listings(cards, *CAR_ATTRIBUTES, "scrap_date").withColumn("split", time_split(cutoff))
-    return with_fair_price(stored(listings, "listings"), cutoff).select("url", "split", "price_usd", "predicted_price")
+    return with_fair_price(listings, cutoff).select("url", "split", "price_usd", "predicted_price")

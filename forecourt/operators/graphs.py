@@ -3,26 +3,60 @@
 Each iteration is stored in the shared folder, so losing an executor costs at most one of them.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import join_lookup
+from forecourt.schemas import table
 from forecourt.session import checkpointed, stored
 
 # A node with more links than this has them split over several rows, and so over several tasks.
 LINKS_PER_SHARD = 10_000
 
+# A task connects this many Arrow batches of edges at a time, which bounds its memory.
+BATCHES_PER_BLOCK = 100
+
 
 def _proper_edges(edges: DataFrame) -> DataFrame:
     between_two = edges.where(F.col("src") != F.col("dst"))
     return between_two.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
 
 
+def _lowest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest one that a chain of the given edges leads to."""
+    lowest = np.arange(n_nodes)
+    while (apart := lowest[left] != lowest[right]).any():
+        left, right = lowest[left[apart]], lowest[right[apart]]
+        np.minimum.at(lowest, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(lowest, further := lowest[lowest]):
+            lowest = further
+    return lowest
+
+
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's `leader`: the one among itself and its neighbours that a seeded hash puts first."""
-    leader = F.when(F.xxhash64(F.lit(seed), "src") < F.xxhash64(F.lit(seed), "dst"), F.col("src")).otherwise(F.col("dst"))
-    offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), leader.alias("leader"))
-    return offers.groupBy("node").agg(F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader"))
+    """Each node's `leader`: of all nodes that one block of edges connects it to, the one with the lowest hash."""
+
+    def offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while block := list(islice(batches, BATCHES_PER_BLOCK)):
+            src, dst, src_hash, dst_hash = (column.chunks for column in pa.Table.from_batches(block).columns)
+            ends = pa.chunked_array(src + dst)
+            nodes = ends.take(pc.sort_indices(pa.chunked_array(src_hash + dst_hash))).unique()
+            leaders = nodes.take(_lowest_connected(*np.split(pc.index_in(ends, nodes).to_numpy(), 2), len(nodes)))
+            yield pa.record_batch({"node": nodes, "leader": leaders})
+
+    def hashed(name: str) -> Column:
+        return F.xxhash64(F.lit(seed), name)
+
+    node_type = edges.schema["src"].dataType
+    ranked = edges.select("src", "dst", hashed("src").alias("src_hash"), hashed("dst").alias("dst_hash"))
+    offers = ranked.mapInArrow(offer_leaders, table(node=node_type, leader=node_type))
+    return offers.groupBy("node").agg(F.min_by("leader", hashed("leader")).alias("leader"))
 
 
 def _follow(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -34,7 +68,7 @@ def _follow(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each distinct `node` with the lowest node of its `component` and that component's `size`.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into a neighbour, and
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into its leader, and
     the edges between merged nodes vanish. The graph shrinks by a constant factor each time, for long chains
     and for hubs alike, and the loop runs until no edge is left.
     """
@@ -65,7 +99,8 @@ def page_rank(
         F.count_if(F.col("is_target") == 1).alias("in_links"), F.count_if(F.col("is_target") == 0).alias("out_links")
     )
     nodes = stored(degrees, "nodes")
-    n_nodes = max(nodes.count(), 1)
+    if not (n_nodes := nodes.count()):
+        return nodes.withColumn("score", F.lit(0.0))
     n_shards = F.ceil(F.col("out_links") / links_per_shard)
 
     # The links keep their partitioning in the cache, so only the scores are shuffled to meet them.
@@ -90,7 +125,7 @@ def page_rank(
                 .agg(*(F.sum(name).alias(name) for name in ("in_links", "out_links", "inflow")))
             )
             # What did not flow along a link, through damping or from a node without links, is shared by all.
-            unspent = 1 - (received.agg(F.sum("inflow")).first()[0] or 0)
+            unspent = 1 - received.agg(F.sum("inflow")).first()[0]
             scores = received.withColumn("score", F.col("inflow") + unspent / n_nodes)
     finally:
         links.unpersist()

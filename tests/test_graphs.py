@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.operators import graphs
 from forecourt.queries import market, site_b, site_b_sql
 from forecourt.schemas import LONG, table
+from forecourt.session import session_settings
 from tests import brute_force
 from tests.support import assert_same_rows, card, frame, run_sql, table_rows, write_tables
 
@@ -30,12 +31,15 @@ def advert_links(any_dir):
     return [(link["advert_id"], link["similar_id"]) for link in run_sql(site_b_sql.SIMILAR_ADVERTS, any_dir)]
 
 
-def test_components_of_a_long_chain_and_a_hub(spark):
+@pytest.mark.parametrize("edges_per_block", [3, 10_000])
+def test_components_of_a_long_chain_and_a_hub(spark, monkeypatch, edges_per_block):
+    monkeypatch.setattr(graphs, "BATCHES_PER_BLOCK", 1)
     links = CHAIN + HUB + SCRAPS
     edges = edge_frame(spark, links)
     nodes = edges.select(F.explode(F.array("src", "dst", F.lit(9_999))).alias("node")).distinct()
     expected = brute_force.components({9_999}.union(*links), links)
-    assert rows_of(graphs.connected_components(nodes, edges)) == sorted(expected)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_block)}):
+        assert rows_of(graphs.connected_components(nodes, edges)) == sorted(expected)
 
 
 def test_rank_of_a_hub_whose_links_are_sharded(spark):
