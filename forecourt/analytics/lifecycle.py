@@ -6,18 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.urls import advert_url
-from forecourt.functions.utc import (
-    DAY,
-    HOUR,
-    MICROS_PER_SECOND,
-    instant,
-    micros_between,
-    time_slot,
-    utc_day,
-    utc_week,
-    whole_periods,
-)
-from forecourt.operators.ordering import with_previous
+from forecourt.functions.utc import DAY, HOUR, instant, periods, utc_day, utc_week, whole_periods
+from forecourt.operators.ordering import in_even_blocks, with_previous
 from forecourt.operators.outcomes import BAD_DATA, DELISTED, NEW, RETIRED, is_promotion
 
 
@@ -72,15 +62,17 @@ def registry_as_of(ads: DataFrame, archive: DataFrame, moment: datetime) -> Data
 def status_transitions(archive: DataFrame) -> DataFrame:
     """Per week, how many visits took an advert from one status to another, and how long it had waited for them."""
     time = F.col("change_status_date")
-    visits = with_previous(
-        archive, ["ads_id"], ["change_status_date", "row_id"], time_slot(time, HOUR), ["ad_status", "change_status_date"]
-    )
-    wait = micros_between(F.coalesce("previous.change_status_date", "insert_date"), time) / (HOUR * MICROS_PER_SECOND)
+    order = ["change_status_date", "row_id"]
+    blocks = in_even_blocks(archive.select("ads_id", *order, "ad_status", "insert_date"), ["ads_id"], order)
+    visits = with_previous(blocks, ["ads_id"], order, F.col("block"), ["ad_status", "change_status_date"])
+    wait = periods(F.coalesce("previous.change_status_date", "insert_date"), time, HOUR)
     return visits.groupBy(
         utc_week(time).alias("week"),
         F.coalesce("previous.ad_status", F.lit(NEW)).alias("from_status"),
         F.col("ad_status").alias("to_status"),
-    ).agg(F.count("*").alias("n_transitions"), F.avg(wait).alias("mean_wait_hours"), F.max(wait).alias("max_wait_hours"))
+    ).agg(
+        F.count("*").alias("n_transitions"), F.avg(wait).alias("mean_wait_hours"), F.max(wait).alias("max_wait_hours")
+    )
 
 
 def _real_adverts(lifetimes: DataFrame) -> DataFrame:

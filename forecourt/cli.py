@@ -20,7 +20,7 @@ from forecourt.sources.landing import run_name
 from forecourt.sources.registry import Registry, Run
 from forecourt.sources.tables import read_input_stream, read_pages, write_table
 from forecourt.sources.warehouse import copy_warehouse_table
-from forecourt.streaming import etl, monitors, price_alerts, registry_merge
+from forecourt.streaming import etl, landing_delays, monitors, price_alerts, registry_merge
 from forecourt.streaming.runner import Schedule
 
 log = logging.getLogger("forecourt")
@@ -30,7 +30,7 @@ MONITORS = {
     "deliveries": (monitors.dedup_cards, monitors.open_monitor, ["cards"]),
     "hourly_intake": (monitors.hourly_intake, monitors.open_monitor, ["cards"]),
     "scrape_sessions": (monitors.scrape_sessions, monitors.open_monitor, ["ads_archive"]),
-    "landing_delays": (monitors.landing_delays, monitors.open_monitor, ["ads_archive", "cards"]),
+    "landing_delays": (landing_delays.landing_delays, landing_delays.open_delays, ["ads_archive", "cards"]),
     "alerts": (price_alerts.price_alerts, price_alerts.open_alerts, ["cards"]),
 }
 

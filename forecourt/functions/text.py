@@ -1,8 +1,11 @@
 """General text rules."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 EN_DASH = "\u2013"
 
@@ -34,6 +37,16 @@ def normalize_nested(value: Column, kind: DataType) -> Column:
     return value
 
 
+def normalize_column(field: StructField) -> Column:
+    """`normalize_nested` for a stored column. A nested value is rebuilt only if it holds a special space."""
+    value = F.col(field.name)
+    normalized = normalize_nested(value, field.dataType)
+    if not isinstance(field.dataType, ArrayType | StructType):
+        return normalized
+    is_special = reduce(or_, (value.cast("string").contains(space) for space in SPECIAL_SPACES))
+    return F.when(is_special, normalized).otherwise(value)
+
+
 def one_line(comment: Column) -> Column:
     """Separate the lines of a seller's comment by pipes."""
     return replace_text(comment, "\n", "|")

@@ -27,6 +27,11 @@ def micros_between(start: Column, end: Column) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def periods(start: Column, end: Column, seconds: int) -> Column:
+    """Periods of the given length from `start` to `end`, with their fraction."""
+    return micros_between(start, end) / (seconds * MICROS_PER_SECOND)
+
+
 def whole_periods(start: Column, end: Column, seconds: int) -> Column:
     """Whole periods of the given length from `start` to `end`, cut toward zero."""
     return F.call_function("div", micros_between(start, end), F.lit(seconds * MICROS_PER_SECOND))

@@ -1,7 +1,6 @@
 """The search frontier: which result pages exist, which were fetched, and which need never be requested."""
 
 from collections.abc import Sequence
-from string import Formatter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +21,21 @@ def _per_site(sites: Sequence[Site], values: Sequence[Column | int]) -> Column:
     return F.coalesce(*(F.when(F.col("source_id") == site.origin, value) for site, value in zip(sites, values)))
 
 
-def _search_url(site: Site) -> Column:
-    values = {name: F.col(name) for name in CELL} | {"price_max": F.col("price_min") + BAND_WIDTH - 1}
-    parts = []
-    for text, placeholder, _, _ in Formatter().parse(site.origin + site.search_path):
-        parts += [F.lit(text), values[placeholder].cast("string")] if placeholder else [F.lit(text)]
-    return F.concat(*parts)
+def _filled(template: Column, **values: Column) -> Column:
+    for name, value in values.items():
+        template = F.replace(template, F.lit(f"{{{name}}}"), value.cast("string"))
+    return template
+
+
+def _with_url_template(all_searches: DataFrame, sites: Sequence[Site]) -> DataFrame:
+    """Add each search's `url` with only the page number left open."""
+    template, low = _per_site(sites, [F.lit(site.origin + site.search_path) for site in sites]), F.col("price_min")
+    url = _filled(template, year=F.col("year"), price_min=low, price_max=low + BAND_WIDTH - 1)
+    return all_searches.withColumn("url", url)
+
+
+def _with_page_url(cells: DataFrame) -> DataFrame:
+    return cells.withColumn("url", _filled(F.col("url"), page_num=F.col("page_num")))
 
 
 def searches(search_pages: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
@@ -51,14 +59,9 @@ def _cells(all_searches: DataFrame, sites: Sequence[Site]) -> DataFrame:
     return all_searches.withColumn("page_num", F.explode(F.sequence(F.lit(1), last_page)))
 
 
-def with_search_url(cells: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
-    """Add the `url` at which each cell is fetched."""
-    return cells.withColumn("url", _per_site(sites, [_search_url(site) for site in sites]))
-
-
 def search_grid(all_searches: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
-    """Every cell of the searches, with its URL."""
-    return with_search_url(_cells(all_searches, sites), sites)
+    """Every cell of the searches, with the `url` at which it is fetched."""
+    return _with_page_url(_cells(_with_url_template(all_searches, sites), sites)).select(*CELL, "url")
 
 
 def grid_summary(grid: DataFrame) -> DataFrame:
@@ -108,6 +111,15 @@ def frontier_summary(frontier: DataFrame) -> DataFrame:
     )
 
 
+def next_search_pages(frontier: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
+    """The fetcher's work list: the first pending page of each unfinished search, with its URL.
+
+    Later pages wait, since this one may show that they are past the end.
+    """
+    pending = frontier.where(F.col("state") == PENDING).groupBy(SEARCH).agg(F.min("page_num").alias("page_num"))
+    return _with_page_url(_with_url_template(pending, sites))
+
+
 def frontier_progress(frontier: DataFrame) -> DataFrame:
     """Per site, its cells, the pending ones among them, and the percentage that is done."""
     counts = frontier.groupBy("source_id").agg(

@@ -106,7 +106,9 @@ def page_rank(
     # The links keep their partitioning in the cache, so only the scores are shuffled to meet them.
     links = (
         edges.join(nodes, F.col("src") == F.col("node"))
-        .groupBy("node", F.pmod(F.xxhash64("dst"), n_shards).alias("shard"))
+        .select("node", F.pmod(F.xxhash64("dst"), n_shards).alias("shard"), "dst")
+        .repartition("node", "shard")
+        .groupBy("node", "shard")
         .agg(F.collect_list("dst").alias("targets"))
         .persist()
     )

@@ -16,6 +16,9 @@ from forecourt.session import checkpointed
 # `monotonically_increasing_id` counts the rows of a partition in its low bits and puts the partition above them.
 ROW_BITS = 33
 
+# `in_even_blocks` puts 2^15 rows in a block.
+BLOCK_BITS = 15
+
 
 @dataclass(frozen=True)
 class Running:
@@ -33,6 +36,12 @@ def _add(left: Column, right: Column) -> Column:
 _MERGE = {F.sum: _add, F.min: F.least, F.max: F.greatest}
 
 
+def in_even_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add a `block` for orders that no clock can cut up, as when a key has a flood of rows at one instant."""
+    arranged = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    return arranged.withColumn("block", F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS))
+
+
 def with_previous(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, columns: Sequence[str]
 ) -> DataFrame:

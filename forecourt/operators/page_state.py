@@ -29,7 +29,7 @@ def _usable_states(cards: DataFrame) -> DataFrame:
     states = with_column_once(cards, "state", parse_document(F.col("page_state")))
     return (
         with_column_once(states, "parts", F.struct(*(value.alias(name) for name, value in required.items())))
-        .select("url", "scrap_date", state, "parts.*")
+        .select("url", "scrap_date", "page_state", "parts.*")
         .dropna(subset=list(required))
         .where(F.forall("similar", lambda link: link["similar_id"].isNotNull() & link["similar_url"].isNotNull()))
     )
@@ -37,17 +37,16 @@ def _usable_states(cards: DataFrame) -> DataFrame:
 
 def extract_page_state(cards: DataFrame) -> DataFrame:
     """The advert, its photos and its properties as three JSON documents, each tagged with the advert's id and URL."""
+    tag = F.to_json(F.struct(F.col("advert_id").alias("id"), F.col("public_url").alias("publicUrl")))
 
     def tagged(name: str) -> Column:
-        tag = [F.col("advert_id").alias("id"), F.col("public_url").alias("publicUrl")]
-        return F.to_json(F.struct(*tag, value_at(F.col("state"), f"{ADVERT}.{name}").alias(name)))
+        """The list as the first member of an object, followed by the members of the tag."""
+        listed = F.get_json_object("advert_json", f"$.{name}")
+        return F.concat(F.lit(f'{{"{name}":'), listed, F.lit(","), F.substr(tag, F.lit(2)))
 
-    documents = {
-        "advert_json": value_at(F.col("state"), ADVERT, "string"),
-        "photos_json": tagged("photos"),
-        "properties_json": tagged("properties"),
-    }
-    return _usable_states(cards).withColumns(documents).drop("state", "similar")
+    adverts = _usable_states(cards).withColumn("advert_json", F.get_json_object("page_state", f"$.{ADVERT}"))
+    lists = {f"{name}_json": tagged(name) for name in ("photos", "properties")}
+    return adverts.withColumns(lists).drop("page_state", "similar")
 
 
 def similar_adverts(cards: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from forecourt import schemas
 from forecourt.operators import audit, discovery, frontier, outcomes, refresh
 from forecourt.operators.pages import search_results
 from forecourt.queries.defaults import FINDER_RUN, NOW
-from forecourt.session import scratch_folder
+from forecourt.session import checkpointed, scratch_folder
 from forecourt.sites import SITE_A
 from forecourt.sources.registry import Registry
 from forecourt.sources.tables import materialize, read_input, read_pages
@@ -51,11 +51,17 @@ def frontier_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return frontier.frontier_progress(_frontier(spark, data_dir))
 
 
+def next_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The URL of the next page to fetch for every search that is not finished."""
+    return frontier.next_search_pages(_frontier(spark, data_dir))
+
+
 def register_groups(spark: SparkSession, data_dir: str, now: datetime = NOW, run_id: int = FINDER_RUN) -> DataFrame:
     """Append a group to the registry for every site A search page that has results."""
     registry = _registry(spark, data_dir)
     first_id = registry.next_id("ad_group_id")
-    groups = discovery.new_groups(_site_a_results(spark, data_dir), first_id, SITE_A.page_size, run_id, now)
+    results = checkpointed(_site_a_results(spark, data_dir))
+    groups = discovery.new_groups(results, first_id, SITE_A.page_size, run_id, now)
     registry.commit(append={"ad_groups": groups})
     return groups.select("page_id", *schemas.AD_GROUPS.names)
 

@@ -14,6 +14,7 @@ from forecourt.sources.snapshots import Snapshots
 from forecourt.sources.tables import read_input_stream
 from forecourt.sources.warehouse import Warehouse, without_replays
 from forecourt.streaming import etl, monitors
+from forecourt.streaming.landing_delays import landing_delays, open_delays
 from forecourt.streaming.price_alerts import open_alerts, price_alerts
 from forecourt.streaming.registry_merge import merge_attempts
 from forecourt.streaming.runner import Schedule
@@ -74,9 +75,9 @@ def stream_scrape_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the stream of scrapes with the stream of cards, to measure how long each card takes to land."""
-    store = monitors.open_monitor(spark, scratch_folder(spark, "landing-delays"))
+    store = open_delays(spark, scratch_folder(spark, "landing-delays"))
     archive, cards = read_input_stream(spark, data_dir, "ads_archive"), read_input_stream(spark, data_dir, "cards")
-    monitors.landing_delays(archive, cards, store, _until_done(store)).awaitTermination()
+    landing_delays(archive, cards, store, _until_done(store)).awaitTermination()
     return store.read("landing_delays")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from forecourt import schemas
 from forecourt.functions.prices import price_range, scraped_price
-from forecourt.functions.text import first_word, normalize_nested
+from forecourt.functions.text import first_word, normalize_column
 from forecourt.functions.utc import as_utc, utc_text
 from forecourt.operators.outcomes import can_land
 from forecourt.sources.card_files import FOLDER_LEVELS, CardFolder
@@ -35,7 +35,7 @@ def landable_cards(cards: DataFrame) -> DataFrame:
 
 def write_landing(cards: DataFrame, folder: CardFolder, run: str, mode: str = "overwrite") -> None:
     """Land cards as JSON Lines, with plain spaces, by their `year` and `price_range`. Other runs are not touched."""
-    plain = cards.withColumns({field.name: normalize_nested(F.col(field.name), field.dataType) for field in cards.schema})
+    plain = cards.withColumns({field.name: normalize_column(field) for field in cards.schema})
     dated = plain.withColumn("scrap_date", utc_text(F.col("scrap_date")))
     write_table(dated, f"{folder.path}/run={run}", "json", mode, FOLDER_LEVELS[1:], {"ignoreNullFields": "false"})
 

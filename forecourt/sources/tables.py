@@ -8,8 +8,10 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 
 from forecourt import schemas
 from forecourt.operators.frames import spread
+from forecourt.session import session_settings
 
 # RFC 4180 quoting with nothing trimmed, so that any text reads back as it was written.
+# Quoted line breaks make a file impossible to split among readers, hence many files rather than long ones.
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -18,10 +20,14 @@ CSV_OPTIONS = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "maxRecordsPerFile": "200000",
 }
 EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
 FORMAT_OPTIONS = {"csv": CSV_OPTIONS | EXACT_TIMES, "json": EXACT_TIMES}
 
+# Opening a file takes time however few rows it gets, so small partitions are not merged into one writing task.
+MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 # Spark's file stream would otherwise skip files that are a week older than the newest one.
 NO_AGE_LIMIT = "36500d"
 
@@ -92,7 +98,8 @@ def write_table(
     elif partition_by:
         df = df.hint("rebalance", *partition_by)
     all_options = {"partitionOverwriteMode": "static", **FORMAT_OPTIONS.get(file_format, {}), **(options or {})}
-    df.write.format(file_format).mode(mode).options(**all_options).partitionBy(*partition_by).save(path)
+    with session_settings(df.sparkSession, MANY_FOLDERS if partition_by else {}):
+        df.write.format(file_format).mode(mode).options(**all_options).partitionBy(*partition_by).save(path)
 
 
 def read_table(

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.analytics.listings import observations
-from forecourt.analytics.quality import CLOCK_TOLERANCE, successful_scrapes
-from forecourt.functions.utc import HOUR, SECOND, shifted, time_slot, whole_periods
+from forecourt.functions.utc import HOUR, shifted, time_slot
 from forecourt.operators.cards import is_valid, tokenize
 from forecourt.operators.outcomes import BAD_DATA
 from forecourt.schemas import DOLLARS, DOUBLE, LONG, TEXT, TIME, table
@@ -21,7 +20,6 @@ MONITOR_TABLES = {
     "deliveries": table(url=TEXT, scrap_date=TIME, card_id=TEXT, price_usd=DOLLARS),
     "hourly_intake": table(hour_start=TIME, n_cards=LONG, n_rejected=LONG, n_late=LONG, mean_price=DOUBLE),
     "scrape_sessions": table(process_log_id=LONG, first_at=TIME, last_at=TIME, n_attempts=LONG, n_bad=LONG),
-    "landing_delays": table(row_id=LONG, ads_id=LONG, url=TEXT, input_file_name=TEXT, delay_seconds=LONG),
 }
 SESSION_GAP = "30 minutes"
 
@@ -87,27 +85,3 @@ def scrape_sessions(archive: DataFrame, store: Snapshots, schedule: Schedule) ->
     return commit_each_batch(
         sessions, "complete", store, schedule, lambda batch: Changes(replace={"scrape_sessions": batch})
     )
-
-
-def landing_delays(archive: DataFrame, cards: DataFrame, store: Snapshots, schedule: Schedule) -> StreamingQuery:
-    """Append to the table `landing_delays` how long the card of each scrape took to land.
-
-    The streams are joined on URL and time slot. That spreads a much-visited URL over the state partitions,
-    and an arriving row is compared only with rows from the same minutes.
-    """
-    slot_length = 2 * CLOCK_TOLERANCE
-    scraped_at, stamped_at = F.col("change_status_date"), F.col("scrap_date")
-    earliest, latest = shifted(stamped_at, -CLOCK_TOLERANCE), shifted(stamped_at, CLOCK_TOLERANCE)
-    scrapes = successful_scrapes(archive).select(
-        "row_id", "ads_id", "url", scraped_at, time_slot(scraped_at, slot_length).alias("slot")
-    )
-    slots = F.sequence(time_slot(earliest, slot_length), time_slot(latest, slot_length))
-    landed = cards.dropna(subset=["url", "scrap_date"]).select(
-        "url", stamped_at, "input_file_name", "landed_at", F.explode(slots).alias("slot")
-    )
-    pairs = (
-        scrapes.join(landed, ["url", "slot"])
-        .where(scraped_at.between(earliest, latest))
-        .withColumn("delay_seconds", whole_periods(scraped_at, F.col("landed_at"), SECOND))
-    )
-    return commit_each_batch(pairs, "append", store, schedule, lambda batch: Changes(append={"landing_delays": batch}))

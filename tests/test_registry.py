@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
+from urllib.parse import parse_qs, urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
@@ -77,6 +78,9 @@ def test_frontier_and_its_progress_match_brute_force(spark, any_dir, read_search
         progress.append((origin, total, left, (Decimal(100 * (total - left)) / total).quantize(Decimal(".001"), ROUND_HALF_UP)))
     assert sorted(map(tuple, queries.prune_frontier(spark, any_dir).collect())) == expected
     assert sorted(map(tuple, queries.frontier_progress(spark, any_dir).collect())) == progress
+    work = queries.next_search_pages(spark, any_dir).collect()
+    assert sorted(row[:4] for row in work) == [(*row[:3], row[-1]) for row in expected if row[-1]]
+    assert all(parse_qs(urlsplit(row.url).query)["page"] == [str(row.page_num)] for row in work)
 
 
 def test_a_short_page_ends_its_search_but_a_failed_fetch_does_not(spark, tmp_path):

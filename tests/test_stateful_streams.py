@@ -14,6 +14,7 @@ from forecourt.sources.registry import Registry
 from forecourt.sources.snapshots import Snapshots
 from forecourt.sources.tables import read_input_stream
 from forecourt.streaming import monitors, price_alerts
+from forecourt.streaming.landing_delays import landing_delays, open_delays
 from forecourt.streaming.registry_merge import merge_attempts
 from forecourt.streaming.runner import Schedule
 from tests.support import arrow_table, assert_same_rows, run_sql, table_rows
@@ -57,15 +58,20 @@ def feed(spark, folder: Path, job: Callable, open_store: Callable, tables: dict[
         (monitors.dedup_cards, ["cards"], "deliveries", streams_sql.STREAM_DEDUP_CARDS),
         (monitors.hourly_intake, ["cards"], "hourly_intake", streams_sql.STREAM_HOURLY_INTAKE),
         (monitors.scrape_sessions, ["ads_archive"], "scrape_sessions", streams_sql.STREAM_SCRAPE_SESSIONS),
-        (monitors.landing_delays, ["ads_archive", "cards"], "landing_delays", streams_sql.STREAM_LANDING_DELAY),
     ],
-    ids=["dedup", "hourly", "sessions", "delays"],
+    ids=["dedup", "hourly", "sessions"],
 )
 def test_monitor_in_any_order_of_arrival(spark, awkward_dir, tmp_path, job, inputs, output, statement):
     store = feed(spark, tmp_path, job, monitors.open_monitor, {name: shuffled(awkward_dir, name) for name in inputs})
     assert_same_rows(store.read(output), run_sql(statement, awkward_dir))
 
 
+def test_no_landing_delay_is_lost_whichever_side_comes_first(spark, awkward_dir, tmp_path):
+    tables = {name: shuffled(awkward_dir, name) for name in ("ads_archive", "cards")}
+    store = feed(spark, tmp_path, landing_delays, open_delays, tables)
+    assert_same_rows(store.read("landing_delays"), run_sql(streams_sql.STREAM_LANDING_DELAY, awkward_dir))
+
+
 @pytest.mark.parametrize("compaction", [1, 16])
 def test_price_alerts_remember_each_advert(spark, awkward_dir, tmp_path, monkeypatch, compaction):
     monkeypatch.setattr(price_alerts, "BATCHES_PER_COMPACTION", compaction)
