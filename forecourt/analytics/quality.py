@@ -35,7 +35,9 @@ def field_quality(cards: DataFrame) -> DataFrame:
 def card_id_collisions(cards: DataFrame) -> DataFrame:
     """The card ids that stand for more than one VIN, and so make joins between the lake tables unsafe."""
     sightings = (
-        valid_cards(tokenize(cards)).groupBy("card_id", usable_vin(F.col("VIN")).alias("VIN"), "url", "location").count()
+        valid_cards(tokenize(cards))
+        .groupBy("card_id", usable_vin(F.col("VIN")).alias("VIN"), "url", "location")
+        .count()
     )
     ids = sightings.groupBy("card_id").agg(
         F.count_distinct("VIN").alias("n_vins"),

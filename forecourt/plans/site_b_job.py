@@ -34,7 +34,8 @@ def site_b_etl(
     cards = linked.where(has_card).select("card.*", "year", price_range(F.col("price_min")).alias("price_range"))
 
     tables = {name: derive(cards) for name, derive in site_b.TABLES.items()}
-    tables["failed_pages"] = linked.where(~has_card).select("page_id", "url", "parse_status", "missing_class").distinct()
+    failures = linked.where(~has_card).select("page_id", "url", "parse_status", "missing_class")
+    tables["failed_pages"] = failures.distinct()
     paths = {name: f"{base}/{TABLE_SUBFOLDER}/{run}/{name}" for name in tables}
     writes = [partial(write_table, table, paths[name], "csv") for name, table in tables.items()]
     spark = search_pages.sparkSession

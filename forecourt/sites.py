@@ -43,7 +43,10 @@ SITE_B = Site(
     highest_band=490_000,
     max_pages=499,
     page_size=None,
-    search_path="/filter?year[min]={year}&year[max]={year}&price_usd[min]={price_min}&price_usd[max]={price_max}&page={page_num}",
+    search_path=(
+        "/filter?year[min]={year}&year[max]={year}&price_usd[min]={price_min}&price_usd[max]={price_max}"
+        "&page={page_num}"
+    ),
     result_selector="div.listing-item",
     link_selector="a.listing-item__link",
 )

@@ -14,7 +14,13 @@ from tests.support import ORIGIN_A, ORIGIN_B, advert, ago, attempt, card
 
 PRICES = ["$0", "$950", "$9,999", "$10,000", "$18,450", "$18,450", "$49,999", "$50,000", "$120,000", "$9,999,999,999"]
 BAD_PRICES = [None, "", "Ask", "$18450", "18,450", " $18,450 ", "$18,450.50", "$1,23", "$950\n", "$10,000,000,000"]
-TITLES = ["2020 Avrona Tavemis", "2021 Avrona Tavemis LX", "2022  Avrona  Tavemis", "2021 AVRONA Tavemis", "2019 Élan Über"]
+TITLES = [
+    "2020 Avrona Tavemis",
+    "2021 Avrona Tavemis LX",
+    "2022  Avrona  Tavemis",
+    "2021 AVRONA Tavemis",
+    "2019 Élan Über",
+]
 BAD_TITLES = [None, "", "  ", "2020", "Used Avrona Tavemis", "20 1 Belvik", " 999 Belvik X", "a/b=c% Belvik Y"]
 VINS = ["0V1028VEEF0W4NDW4", "0v1028veef0w4ndw4", "0K0207VTAVHWK8E60", "030018VNTEHNZ7VD4", "TOO-SHORT", ""]
 TEXTS = [None, "", " ", ' a, "b" \\ ', "line\nbreak", "two\r\nlines\r", "#1  😀 ёж", "null", '""', "\\", "\t"]
@@ -183,7 +189,16 @@ def _card_file(pick: random.Random, number: int) -> dict:
     fields["scrap_date"] = fields["scrap_date"] and f"{fields['scrap_date']:%Y-%m-%d %H:%M:%S}"
     strict = json.dumps(fields)
     layouts = [strict, json.dumps(fields, indent=2, ensure_ascii=False), repr(fields)]
-    faults = ["", " \n", strict[:-20], strict + strict, f"[{strict}]", "null", '{"gallery": "x"}', '{"scrap_date": "soon"}']
+    faults = [
+        "",
+        " \n",
+        strict[:-20],
+        strict + strict,
+        f"[{strict}]",
+        "null",
+        '{"gallery": "x"}',
+        '{"scrap_date": "soon"}',
+    ]
     folder = f"run{number % 3}/{pick.choice(['2020', 'Used', 'a b+ё%41'])}/price_{number % 5}"
     return {
         "file_path": f"scrapped_data/site_a/json/{folder}/{number}.json",
@@ -208,7 +223,14 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         )
         for _ in range(400)
     ]
-    last_visits = [None, ago(hours=24, seconds=3_599), ago(hours=25), ago(hours=-1), ago(days=3), ago(days=3, seconds=60)]
+    last_visits = [
+        None,
+        ago(hours=24, seconds=3_599),
+        ago(hours=25),
+        ago(hours=-1),
+        ago(days=3),
+        ago(days=3, seconds=60),
+    ]
     return {
         "cards": cards + pick.choices(cards, k=100),
         "card_files": [_card_file(pick, number) for number in range(300)],

@@ -121,7 +121,8 @@ def site_a_card(page: dict) -> tuple[str, dict | None]:
         return content.one(f"section.{section}-section dl.fancy-description-list")
 
     def pairs(section: str) -> list[tuple[str, list[str]]]:
-        return [(dt.text.strip(), dd.pieces) for dt, dd in zip(terms(section).all("dt"), [*terms(section).all("dd"), Element()])]
+        listed = zip(terms(section).all("dt"), [*terms(section).all("dd"), Element()])
+        return [(dt.text.strip(), dd.pieces) for dt, dd in listed]
 
     def history(entries: list[tuple[str, str]]) -> str:
         return " | ".join(map(": ".join, entries)) + " " * bool(entries)
@@ -175,7 +176,8 @@ def site_b_card(page: dict) -> tuple[str, str | None, dict | None]:
         return "error" if page["status_code"] is None else "empty", None, None
     card = parse_html(page["html"]).one("div.card")
     steps = ".title .price-primary .price-secondary div.params div.description .exchange-title .options-wrap".split()
-    found = {"card": card} | {"card__" + step.partition(".")[2]: card.one(step.replace(".", ".card__")) for step in steps}
+    steps = [step.replace(".", ".card__") for step in steps]
+    found = {"card": card} | {step.partition(".")[2]: card.one(step) for step in steps}
     sections = found["card__options-wrap"].all("div.card__options-section")
     found["card__options-category"] = all(section.one(".card__options-category") for section in sections)
     if missing := [name for name, element in found.items() if not element]:

@@ -86,7 +86,8 @@ def stored_page(page_id: int, url: str, html: str | None, **changes) -> dict:
 
 def search_page(page_id: int, origin: str, links: list[str | None], **changes) -> dict:
     """A stored result page. A link that is None gives a result without one."""
-    result, anchor = ("vehicle-card", "image-gallery-link") if origin == ORIGIN_A else ("listing-item", "listing-item__link")
+    is_site_a = origin == ORIGIN_A
+    result, anchor = ("vehicle-card", "image-gallery-link") if is_site_a else ("listing-item", "listing-item__link")
     anchors = ["" if link is None else f'<a class="{anchor}" href="{link}"><img src="/t.jpg"></a>' for link in links]
     html = DECOYS + "".join(f'<div class="{result}"><a href="/saved/">Save</a>{link}<p>Car</div>' for link in anchors)
     cell = {"source_id": origin, "year": 2021, "price_min": 10_000, "page_num": 1}

@@ -21,7 +21,8 @@ def test_price_model_beats_the_median_on_later_listings(spark, data_dir):
     rows = valued.toPandas().astype({"price_usd": float})
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     assert np.isfinite(rows.predicted_price).all() and (rows.predicted_price > 0).all()
-    error, median_error = (abs(test.price_usd - guess).mean() for guess in (test.predicted_price, train.price_usd.median()))
+    error = abs(test.price_usd - test.predicted_price).mean()
+    median_error = abs(test.price_usd - train.price_usd.median()).mean()
     assert error <= 0.7 * median_error
 
 
@@ -58,7 +59,8 @@ def test_delisting_model_ranks_later_adverts_better_than_chance(spark, data_root
 def test_body_styles_of_later_listings_are_recovered(spark, data_dir):
     expected = f"""
         WITH {LISTINGS}, styles AS (SELECT * REPLACE (nullif(nullif(trim(body, ' '), ''), '–') AS body) FROM listings)
-        SELECT url, CASE WHEN body IS NULL THEN 'missing' ELSE {SPLIT.format("2023-05-15")} END AS split, body FROM styles"""
+        SELECT url, CASE WHEN body IS NULL THEN 'missing' ELSE {SPLIT.format("2023-05-15")} END AS split, body
+        FROM styles"""
     imputed = models.body_style_imputation(spark, data_dir)
     assert_same_rows(imputed.drop("predicted_body"), run_sql(expected, data_dir))
     rows = imputed.toPandas()

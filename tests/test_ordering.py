@@ -8,7 +8,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from forecourt.analytics.medians import price_counts, summarise_prices
-from forecourt.operators.ordering import Running, number_rows, with_previous, with_running
+from forecourt.operators import ordering
+from forecourt.operators.ordering import Running, in_even_blocks, number_rows, with_previous, with_running
 from forecourt.schemas import LONG, TEXT, table
 from tests.support import assert_same_rows, frame
 
@@ -20,7 +21,11 @@ def rows(spark):
     pick = random.Random(3)
     steps = pick.sample(range(-500, 1_500), 600)
     values = [
-        {"key": pick.choice(["hot", None, str(pick.randrange(60))]), "step": step, "value": pick.choice([None, step % 11])}
+        {
+            "key": pick.choice(["hot", None, str(pick.randrange(60))]),
+            "step": step,
+            "value": pick.choice([None, step % 11]),
+        }
         for step in steps
     ]
     return frame(spark, values, table(key=TEXT, step=LONG, value=LONG))
@@ -29,7 +34,16 @@ def rows(spark):
 @each_block_size
 def test_previous_row(rows, block_size):
     blocked = with_previous(rows, ["key"], ["step"], F.floor(F.col("step") / block_size), ["value"])
-    assert_same_rows(blocked, rows.withColumn("previous", F.lag(F.struct("value")).over(Window.partitionBy("key").orderBy("step"))))
+    previous = F.lag(F.struct("value")).over(Window.partitionBy("key").orderBy("step"))
+    assert_same_rows(blocked, rows.withColumn("previous", previous))
+
+
+def test_even_blocks_split_a_key_without_changing_its_order(rows, monkeypatch):
+    monkeypatch.setattr(ordering, "BLOCK_BITS", 4)
+    blocks = in_even_blocks(rows, ["key"], ["step"])
+    assert blocks.groupBy("block").count().agg(F.max("count")).first()[0] == 16
+    whole = with_previous(rows, ["key"], ["step"], F.lit(0), ["value"])
+    assert_same_rows(with_previous(blocks, ["key"], ["step"], F.col("block"), ["value"]).drop("block"), whole)
 
 
 @each_block_size
@@ -40,7 +54,9 @@ def test_running_aggregates(rows, block_size):
         for backward in (False, True)
     }
     plain = {
-        name: total.aggregate(total.value).over(Window.partitionBy("key").orderBy(F.desc("step") if total.backward else "step"))
+        name: total.aggregate(total.value).over(
+            Window.partitionBy("key").orderBy(F.desc("step") if total.backward else "step")
+        )
         for name, total in totals.items()
     }
     blocked = with_running(rows, ["key"], ["step"], F.floor(F.col("step") / block_size), **totals)

@@ -16,7 +16,7 @@ from forecourt.queries import pages as queries
 from forecourt.sources.tables import read_input
 from tests import brute_force
 from tests.html_pages import search_page, site_a_html, site_b_html, stored_page
-from tests.support import ORIGIN_A, ORIGIN_B, ago, assert_same_rows, frame, records, table_rows, write_tables
+from tests.support import ORIGIN_A, ORIGIN_B, ago, frame, records, table_rows, write_tables
 
 
 @pytest.mark.parametrize(
@@ -186,7 +186,8 @@ def test_page_state_matches_brute_force(spark, any_dir):
         match brute_force.json_or_none(card["page_state"]):
             case {"props": {"initialState": {"advert": {"advert": dict(advert), "similarAdverts": list(similar)}}}}:
                 lists = {name: advert.get(name) for name in ("photos", "properties")}
-                if all(map(identified, [advert, *similar])) and all(isinstance(found, list) for found in lists.values()):
+                has_lists = all(isinstance(found, list) for found in lists.values())
+                if has_lists and all(map(identified, [advert, *similar])):
                     tag = {"id": advert["id"], "publicUrl": advert["publicUrl"]}
                     documents = [advert, *(tag | {name: found} for name, found in lists.items())]
                     texts = [json.dumps(document, sort_keys=True) for document in documents]

@@ -42,7 +42,8 @@ def read_searches(any_dir) -> list[dict]:
 @pytest.fixture(scope="module")
 def expected_groups(any_dir, read_searches) -> dict[int, dict]:
     first_id = max(group["ad_group_id"] for group in table_rows(any_dir, "ad_groups")) + 1
-    return dict(enumerate((page for page in read_searches if page["source_id"] == ORIGIN_A and page["links"]), first_id))
+    with_links = (page for page in read_searches if page["source_id"] == ORIGIN_A and page["links"])
+    return dict(enumerate(with_links, first_id))
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +76,8 @@ def test_frontier_and_its_progress_match_brute_force(spark, any_dir, read_search
             expected.append((*search, *counts, min(states["pending"], default=None)))
             left += counts[0]
         total = len(searches) * n_pages
-        progress.append((origin, total, left, (Decimal(100 * (total - left)) / total).quantize(Decimal(".001"), ROUND_HALF_UP)))
+        percent = (Decimal(100 * (total - left)) / total).quantize(Decimal(".001"), ROUND_HALF_UP)
+        progress.append((origin, total, left, percent))
     assert sorted(map(tuple, queries.prune_frontier(spark, any_dir).collect())) == expected
     assert sorted(map(tuple, queries.frontier_progress(spark, any_dir).collect())) == progress
     work = queries.next_search_pages(spark, any_dir).collect()
@@ -109,13 +111,15 @@ def test_new_urls_match_brute_force(spark, any_dir, expected_groups, unknown_lin
 def test_discovered_adverts_match_brute_force(spark, any_dir, unknown_links):
     found = records(jobs.discover_ads(spark, any_dir))
     ids = {row.pop("ads_id") for row in found}
-    assert len(ids - {row["ads_id"] for name in ("ads", "ads_archive") for row in table_rows(any_dir, name)}) == len(found)
+    used = {row["ads_id"] for name in ("ads", "ads_archive") for row in table_rows(any_dir, name)}
+    assert len(ids - used) == len(found)
     expected = [(ORIGIN_A, link, groups[0], 1000, NOW, None, 0, None) for link, groups in unknown_links.items()]
     assert sorted(tuple(row.values()) for row in found) == sorted(expected)
 
 
 def test_a_second_finder_run_adds_groups_but_no_advert(spark, tmp_path):
-    pages = frame(spark, [search_page(1, ORIGIN_A, ["/a", "/A", "/a"]), search_page(2, ORIGIN_A, [])], schemas.SEARCH_PAGE)
+    stored = [search_page(1, ORIGIN_A, ["/a", "/A", "/a"]), search_page(2, ORIGIN_A, [])]
+    pages = frame(spark, stored, schemas.SEARCH_PAGE)
     assert discover_ads(pages, Registry(spark, str(tmp_path)), Run(1, ago(days=1))).count() == 2
     registry = Registry(spark, str(tmp_path))
     assert discover_ads(pages, registry, Run(2, NOW)).count() == 0
@@ -128,8 +132,9 @@ def test_a_second_finder_run_adds_groups_but_no_advert(spark, tmp_path):
 def test_a_stopped_run_is_logged_as_unfinished_and_changes_nothing_else(spark, tmp_path):
     start = write_tables(tmp_path / "start", ads=[advert(1)])
     pages = frame(spark, [search_page(1, ORIGIN_A, ["/a"])], schemas.SEARCH_PAGE)
+    unreadable = pages.where(F.raise_error("lost").isNull())
     with pytest.raises(PySparkException):
-        discover_ads(pages.where(F.raise_error("lost").isNull()), Registry(spark, f"{tmp_path}/registry", start), Run(1, NOW))
+        discover_ads(unreadable, Registry(spark, f"{tmp_path}/registry", start), Run(1, NOW))
     registry = Registry(spark, f"{tmp_path}/registry")
     assert records(registry.read("ads")) == [advert(1)]
     assert [run.end_date for run in registry.runs().collect()] == [None]

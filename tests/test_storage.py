@@ -55,7 +55,12 @@ def test_a_missing_landing_folder_is_not_taken_for_an_empty_one(spark, tmp_path)
 
 
 def test_what_makes_a_file_corrupt(spark):
-    readable = ["{}", "{'title': 'it\\'s', 'Title': 4, 'extra': [1]}", '\n{\n"scrap_date": null}\n', '{"malformed": "x"}']
+    readable = [
+        "{}",
+        "{'title': 'it\\'s', 'Title': 4, 'extra': [1]}",
+        '\n{\n"scrap_date": null}\n',
+        '{"malformed": "x"}',
+    ]
     corrupt = [
         *("{'title': 'cut", "{'title': 'a', 'extra': None}", "{'title': 'a', 'extra': '\\xad'}", "{'extra': NaN}"),
         *("{'title': 'a'} x", "{'title': 'a'}, {}", "{'title': 'a'}]}", "[{'title': 'a'}]", "null", "7"),
@@ -71,7 +76,8 @@ def test_what_makes_a_file_corrupt(spark):
 
 def test_only_files_three_folders_deep_are_cards(spark, tmp_path):
     paths = ["notes.json", "run/2021/stray.json", "run/2021/band/card.json", "run/2021/band/deeper/copy.json"]
-    folder = land_files(tmp_path, [{"file_path": f"scrapped_data/site_a/json/{path}", "content": "{}"} for path in paths])
+    files = [{"file_path": f"scrapped_data/site_a/json/{path}", "content": "{}"} for path in paths]
+    folder = land_files(tmp_path, files)
     expected = ["scrapped_data/site_a/json/run/2021/band/card.json"]
     assert [row.input_file_name for row in read_cards(spark, folder).collect()] == expected
     assert [row.file_path for row in folder.list_files(spark).collect()] == expected
@@ -94,7 +100,8 @@ def test_landing_a_run_again_leaves_other_runs_alone(spark, tmp_path):
     folder = CardFolder(str(tmp_path))
     for run, title in [("r1", "007 Old"), ("r2", "2020 Replaced"), ("r2", "2021 New")]:
         write_landing(landable_cards(frame(spark, [card(title=title)], schemas.CARD)), folder, run)
-    assert sorted(map(tuple, read_landing(spark, folder).select("run", "year").collect())) == [("r1", "007"), ("r2", "2021")]
+    landed = read_landing(spark, folder).select("run", "year")
+    assert sorted(map(tuple, landed.collect())) == [("r1", "007"), ("r2", "2021")]
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
@@ -132,8 +139,9 @@ def test_file_dispositions_match_brute_force(spark, any_dir, tmp_path):
     files = table_rows(any_dir, "card_files")
     read = support.write_tables(tmp_path, cards=brute_force.cards_in(files))
     good = {row["input_file_name"] for row in run_sql(f"WITH {TOKENS} SELECT input_file_name FROM valid_cards", read)}
+    folders = {True: "archived_data/", False: "bad_data/"}
     expected = [
-        (path, path in good, "archive", path.replace("scrapped_data/", "archived_data/" if path in good else "bad_data/"))
+        (path, path in good, "archive", path.replace("scrapped_data/", folders[path in good]))
         for path in (file["file_path"] for file in files)
     ]
     assert sorted(map(tuple, storage.file_dispositions(spark, any_dir).collect())) == sorted(expected)
@@ -148,7 +156,8 @@ def test_copying_a_table_replaces_its_earlier_copy(spark, tmp_path):
     warehouse = Warehouse(f"{tmp_path}/{{table}}", "orc", options={"compression": "zlib"})
     warehouse.write(spark.range(3), "numbers", "overwrite")
     warehouse.write(spark.range(7, 9), "numbers_copy", "overwrite")
-    assert numbers(copy_warehouse_table(spark, warehouse, "numbers")) == numbers(warehouse.read(spark, "numbers")) == [0, 1, 2]
+    copy = copy_warehouse_table(spark, warehouse, "numbers")
+    assert numbers(copy) == numbers(warehouse.read(spark, "numbers")) == [0, 1, 2]
 
 
 def test_a_replayed_warehouse_load_can_be_told_apart(spark, tmp_path):

@@ -18,7 +18,12 @@ from forecourt.streaming.runner import Schedule
 from tests.support import NOW, assert_same_rows, card_file, files_under, land_files
 
 GOOD = [card_file(f"good{number}", card_id=str(number % 3)) for number in range(5)]
-BAD = [card_file("unpriced", price_primary="Ask"), card_file("cut", "{'title': 'cu"), card_file("empty", ""), card_file("blank", " ")]
+BAD = [
+    card_file("unpriced", price_primary="Ask"),
+    card_file("cut", "{'title': 'cu"),
+    card_file("empty", ""),
+    card_file("blank", " "),
+]
 
 
 @pytest.fixture
@@ -67,12 +72,14 @@ def test_restart_after_an_outage_in_mid_batch(spark, settings, tmp_path, step):
     for _ in range(2):
         etl.stream_etl(archiving).awaitTermination()
 
-    assert [settings.lake.read(name).count() for name in ("card_direct", "card_gallery", "rejected_cards")] == [7, 10, 2]
+    counts = {"card_direct": 7, "card_gallery": 10, "rejected_cards": 2}
+    assert {name: settings.lake.read(name).count() for name in counts} == counts
     assert without_replays(settings.warehouse.read(spark, "card_tokenized")).count() == 5
     assert totals(settings.lake) == (5, 2)
     assert list((tmp_path / "scrapped_data").rglob("*.json")) == []
     for files, folder in [(GOOD, "archived_data"), (BAD, "bad_data")]:
-        assert all((tmp_path / file["file_path"].replace("scrapped_data", folder)).read_text() == file["content"] for file in files)
+        for file in files:
+            assert (tmp_path / file["file_path"].replace("scrapped_data", folder)).read_text() == file["content"]
 
 
 def test_a_file_counts_however_old_it_is(settings, tmp_path):
@@ -91,7 +98,8 @@ def test_a_new_checkpoint_replaces_no_earlier_batch(settings, tmp_path):
 
 def test_a_running_stream_picks_up_new_files_and_survives_a_batch_without_cards(settings, tmp_path):
     source = land_files(tmp_path / "live", [card_file("empty", "")])
-    live = replace(settings, source=source, schedule=Schedule(f"{tmp_path}/live-checkpoint", 0.2), on_rejected="archive")
+    schedule = Schedule(f"{tmp_path}/live-checkpoint", 0.2)
+    live = replace(settings, source=source, schedule=schedule, on_rejected="archive")
     stream = etl.stream_etl(live)
     try:
         stream.processAllAvailable()
