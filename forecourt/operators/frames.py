@@ -4,8 +4,7 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache, reduce, wraps
 from typing import TypeVar
 
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.lists import flat_gallery, flat_options
@@ -19,7 +18,7 @@ def built_once(build: Callable[[], T]) -> Callable[[], T]:
     A large expression takes thousands of calls into the JVM, which every table and micro-batch would repeat.
     """
     per_context = lru_cache(maxsize=1)(lambda context: build())
-    return wraps(build)(lambda: per_context(SparkContext.getOrCreate()))
+    return wraps(build)(lambda: per_context(SparkSession.active().sparkContext))
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

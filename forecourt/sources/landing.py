@@ -16,6 +16,9 @@ from forecourt.sources.tables import read_table, write_table
 
 CARD_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]", "timeZone": "UTC"}
 
+# File systems refuse longer names, and one garbled title must not fail a run.
+MAX_FOLDER_NAME = 250
+
 
 def run_name(start: datetime) -> str:
     """The folder name of a run that started at this time."""
@@ -23,8 +26,10 @@ def run_name(start: datetime) -> str:
 
 
 def landing_folders(title: Column, price: Column) -> dict[str, Column]:
-    """The `year` and `price_range` folders of a site A card."""
-    return {"year": first_word(title), "price_range": price_range(scraped_price(price))}
+    """The `year` and `price_range` folders of a site A card. The year is whatever word its title starts with."""
+    word = first_word(title)
+    year = F.when(F.length(F.url_encode(word)) > MAX_FOLDER_NAME, "Unknown").otherwise(word)
+    return {"year": year, "price_range": price_range(scraped_price(price))}
 
 
 def landable_cards(cards: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ The last price of each advert is a stored table rather than per-key Python state
 ordinary DataFrame work inside the JVM, and a much-visited advert is spread over many tasks.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.analytics.listings import observations
-from forecourt.functions.utc import HOUR, time_slot
-from forecourt.operators.frames import join_lookup
+from forecourt.functions.utc import HOUR, instant, time_slot
 from forecourt.operators.ordering import Running, with_previous, with_running
 from forecourt.schemas import DOLLARS, TEXT, TIME, table
 from forecourt.session import stored
@@ -42,17 +43,18 @@ def accepted_cards(arrivals: DataFrame, last_prices: DataFrame) -> DataFrame:
     """The cards that were their advert's newest visit when they landed, each with the `previous` such visit."""
     time, landed_at = F.col("scrap_date"), F.col("landed_at")
     hour = time_slot(time, HOUR)
-    first_deliveries = arrivals.groupBy("url", time).agg(
-        F.min(landed_at).alias("landed_at"),
-        F.min_by("price_usd", F.struct(landed_at, "input_file_name")).alias("price_usd"),
+    # Known prices take part as cards that landed before all others.
+    long_ago = instant(datetime.min)
+    visits = (
+        arrivals.unionByName(last_prices.withColumn("landed_at", long_ago), allowMissingColumns=True)
+        .groupBy("url", time)
+        .agg(F.min(F.struct(landed_at, "input_file_name", "price_usd")).alias("first"))
+        .select("url", time, "first.landed_at", "first.price_usd")
     )
-    known = _last_sightings(last_prices).select("url", F.struct(*SIGHTING).alias("known"))
-    visits = join_lookup(first_deliveries, known, ["url"], "left")
-    newer = visits.where(F.col("known").isNull() | (time > F.col("known.scrap_date")))
     # A visit was overtaken if a later one landed before it.
-    raced = with_running(newer, ["url"], ["scrap_date"], hour, first_landing=Running(F.min, landed_at, backward=True))
+    raced = with_running(visits, ["url"], ["scrap_date"], hour, first_landing=Running(F.min, landed_at, backward=True))
     accepted = with_previous(raced.where(landed_at == F.col("first_landing")), ["url"], ["scrap_date"], hour, SIGHTING)
-    return accepted.select("url", *SIGHTING, F.coalesce("previous", "known").alias("previous"))
+    return accepted.where(landed_at > long_ago).select("url", *SIGHTING, "previous")
 
 
 def price_alerts(cards: DataFrame, store: Snapshots, schedule: Schedule) -> StreamingQuery:

@@ -104,6 +104,13 @@ def test_landing_a_run_again_leaves_other_runs_alone(spark, tmp_path):
     assert sorted(map(tuple, landed.collect())) == [("r1", "007"), ("r2", "2021")]
 
 
+def test_a_title_too_long_to_name_a_folder_still_lands_whole(spark, tmp_path):
+    titles = {"x" * 250: "x" * 250, "x" * 251: "Unknown", "/" * 100: "Unknown"}
+    cards = frame(spark, [card(title=title) for title in titles], schemas.CARD)
+    write_landing(landable_cards(cards), CardFolder(str(tmp_path)), "r1")
+    assert dict(read_landing(spark, CardFolder(str(tmp_path))).select("title", "year").collect()) == titles
+
+
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text(st.sampled_from(',"\\\r\n \t#\0﻿') | st.characters(codec="utf-8")), min_size=30))
 def test_csv_keeps_any_text(spark, tmp_path_factory, values):
