@@ -6,7 +6,7 @@ An advert is a `url`. Its observations are its valid, dated cards, and its listi
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import words
@@ -45,12 +45,20 @@ def last_observed(*columns: str) -> Column:
     return F.max_by(F.struct(*columns), F.struct(*OBSERVATION_ORDER))
 
 
+def by_advert(rows: DataFrame, *keys: Column | str) -> GroupedData:
+    """Group by `url` and any further keys.
+
+    Spark sorts on the first eight bytes of the leading key, which all URLs share, so a hash is put in front.
+    """
+    return rows.groupBy(F.xxhash64("url").alias("url_hash"), "url", *keys)
+
+
 def latest_listings(cards: DataFrame, columns: Sequence[str] = LISTING_ATTRIBUTES) -> DataFrame:
     """One row per advert, with its `url` and the given columns of its last observation.
 
     Each task keeps one candidate per advert before the shuffle, and only the named columns travel.
     """
-    return observations(cards).groupBy("url").agg(last_observed(*columns).alias("last")).select("url", "last.*")
+    return by_advert(observations(cards)).agg(last_observed(*columns).alias("last")).select("url", "last.*")
 
 
 def merge_listings(current: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.analytics.listings import first_observed, last_observed, latest_listings, observations
+from forecourt.analytics.listings import by_advert, first_observed, last_observed, latest_listings, observations
 from forecourt.analytics.medians import price_counts, summarise_prices
 from forecourt.operators import site_b
 from forecourt.session import checkpointed
@@ -54,7 +54,7 @@ def price_outliers(cards: DataFrame, factor: int = 3, min_peers: int = 5) -> Dat
 
 def dealer_scorecard(cards: DataFrame) -> DataFrame:
     """Each dealer's stock, its value and median price, the share of it reduced in price, and its main make."""
-    adverts = observations(cards).groupBy("url").agg(
+    adverts = by_advert(observations(cards)).agg(
         first_observed("price_usd").alias("first"), last_observed("location", "make", "price_usd").alias("last")
     )
     listings = adverts.select(

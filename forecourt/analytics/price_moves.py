@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.analytics.listings import first_observed, last_observed, observations
+from forecourt.analytics.listings import by_advert, first_observed, last_observed, observations
 from forecourt.functions.utc import HOUR, time_slot, utc_week
-from forecourt.operators.cards import price_history_entries, tokenize
+from forecourt.operators.cards import price_history_entries, tokenize, valid_cards
 from forecourt.operators.ordering import Running, with_previous, with_running
 
 
@@ -38,11 +38,12 @@ def price_change_log(cards: DataFrame) -> DataFrame:
 
     Where cards disagree about a day, the latest card wins, and then the lowest price.
     """
-    entries = price_history_entries(tokenize(cards.where(F.col("url").isNotNull())))
+    valid = valid_cards(tokenize(cards.where(F.col("url").isNotNull())))
+    entries = price_history_entries(valid.groupBy("url", "price_history").agg(F.max("scrap_date").alias("scrap_date")))
     rank = F.when(F.col("price").isNotNull(), F.struct("scrap_date", -F.col("price")))
-    daily = entries.groupBy("url", "date").agg(F.max_by("price", rank).alias("new_price")).dropna()
+    daily = by_advert(entries, "date").agg(F.max_by("price", rank).alias("new_price")).dropna()
     # History dates lie within one century, which bounds the rows of an advert.
-    by_date = Window.partitionBy("url").orderBy("date")
+    by_date = Window.partitionBy("url_hash", "url").orderBy("date")
     old, new = F.col("old_price"), F.col("new_price")
     return (
         daily.withColumns({"old_price": F.lag(new).over(by_date), "previous_date": F.lag("date").over(by_date)})
@@ -62,12 +63,11 @@ def weekly_price_index(cards: DataFrame) -> DataFrame:
     """A chained index of asking prices. Each week compares only adverts also seen the week before."""
     price, before = F.col("price"), F.col("before")
     weekly = (
-        observations(cards)
-        .groupBy("url", utc_week(F.col("scrap_date")).alias("week"))
+        by_advert(observations(cards), utc_week(F.col("scrap_date")).alias("week"))
         .agg(last_observed("price_usd")["price_usd"].cast("double").alias("price"))
     )
     # Both windows hold at most one row per calendar week.
-    by_week = Window.partitionBy("url").orderBy("week")
+    by_week = Window.partitionBy("url_hash", "url").orderBy("week")
     follows_on = F.datediff("week", F.lag("week").over(by_week)) == 7
     return (
         weekly.withColumn("before", F.when(follows_on, F.lag(price).over(by_week)))
@@ -91,8 +91,7 @@ def price_at_delisting(lifetimes: DataFrame, cards: DataFrame) -> DataFrame:
     """
     registered, visited, delisted = range(3)
     visits = (
-        observations(cards)
-        .groupBy("url", F.col("scrap_date").alias("at"))
+        by_advert(observations(cards), F.col("scrap_date").alias("at"))
         .agg(first_observed("price_usd").alias("first"), last_observed("price_usd").alias("last"))
         .select(
             "url",

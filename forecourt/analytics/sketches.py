@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.card_fields import usable_vin
@@ -56,11 +56,11 @@ def approx_most_visited_urls(archive: DataFrame, min_share: float = 0.002) -> Da
     A second pass counts just those, so the visits themselves are never shuffled.
     """
     visits = archive.select(advert_url().alias("url"))
-    candidates = visits.freqItems(["url"], min_share / 2).select(F.explode("url_freqItems").alias("candidate"))
-    counts = (
-        visits.join(F.broadcast(candidates), F.col("url") == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias("url"))
+    candidates = visits.freqItems(["url"], min_share / 2).select(F.explode("url_freqItems").alias("url"))
+    return (
+        visits.join(F.broadcast(candidates), "url", "left_semi")
+        .groupBy("url")
         .agg(F.count("*").alias("approx_visits"))
-        .withColumn("n_total", F.sum("approx_visits").over(Window.partitionBy()))
+        .withColumn("n_total", archive.groupBy().count().scalar())
+        .where(F.col("approx_visits") > min_share * F.col("n_total"))
     )
-    return counts.where(F.col("url").isNotNull() & (F.col("approx_visits") > min_share * F.col("n_total")))

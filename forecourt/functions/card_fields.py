@@ -71,7 +71,8 @@ def transmission_type(transmission: Column) -> Column:
 
 def engine_vol(engine: Column) -> Column:
     """Whole cubic centimetres from the litres in a text such as `3.8L V6`."""
-    litres = F.regexp_extract(engine, r"(?<!\d)(\d++\.?+\d*+) ?L", 1)
+    # Null rather than '' without a match, because every failing `try_cast` costs a Java exception.
+    litres = F.regexp_substr(engine, F.lit(r"\d(?<!\d\d)\d*+\.?+\d*+(?= ?L)"))
     # An exponent scales the decimal text exactly, where multiplying a double would not.
     return F.round(F.concat(litres, F.lit("E3")).try_cast("double"))
 

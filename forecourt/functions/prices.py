@@ -23,7 +23,8 @@ def price_usd(text: Column) -> Column:
 
 def scraped_price(text: Column) -> Column:
     """The scraper's lenient reading: any whole number, once `$`, commas and outer white space are gone."""
-    return F.regexp_extract(_without_punctuation(text), r"(?U)^\s*([0-9]{1,18})\s*\z", 1).try_cast("long")
+    digits = F.regexp_extract_all(_without_punctuation(text), F.lit(r"(?U)^\s*([0-9]{1,18})\s*\z"), 1)
+    return F.get(digits, 0).cast("long")
 
 
 def price_range(price: Column) -> Column:
@@ -42,4 +43,6 @@ def price_history_entry(entry: Column) -> dict[str, Column]:
     """The `date` (2000 to 2099) and `price` of one history entry, each null if it is malformed."""
     day = F.substring_index(entry, ": ", 1)
     amount = F.substring_index(F.substr(entry, F.length(day) + 3), ": ", 1)
-    return {"date": F.when(day.rlike(HISTORY_DATE), F.try_to_date(day, "M/d/yy")), "price": price_usd(amount)}
+    month_and_day = replace_text(F.substring_index(day, "/", 2), "/", "-")
+    iso_date = F.concat(F.lit("20"), F.substring_index(day, "/", -1), F.lit("-"), month_and_day)
+    return {"date": F.when(day.rlike(HISTORY_DATE), iso_date.try_cast("date")), "price": price_usd(amount)}

@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.analytics.listings import first_observed, observations
+from forecourt.analytics.listings import by_advert, first_observed, observations
 from forecourt.functions.urls import advert_url
 from forecourt.functions.utc import DAY, instant, shifted
 from forecourt.models.features import CAR_ATTRIBUTES, is_train, ramps, time_split, with_features
@@ -23,7 +23,7 @@ PHOTO_KNOTS = (0, 1, 6, 20)
 def _first_cards(cards: DataFrame, seen_before: datetime) -> DataFrame:
     early = observations(cards).where(F.col("scrap_date") < instant(seen_before))
     first = first_observed(*CAR_ATTRIBUTES, "labels", "n_photos", "price_usd", "scrap_date").alias("first")
-    adverts = early.withColumn("n_photos", F.array_size("gallery")).groupBy("url").agg(first).select("url", "first.*")
+    adverts = by_advert(early.withColumn("n_photos", F.array_size("gallery"))).agg(first).select("url", "first.*")
     # Badges with digits are amounts or VINs, which never recur.
     badges = F.filter(F.split("labels", r" *\| *"), lambda badge: ~badge.rlike("[0-9]"))
     return adverts.withColumn("badges", F.coalesce(badges, F.array())).drop("labels")

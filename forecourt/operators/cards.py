@@ -133,15 +133,15 @@ def card_gallery(tokens: DataFrame) -> DataFrame:
     return valid_cards(tokens).select("card_id", F.posexplode("gallery").alias("num", "url"), *AUDIT)
 
 
-def price_history_entries(tokens: DataFrame) -> DataFrame:
-    """Each valid card once per entry of its price history, with that entry's `date` and `price`."""
-    entries = valid_cards(tokens).withColumn("entry", F.explode(prices.price_history_split(F.col("price_history"))))
+def price_history_entries(cards: DataFrame) -> DataFrame:
+    """Each row once per entry of its `price_history`, with that entry's `date` and `price`."""
+    entries = cards.withColumn("entry", F.explode(prices.price_history_split(F.col("price_history"))))
     return entries.withColumns(prices.price_history_entry(F.col("entry")))
 
 
 def card_price_history(tokens: DataFrame) -> DataFrame:
     """One dated price per history entry of each valid card. Malformed entries stay, with nulls."""
-    return price_history_entries(tokens).select("card_id", "date", "price", *AUDIT)
+    return price_history_entries(valid_cards(tokens)).select("card_id", "date", "price", *AUDIT)
 
 
 CLEAN_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {

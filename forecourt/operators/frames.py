@@ -22,12 +22,12 @@ def built_once(build: Callable[[], T]) -> Callable[[], T]:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan whose rows are slow to parse. One that fills the cores is not shuffled.
+    """Share out a scan whose rows are slow to parse, by their true size. One that fills the cores is not shuffled.
 
     HTML and JSON compress so well that a table too small to be split can still hold minutes of work.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() < cores else df
+    fills_cores = df.rdd.getNumPartitions() >= df.sparkSession.sparkContext.defaultParallelism
+    return df if fills_cores else df.hint("rebalance", *keys)
 
 
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:

@@ -18,6 +18,7 @@ from forecourt.session import checkpointed, stored
 
 # A node with more links than this has them split over several rows, and so over several tasks.
 LINKS_PER_SHARD = 10_000
+LINKS_PER_TASK = 5_000_000
 
 # A task connects this many Arrow batches of edges at a time, which bounds its memory.
 BATCHES_PER_BLOCK = 100
@@ -99,15 +100,17 @@ def page_rank(
         F.count_if(F.col("is_target") == 1).alias("in_links"), F.count_if(F.col("is_target") == 0).alias("out_links")
     )
     nodes = stored(degrees, "nodes")
-    if not (n_nodes := nodes.count()):
+    n_nodes, n_links = nodes.agg(F.count("*"), F.sum("out_links")).first()
+    if not n_nodes:
         return nodes.withColumn("score", F.lit(0.0))
+    n_tasks = max(edges.sparkSession.sparkContext.defaultParallelism, n_links // LINKS_PER_TASK)
     n_shards = F.ceil(F.col("out_links") / links_per_shard)
 
     # The links keep their partitioning in the cache, so only the scores are shuffled to meet them.
     links = (
         edges.join(nodes, F.col("src") == F.col("node"))
         .select("node", F.pmod(F.xxhash64("dst"), n_shards).alias("shard"), "dst")
-        .repartition("node", "shard")
+        .repartition(n_tasks, "node", "shard")
         .groupBy("node", "shard")
         .agg(F.collect_list("dst").alias("targets"))
         .persist()

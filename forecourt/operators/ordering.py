@@ -5,8 +5,10 @@ along the sort order, such as one per hour. Blocks are worked on independently,
 each block ever meet in one task.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -100,14 +102,12 @@ def number_rows(df: DataFrame, name: str, order: Sequence[str] = (), start: int
     """Number all rows without gaps from `start`, in the given order or else in any.
 
     Rows are counted inside their partitions, and that count is checkpointed so that no retried task can
-    change it. Adding each partition's offset then needs a table of just one row per partition.
+    change it. Only one size per partition is collected, to work out where its numbers begin.
     """
     arranged = df.orderBy(*order) if order else df
     frozen = checkpointed(arranged.withColumn("_serial", F.monotonically_increasing_id()))
-    frozen = frozen.withColumn("_partition", F.shiftright("_serial", ROW_BITS))
-    sizes = frozen.groupBy("_partition").count()
-    offsets = sizes.select(
-        "_partition", (F.sum("count").over(Window.orderBy("_partition")) - F.col("count")).alias("_offset")
-    )
-    number = F.col("_offset") + F.col("_serial").bitwiseAND((1 << ROW_BITS) - 1) + start
-    return frozen.join(F.broadcast(offsets), "_partition").select(number.alias(name), *df.columns)
+    partition, place = F.shiftright("_serial", ROW_BITS).cast("int"), F.col("_serial").bitwiseAND((1 << ROW_BITS) - 1)
+    sizes = dict(frozen.groupBy(partition).count().collect())
+    firsts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start))
+    number = F.from_json(F.lit(json.dumps(firsts)), "array<long>")[partition] + place
+    return frozen.select(number.alias(name), *df.columns)

@@ -14,6 +14,9 @@ from forecourt.session import run_together
 from forecourt.sources import filesystem
 from forecourt.sources.tables import read_table, write_table
 
+# A replayed micro-batch goes by this marker, so it is written even where the cluster has switched it off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -42,8 +45,8 @@ class Lake:
 
     def write(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the given tables, all at the same time. Others are left alone."""
-        writes = [partial(write_table, df, self.path(name), self.file_format) for name, df in tables.items()]
-        run_together(self.spark, writes)
+        write = partial(write_table, file_format=self.file_format, options=MARK_SUCCESS)
+        run_together(self.spark, [partial(write, df, self.path(name)) for name, df in tables.items()])
 
 
 def card_tables(cards: DataFrame, selection: str | None = None) -> dict[str, DataFrame]:

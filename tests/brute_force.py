@@ -236,7 +236,9 @@ def cards_in(files: list[dict]) -> list[dict]:
             if not all(isinstance(card[name], list | None) for name in ("gallery", "options")):
                 raise ValueError(text)
             time = card["scrap_date"] and datetime.strptime(card["scrap_date"], "%Y-%m-%d %H:%M:%S")
-            return card | {"scrap_date": time, "corrupt": False}
+            blank = {"category": None, "items": None}
+            options = card["options"] and [group if group is None else blank | group for group in card["options"]]
+            return card | {"scrap_date": time, "options": options, "corrupt": False}
         except (AttributeError, SyntaxError, ValueError):
             return dict.fromkeys(schemas.CARD.names) | {"corrupt": True}
 
