@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.urls import advert_url
 from forecourt.functions.utc import DAY, HOUR, instant, periods, utc_day, utc_week, whole_periods
-from forecourt.operators.ordering import in_even_blocks, with_previous
+from forecourt.operators.ordering import split_crowded, with_previous
 from forecourt.operators.outcomes import BAD_DATA, DELISTED, NEW, RETIRED, is_promotion
 
 
@@ -63,8 +63,12 @@ def status_transitions(archive: DataFrame) -> DataFrame:
     """Per week, how many visits took an advert from one status to another, and how long it had waited for them."""
     time = F.col("change_status_date")
     order = ["change_status_date", "row_id"]
-    blocks = in_even_blocks(archive.select("ads_id", *order, "ad_status", "insert_date"), ["ads_id"], order)
-    visits = with_previous(blocks, ["ads_id"], order, F.col("block"), ["ad_status", "change_status_date"])
+
+    def with_last_visit(rows: DataFrame, block: Column | None) -> DataFrame:
+        return with_previous(rows, ["ads_id"], order, block, ["ad_status", "change_status_date"])
+
+    statuses = archive.select("ads_id", *order, "ad_status", "insert_date")
+    visits = split_crowded(statuses, "ads_id", order, with_last_visit)
     wait = periods(F.coalesce("previous.change_status_date", "insert_date"), time, HOUR)
     return visits.groupBy(
         utc_week(time).alias("week"),

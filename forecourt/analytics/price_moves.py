@@ -1,22 +1,23 @@
 """How the asking price of an advert moves over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.analytics.listings import by_advert, first_observed, last_observed, observations
+from forecourt.analytics.listings import first_observed, last_observed, observations
 from forecourt.functions.utc import HOUR, time_slot, utc_week
 from forecourt.operators.cards import price_history_entries, tokenize, valid_cards
-from forecourt.operators.ordering import Running, with_previous, with_running
+from forecourt.operators.ordering import Running, split_crowded, with_previous, with_running
+from forecourt.session import stored
 
+# A URL that was registered more often than this is not joined to its visits.
+MAX_ADVERTS_PER_JOIN = 8
 
-def price_versions(cards: DataFrame) -> DataFrame:
-    """One row per advert and unbroken run of visits at one price, with the period for which that price held."""
+
+def _versions(visits: DataFrame, block: Column | None) -> DataFrame:
     time, price, version = F.col("scrap_date"), F.col("price_usd"), F.col("version")
-    hour = time_slot(time, HOUR)
-    visits = observations(cards).groupBy("url", time).agg(F.min(price).alias("price_usd"))
-    compared = with_previous(visits, ["url"], ["scrap_date"], hour, ["price_usd"])
-    marked = compared.select("url", time, price, (~price.eqNullSafe(F.col("previous.price_usd"))).alias("is_new"))
-    numbered = with_running(marked, ["url"], ["scrap_date"], hour, version=Running(F.sum, F.col("is_new").cast("int")))
+    compared = with_previous(visits, ["url"], ["scrap_date"], block, ["price_usd"])
+    marked = compared.withColumn("is_new", ~price.eqNullSafe(F.col("previous.price_usd")))
+    numbered = with_running(marked, ["url"], ["scrap_date"], block, version=Running(F.sum, F.col("is_new").cast("int")))
 
     # The visit that starts a version is counted there, and also tells the version before it when that ended.
     roles = F.when(F.col("is_new") & (version > 1), F.lit([False, True])).otherwise(F.lit([False]))
@@ -33,6 +34,12 @@ def price_versions(cards: DataFrame) -> DataFrame:
     )
 
 
+def price_versions(cards: DataFrame) -> DataFrame:
+    """One row per advert and unbroken run of visits at one price, with the period for which that price held."""
+    visits = observations(cards).groupBy("url", "scrap_date").agg(F.min("price_usd").alias("price_usd"))
+    return split_crowded(stored(visits, "visits"), "url", ["scrap_date"], _versions)
+
+
 def price_change_log(cards: DataFrame) -> DataFrame:
     """Each advert's price changes, condensed from the history that every one of its cards repeats.
 
@@ -41,9 +48,9 @@ def price_change_log(cards: DataFrame) -> DataFrame:
     valid = valid_cards(tokenize(cards.where(F.col("url").isNotNull())))
     entries = price_history_entries(valid.groupBy("url", "price_history").agg(F.max("scrap_date").alias("scrap_date")))
     rank = F.when(F.col("price").isNotNull(), F.struct("scrap_date", -F.col("price")))
-    daily = by_advert(entries, "date").agg(F.max_by("price", rank).alias("new_price")).dropna()
+    daily = entries.groupBy("url", "date").agg(F.max_by("price", rank).alias("new_price")).dropna()
     # History dates lie within one century, which bounds the rows of an advert.
-    by_date = Window.partitionBy("url_hash", "url").orderBy("date")
+    by_date = Window.partitionBy("url").orderBy("date")
     old, new = F.col("old_price"), F.col("new_price")
     return (
         daily.withColumns({"old_price": F.lag(new).over(by_date), "previous_date": F.lag("date").over(by_date)})
@@ -63,11 +70,12 @@ def weekly_price_index(cards: DataFrame) -> DataFrame:
     """A chained index of asking prices. Each week compares only adverts also seen the week before."""
     price, before = F.col("price"), F.col("before")
     weekly = (
-        by_advert(observations(cards), utc_week(F.col("scrap_date")).alias("week"))
+        observations(cards)
+        .groupBy("url", utc_week(F.col("scrap_date")).alias("week"))
         .agg(last_observed("price_usd")["price_usd"].cast("double").alias("price"))
     )
     # Both windows hold at most one row per calendar week.
-    by_week = Window.partitionBy("url_hash", "url").orderBy("week")
+    by_week = Window.partitionBy("url").orderBy("week")
     follows_on = F.datediff("week", F.lag("week").over(by_week)) == 7
     return (
         weekly.withColumn("before", F.when(follows_on, F.lag(price).over(by_week)))
@@ -83,50 +91,57 @@ def weekly_price_index(cards: DataFrame) -> DataFrame:
     )
 
 
-def price_at_delisting(lifetimes: DataFrame, cards: DataFrame) -> DataFrame:
-    """The first and last asking price that each delisted advert showed while it was registered.
+def _first_and_last() -> list[Column]:
+    sighting = ("scrap_date", "price_usd")
+    return [first_observed(*sighting).alias("first"), last_observed(*sighting).alias("last")]
 
-    Many adverts can share a URL, so adverts and visits are not joined. Both go onto one timeline per URL,
-    where a registration picks up the next visit and a delisting the one before it.
-    """
+
+def _sightings_by_join(adverts: DataFrame, cards: DataFrame) -> DataFrame:
+    while_listed = F.col("scrap_date").between(F.col("insert_date"), F.col("ended_at"))
+    return adverts.join(observations(cards), "url").where(while_listed).groupBy("ads_id").agg(*_first_and_last())
+
+
+def _sightings_by_timeline(adverts: DataFrame, cards: DataFrame) -> DataFrame:
+    """The same without pairs: in time order, a registration picks up the next visit and a delisting the last."""
     registered, visited, delisted = range(3)
-    visits = (
-        by_advert(observations(cards), F.col("scrap_date").alias("at"))
-        .agg(first_observed("price_usd").alias("first"), last_observed("price_usd").alias("last"))
-        .select(
-            "url",
-            "at",
-            F.lit(visited).alias("event"),
-            F.struct("at", "first.price_usd").alias("opening"),
-            F.struct("at", "last.price_usd").alias("closing"),
-        )
-    )
+    event, at = F.col("event"), F.col("at")
+    visits = observations(cards).groupBy("url", F.col("scrap_date").alias("at")).agg(*_first_and_last())
     ends = F.create_map(F.lit(registered), "insert_date", F.lit(delisted), "ended_at")
-    adverts = lifetimes.where(F.col("fate") == "delisted").select("url", "ads_id", F.explode(ends).alias("event", "at"))
+    events = adverts.select("url", "ads_id", F.explode(ends).alias("event", "at"))
     timeline = with_running(
-        visits.unionByName(adverts, allowMissingColumns=True),
+        events.unionByName(visits.withColumn("event", F.lit(visited)), allowMissingColumns=True),
         ["url"],
         ["at", "event", "ads_id"],
-        time_slot(F.col("at"), HOUR),
-        next_visit=Running(F.min, F.col("opening"), backward=True),
-        last_visit=Running(F.max, F.col("closing")),
+        time_slot(at, HOUR),
+        next_visit=Running(F.min, F.col("first"), backward=True),
+        last_visit=Running(F.max, F.col("last")),
     )
-    event = F.col("event")
-    spans = (
+    return (
         timeline.where(event != visited)
-        .groupBy("ads_id", "url")
+        .groupBy("ads_id")
         .agg(
-            F.max(F.when(event == delisted, F.col("at"))).alias("ended_at"),
             F.max(F.when(event == registered, F.col("next_visit"))).alias("first"),
             F.max(F.when(event == delisted, F.col("last_visit"))).alias("last"),
         )
+        .where(F.col("first.scrap_date") <= F.col("last.scrap_date"))
+    )
+
+
+def price_at_delisting(lifetimes: DataFrame, cards: DataFrame) -> DataFrame:
+    """The first and last asking price that each delisted advert showed while it was registered."""
+    delisted = lifetimes.where(F.col("fate") == "delisted").select("ads_id", "url", "insert_date", "ended_at")
+    adverts = stored(delisted, "delisted-adverts")
+    reused = stored(adverts.groupBy("url").count().where(F.col("count") > MAX_ADVERTS_PER_JOIN), "reused-urls")
+    sightings = _sightings_by_join(adverts.join(reused, "url", "left_anti"), cards).unionByName(
+        _sightings_by_timeline(adverts.join(reused, "url", "left_semi"), cards.join(reused, "url", "left_semi"))
     )
-    was_seen = F.col("first.at") <= F.col("ended_at")
     opening, closing = F.col("first.price_usd"), F.col("last.price_usd")
-    prices = {
-        "first_price": opening,
-        "last_price": closing,
-        "last_seen_at": F.col("last.at"),
-        "discount_pct": F.try_divide(100 * (opening - closing).cast("double"), opening.cast("double")),
-    }
-    return spans.withColumns({name: F.when(was_seen, value) for name, value in prices.items()}).drop("first", "last")
+    return adverts.join(sightings, "ads_id", "left").select(
+        "ads_id",
+        "url",
+        "ended_at",
+        opening.alias("first_price"),
+        closing.alias("last_price"),
+        F.col("last.scrap_date").alias("last_seen_at"),
+        F.try_divide(100 * (opening - closing).cast("double"), opening.cast("double")).alias("discount_pct"),
+    )

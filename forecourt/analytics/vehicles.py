@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.analytics.listings import by_advert, first_observed, last_observed, observations
+from forecourt.analytics.listings import first_observed, last_observed, observations
 from forecourt.functions.card_fields import usable_vin, vin
 from forecourt.functions.utc import HOUR, SECOND, time_slot, whole_periods
 from forecourt.operators.frames import join_lookup
@@ -22,7 +22,8 @@ def relisted_vehicles(cards: DataFrame) -> DataFrame:
     """Each advert whose VIN was advertised before, compared with the last sight of that earlier advert."""
     facts = ("scrap_date", "price_usd", "miles", "location")
     adverts = (
-        by_advert(observations(cards))
+        observations(cards)
+        .groupBy("url")
         .agg(first_observed(*facts).alias("first"), last_observed("VIN", *facts).alias("last"))
         .withColumn("VIN", usable_vin(F.col("last.VIN")))
         .dropna(subset=["VIN"])

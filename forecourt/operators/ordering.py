@@ -1,8 +1,8 @@
 """Ordered computations that stay spread out when one key holds a large share of the rows.
 
-A window over a key sorts all of that key's rows in one task. Here each key's rows are cut into blocks
+A window over a key sorts all of that key's rows in one task. Here a key's rows can be cut into blocks
 along the sort order, such as one per hour. Blocks are worked on independently, and only a row or two from
-each block ever meet in one task.
+each block ever meet in one task. That takes more shuffles, so `split_crowded` spares the ordinary keys.
 """
 
 import json
@@ -21,6 +21,10 @@ ROW_BITS = 33
 # `in_even_blocks` puts 2^15 rows in a block.
 BLOCK_BITS = 15
 
+# A key is crowded above this many rows. In a huge table the bar rises, so that only so many keys can clear it.
+CROWDED_ROWS = 10_000
+MAX_CROWDED_KEYS = 100_000
+
 
 @dataclass(frozen=True)
 class Running:
@@ -39,19 +43,37 @@ _MERGE = {F.sum: _add, F.min: F.least, F.max: F.greatest}
 
 
 def in_even_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add a `block` for orders that no clock can cut up, as when a key has a flood of rows at one instant."""
+    """Add a `block` that cuts the order evenly, even where a key has a flood of rows at one instant."""
     arranged = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     return arranged.withColumn("block", F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS))
 
 
+def split_crowded(
+    df: DataFrame, key: str, order: Sequence[str], compute: Callable[[DataFrame, Column | None], DataFrame]
+) -> DataFrame:
+    """Run `compute(rows, block)` on ordinary keys without blocks, and on crowded keys with even ones.
+
+    `df` is read several times, so it should be a stored table.
+    """
+    bar = max(CROWDED_ROWS, df.count() // MAX_CROWDED_KEYS)
+    crowded = F.broadcast(checkpointed(df.groupBy(key).count().where(F.col("count") > bar).select(key)))
+    if crowded.isEmpty():
+        return compute(df, None)
+    blocks = in_even_blocks(df.join(crowded, key, "left_semi"), [key], order)
+    return compute(df.join(crowded, key, "left_anti"), None).unionByName(compute(blocks, F.col("block")).drop("block"))
+
+
 def with_previous(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, columns: Sequence[str]
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | None, columns: Sequence[str]
 ) -> DataFrame:
     """Add `previous`: a struct of `columns` from the key's preceding row, or null on its first row.
 
     `order` must be unique within a key, and `block` must be non-null and never fall as `order` rises.
+    Without a `block` this is a plain window.
     """
     current = F.struct(*columns)
+    if block is None:
+        return df.withColumn("previous", F.lag(current).over(Window.partitionBy(*keys).orderBy(*order)))
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
     local = df.withColumn("_block", block).withColumns(
         {"previous": F.lag(current).over(in_block), "_last": F.lead("_block").over(in_block).isNull()}
@@ -63,13 +85,20 @@ def with_previous(
 
 
 def with_running(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **totals: Running
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | None, **totals: Running
 ) -> DataFrame:
     """Add running sums, minima or maxima per key. `order` and `block` are as in `with_previous`."""
 
     def directed(total: Running, *names: str) -> list[Column]:
         return [F.desc(name) if total.backward else F.asc(name) for name in names]
 
+    def so_far(total: Running, *partition: str) -> Column:
+        ordered = Window.partitionBy(*partition).orderBy(directed(total, *order))
+        return total.aggregate(total.value).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    if block is None:
+        return df.withColumns({name: so_far(total, *keys) for name, total in totals.items()})
+
     # One leading row per block takes the block's total.
     in_block = Window.partitionBy(*keys, "_block")
     whole_block = in_block.orderBy("_block").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -92,8 +121,7 @@ def with_running(
     def running(name: str, total: Running) -> Column:
         ordered = in_block.orderBy(directed(total, *order))
         carry = F.max(name).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        local = total.aggregate(total.value).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return _MERGE[total.aggregate](carry, local)
+        return _MERGE[total.aggregate](carry, so_far(total, *keys, "_block"))
 
     return carried.withColumns({name: running(name, total) for name, total in totals.items()}).drop("_block", "_leader")
 

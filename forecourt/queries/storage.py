@@ -1,5 +1,6 @@
 """Write cards in each supported layout, and return what was stored."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from forecourt.queries.defaults import NOW
 from forecourt.session import scratch_folder
 from forecourt.sources import card_files, dispositions, lake, landing, warehouse
 from forecourt.sources.dispositions import ARCHIVE
-from forecourt.sources.tables import input_path, materialize, read_input
+from forecourt.sources.tables import input_path, materialize, read_input, read_table, write_table
 
 
 def _loaded_cards(spark: SparkSession, data_dir: str, now: datetime) -> DataFrame:
@@ -41,10 +42,21 @@ def write_landing(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Da
     )
 
 
-def write_partitioned_table(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def write_partitioned_table(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = NOW,
+    path: str | None = None,
+    file_format: str = "parquet",
+    mode: str = "overwrite",
+    partition_by: Sequence[str] = ("year", "price_range"),
+    num_files: int | None = None,
+) -> DataFrame:
     """Store the typed table in folders by model year and price band, so that searches read only their own."""
     typed = cards.card_tokenized(cards.tokenize(_loaded_cards(spark, data_dir, now)), "price_range")
-    written = materialize(typed, scratch_folder(spark, "partitioned-cards"), partition_by=["year", "price_range"])
+    path = path or scratch_folder(spark, "partitioned-cards")
+    write_table(typed, path, file_format, mode, partition_by, num_files=num_files)
+    written = read_table(spark, path, typed.schema, file_format)
     return written.select("year", "price_range", "card_id", "vehicle", "price_usd", "VIN", "milage", "scrap_date")
 
 

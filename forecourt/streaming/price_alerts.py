@@ -6,15 +6,15 @@ ordinary DataFrame work inside the JVM, and a much-visited advert is spread over
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.analytics.listings import observations
-from forecourt.functions.utc import HOUR, instant, time_slot
-from forecourt.operators.ordering import Running, with_previous, with_running
+from forecourt.functions.utc import instant
+from forecourt.operators.ordering import Running, split_crowded, with_previous, with_running
 from forecourt.schemas import DOLLARS, TEXT, TIME, table
-from forecourt.session import stored
+from forecourt.session import checkpointed
 from forecourt.sources.snapshots import Snapshots
 from forecourt.streaming.runner import Changes, Schedule, commit_each_batch
 
@@ -42,18 +42,21 @@ def _last_sightings(prices: DataFrame) -> DataFrame:
 def accepted_cards(arrivals: DataFrame, last_prices: DataFrame) -> DataFrame:
     """The cards that were their advert's newest visit when they landed, each with the `previous` such visit."""
     time, landed_at = F.col("scrap_date"), F.col("landed_at")
-    hour = time_slot(time, HOUR)
     # Known prices take part as cards that landed before all others.
     long_ago = instant(datetime.min)
+    deliveries = arrivals.unionByName(last_prices.withColumn("landed_at", long_ago), allowMissingColumns=True)
     visits = (
-        arrivals.unionByName(last_prices.withColumn("landed_at", long_ago), allowMissingColumns=True)
-        .groupBy("url", time)
+        deliveries.groupBy("url", time)
         .agg(F.min(F.struct(landed_at, "input_file_name", "price_usd")).alias("first"))
         .select("url", time, "first.landed_at", "first.price_usd")
     )
-    # A visit was overtaken if a later one landed before it.
-    raced = with_running(visits, ["url"], ["scrap_date"], hour, first_landing=Running(F.min, landed_at, backward=True))
-    accepted = with_previous(raced.where(landed_at == F.col("first_landing")), ["url"], ["scrap_date"], hour, SIGHTING)
+
+    def not_overtaken(rows: DataFrame, block: Column | None) -> DataFrame:
+        """A visit was overtaken if a later one landed before it."""
+        raced = with_running(rows, ["url"], ["scrap_date"], block, earliest=Running(F.min, landed_at, backward=True))
+        return with_previous(raced.where(landed_at == F.col("earliest")), ["url"], ["scrap_date"], block, SIGHTING)
+
+    accepted = split_crowded(checkpointed(visits), "url", ["scrap_date"], not_overtaken)
     return accepted.where(landed_at > long_ago).select("url", *SIGHTING, "previous")
 
 
@@ -62,8 +65,9 @@ def price_alerts(cards: DataFrame, store: Snapshots, schedule: Schedule) -> Stre
 
     def apply(batch: DataFrame) -> Changes:
         last_prices = store.read("last_prices")
-        relevant = last_prices.join(batch.select("url").distinct(), "url", "left_semi")
-        accepted = stored(accepted_cards(batch, relevant), "accepted-cards")
+        is_first = "last_prices" not in store.folders
+        relevant = last_prices if is_first else last_prices.join(batch.select("url").distinct(), "url", "left_semi")
+        accepted = checkpointed(accepted_cards(batch, relevant))
         alerts = accepted.where(F.col("price_usd") != F.col("previous.price_usd")).select(
             "url",
             "scrap_date",

@@ -6,8 +6,11 @@ import pkgutil
 import pytest
 
 from forecourt import queries
+from forecourt.operators import ordering
 from tests.support import assert_same_rows, run_sql
 
+ORDERED_BY_KEY = ("price_versions", "price_at_delisting", "status_transitions", "stream_price_alerts")
+
 
 def stated_queries():
     for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
@@ -38,6 +41,13 @@ def test_on_awkward_data(spark, query, statement, awkward_dir):
     assert check(spark, query, statement, awkward_dir)
 
 
+@pytest.mark.parametrize(("query", "statement"), [case for case in stated_queries() if case.id in ORDERED_BY_KEY])
+def test_when_some_keys_are_crowded(spark, query, statement, awkward_dir, monkeypatch):
+    monkeypatch.setattr(ordering, "CROWDED_ROWS", 8)
+    monkeypatch.setattr(ordering, "BLOCK_BITS", 2)
+    assert check(spark, query, statement, awkward_dir)
+
+
 @each_query
 def test_on_empty_tables(spark, query, statement, empty_dir):
     check(spark, query, statement, empty_dir)
