@@ -7,9 +7,13 @@ from forecourt.analytics.lifecycle import archived_visit
 from forecourt.functions.card_fields import usable_vin
 from forecourt.functions.text import EN_DASH
 from forecourt.functions.urls import advert_url
-from forecourt.functions.utc import MINUTE, shifted, time_slot, utc_week
+from forecourt.functions.utc import HOUR, MINUTE, shifted, time_slot, utc_week
 from forecourt.operators.cards import tokenize, valid_cards
 from forecourt.operators.outcomes import RETIRED, SCRAPED
+from forecourt.operators.pages import HTTP_OK
+
+# Statuses that say an advert is no longer there, which is an answer rather than a failure.
+HTTP_GONE = (404, 410)
 
 WATCHED_FIELDS = ("card_id", "location", "VIN", "transmission", "engine", "fuel", "milage", "body", "drive", "color")
 
@@ -32,6 +36,20 @@ def field_quality(cards: DataFrame) -> DataFrame:
     )
 
 
+def fetch_health(pages: DataFrame) -> DataFrame:
+    """Per `kind` of page and hour, how the fetches ended, to show when a site fails or turns the crawl away."""
+    status = F.col("status_code")
+    hour = F.timestamp_seconds(time_slot(F.col("fetched_at"), HOUR) * HOUR)
+    counts = pages.groupBy("kind", hour.alias("hour_start")).agg(
+        F.count("*").alias("n_fetches"),
+        F.count_if(status == HTTP_OK).alias("n_ok"),
+        F.count_if(status.isin(*HTTP_GONE)).alias("n_gone"),
+        F.count_if(~status.isin(HTTP_OK, *HTTP_GONE)).alias("n_refused"),
+        F.count_if(status.isNull()).alias("n_unanswered"),
+    )
+    return counts.withColumn("failure_share", (F.col("n_refused") + F.col("n_unanswered")) / F.col("n_fetches"))
+
+
 def card_id_collisions(cards: DataFrame) -> DataFrame:
     """The card ids that stand for more than one VIN, and so make joins between the lake tables unsafe."""
     sightings = (

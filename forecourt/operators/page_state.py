@@ -29,7 +29,7 @@ def _usable_states(cards: DataFrame) -> DataFrame:
     states = with_column_once(cards, "state", parse_document(F.col("page_state")))
     return (
         with_column_once(states, "parts", F.struct(*(value.alias(name) for name, value in required.items())))
-        .select("url", "scrap_date", "page_state", "parts.*")
+        .select("url", "scrap_date", "page_state", state, "parts.*")
         .dropna(subset=list(required))
         .where(F.forall("similar", lambda link: link["similar_id"].isNotNull() & link["similar_url"].isNotNull()))
     )
@@ -46,7 +46,13 @@ def extract_page_state(cards: DataFrame) -> DataFrame:
 
     adverts = _usable_states(cards).withColumn("advert_json", F.get_json_object("page_state", f"$.{ADVERT}"))
     lists = {f"{name}_json": tagged(name) for name in ("photos", "properties")}
-    return adverts.withColumns(lists).drop("page_state", "similar")
+    return adverts.withColumns(lists).drop("page_state", "state", "similar")
+
+
+def advert_properties(cards: DataFrame) -> DataFrame:
+    """One row per property that an advert's state lists, such as its brand or mileage, with the value as text."""
+    listed = value_at(F.col("state"), f"{ADVERT}.properties", "array<struct<name: string, value: string>>")
+    return _usable_states(cards).select("advert_id", F.inline(listed), "scrap_date")
 
 
 def similar_adverts(cards: DataFrame) -> DataFrame:

@@ -41,6 +41,12 @@ def vehicle_history_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.vehicle_history_entries(read_input(spark, data_dir, "cards"))
 
 
+def valid_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards that pass validation, with the fields that it checks."""
+    checked = (*cards.REQUIRED_FIELDS, "price_usd")
+    return cards.valid_cards(_tokens(spark, data_dir)).select("input_file_name", "url", "scrap_date", *checked)
+
+
 def rejected_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cards that fail validation, each with all its failing fields."""
     return materialize(cards.rejected_cards(_tokens(spark, data_dir)), scratch_folder(spark, "rejected-cards"))

@@ -100,6 +100,11 @@ SELECT input_file_name, scrap_date, history_key,
 FROM keyed
 """
 
+VALID_CARDS = f"""
+WITH {TOKENS}
+SELECT input_file_name, url, scrap_date, card_id, transmission, engine, drive, milage, price_usd FROM valid_cards
+"""
+
 REJECTED_CARDS = f"""
 WITH {TOKENS}
 SELECT input_file_name, card_id, url, price_primary, description, scrap_date, reject_reasons

@@ -3,8 +3,10 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.analytics import lifecycle, price_moves, quality, sketches
+from forecourt.operators.frames import union_all
 from forecourt.queries.defaults import FIRST_DAY, LAST_DAY, LAST_MONTH, NOW
 from forecourt.sources.card_files import PackedFiles, read_cards
 from forecourt.sources.tables import read_input
@@ -66,6 +68,16 @@ def field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.field_quality(read_input(spark, data_dir, "cards"))
 
 
+def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the fetches of each kind of page ended, hour by hour."""
+    kinds = ("search_pages", "advert_pages", "site_b_pages")
+    fetches = [
+        read_input(spark, data_dir, kind).select(F.lit(kind).alias("kind"), "status_code", "fetched_at")
+        for kind in kinds
+    ]
+    return quality.fetch_health(union_all(fetches))
+
+
 def card_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card ids that stand for several cars."""
     return quality.card_id_collisions(read_input(spark, data_dir, "cards"))

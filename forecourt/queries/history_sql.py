@@ -130,6 +130,19 @@ SELECT week, field, count(*) AS n_rows, count(*) - count(value) AS n_null, count
 FROM entries GROUP BY ALL
 """
 
+FETCH_HEALTH = """
+SELECT kind, to_timestamp(floor(epoch(fetched_at) / 3600) * 3600) AS hour_start, count(*) AS n_fetches,
+    count(*) FILTER (status_code = 200) AS n_ok, count(*) FILTER (status_code IN (404, 410)) AS n_gone,
+    count(status_code) - n_ok - n_gone AS n_refused, n_fetches - count(status_code) AS n_unanswered,
+    1 - (n_ok + n_gone) / n_fetches AS failure_share
+FROM (
+    SELECT 'search_pages' AS kind, status_code, fetched_at FROM search_pages UNION ALL
+    SELECT 'advert_pages', status_code, fetched_at FROM advert_pages UNION ALL
+    SELECT 'site_b_pages', status_code, fetched_at FROM site_b_pages
+)
+GROUP BY kind, hour_start
+"""
+
 CARD_ID_COLLISIONS = f"""
 WITH {TOKENS}
 SELECT card_id, count(DISTINCT usable_vin) AS n_vins, count(*) AS n_cards, count(DISTINCT url) AS n_urls,

@@ -48,6 +48,17 @@ def refresh_ads(spark: SparkSession, data_dir: str, now: datetime = NOW, run_id:
     )
 
 
+def crawl_to_lake(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Run the finder, the scraper and the batch job in turn, and return the typed cards of the due adverts."""
+    base = scratch_folder(spark, "crawl")
+    registry, lake = Registry(spark, f"{base}/registry", data_dir), Lake(spark, f"{base}/lake")
+    landing = CardFolder(base, json_lines=True)
+    registry_jobs.discover_ads(read_pages(spark, data_dir, "search_pages"), registry, Run(FINDER_RUN, now))
+    registry_jobs.refresh_ads(read_pages(spark, data_dir, "advert_pages"), registry, landing, Run(SCRAPER_RUN, now))
+    lake_jobs.batch_etl(landing, lake, now)
+    return lake.read("card_tokenized")
+
+
 def site_b_etl(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Run the site B job, and return its card table as read back from CSV."""
     pages = [read_pages(spark, data_dir, name) for name in ("search_pages", "site_b_pages")]

@@ -46,6 +46,11 @@ def extract_page_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_state.extract_page_state(_states(spark, data_dir))
 
 
+def site_b_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The named properties in the JSON state of every site B card, as rows."""
+    return page_state.advert_properties(_states(spark, data_dir))
+
+
 def similar_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links from each site B advert to those that its page calls similar."""
     return page_state.similar_adverts(_states(spark, data_dir))

@@ -45,20 +45,32 @@ FROM (
 )
 """
 
-SIMILAR_ADVERTS = """
-WITH states AS (
+_USABLE_STATES = """
+states AS (
     SELECT scrap_date, CASE WHEN json_valid(page_state) THEN page_state -> '$.props.initialState.advert' END AS state
     FROM site_b_cards
 ),
 linked AS (
-    SELECT scrap_date, TRY_CAST(state ->> '$.advert.id' AS BIGINT) AS advert_id,
+    SELECT scrap_date, state, TRY_CAST(state ->> '$.advert.id' AS BIGINT) AS advert_id,
         [{'id': TRY_CAST(entry ->> 'id' AS BIGINT), 'url': entry ->> 'publicUrl'}
             FOR entry IN json_extract(state, '$.similarAdverts[*]')] AS entries
     FROM states
     WHERE (state ->> '$.advert.publicUrl') IS NOT NULL AND json_type(state, '$.advert.photos') = 'ARRAY'
         AND json_type(state, '$.advert.properties') = 'ARRAY' AND json_type(state, '$.similarAdverts') = 'ARRAY'
+),
+usable AS (
+    SELECT * FROM linked
+    WHERE advert_id IS NOT NULL AND len([entry FOR entry IN entries IF entry.id IS NULL OR entry.url IS NULL]) = 0
 )
-SELECT advert_id, unnest(entries).id AS similar_id, unnest(entries).url AS similar_url, scrap_date
-FROM linked
-WHERE advert_id IS NOT NULL AND len([entry FOR entry IN entries IF entry.id IS NULL OR entry.url IS NULL]) = 0
+"""
+
+SIMILAR_ADVERTS = f"""
+WITH {_USABLE_STATES}
+SELECT advert_id, unnest(entries).id AS similar_id, unnest(entries).url AS similar_url, scrap_date FROM usable
+"""
+
+SITE_B_PROPERTIES = f"""
+WITH {_USABLE_STATES}
+SELECT advert_id, property ->> 'name' AS name, property ->> 'value' AS value, scrap_date
+FROM (SELECT *, unnest(json_extract(state, '$.advert.properties[*]')) AS property FROM usable)
 """

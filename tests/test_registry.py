@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.plans.registry_jobs import discover_ads, refresh_ads
-from forecourt.queries import history, jobs, registry_sql
+from forecourt.queries import cards_sql, history, jobs, registry_sql
 from forecourt.queries import registry as queries
 from forecourt.sources.card_files import CardFolder
 from forecourt.sources.landing import read_landing
@@ -160,6 +160,14 @@ def test_scraper_outcomes_match_brute_force(spark, any_dir):
     assert sorted(map(tuple, jobs.refresh_ads(spark, any_dir).collect())) == sorted(expected)
 
 
+def test_a_whole_cycle_matches_brute_force(spark, any_dir, unknown_links, tmp_path):
+    pages = brute_force.newest_pages(table_rows(any_dir, "advert_pages"))
+    due = [row["url"] for row in run_sql(registry_sql.DUE_ADS, any_dir)] + [ORIGIN_A + link for link in unknown_links]
+    cards = [brute_force.site_a_card(pages[url])[1] for url in due if url in pages and "?" not in url]
+    read = write_tables(tmp_path, cards=[brute_force.plain(card) for card in cards if card])
+    assert_same_rows(jobs.crawl_to_lake(spark, any_dir), run_sql(cards_sql.CARD_TOKENIZED, read))
+
+
 def test_the_scraper_lands_archives_and_retires_and_a_rerun_attempts_nothing(spark, tmp_path):
     start = write_tables(tmp_path / "start", ads=[advert(ads_id) for ads_id in (1, 2, 3, 4)])
     htmls = {1: site_a_html(), 2: "<h1>Sold</h1>", 3: site_a_html(price="Ask")}
