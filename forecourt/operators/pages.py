@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.lists import until_first_null
 from forecourt.operators.frames import union_all
 from forecourt.operators.markup import attribute, each, first, read_html
+from forecourt.session import stored
 from forecourt.sites import SITES, Site
 
 HTTP_OK = 200
@@ -31,11 +32,12 @@ def latest_pages(pages: DataFrame, wanted: DataFrame) -> DataFrame:
     """The newest stored page of every `url` in `wanted`.
 
     The choice is made on the key columns alone, and the HTML is then picked up by its unique `page_id`,
-    so a URL that was fetched very often loads no task more than any other.
+    so a URL that was fetched very often loads no task more than any other. The ids are stored first:
+    if Spark can see that they are few, it does not shuffle the HTML at all.
     """
     newest = pages.groupBy("url").agg(F.max(fetch_order())["page_id"].alias("page_id"))
     chosen = newest.join(wanted.select("url").distinct(), "url", "left_semi").select("page_id")
-    return pages.join(chosen, "page_id", "left_semi")
+    return pages.join(stored(chosen, "page-ids"), "page_id", "left_semi")
 
 
 def cards_of(parsed: DataFrame) -> DataFrame:

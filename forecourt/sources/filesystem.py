@@ -29,16 +29,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder, hidden ones aside. A missing folder is empty."""
-    filesystem, location = _locate(spark, folder)
-    entries = filesystem.listStatus(location) if filesystem.exists(location) else []
-    return sorted(name for entry in entries if not is_hidden(name := entry.getPath().getName()))
-
-
-def is_hidden(name: str) -> bool:
-    """Whether Spark's readers skip a file or folder of this name."""
-    return name.startswith(("_", "."))
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The name of the file that sorts last among those that match a glob, if any does."""
+    filesystem, location = _locate(spark, pattern)
+    matches = filesystem.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

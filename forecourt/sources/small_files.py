@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.sources import filesystem
-from forecourt.sources.filesystem import is_hidden
+
+# Spark's readers skip names that start so, and its writers use them for unfinished work.
+HIDDEN_PREFIXES = ("_", ".")
 
 # Names and contents go back to Spark in batches of about these sizes.
 NAMES_PER_BATCH = 10_000
@@ -50,7 +52,7 @@ def _list_batch(storage: fs.FileSystem, batch: pa.RecordBatch) -> Iterator[pa.Re
         for folder in storage.get_file_info(batch["file_path"].to_pylist())
         if not folder.is_file
         for entry in storage.get_file_info(fs.FileSelector(folder.path, allow_not_found=True))
-        if not is_hidden(entry.base_name)
+        if not entry.base_name.startswith(HIDDEN_PREFIXES)
     )
     while some := list(islice(entries, NAMES_PER_BATCH)):
         sizes = pa.array([entry.size for entry in some], pa.int64())
@@ -64,7 +66,7 @@ def list_files(spark: SparkSession, base: str, folder: str, depth: int) -> DataF
     Each level is shared out anew, so a crowded folder gives one task no more than its own entries to list.
     """
     top = open_folder(filesystem.full_uri(spark, base)).get_file_info(fs.FileSelector(folder, allow_not_found=True))
-    names = pa.array([entry.path for entry in top if not is_hidden(entry.base_name)], pa.string())
+    names = pa.array([entry.path for entry in top if not entry.base_name.startswith(HIDDEN_PREFIXES)], pa.string())
     entries = spark.createDataFrame(pa.table({"file_path": names}))
     schema = "file_path string, n_bytes long, modified_at timestamp"
     for _ in range(depth):

@@ -27,7 +27,7 @@ class Snapshots:
 
     def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, StructType]) -> None:
         self.spark, self.root, self.schemas = spark, root, schemas
-        self.version = max(map(int, filesystem.list_names(spark, f"{root}/versions")), default=0)
+        self.version = int(filesystem.last_match(spark, f"{root}/versions/[0-9]*") or 0)
         current = json.loads(filesystem.read_text(spark, self._version_path(self.version))) if self.version else {}
         self.folders: dict[str, list[str]] = current.get("folders", {})
         self.notes: dict[str, Any] = current.get("notes", {})

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.frames import join_lookup
+from forecourt.session import stored
 
 BATCH_KEY = ["stream_id", "batch_id"]
 
@@ -58,4 +58,4 @@ def without_replays(loaded: DataFrame) -> DataFrame:
     """The rows that `load_warehouse_batch` appended, from the last load of each batch only, and without the tags."""
     tags = [*BATCH_KEY, "loaded_at"]
     last_loads = loaded.groupBy(BATCH_KEY).agg(F.max("loaded_at").alias("loaded_at"))
-    return join_lookup(loaded, last_loads, tags, "left_semi").drop(*tags)
+    return loaded.join(stored(last_loads, "last-loads"), tags, "left_semi").drop(*tags)
