@@ -9,7 +9,8 @@ def map_keeping_last(entries: Column) -> Column:
 
     def without_overridden(pairs: Column) -> Column:
         keys = pairs["key"]
-        return F.filter(pairs, lambda pair, at: ~F.array_contains(F.slice(keys, at + 2, F.size(pairs)), pair["key"]))
+        kept = F.filter(pairs, lambda pair, at: ~F.array_contains(F.slice(keys, at + 2, F.size(pairs)), pair["key"]))
+        return F.when(F.size(F.array_distinct(keys)) == F.size(pairs), pairs).otherwise(kept)
 
     # The one-element array makes `entries` a lambda variable, so it is evaluated once rather than once per entry.
     return F.map_from_entries(F.transform(F.array(entries), without_overridden)[0])

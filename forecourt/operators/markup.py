@@ -125,7 +125,11 @@ def sibling(name: str, value: Value) -> Value:
 
 
 def select(html: pa.Array, value: Value) -> pa.Array:
-    """A value of each page. Null HTML gives null."""
+    """A value of each page. Null HTML gives null, and bytes that are not UTF-8 are replaced."""
+    try:
+        html.validate(full=True)
+    except pa.ArrowInvalid:
+        html = pa.array([page and page.decode(errors="replace") for page in html.cast("binary").to_pylist()], "string")
     tags = Tags(html)
     return _or_null(value, tags, tags.roots, np.asarray(html.is_valid()))
 

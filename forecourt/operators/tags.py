@@ -72,7 +72,9 @@ def _tags_and_texts(html: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _decode(texts: pa.Array, decode: Callable[[str], str], wanted: np.ndarray | bool = True) -> pa.Array:
     has_entity = pc.and_(pc.match_substring(texts, "&").fill_null(False), wanted)
     encoded = texts.filter(has_entity).dictionary_encode()
-    decoded = pa.array(map(decode, np.asarray(encoded.dictionary)), pa.string())
+    # Python refuses to read thousands of digits, and eight are already beyond Unicode.
+    readable = pc.replace_substring_regex(encoded.dictionary, r"&#0*(\d{1,8})\d*", r"&#\1")
+    decoded = pa.array(map(decode, np.asarray(readable)), pa.string())
     return pc.replace_with_mask(texts, has_entity, decoded.take(encoded.indices))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.operators import site_a
 from forecourt.operators.cards import CLEAN_TABLES, card_direct, rejected_cards, selected_tables, tokenize, with_lineage
 from forecourt.operators.pages import PARSED, cards_of
-from forecourt.session import stored
+from forecourt.session import cached, stored
 from forecourt.sources.card_files import CardSource, parse_card_files
 from forecourt.sources.dispositions import KEEP, archive_files, check_actions, file_dispositions
 from forecourt.sources.lake import Lake
@@ -47,13 +47,14 @@ def batch_etl(
 ) -> None:
     """Replace the lake's tables by those of all cards in the source. By default the files stay in place."""
     check_actions(on_valid, on_rejected)
-    files = source.read(lake.spark)
-    tokens = load_lake(parse_card_files(files), lake, load_time, selection)
-    if (on_valid, on_rejected) != (KEEP, KEEP):
-        manifest = file_dispositions(tokens, source.with_empty_files(files), on_valid, on_rejected)
-        lake.write({"file_dispositions": manifest})
-        if source.base:
-            archive_files(lake.read("file_dispositions"), source.base)
+    files, sorts_files = source.read(lake.spark), (on_valid, on_rejected) != (KEEP, KEEP)
+    with cached(files, sorts_files):
+        tokens = load_lake(parse_card_files(files), lake, load_time, selection)
+        if sorts_files:
+            manifest = file_dispositions(tokens, source.with_empty_files(files), on_valid, on_rejected)
+            lake.write({"file_dispositions": manifest})
+    if sorts_files and source.base:
+        archive_files(lake.read("file_dispositions"), source.base)
 
 
 def pages_to_lake(pages: DataFrame, lake: Lake, load_time: datetime) -> None:

@@ -74,6 +74,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def cached(df: DataFrame, wanted: bool = True) -> Iterator[None]:
+    """Cache `df` for the length of a `with` block. Whatever an executor takes with it is computed again."""
+    if wanted:
+        df.persist()
+    try:
+        yield
+    finally:
+        df.unpersist()
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time. Waits for all of them, then raises the first failure."""
     actions = [inheritable_thread_target(spark)(action) for action in actions]

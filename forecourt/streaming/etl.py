@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.operators.cards import batch_counts, card_tokenized, tokenize
 from forecourt.operators.frames import spread
 from forecourt.plans.lake_jobs import load_lake
+from forecourt.session import cached
 from forecourt.sources.card_files import CardSource, parse_card_files
 from forecourt.sources.dispositions import KEEP, archive_files, check_actions, file_dispositions
 from forecourt.sources.lake import Lake, preview_tables
@@ -54,6 +55,21 @@ def _log_counts(tokens: DataFrame, lake: Lake, batch_id: int) -> None:
     log.info("Batch %d: %d valid and %d rejected cards", batch_id, *lake.read("batch_counts").first())
 
 
+def _store(files: DataFrame, batch_id: int, stream_id: str, settings: StreamSettings) -> None:
+    lake = settings.lake.batch(stream_id, batch_id)
+    tokens = load_lake(parse_card_files(files), lake, settings.load_time or datetime.now(UTC), settings.tables)
+    if settings.preview:
+        preview_tables(lake.read("card_direct"), settings.tables)
+    if settings.warehouse:
+        is_exact_copy = lake.file_format != "csv" and lake.is_written("card_tokenized")
+        typed = lake.read("card_tokenized") if is_exact_copy else card_tokenized(tokens)
+        load_warehouse_batch(typed, settings.warehouse, settings.warehouse_table, stream_id, batch_id)
+    if not settings.keeps_files:
+        all_files = settings.source.with_empty_files(files)
+        lake.write({"file_dispositions": file_dispositions(tokens, all_files, settings.on_valid, settings.on_rejected)})
+    _log_counts(tokens, lake, batch_id)
+
+
 def write_micro_batch(files: DataFrame, batch_id: int, stream_id: str, settings: StreamSettings) -> None:
     """Store one micro-batch, and only then move its files. Any failure fails the batch, which is later replayed.
 
@@ -62,17 +78,8 @@ def write_micro_batch(files: DataFrame, batch_id: int, stream_id: str, settings:
     """
     lake = settings.lake.batch(stream_id, batch_id)
     if not lake.is_written("batch_counts"):
-        tokens = load_lake(parse_card_files(files), lake, settings.load_time or datetime.now(UTC), settings.tables)
-        if settings.preview:
-            preview_tables(lake.read("card_direct"), settings.tables)
-        if settings.warehouse:
-            typed = lake.read("card_tokenized") if lake.is_written("card_tokenized") else card_tokenized(tokens)
-            load_warehouse_batch(typed, settings.warehouse, settings.warehouse_table, stream_id, batch_id)
-        if not settings.keeps_files:
-            all_files = settings.source.with_empty_files(files)
-            manifest = file_dispositions(tokens, all_files, settings.on_valid, settings.on_rejected)
-            lake.write({"file_dispositions": manifest})
-        _log_counts(tokens, lake, batch_id)
+        with cached(files, not settings.keeps_files):
+            _store(files, batch_id, stream_id, settings)
     if settings.source.base and not settings.keeps_files:
         archive_files(lake.read("file_dispositions"), settings.source.base)
 

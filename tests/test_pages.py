@@ -6,6 +6,9 @@ import time
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.operators import page_state, site_a, site_b
@@ -18,6 +21,9 @@ from tests import brute_force
 from tests.html_pages import search_page, site_a_html, site_b_html, stored_page
 from tests.support import ORIGIN_A, ORIGIN_B, ago, frame, records, table_rows, write_tables
 
+# Made-up damage to slip into pages.
+SPLINTERS = [*"<>&=\"'/\0", "<!--", "</", "<?", "<script", "<style>", "<dt>", "&#xD800;", "&#" + "9" * 5_000]
+
 
 @pytest.mark.parametrize(
     ("html", "value", "expected"),
@@ -66,6 +72,26 @@ def test_hostile_markup_is_read_in_linear_time(junk):
     assert time.process_time() - started < 5
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(st.integers(0, 2_400), st.sampled_from(SPLINTERS) | st.text(max_size=3)), max_size=12))
+def test_no_damage_to_a_page_fails_its_batch_or_touches_its_neighbour(damage):
+    for whole, layout in [(site_a_html(), site_a.PAGE_LAYOUT), (site_b_html(), site_b.PAGE_LAYOUT)]:
+        html = whole
+        for place, splinter in damage:
+            html = html[:place] + splinter + html[place:]
+        found = select(pa.array([whole, html, whole]), layout)
+        found.validate(full=True)
+        assert found[0] == found[2]
+
+
+def test_bytes_that_are_not_utf8_do_not_fail_the_job(spark):
+    pages = frame(spark, [stored_page(1, "u", site_a_html())], schemas.DETAIL_PAGE)
+    # A made-up encoding fault, in an attribute and in a text.
+    garbled = pages.withColumn("html", F.replace("html", F.lit("1"), F.unhex(F.lit("FF")).cast("string")))
+    [card] = records(cards_of(site_a.parse_pages(garbled)))
+    assert (card["gallery"][0], card["location"]) == ("/\ufffd.jpg?a=\ufffd&b=2", "\ufffd Depot Loop")
+
+
 def test_site_a_page_becomes_a_card(spark):
     pages = frame(spark, [stored_page(1, "u", site_a_html())], schemas.DETAIL_PAGE)
     assert records(cards_of(site_a.parse_pages(pages))) == [
