@@ -14,8 +14,6 @@ from forecourt.operators.outcomes import can_land
 from forecourt.sources.card_files import FOLDER_LEVELS, CardFolder
 from forecourt.sources.tables import read_table, write_table
 
-CARD_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]", "timeZone": "UTC"}
-
 # File systems refuse longer names, and one garbled title must not fail a run.
 MAX_FOLDER_NAME = 250
 
@@ -47,4 +45,4 @@ def write_landing(cards: DataFrame, folder: CardFolder, run: str, mode: str = "o
 
 def read_landing(spark: SparkSession, folder: CardFolder, schema: StructType = schemas.CARD) -> DataFrame:
     """The cards that `write_landing` wrote, each with the run, year and price band of its folder."""
-    return read_table(spark, folder.path, schemas.table(schema, schemas.texts(*FOLDER_LEVELS)), "json", CARD_TIMES)
+    return read_table(spark, folder.path, schemas.table(schema, schemas.texts(*FOLDER_LEVELS)), "json")

@@ -22,8 +22,11 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "maxRecordsPerFile": "200000",
 }
-EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
-FORMAT_OPTIONS = {"csv": CSV_OPTIONS | EXACT_TIMES, "json": EXACT_TIMES}
+READ_OPTIONS = {"csv": CSV_OPTIONS | {"timeZone": "UTC"}, "json": {"timeZone": "UTC"}}
+
+# Spark would write only milliseconds. It reads this pattern without being told, and faster so.
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
+WRITE_OPTIONS = {file_format: options | EXACT_TIMES for file_format, options in READ_OPTIONS.items()}
 
 # Opening a file takes time however few rows it gets, so small partitions are not merged into one writing task.
 MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
@@ -97,7 +100,7 @@ def write_table(
         df = df.repartition(num_files)
     elif partition_by:
         df = df.hint("rebalance", *partition_by)
-    all_options = {"partitionOverwriteMode": "static", **FORMAT_OPTIONS.get(file_format, {}), **(options or {})}
+    all_options = {"partitionOverwriteMode": "static", **WRITE_OPTIONS.get(file_format, {}), **(options or {})}
     with session_settings(df.sparkSession, MANY_FOLDERS if partition_by else {}):
         df.write.format(file_format).mode(mode).options(**all_options).partitionBy(*partition_by).save(path)
 
@@ -111,7 +114,7 @@ def read_table(
 ) -> DataFrame:
     """Read what `write_table` wrote. CSV cannot tell null text from '', and gives '' for both."""
     limit_listing_tasks(spark)
-    reader = spark.read.format(file_format).options(**{**FORMAT_OPTIONS.get(file_format, {}), **(options or {})})
+    reader = spark.read.format(file_format).options(**{**READ_OPTIONS.get(file_format, {}), **(options or {})})
     if file_format != "csv":
         return reader.schema(schema).load(path).select(schema.names)
     nested = _nested_columns(schema)
