@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.analytics.listings import first_observed, last_observed, observations
 from forecourt.functions.utc import HOUR, time_slot, utc_week
 from forecourt.operators.cards import price_history_entries, tokenize, valid_cards
+from forecourt.operators.frames import join_lookup
 from forecourt.operators.ordering import Running, split_crowded, with_previous, with_running
 from forecourt.session import stored
 
@@ -98,7 +99,8 @@ def _first_and_last() -> list[Column]:
 
 def _sightings_by_join(adverts: DataFrame, cards: DataFrame) -> DataFrame:
     while_listed = F.col("scrap_date").between(F.col("insert_date"), F.col("ended_at"))
-    return adverts.join(observations(cards), "url").where(while_listed).groupBy("ads_id").agg(*_first_and_last())
+    seen = join_lookup(observations(cards), adverts, ["url"]).where(while_listed)
+    return seen.groupBy("ads_id").agg(*_first_and_last())
 
 
 def _sightings_by_timeline(adverts: DataFrame, cards: DataFrame) -> DataFrame:
@@ -132,8 +134,8 @@ def price_at_delisting(lifetimes: DataFrame, cards: DataFrame) -> DataFrame:
     delisted = lifetimes.where(F.col("fate") == "delisted").select("ads_id", "url", "insert_date", "ended_at")
     adverts = stored(delisted, "delisted-adverts")
     reused = stored(adverts.groupBy("url").count().where(F.col("count") > MAX_ADVERTS_PER_JOIN), "reused-urls")
-    sightings = _sightings_by_join(adverts.join(reused, "url", "left_anti"), cards).unionByName(
-        _sightings_by_timeline(adverts.join(reused, "url", "left_semi"), cards.join(reused, "url", "left_semi"))
+    sightings = _sightings_by_join(join_lookup(adverts, reused, ["url"], "left_anti"), cards).unionByName(
+        _sightings_by_timeline(*(join_lookup(rows, reused, ["url"], "left_semi") for rows in (adverts, cards)))
     )
     opening, closing = F.col("first.price_usd"), F.col("last.price_usd")
     return adverts.join(sightings, "ads_id", "left").select(

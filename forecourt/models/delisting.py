@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.analytics.listings import first_observed, observations
 from forecourt.functions.urls import advert_url
-from forecourt.functions.utc import DAY, instant, shifted
+from forecourt.functions.utc import DAY, instant, shifted, time_slot
 from forecourt.models.features import CAR_ATTRIBUTES, is_train, ramps, time_split, with_features
 from forecourt.models.valuation import with_fair_price
 from forecourt.operators.outcomes import DELISTED
@@ -30,8 +30,14 @@ def _first_cards(cards: DataFrame, seen_before: datetime) -> DataFrame:
 
 
 def _with_label(adverts: DataFrame, archive: DataFrame, days: int) -> DataFrame:
-    delistings = archive.where(F.col("ad_status") == DELISTED).select(advert_url().alias("url"), "change_status_date")
     seen, gone = F.col("scrap_date"), F.col("change_status_date")
+    # A period of whole days that holds any delisting of a day holds that day's first or last.
+    delistings = (
+        archive.where(F.col("ad_status") == DELISTED)
+        .groupBy(advert_url().alias("url"), time_slot(gone, DAY))
+        .agg(F.array(F.min(gone), F.max(gone)).alias("ends"))
+        .select("url", F.explode("ends").alias("change_status_date"))
+    )
     in_time = delistings.join(adverts, "url").where((gone > seen) & (gone <= shifted(seen, days * DAY)))
     quick = in_time.select("url").distinct().withColumn("delisted", F.lit(True))
     return adverts.join(quick, "url", "left").fillna({"delisted": False})

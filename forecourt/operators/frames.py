@@ -40,12 +40,16 @@ def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows that may crowd on one key to a table that was aggregated on the same keys.
+    """Join rows that may crowd on one key to a table that has few rows per key.
 
-    Adaptive execution splits a hot key only when both sides come straight from a shuffle. Left alone,
-    the aggregate would reuse its partitioning and so rule the split out; a fresh key column prevents that.
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, and no later step
+    counts on the join's partitioning. A fresh key column before and after the join makes sure of both.
     """
-    return rows.join(with_column_once(lookup, keys[0], F.col(keys[0])), list(keys), how)
+
+    def with_fresh_key(df: DataFrame) -> DataFrame:
+        return with_column_once(df, keys[0], F.col(keys[0]))
+
+    return with_fresh_key(rows.join(with_fresh_key(lookup), list(keys), how))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

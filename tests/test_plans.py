@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from forecourt.operators.frames import join_lookup
 from forecourt.queries import cards, history, market, pages, registry, site_b
 from forecourt.session import session_settings
 
@@ -65,5 +66,19 @@ def test_filters_reach_the_parquet_reader(plan_of):
     assert re.search("PushedFilters: .*EqualTo.status_code,200", plan_of(pages.extract_listing_links))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_hot_key_is_split_even_between_two_aggregations(spark, capsys, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(20_000, numPartitions=8).selectExpr("id", "least(id, 1000) AS key")
+    joined = join_lookup(rows, rows.groupBy("key").count(), ["key"], how).groupBy("key").sum()
+    assert len(joined.collect()) == 1_001
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_a_crowded_mileage_is_cut_down_before_the_shuffle(plan_of):
     assert "row_number(), 6, Partial" in plan_of(market.comparable_listings)
