@@ -30,12 +30,15 @@ ROOT = 1
 
 # Markup ends at its first `>`, unless it opens code or a comment, quotes that `>`, or is cut short.
 _MAY_END_LATER = r"""(?i)^<(script|style|!--|[^>]*(=\s*("[^">]*|'[^'>]*)>|$))"""
+
+# Such markup is a script with its code, a whole or cut-off tag, a comment, or a declaration.
 _TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
 _MARKUP = re.compile(
     rf"(?s)<(?:(?i:(script|style))(?=[\s/>]){_TAG_BODY}(?P<code>(?:[^<]++|<(?!/(?i:\1)))*+)"
     rf"|/?[a-zA-Z][^\s/>]*+(?:{_TAG_BODY}|.*+)|!--.*?(?:-->|\Z)|[^>]*+>?)".encode()
 )
 _OPENS_MARKUP = np.array([bytes([byte]).isalpha() or byte in b"/!?" for byte in range(256)])
+_ANY_ATTRIBUTE = r"""[^\s/=>]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?"""
 _ASSIGNMENT = r"""(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+))|())"""
 _ENTITY = re.compile(r"&(#\w+;?|\w+[;=]?)")
 
@@ -57,6 +60,8 @@ def _tags_and_texts(html: pa.Array) -> tuple[pa.Array, np.ndarray]:
     stops = starts + pc.find_substring(fragments.dictionary, ">").take(fragments.indices).to_numpy() + 1
     unsure = np.flatnonzero(pc.match_substring_regex(fragments.dictionary, _MAY_END_LATER).take(fragments.indices))
     page_ends = bounds[np.searchsorted(bounds, starts[unsure], "right")]
+
+    # `covered` marks how far the unsure markup reaches. A `<` within that reach starts nothing.
     covered, reach = np.zeros_like(starts), 0
     for index, start, page_end in zip(unsure.tolist(), starts[unsure].tolist(), page_ends.tolist()):
         if start >= reach:
@@ -79,12 +84,14 @@ def _decode(texts: pa.Array, decode: Callable[[str], str], wanted: np.ndarray |
 
 
 def _attribute(tags: pa.DictionaryArray, name: str) -> pa.DictionaryArray:
+    """The decoded value of the first attribute of that name in each tag."""
+
     def whole_entity(found: re.Match) -> str:
         """Only these are decoded in an attribute, so that a query string such as `?a=1&copy=2` survives."""
         return unescape(found[0]) if found[1][0] == "#" else html5.get(found[1], found[0])
 
     wanted = rf"(?i:{name})(?=[\s/=>])"
-    search = re.compile(rf"<.[^\s/>]*+(?>[\s/=]++|(?!{wanted})[^\s/=>]++{_ASSIGNMENT})*{wanted}{_ASSIGNMENT}").match
+    search = re.compile(rf"<.[^\s/>]*+(?>[\s/=]++|(?!{wanted}){_ANY_ATTRIBUTE})*{wanted}{_ASSIGNMENT}").match
     written = pa.array([found and found[found.lastindex] for found in map(search, np.asarray(tags.dictionary))], "str")
     values = _decode(written, lambda value: _ENTITY.sub(whole_entity, value))
     return values.dictionary_encode().take(tags.indices)
@@ -112,9 +119,10 @@ def _find_ends(names: np.ndarray, numbers: dict[str, int]) -> np.ndarray:
     has_content = np.array([name not in ("", *VOID_TAGS) for name in numbers])[abs(names)]
     untidy = _end_tidy_elements(np.flatnonzero(has_content), names, np.array(list(map(bool, closes))), ends)
 
+    # `element` is the innermost open element, `top` its name, and `stack` holds those around it.
     stack, n_open, top, element = [], [0] * len(numbers), 0, 0
     for position, name in zip(untidy.tolist(), names[untidy].tolist()):
-        while top in closes[name] if name > 0 else n_open[-name]:
+        while (top in closes[name]) if name > 0 else n_open[-name]:
             ends[element], ended = position, top
             n_open[top] -= 1
             top, element = stack.pop()
