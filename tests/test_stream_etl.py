@@ -82,6 +82,11 @@ def test_restart_after_an_outage_in_mid_batch(spark, settings, tmp_path, step):
             assert (tmp_path / file["file_path"].replace("scrapped_data", folder)).read_text() == file["content"]
 
 
+def test_a_csv_lake_does_not_turn_nulls_in_the_warehouse_into_empty_text(spark, settings):
+    etl.stream_etl(replace(settings, lake=replace(settings.lake, file_format="csv"), max_files=100)).awaitTermination()
+    assert [row.clean_title for row in settings.warehouse.read(spark, "card_tokenized").collect()] == [None] * 5
+
+
 def test_a_file_counts_however_old_it_is(settings, tmp_path):
     etl.stream_batch_counts(settings).awaitTermination()
     land_files(tmp_path, [card_file("ancient")])
