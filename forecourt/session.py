@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.sources import filesystem
+
 T = TypeVar("T")
 
 SESSION_SETTINGS = {
@@ -51,7 +53,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="forecourt-")
-    if not context.getCheckpointDir():
+    if not f"{context.getCheckpointDir()}/".startswith(f"{filesystem.absolute(spark, folder)}/"):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
