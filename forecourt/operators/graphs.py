@@ -29,7 +29,7 @@ def _proper_edges(edges: DataFrame) -> DataFrame:
     return between_two.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
 
 
-def _lowest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
+def lowest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest one that a chain of the given edges leads to."""
     lowest = np.arange(n_nodes)
     while (apart := lowest[left] != lowest[right]).any():
@@ -48,7 +48,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
             src, dst, src_hash, dst_hash = (column.chunks for column in pa.Table.from_batches(block).columns)
             ends = pa.chunked_array(src + dst)
             nodes = ends.take(pc.sort_indices(pa.chunked_array(src_hash + dst_hash))).unique()
-            leaders = nodes.take(_lowest_connected(*np.split(pc.index_in(ends, nodes).to_numpy(), 2), len(nodes)))
+            leaders = nodes.take(lowest_connected(*np.split(pc.index_in(ends, nodes).to_numpy(), 2), len(nodes)))
             yield pa.record_batch({"node": nodes, "leader": leaders})
 
     def hashed(name: str) -> Column:
@@ -63,11 +63,11 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _follow(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their leaders, where they have one."""
     lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    return df.join(lookup, column, "left").withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+    return join_lookup(df, lookup, [column], "left").withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each distinct `node` with the lowest node of its `component` and that component's `size`.
+def with_leaders(nodes: DataFrame, column: str, edges: DataFrame) -> DataFrame:
+    """Add a `leader` that two rows share exactly if a chain of edges connects the nodes in their `column`.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into its leader, and
     the edges between merged nodes vanish. The graph shrinks by a constant factor each time, for long chains
@@ -81,11 +81,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         merges.append(leaders)
 
     # Undo the merges from the last to the first, so that each join is as small as its graph was.
-    members = nodes.select("node", F.col("node").alias("leader"))
     final = None
-    for leaders in reversed([members, *merges]):
+    for leaders in reversed([nodes.withColumn("leader", F.col(column)), *merges]):
         final = leaders if final is None else _follow(leaders, "leader", final)
-    members = stored(final, "members")
+    return stored(final, "members")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each distinct `node` with the lowest node of its `component` and that component's `size`."""
+    members = with_leaders(nodes.select("node"), "node", edges)
     components = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return join_lookup(members, components, ["leader"]).drop("leader")
 
