@@ -8,15 +8,26 @@ from forecourt.llm.decontamination import with_leaks
 from forecourt.llm.mixing import with_draws
 from forecourt.llm.near_duplicates import near_duplicate_groups
 from forecourt.llm.quality_classifier import MIN_QUALITY, fit_quality_model
+from forecourt.llm.quality_rules import judge_documents
 from forecourt.llm.token_shards import read_token_shards, write_token_shards
 from forecourt.llm.tokenizing import TextEncoder, default_tokenizer_file
 from forecourt.llm.topics import text_profile
+from forecourt.llm.toxicity import MAX_TOXICITY, fit_toxicity_model
 from forecourt.llm.training import is_held_out
+from forecourt.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_pages
 from forecourt.operators.frames import spread, with_column_once
 from forecourt.session import scratch_folder, stored
 
 END_ID = 0
 
+URL_RULES = (
+    UrlRule(ALLOW, "com"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+)
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus(spark, data_dir, "documents"))
@@ -32,6 +43,13 @@ def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", predicted)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, judged by boosted trees."""
+    docs = _documents(spark, data_dir)
+    model = fit_toxicity_model(docs, training_labels(spark, data_dir))
+    return _predictions(model.with_scores(docs, "score"), MAX_TOXICITY)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, in hexadecimal, and the group of near duplicates that it belongs to."""
     groups = near_duplicate_groups(_documents(spark, data_dir))
@@ -72,6 +90,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text statistics, and whether they are within the limits of its language and source."""
+    statistics = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    failed_rules = F.array_join("failed_rules", "|").alias("failed_rules")
+    judged = judge_documents(_documents(spark, data_dir))
+    return judged.select("doc_id", *statistics, "base_failed", "kept", failed_rules)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by `URL_RULES` or else by the trust in its host."""
+    return judge_pages(read_corpus(spark, data_dir, "pages"), URL_RULES)
+
+
 def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability in a mixture balanced by source, language and topic, and whether it is drawn."""
     docs = with_column_once(read_corpus(spark, data_dir, "documents"), "profile", text_profile(F.col("text")))

@@ -105,9 +105,9 @@ class Words:
         encoded = cut_text(self.data, self.starts).dictionary_encode()
         return pc.ascii_rtrim(encoded.dictionary, " ").cast(pa.string()), encoded.indices.to_numpy()
 
-    def sum_per_text(self, values: np.ndarray) -> np.ndarray:
-        """Add up one integer or flag per word."""
-        return np.diff(bounds_of(values)[self.bounds])
+    def count_per_text(self, flags: np.ndarray) -> np.ndarray:
+        """How many words of each text are flagged."""
+        return count_between(flags, self.bounds)
 
     def phrases(self, first: np.ndarray, end: np.ndarray) -> Iterator[bytes]:
         """The words from each `first` up to its `end`, joined by spaces."""

@@ -24,10 +24,8 @@ def text_profile(text: Column, topic_words: Mapping[str, Sequence[str]] = TOPIC_
     all_keywords = F.lit(sorted({word for words in topic_words.values() for word in words}))
 
     def topic_of(keywords: Column) -> Column:
-        ranked = [
-            F.struct((-F.size(F.array_intersect(keywords, F.lit(list(words))))).alias("rank"), F.lit(name).alias("name"))
-            for name, words in topic_words.items()
-        ]
+        hits = {name: F.size(F.array_intersect(keywords, F.lit(list(words)))) for name, words in topic_words.items()}
+        ranked = [F.struct((-count).alias("rank"), F.lit(name).alias("name")) for name, count in hits.items()]
         return F.when(F.size(keywords) > 0, F.array_min(F.array(*ranked))["name"]).otherwise(OTHER_TOPIC)
 
     def profile_of(words: Column) -> Column:
