@@ -51,8 +51,11 @@ class TreeBuilder(HTMLParser):
         self.in_text, self.implied_ends = False, implied_ends
 
     def handle_starttag(self, tag, attrs):
-        while self.open.tag in self.implied_ends.get(tag, ()):
-            self.open = self.open.parent
+        around = self.open
+        while around.tag in ("b", "i", "span", *self.implied_ends.get(tag, ())):
+            if around.tag in self.implied_ends.get(tag, ()):
+                self.open = around.parent
+            around = around.parent
         element = Element(tag, attrs, self.open)
         self.open.children.append(element)
         self.open = self.open if tag in ("img", "br", "meta") else element

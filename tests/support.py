@@ -3,7 +3,8 @@
 import json
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forecourt import schemas
+from forecourt.session import session_settings
 from forecourt.sources.card_files import CardFolder
 
 NOW = datetime(2023, 6, 1)
@@ -111,6 +113,14 @@ def card_file(name: str, content: str | None = None, **changes) -> dict:
     return {"file_path": f"scrapped_data/site_a/json/run/2021/band/{name}.json", "content": text, "landed_at": NOW}
 
 
+# Names that Spark's own readers pass over, or that look like a job's output. Each file holds a card on many lines.
+ODDLY_NAMED_FILES = [
+    {"file_path": f"scrapped_data/site_a/json/{path}", "content": content.replace(', "', ',\n"'), "landed_at": NOW}
+    for content in [card_file("")["content"]]
+    for path in ("run/2021/band/_u.json", "run/...NEW/band/a.json", "_run/2021/.band/.b.json", "run/2021/band/part-x.json")
+]
+
+
 def files_under(base: Path) -> dict[str, str]:
     """The top folder that each card file is in, by the file's name."""
     return {path.stem: path.relative_to(base).parts[0] for path in base.glob("*/site_a/json/*/*/*/*.json")}
@@ -132,6 +142,25 @@ def records(df: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in df.collect()]
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function that counts the rows shuffled since the block began. Inside it, no table counts as small."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage() -> int:
+        context.listenerBus().waitUntilEmpty()
+        jobs = context.statusStore().jobsList(None)
+        return 0 if jobs.isEmpty() else max(map(int, jobs.head().stageIds().mkString(" ").split())) + 1
+
+    def count() -> int:
+        stages = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, next_stage()))
+        return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    first = next_stage()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield count
+
+
 def run_sql(statement: str, data_dir: str) -> list[dict]:
     """The rows of a DuckDB statement over a data folder."""
     with duckdb.connect() as database:

@@ -1,5 +1,7 @@
 """The commands work together, from stored pages to the warehouse. The password here is made up for the test."""
 
+import re
+import tempfile
 from pathlib import Path
 
 import pytest
@@ -37,17 +39,24 @@ def run(spark, tmp_path):
     return run_command
 
 
-def test_an_advert_travels_from_a_search_page_to_the_warehouse(spark, tmp_path, run):
+def test_an_advert_travels_from_a_search_page_to_the_warehouse(spark, tmp_path, run, capsys):
+    def report(query: str) -> list:
+        output = tempfile.mkdtemp(dir=tmp_path) + "/report"
+        run("report", query, "--now", "2023-06-01", "--output", output)
+        return spark.read.parquet(output).collect()
+
     run("find-ads", "--now", "2023-05-31")
+    assert len(report("due_ads")) == 2
     run("scrape-ads", "--now", "2023-06-01T02:00+02:00")
     registry = Registry(spark, f"{tmp_path}/registry")
     assert [(ad.card_url, ad.change_status_date) for ad in registry.read("ads").collect()] == [("/open", NOW)]
     assert dict(registry.runs().select("process_log_id", "process_desc").collect()) == {1: "finder", 2: "scraper"}
+    assert report("due_ads") == []
 
-    run("batch-etl", more='card_source = "json_lines"\ntables = "card_tokenized"')
+    run("batch-etl", more='tables = "card_tokenized"')
     lake = Lake(spark, f"{tmp_path}/batch_data")
     assert [row.price_usd for row in lake.read("card_tokenized").collect()] == [35_987]
-    assert not lake.is_written("card_gallery")
+    assert not lake.has_table("card_gallery")
     run("upsert-listings")
     assert [row.make for row in open_listings(spark, f"{tmp_path}/listings").read("listings").collect()] == ["Avrona"]
 
@@ -57,16 +66,24 @@ def test_an_advert_travels_from_a_search_page_to_the_warehouse(spark, tmp_path,
     assert [row.card_id for row in spark.read.parquet(f"{tmp_path}/dw/card_tokenized_copy").collect()] == ["S7"]
     assert [path.relative_to(tmp_path).parts[0] for path in tmp_path.glob("*/site_a/**/*.json")] == ["archived_data"]
 
+    run("compact-lake")
+    run("recover-cards")
+    run("status")
+    assert re.search(r"n_cards +\| 1 ", capsys.readouterr().out)
+    assert [(row.n_listings, row.max_price) for row in report("market_rollup") if row.level == 0] == [(2, 35_987)]
+    assert len(report("card_info")) == 3
+
     run("merge-attempts", "--once")
     assert Registry(spark, f"{tmp_path}/registry").read("ads").isEmpty()
 
 
 def test_jobs_and_reports_that_start_from_the_input_tables(spark, tmp_path, run, capsys):
     run("rebuild-lake", more='file_format = "orc"')
-    assert Lake(spark, f"{tmp_path}/batch_data", "orc").read("card_gallery").count() == 2
+    assert Lake(spark, f"{tmp_path}/rebuilt_data", "orc").read("card_gallery").count() == 2
     run("site-b-etl", "--now", "2023-06-01")
     assert list(tmp_path.glob("scrapped_data/site_b/csv/2023-06-01-00-00-00/card/*.csv"))
-    run("monitor", "deliveries", "--once")
+    run("monitor", "alerts", "--once", more="state_partitions = 2")
+    run("monitor", "deliveries", "--once", more="state_partitions = 2")
     assert open_monitor(spark, f"{tmp_path}/monitors/deliveries").read("deliveries").count() == 1
     run("report", "card_info", "--now", "2024-02-03", "--output", f"{tmp_path}/info")
     assert {row.dl_loaded_date.year for row in spark.read.parquet(f"{tmp_path}/info").collect()} == {2024}

@@ -17,7 +17,8 @@ WITHOUT_SQL = sorted(set(catalog()) - {query.id for query in stated_queries()})
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
     rows = [row[:2] for row in catalog()[name](spark, empty_dir).collect()]
-    assert rows == ([(0, 0)] if name == "stream_batch_counts" else [])
+    stages = ("start", "merged", "found", "scraped", "streamed")
+    assert rows == {"stream_batch_counts": [(0, 0)], "live_status": [(stage, 0) for stage in stages]}.get(name, [])
 
 
 def test_lake_jobs_on_packed_files_match_brute_force(spark, any_dir, tmp_path):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.operators import page_state, site_a, site_b
-from forecourt.operators.markup import PIECES, attribute, each, first, record, select, sibling
+from forecourt.operators.markup import PIECES, attribute, definition, each, first, record, select
 from forecourt.operators.pages import cards_of, latest_pages
 from forecourt.operators.tags import IMPLIED_ENDS
 from forecourt.queries import pages as queries
@@ -37,7 +37,10 @@ SPLINTERS = [*"<>&=\"'/\0", "<!--", "</", "<?", "<script", "<style>", "<dt>", "&
         ("<p class=a> a <b>&nbsp;</b>b<!---->c</p>", first(".a", PIECES), ["a", "b", "c"]),
         ("<ul><li>1<li>2<ul><li>3</ul><li>4</ul>", each("li"), ["1", "23", "3", "4"]),
         ("<table><tr><td>1<td>2<tr><td>3</table>", each("tr", each("td")), [["1", "2"], ["3"]]),
-        ("<dl><dt>a<dd>1<dt>b</dt><dt>c</dt> <dd>3</dl>", each("dt", sibling("dd", PIECES)), [["1"], None, ["3"]]),
+        ("<dl><dt>a<dd>1<dt>b</dt><dt>c</dt> <dd>3</dl>", each("dt", definition(PIECES)), [["1"], None, ["3"]]),
+        ("<dl><dt>a</dt><br><i>?</i><dd>1<dd>2<dt>b</dl><dd>3", each("dt", definition(PIECES)), [["1"], None]),
+        ("<dl><dt>A<dd><b>x<dt><span>B<dd>y<dt>C", each("dt", definition(PIECES)), [["x"], ["y"], None]),
+        ("<tr><td><b><i>1<td>2<tr><td>3", each("tr", each("td")), [["1", "2"], ["3"]]),
         ("<div class=a></div><div class=a><b>1</b></div>", first("div.a b"), None),
         ("<b>1</b>", each("div b"), None),
         ('<a title="a > b" href="/?a=1&copy=2&amp;b=&#51;">', first("a", attribute("href")), "/?a=1&copy=2&b=3"),
@@ -129,6 +132,9 @@ def test_site_a_page_statuses(spark):
         ({"html": site_a_html(payload='{"bodystyle": 4}')}, "error", None),
         ({"html": site_a_html(payload='{"bodystyle": "SUV", "pri')}, "error", None),
         ({"html": site_a_html(payload='{"bodystyle": "SUV"} x')}, "error", None),
+        ({"html": site_a_html(payload='{"bodystyle": "SUV"}, "x": 1')}, "error", None),
+        ({"html": site_a_html(payload='{"a": 1, "a": 2, "bodystyle": 4, "bodystyle": "SUV"}')}, "ok", "S7"),
+        ({"html": site_a_html().replace("</dt><dd>", "</dt><br><dd>")}, "ok", "S7"),
         ({"status_code": 404}, "empty", None),
         ({"status_code": None}, "error", None),
         ({"html": None}, "empty", None),
@@ -203,6 +209,19 @@ def test_latest_page_goes_by_time_and_then_by_id(spark):
     assert [row.page_id for row in latest_pages(frame(spark, pages, schemas.DETAIL_PAGE), wanted).collect()] == [3]
 
 
+def test_a_page_state_is_usable_exactly_if_it_is_valid_json(spark):
+    advert = {"id": 1, "publicUrl": "u", "photos": [{"a": 1.5}, None], "properties": [{"name": "year", "value": 2020}]}
+    state = json.dumps({"props": {"initialState": {"advert": {"advert": advert, "similarAdverts": []}}}})
+    # Made-up faults and oddities around and inside a sound state.
+    usable = [state, f" {state}\n", '{"x": 1, "x": {"y": 2, "y": 3},' + state[1:], state.replace('"id"', '"id": 9, "id"')]
+    endings = ["} junk", ',"x":1', ",{}", "]}", ',"complete":true} junk', f'],"list":[{{}},{state}', " x"]
+    broken = [*(state + ending for ending in endings), state.replace('"', "'"), f"[{state}]", json.dumps(state)]
+    cards = frame(spark, [{"url": text, "page_state": text} for text in usable + broken], schemas.SITE_B_CARD)
+    found = page_state.extract_page_state(cards).collect()
+    assert {row.url: (row.advert_id, json.loads(row.advert_json)) for row in found} == dict.fromkeys(usable, (1, advert))
+    assert {row[:3] for row in page_state.advert_properties(cards).collect()} == {(1, "year", "2020")}
+
+
 def test_page_state_matches_brute_force(spark, any_dir):
     def identified(entry) -> bool:
         return isinstance(entry, dict) and None not in (entry.get("id"), entry.get("publicUrl"))

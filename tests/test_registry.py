@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from forecourt import schemas
-from forecourt.plans.registry_jobs import discover_ads, refresh_ads
+from forecourt.plans.registry_jobs import discover_ads, pick_adverts, refresh_ads, scrape_adverts
 from forecourt.queries import cards_sql, history, jobs, registry_sql
 from forecourt.queries import registry as queries
 from forecourt.sources.card_files import CardFolder
@@ -24,6 +24,9 @@ from tests.support import (
     advert,
     ago,
     assert_same_rows,
+    attempt,
+    card,
+    card_file,
     frame,
     records,
     run_sql,
@@ -184,6 +187,68 @@ def test_the_scraper_lands_archives_and_retires_and_a_rerun_attempts_nothing(spa
     assert [tuple(row) for row in landed.collect()] == [("2023-06-01-00-00-00", "2021", "30000-39999", "S7")]
 
 
+def test_harmless_markup_and_a_repeated_key_retire_no_advert(spark, tmp_path):
+    html = site_a_html(payload='{"a": 1, "a": 2, "bodystyle": "SUV"}').replace("</dt><dd>", "</dt><br><dd><b>")
+    pages = frame(spark, [stored_page(1, f"{ORIGIN_A}/listing/1/", html.replace("</dd>", ""))], schemas.DETAIL_PAGE)
+    registry = Registry(spark, f"{tmp_path}/registry", write_tables(tmp_path / "start", ads=[advert(1)]))
+    [visit] = refresh_ads(pages, registry, CardFolder(str(tmp_path)), Run(5, NOW)).collect()
+    assert visit.card.vehicle_history == "Clean title: Yes | Open recall: One|See dealer "
+    assert [row.ad_status for row in registry.read("ads").collect()] == [2]
+
+
+def test_jobs_that_overlap_on_one_registry_lose_nothing(spark, tmp_path):
+    root, start = f"{tmp_path}/registry", write_tables(tmp_path / "start", ads=[advert(1), advert(2)])
+    scraper, finder = Registry(spark, root, start), Registry(spark, root, start)
+    scraping, finding = scraper.new_run("scraper", NOW), finder.new_run("finder", NOW)
+    picked = pick_adverts(scraper, scraping)
+    results = [search_page(1, ORIGIN_A, ["/listing/2/", "/listing/3/"])]
+    discover_ads(frame(spark, results, schemas.SEARCH_PAGE), finder, finding)
+    htmls = {1: site_a_html(), 2: "<h1>Sold</h1>", 3: site_a_html()}
+    pages = [stored_page(number, f"{ORIGIN_A}/listing/{number}/", html) for number, html in htmls.items()]
+    scrape_adverts(picked, frame(spark, pages, schemas.DETAIL_PAGE), scraper, CardFolder(str(tmp_path)), scraping)
+
+    registry = Registry(spark, root)
+    adverts = registry.ads_with_visit_counts().select("card_url", "ad_status", "n_archived")
+    assert sorted(map(tuple, adverts.collect())) == [("/listing/1/", 2, 1), ("/listing/3/", 0, 0)]
+    assert (registry.read("ad_groups").count(), registry.read("ads_archive").count()) == (1, 2)
+    runs = registry.runs().where("end_date is not null").select("process_log_id", "process_desc")
+    assert sorted(map(tuple, runs.collect())) == [(1, "scraper"), (2, "finder")]
+
+
+def test_overlapping_runs_on_the_sample_equal_each_run_alone(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    outcomes = dict(jobs.refresh_ads(spark, folder).select("ads_id", "ad_status").collect())
+    visits = Counter(row["ads_id"] for row in table_rows(folder, "ads_archive")) + Counter(outcomes.keys())
+    scraped = {"ad_status": 2, "change_status_process_log_id": 1001, "change_status_date": NOW}
+    expected = [row | {"earlier_ads_id": None, "n_archived": 0} for row in records(jobs.discover_ads(spark, folder))]
+    expected += [
+        row | (scraped if ads_id in outcomes else {}) | {"earlier_ads_id": ads_id, "n_archived": visits[ads_id]}
+        for row in table_rows(folder, "ads")
+        if outcomes.get(ads_id := row["ads_id"], 2) == 2
+    ]
+    without_id = [{name: value for name, value in row.items() if name != "ads_id"} for row in expected]
+    assert_same_rows(jobs.find_while_scraping(spark, folder), without_id)
+
+
+def test_the_live_status_shows_each_job_as_it_ends(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        ads=[advert(1), advert(2), advert(3)],
+        scrape_attempts=[attempt(1), attempt(2, parse_status="empty"), attempt(4, parse_status="empty")],
+        search_pages=[search_page(1, ORIGIN_A, ["/listing/3/", "/new"])],
+        advert_pages=[stored_page(1, f"{ORIGIN_A}/listing/3/", site_a_html())],
+        cards=[card(url=url, price_primary=price) for url, price in (("a", "$100"), ("b", "$200"), ("c", "Ask"))],
+        card_files=[card_file("a", url="a", price_primary="$700"), card_file("d", url="d", price_primary="$300")],
+    )
+    assert list(map(tuple, jobs.live_status(spark, folder).collect())) == [
+        ("start", 3, 0, 3, 3, 2, 150, 150),
+        ("merged", 2, 2, 1, 3, 2, 150, 150),
+        ("found", 3, 2, 2, 3, 2, 150, 150),
+        ("scraped", 3, 3, 1, 3, 2, 150, 150),
+        ("streamed", 3, 3, 1, 5, 3, 400, 300),
+    ]
+
+
 def test_a_retired_advert_returns_under_a_new_id(spark, tmp_path):
     registry = Registry(spark, f"{tmp_path}/registry")
     results = frame(spark, [search_page(1, ORIGIN_A, ["/a"])], schemas.SEARCH_PAGE)

@@ -9,15 +9,31 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from forecourt import schemas
+from forecourt.plans.registry_jobs import discover_ads
 from forecourt.queries import registry_sql, streams_sql
-from forecourt.sources.registry import Registry
+from forecourt.sources.registry import Registry, Run
 from forecourt.sources.snapshots import Snapshots
 from forecourt.sources.tables import read_input_stream
 from forecourt.streaming import monitors, price_alerts
 from forecourt.streaming.landing_delays import landing_delays, open_delays
 from forecourt.streaming.registry_merge import merge_attempts
 from forecourt.streaming.runner import Schedule
-from tests.support import arrow_table, assert_same_rows, run_sql, table_rows
+from tests.html_pages import search_page
+from tests.support import (
+    NOW,
+    ORIGIN_A,
+    advert,
+    ago,
+    arrow_table,
+    assert_same_rows,
+    attempt,
+    card,
+    frame,
+    run_sql,
+    shuffled_rows,
+    table_rows,
+    write_tables,
+)
 
 N_WAVES = 3
 
@@ -77,11 +93,92 @@ def test_price_alerts_remember_each_advert(spark, awkward_dir, tmp_path, monkeyp
     monkeypatch.setattr(price_alerts, "BATCHES_PER_COMPACTION", compaction)
     cards = table_rows(awkward_dir, "cards")
     cards.sort(key=lambda card: (card["landed_at"], card["scrap_date"] or card["landed_at"], card["input_file_name"]))
-    store = feed(spark, tmp_path, price_alerts.price_alerts, price_alerts.open_alerts, {"cards": cards})
+
+    def job(_, store: Snapshots, schedule: Schedule):
+        return price_alerts.price_alerts(f"{tmp_path}/cards.parquet", store, schedule)
+
+    store = feed(spark, tmp_path, job, price_alerts.open_alerts, {"cards": cards})
     assert_same_rows(store.read("alerts"), run_sql(streams_sql.STREAM_PRICE_ALERTS, awkward_dir))
 
 
-def test_registry_merge_archives_even_the_attempts_that_follow_a_deletion(spark, awkward_dir, tmp_path):
+def deliver(folder: Path, name: str, rows: list[dict]) -> None:
+    table = folder / f"{name}.parquet"
+    table.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(rows, schemas.INPUT_TABLES[name]), table / f"{len(list(table.iterdir()))}.parquet")
+
+
+def alerts_after(spark, folder: Path, *files: list[dict], **options):
+    for cards in files:
+        deliver(folder, "cards", cards)
+    store, schedule = price_alerts.open_alerts(spark, f"{folder}/store"), Schedule(f"{folder}/checkpoint", None)
+    price_alerts.price_alerts(f"{folder}/cards.parquet", store, schedule, **options).awaitTermination()
+    return store.read("alerts")
+
+
+def test_price_alerts_depend_neither_on_files_nor_on_batches_nor_on_a_restart(spark, data_root, tmp_path, monkeypatch):
+    cards, commit = shuffled(str(data_root / "sf0.01"), "cards"), Snapshots.commit
+
+    def commit_and_fail(*arguments):
+        commit(*arguments)
+        raise ConnectionError("a made-up outage")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="outage"):
+        patch.setattr(Snapshots, "commit", commit_and_fail)
+        alerts_after(spark, tmp_path, cards[::3], cards[1::3], cards[2::3], max_cards=2_000)
+    expected = run_sql(streams_sql.STREAM_PRICE_ALERTS, str(data_root / "sf0.01"))
+    assert_same_rows(alerts_after(spark, tmp_path, max_cards=1_200), expected)
+
+
+def test_a_card_from_behind_stops_the_alerts_unless_late_ones_are_accepted(spark, tmp_path):
+    alerts_after(spark, tmp_path, [card(scrap_date=ago(days=9), landed_at=ago(days=1))])
+    with pytest.raises(StreamingQueryException, match="judged already"):
+        alerts_after(spark, tmp_path, [card(scrap_date=ago(days=8), price_primary="$9")])
+    assert [row.new_price for row in alerts_after(spark, tmp_path, accept_late=True).collect()] == [9]
+
+
+def test_a_small_batch_neither_rewrites_nor_shuffles_the_adverts_and_a_finder_does_not_disturb_it(spark, tmp_path):
+    start = write_tables(tmp_path / "start", ads=[advert(ads_id) for ads_id in range(5_000)])
+    registry, schedule = Registry(spark, f"{tmp_path}/store", start), Schedule(f"{tmp_path}/checkpoint", None)
+    pages = frame(spark, [search_page(1, ORIGIN_A, ["/new"])], schemas.SEARCH_PAGE)
+    discover_ads(pages, Registry(spark, registry.root), Run(1, NOW))
+    stored_ads = Registry(spark, registry.root).folders["ads"]
+
+    deliver(tmp_path, "scrape_attempts", [attempt(7, parse_status="empty")])
+    with shuffled_rows(spark) as n_rows:
+        merge_attempts(read_input_stream(spark, str(tmp_path), "scrape_attempts"), registry, schedule).awaitTermination()
+    assert n_rows() < 100
+    assert registry.folders["ads"] == stored_ads
+    assert {row.ads_id for row in registry.read("ads").collect()} == set(range(5_001)) - {7}
+
+
+def test_a_small_batch_of_cards_shuffles_no_unrelated_scrapes(spark, tmp_path):
+    def run(scrapes: list[dict], cards: list[dict]) -> Snapshots:
+        deliver(tmp_path, "ads_archive", scrapes)
+        deliver(tmp_path, "cards", cards)
+        store = open_delays(spark, f"{tmp_path}/store")
+        streams = [read_input_stream(spark, str(tmp_path), name) for name in ("ads_archive", "cards")]
+        landing_delays(*streams, store, Schedule(f"{tmp_path}/checkpoint", None)).awaitTermination()
+        return store
+
+    run([advert(ads_id, row_id=ads_id, ad_status=2, change_status_date=ago(days=1)) for ads_id in range(5_000)], [])
+    with shuffled_rows(spark) as n_rows:
+        store = run([], [card(scrap_date=ago(days=1, seconds=drift), landed_at=NOW) for drift in (-61, -60, 60, 61)])
+    assert 0 < n_rows() < 100
+    assert [(row.ads_id, row.delay_seconds) for row in store.read("landing_delays").collect()] == [(1, 86_400)] * 2
+
+
+def test_the_state_has_the_chosen_number_of_partitions(spark, tmp_path):
+    deliver(tmp_path, "cards", [card()])
+    store, schedule = monitors.open_monitor(spark, f"{tmp_path}/store"), Schedule(f"{tmp_path}/checkpoint", None, 3)
+    stream = monitors.dedup_cards(read_input_stream(spark, str(tmp_path), "cards"), store, schedule)
+    stream.awaitTermination()
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_registry_merge_archives_even_the_attempts_that_follow_a_deletion(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("forecourt.sources.registry.BATCHES_PER_FOLD", 2)
+    monkeypatch.setattr("forecourt.sources.registry.SHARE_TO_FOLD", 0)
     attempts = {"scrape_attempts": shuffled(awkward_dir, "scrape_attempts")}
     registry = feed(spark, tmp_path, merge_attempts, lambda *place: Registry(*place, awkward_dir), attempts)
     assert_same_rows(registry.read("ads"), run_sql(registry_sql.MERGE_OUTCOMES, awkward_dir))

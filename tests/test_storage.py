@@ -1,6 +1,7 @@
 """Card files, tables, the warehouse and snapshots. The broken files here are made up for the tests."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -13,11 +14,11 @@ from forecourt import schemas
 from forecourt.operators.cards import with_lineage
 from forecourt.queries import storage
 from forecourt.queries.cards_sql import TOKENS
-from forecourt.sources import card_files, snapshots
+from forecourt.sources import card_files, filesystem, small_files, snapshots
 from forecourt.sources.card_files import CardFolder, PackedFiles, pack_card_files, read_cards
 from forecourt.sources.lake import Lake, preview_tables, write_tables
 from forecourt.sources.landing import landable_cards, read_landing, write_landing
-from forecourt.sources.snapshots import Snapshots
+from forecourt.sources.snapshots import Changes, Snapshots
 from forecourt.sources.tables import materialize, read_table, write_table
 from forecourt.sources.warehouse import Warehouse, copy_warehouse_table, load_warehouse_batch, without_replays
 from tests import brute_force, support
@@ -37,7 +38,7 @@ def test_card_files_match_brute_force(spark, any_dir, tmp_path):
     assert_same_rows(read_cards(spark, folder), expected)
     assert_same_rows(read_cards(spark, PackedFiles.among(any_dir)), expected)
     sizes = [{"file_path": file["file_path"], "n_bytes": len(file["content"].encode())} for file in files]
-    assert_same_rows(folder.list_files(spark).drop("modified_at"), sizes)
+    assert_same_rows(folder.list_files(spark).drop("landed_at"), sizes)
 
 
 def test_packing_takes_each_file_once_and_again_if_it_is_rewritten(spark, awkward_dir, tmp_path):
@@ -60,11 +61,14 @@ def test_what_makes_a_file_corrupt(spark):
         "{'title': 'it\\'s', 'Title': 4, 'extra': [1]}",
         '\n{\n"scrap_date": null}\n',
         '{"malformed": "x"}',
+        '{"extra": {"a": 1, "a": 2}, "extra": 3, "_seal": 4, "gallery": ["a", null], "options": [null, {"items": []}]}',
     ]
     corrupt = [
         *("{'title': 'cut", "{'title': 'a', 'extra': None}", "{'title': 'a', 'extra': '\\xad'}", "{'extra': NaN}"),
         *("{'title': 'a'} x", "{'title': 'a'}, {}", "{'title': 'a'}]}", "[{'title': 'a'}]", "null", "7"),
         *("{'title': 'a', 'gallery': 'x'}", "{'title': 'a', 'options': [1]}", "{'options': [{'items': 'x'}]}"),
+        *('{"card_id":"1"}, "x": 1', '{"card_id":"1"}} junk', '{}],"list":[{},{"card_id":"1"}'),
+        *('{"gallery": [{"src": "a"}]}', '{"gallery": ["a", 1]}', '{"options": [{"items": [["a"]]}]}'),
         *("{'title': 'a', 'scrap_date': '2023-02-30 00:00:00'}", "{'scrap_date': 2023}", "{'scrap_date': ''}"),
     ]
     files = [{"file_path": content, "content": content} for content in [*readable, *corrupt, "", " \n\t"]]
@@ -83,10 +87,28 @@ def test_only_files_three_folders_deep_are_cards(spark, tmp_path):
     assert [row.file_path for row in folder.list_files(spark).collect()] == expected
 
 
-@pytest.mark.parametrize("json_lines", [False, True])
-def test_landed_cards_are_valid_json_and_read_back_as_card_files(spark, tmp_path, json_lines):
+def test_no_name_hides_a_card_or_changes_how_it_is_read(spark, tmp_path):
+    artefacts = ["run/2021/band/_SUCCESS", "run/2021/band/.a.json.crc", "run/_temporary/0/a.json"]
+    left_by_jobs = [{"file_path": f"scrapped_data/site_a/json/{path}", "content": "x"} for path in artefacts]
+    cards = read_cards(spark, land_files(tmp_path, support.ODDLY_NAMED_FILES + left_by_jobs))
+    assert_same_rows(cards, brute_force.cards_in(support.ODDLY_NAMED_FILES))
+
+
+@pytest.mark.parametrize("range_bytes", [1, 4, 1_000])
+def test_every_line_is_read_once_wherever_its_file_is_cut(spark, tmp_path, monkeypatch, range_bytes):
+    monkeypatch.setattr(small_files, "RANGE_BYTES", range_bytes)
+    monkeypatch.setattr(small_files, "BYTES_PER_TASK", 3)
+    contents = ["abc\n\nlong é line\nxyz\nz", "abc\n", ""]
+    land_files(tmp_path, [support.card_file(str(number), content) for number, content in enumerate(contents)])
+    read = CardFolder(str(tmp_path), json_lines=True).read(spark)
+    lines = [line for content in contents for line in content.splitlines(keepends=True) or [""]]
+    assert sorted(row.content for row in read.collect()) == sorted(lines)
+    assert read.rdd.getNumPartitions() == max(27 // 3, spark.sparkContext.defaultParallelism)
+
+
+def test_landed_cards_are_valid_json_and_read_back_as_card_files(spark, tmp_path):
     cards = [card(url="1", gallery=["a b", None]), card(url="2", scrap_date=ago(seconds=0.25), options=[None])]
-    folder = CardFolder(str(tmp_path), json_lines=json_lines)
+    folder = CardFolder(str(tmp_path), json_lines=True)
     write_landing(landable_cards(frame(spark, [*cards, card(price_primary="Ask")], schemas.CARD)), folder, "r1")
     files = Path(folder.path).glob("run=r1/year=2021/price_range=10000-19999/*.json")
     written = [json.loads(line) for file in files for line in file.read_text().splitlines()]
@@ -104,11 +126,15 @@ def test_landing_a_run_again_leaves_other_runs_alone(spark, tmp_path):
     assert sorted(map(tuple, landed.collect())) == [("r1", "007"), ("r2", "2021")]
 
 
-def test_a_title_too_long_to_name_a_folder_still_lands_whole(spark, tmp_path):
-    titles = {"x" * 250: "x" * 250, "x" * 251: "Unknown", "/" * 100: "Unknown"}
+def test_any_first_word_comes_back_as_the_year_from_a_folder_of_its_own(spark, tmp_path):
+    fitting = ["x" * 250, "я" * 125, "...NEW"]
+    words = [*fitting, "x" * 251, "x" * 252, "я" * 126, "/" * 83, "/" * 84, "a\0b", "__HIVE_DEFAULT_PARTITION__"]
+    titles = {f"{word} Avrona": word for word in words}
     cards = frame(spark, [card(title=title) for title in titles], schemas.CARD)
     write_landing(landable_cards(cards), CardFolder(str(tmp_path)), "r1")
     assert dict(read_landing(spark, CardFolder(str(tmp_path))).select("title", "year").collect()) == titles
+    folders = {path.name.removeprefix("year=") for path in tmp_path.glob("**/year=*")}
+    assert len(folders) == len(words) and folders > set(fitting)
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
@@ -203,3 +229,35 @@ def test_a_second_writer_cannot_undo_the_first(spark, tmp_path):
     with pytest.raises(FileExistsError):
         second.commit(replace={"state": spark.range(2)})
     assert numbers(Snapshots(spark, str(tmp_path), {"state": NUMBERS}).read("state")) == [0]
+
+
+def test_writers_of_different_tables_pass_each_other_and_a_clash_is_planned_again(spark, tmp_path):
+    first, second = (Snapshots(spark, str(tmp_path), {"state": NUMBERS, "log": NUMBERS}) for _ in range(2))
+    first.commit(replace={"state": spark.range(1)}, notes={"by": "first"})
+    second.commit(append={"log": spark.range(1)})
+    interruptions = [spark.range(1, 2)]
+
+    def next_entry() -> Changes:
+        n_entries = first.read("log").count()
+        if interruptions:
+            second.commit(append={"log": interruptions.pop()})
+        return Changes(append={"log": spark.range(n_entries, n_entries + 1)})
+
+    first.update(next_entry)
+    assert (numbers(first.read("state")), numbers(first.read("log")), first.notes) == ([0], [0, 1, 2], {"by": "first"})
+
+
+def test_of_many_publishers_of_one_file_exactly_one_succeeds(spark, tmp_path):
+    with ThreadPoolExecutor(8) as pool:
+        for number in range(1, 12):
+            path = filesystem.numbered(str(tmp_path), number)
+            tries = {text: pool.submit(filesystem.publish_text, spark, path, text) for text in "abcdefgh"}
+            assert [text for text, done in tries.items() if not done.exception()] == [filesystem.read_text(spark, path)]
+            assert filesystem.last_numbered(spark, str(tmp_path)) == len(list(tmp_path.iterdir())) == number
+
+
+def test_reading_a_table_leaves_the_session_as_it_was(spark, tmp_path):
+    session = spark.newSession()
+    before = session.conf.getAll
+    materialize(session.range(1), str(tmp_path))
+    assert session.conf.getAll == before

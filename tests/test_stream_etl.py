@@ -11,11 +11,13 @@ from pyspark.errors import StreamingQueryException
 
 from forecourt.operators.cards import CARD_TABLES
 from forecourt.plans.lake_jobs import batch_etl
+from forecourt.plans.lake_upkeep import compact_lake
+from forecourt.sources.card_files import CardFolder
 from forecourt.sources.lake import Lake
 from forecourt.sources.warehouse import Warehouse, without_replays
 from forecourt.streaming import etl
 from forecourt.streaming.runner import Schedule
-from tests.support import NOW, assert_same_rows, card_file, files_under, land_files
+from tests.support import NOW, ODDLY_NAMED_FILES, assert_same_rows, card_file, files_under, land_files
 
 GOOD = [card_file(f"good{number}", card_id=str(number % 3)) for number in range(5)]
 BAD = [
@@ -82,6 +84,30 @@ def test_restart_after_an_outage_in_mid_batch(spark, settings, tmp_path, step):
             assert (tmp_path / file["file_path"].replace("scrapped_data", folder)).read_text() == file["content"]
 
 
+def test_no_name_hides_a_card_and_a_backlog_is_listed_only_once(settings, tmp_path, monkeypatch):
+    source, listings, list_files = land_files(tmp_path / "odd", ODDLY_NAMED_FILES), [], CardFolder.list_files
+    monkeypatch.setattr(CardFolder, "list_files", lambda *arguments: listings.append(1) or list_files(*arguments))
+    archiving = replace(settings, source=source, warehouse=None, tables="card_direct", max_files=2, on_valid="archive")
+    etl.stream_etl(archiving).awaitTermination()
+    assert list(map(tuple, settings.lake.read("batch_counts").collect())) == [(2, 0), (2, 0)]
+    assert list(files_under(tmp_path / "odd").values()) == ["archived_data"] * 4 and len(listings) == 1
+
+
+@pytest.mark.parametrize("step", ["load_lake", "archive_files"])
+def test_a_stream_that_stopped_in_mid_batch_carries_on_in_the_compacted_lake(spark, settings, tmp_path, step):
+    archiving = replace(settings, warehouse=None, tables="card_gallery", max_files=9, on_valid="archive")
+    etl.stream_etl(archiving).awaitTermination()
+    land_files(tmp_path, [card_file("later")])
+    run_until_outage_after(step, archiving)
+    compact_lake(settings.lake)
+    names = ("card_direct", "card_gallery", "rejected_cards")
+    assert [settings.lake.data_files(name)[0] for name in names] == [1, 1, 1]
+
+    etl.stream_etl(archiving).awaitTermination()
+    assert [settings.lake.read(name).count() for name in (*names, "file_dispositions")] == [8, 12, 2, 10]
+    assert totals(settings.lake) == (6, 2) and files_under(tmp_path)["later"] == "archived_data"
+
+
 def test_a_csv_lake_does_not_turn_nulls_in_the_warehouse_into_empty_text(spark, settings):
     etl.stream_etl(replace(settings, lake=replace(settings.lake, file_format="csv"), max_files=100)).awaitTermination()
     assert [row.clean_title for row in settings.warehouse.read(spark, "card_tokenized").collect()] == [None] * 5
