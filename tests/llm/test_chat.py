@@ -30,8 +30,8 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
         {"type": "note", "text": "|image|> <|image|>"},
     ]
     answer = [{"type": "document", "uri": "c.pdf", "pages": 2}, None, {"type": "image", "width": -1}]
-    messages = rows_frame(spark, [(1, 1, "assistant", answer), (1, 0, "user", question), (1, 2, "user", None)], MESSAGES)
-    [sample] = format_conversations(messages).collect()
+    messages = [(1, 1, "assistant", answer), (1, 0, "user", question), (1, 2, "user", None)]
+    [sample] = format_conversations(rows_frame(spark, messages, MESSAGES)).collect()
     assert sample.formatted == (
         "<|im_start|>user\nSee 😀\n<|image|>\n<|audio|>\n<\n|image|> <\\|image|><|im_end|>\n"
         "<|im_start|>assistant\n<|document|>\n\n<|image|><|im_end|>\n"
@@ -39,7 +39,7 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
     )
     expected = [("image", "a.png", 3), ("audio", "b.wav", 38), ("document", "c.pdf", 512), ("image", None, 1)]
     starts = [found.start() for found in re.finditer(r"<\|(image|audio|document)", sample.formatted)]
-    assert list(map(tuple, sample.attachments)) == [(start, *rest) for start, rest in zip(starts, expected, strict=True)]
+    assert [(found.start, found[1:]) for found in sample.attachments] == list(zip(starts, expected, strict=True))
     assert [sample.formatted[start:][:length] for start, length in sample.loss_spans] == ["<|document|>\n\n<|image|>"]
     assert sample.expanded_tokens == 3 * 5 + (2 + 1 + 5) + (3 + 38 + 512 + 1)
 
@@ -50,8 +50,8 @@ def test_no_text_or_role_can_forge_a_turn(spark):
     roles = ["user", "assistant", "assistant", None, *FORGERIES[:3], "a +%"]
     rows = [(turn % 40, turn, pick.choice(roles), text) for turn, text in enumerate(texts)]
     samples = formatted(spark, pick.sample(rows, len(rows)))
-    read = samples.select("conv_id", parse_turns(F.col("formatted")), loss_text(F.col("formatted"), F.col("loss_spans")))
-    found = read.collect()
+    whole = F.col("formatted")
+    found = samples.select("conv_id", parse_turns(whole), loss_text(whole, F.col("loss_spans"))).collect()
     assert len(found) == 40
     for conv_id, turns, loss in found:
         expected = [(role or "", text or "") for _, _, role, text in rows[conv_id::40]]
@@ -64,7 +64,8 @@ def test_digests_of_ties_repeats_and_null_keys(spark, capsys):
     digests = digest_samples(formatted(spark, rows))
     plan = physical_plan(digests, capsys)
     assert plan.count("Exchange") == 1 and not re.search("Python|Arrow", plan)
-    turns, loss = (hashlib.sha256(text.encode()).hexdigest() for text in ("z\n\nassistant\né\nassistant\né\nuser\nb\n", "éé"))
+    hashed = "z\n\nassistant\né\nassistant\né\nuser\nb\n", "éé"
+    turns, loss = (hashlib.sha256(text.encode()).hexdigest() for text in hashed)
     assert [row[:5] for row in digests.collect()] == [(None, 4, turns, 2, loss)]
 
 

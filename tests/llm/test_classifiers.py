@@ -39,13 +39,15 @@ def lessons(spark):
 
 
 @pytest.mark.parametrize(
-    ("query", "column", "threshold"), [(queries.quality_scores, "quality", 0.3), (queries.toxicity_scores, "toxic", 0.5)]
+    ("query", "column", "threshold"),
+    [(queries.quality_scores, "quality", 0.3), (queries.toxicity_scores, "toxic", 0.5)],
 )
 def test_held_out_rows_of_both_classes_are_right_and_calibrated(spark, data_root, query, column, threshold):
     scored = query(spark, str(data_root / "sf0.1"))
     assert scored.dtypes == [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
     rows = scored.collect()
-    assert sorted(row.doc_id for row in rows) == [row["doc_id"] for row in sample_rows(data_root / "sf0.1", "documents")]
+    all_ids = sorted(row["doc_id"] for row in sample_rows(data_root / "sf0.1", "documents"))
+    assert sorted(row.doc_id for row in rows) == all_ids
     assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (row.score >= threshold) for row in rows)
     labels = {row["doc_id"]: row[column] for row in sample_rows(data_root / "sf0.1", "labels")}
     tested = [(labels[row.doc_id], row.predicted, row.score) for row in rows if row.held_out and row.doc_id in labels]

@@ -15,7 +15,7 @@ def encoded(*ids: int) -> list[int]:
 
 def test_words_by_hand():
     assert encoded(50_256, 1, 2) == [13 << 60 | 2 << 40 | 1 << 20 | 50_256]
-    assert encoded(1, 2, 3, 2**15 - 1, 2**15) == [12 << 60 | (2**15 - 1) << 45 | 3 << 30 | 2 << 15 | 1, 15 << 60 | 2**15]
+    assert encoded(1, 2, 3, 32_767, 32_768) == [12 << 60 | 32_767 << 45 | 3 << 30 | 2 << 15 | 1, 15 << 60 | 32_768]
     assert encoded(*[0] * 120, *[1] * 60) == [1 << 60, 2 << 60 | 2**60 - 1]
     assert encoded() == []
 

@@ -83,7 +83,8 @@ def test_only_endorsing_links_to_hosts_are_edges(spark):
 
 
 def test_subdomains_are_tied_to_their_parents_but_addresses_are_not(spark):
-    hosts = rows_frame(spark, [("m.a.b.test",), ("b.test",), ("10.0.0.1",), ("",), ("a." * 200 + "test",)], "host string")
+    names = ["m.a.b.test", "b.test", "10.0.0.1", "", "a." * 200 + "test"]
+    hosts = rows_frame(spark, [(name,) for name in names], "host string")
     upward = [("m.a.b.test", "a.b.test"), ("a.b.test", "b.test")]
     assert sorted(map(tuple, family_links(hosts).collect())) == sorted(upward + [edge[::-1] for edge in upward])
 
@@ -96,6 +97,7 @@ def test_an_empty_table_and_a_bad_rule(spark):
 
 def test_every_sample_page_gets_one_verdict(spark, data_root):
     judged = queries.url_verdicts(spark, str(data_root / "sf0.01")).collect()
-    assert sorted(row.page_id for row in judged) == [row["page_id"] for row in sample_rows(data_root / "sf0.01", "pages")]
+    all_ids = sorted(row["page_id"] for row in sample_rows(data_root / "sf0.01", "pages"))
+    assert sorted(row.page_id for row in judged) == all_ids
     by_standing = {(row.host, row.verdict) for row in judged if row.rule is None}
     assert len(by_standing) == len(dict(by_standing)) and set(dict(by_standing).values()) == {"allow", "block"}
