@@ -10,15 +10,17 @@ from inspect import signature
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.utc import as_utc
-from forecourt.plans import lake_jobs, listings_job, registry_jobs, site_b_job
+from forecourt.plans import lake_jobs, lake_upkeep, listings_job, registry_jobs, site_b_job
+from forecourt.plans.status import live_status
 from forecourt.queries.catalog import catalog
 from forecourt.session import build_session
 from forecourt.settings import Settings, load_settings
 from forecourt.sources.card_files import pack_card_files, read_cards
 from forecourt.sources.lake import Lake, preview_tables
 from forecourt.sources.landing import run_name
+from forecourt.sources.live import live_folder
 from forecourt.sources.registry import Registry, Run
-from forecourt.sources.tables import read_input_stream, read_pages, write_table
+from forecourt.sources.tables import input_path, read_input_stream, read_pages, write_table
 from forecourt.sources.warehouse import copy_warehouse_table
 from forecourt.streaming import etl, landing_delays, monitors, price_alerts, registry_merge
 from forecourt.streaming.runner import Schedule
@@ -31,9 +33,11 @@ MONITORS = {
     "hourly_intake": (monitors.hourly_intake, monitors.open_monitor, ["cards"]),
     "scrape_sessions": (monitors.scrape_sessions, monitors.open_monitor, ["ads_archive"]),
     "landing_delays": (landing_delays.landing_delays, landing_delays.open_delays, ["ads_archive", "cards"]),
-    "alerts": (price_alerts.price_alerts, price_alerts.open_alerts, ["cards"]),
 }
 
+# The folders under `base` that the streaming job and the batch job fill.
+LAKES = ("stream_data", "batch_data")
+
 
 @dataclass(frozen=True)
 class Commands:
@@ -54,20 +58,21 @@ class Commands:
     def _registry(self) -> Registry:
         return Registry(self.spark, self.settings.folder("registry"), self.settings.data_dir)
 
-    def _schedule(self, name: str, once: bool) -> Schedule:
-        return Schedule(self.settings.folder(f"checkpoints/{name}"), None if once else self.settings.trigger_seconds)
+    def _schedule(self, name: str, once: bool, state_partitions: int | None = None) -> Schedule:
+        trigger_seconds = None if once else self.settings.trigger_seconds
+        return Schedule(self.settings.folder(f"checkpoints/{name}"), trigger_seconds, state_partitions)
 
     def find_ads(self, now: datetime, run_id: int | None) -> None:
         """Register the adverts on the stored search pages of site A, and store what is left to search."""
         registry = self._registry()
-        run = Run(run_id or registry.next_id("process_log_id"), now)
+        run = Run(run_id, now) if run_id else registry.new_run("finder", now)
         found = registry_jobs.discover_ads(self._pages("search_pages"), registry, run, self.settings.site_a)
         log.info("Run %d registered %d adverts", run.run_id, found.count())
 
     def scrape_ads(self, now: datetime, run_id: int | None, most_urgent: int | None) -> None:
         """Land a card for each due advert that has a stored page, and record the outcomes in the registry."""
         registry, settings = self._registry(), self.settings
-        run = Run(run_id or registry.next_id("process_log_id"), now)
+        run = Run(run_id, now) if run_id else registry.new_run("scraper", now)
         pages = self._pages("advert_pages")
         tried = registry_jobs.refresh_ads(pages, registry, settings.landing, run, settings.refresh_hours, most_urgent)
         log.info("Run %d attempted %d adverts", run.run_id, tried.count())
@@ -82,7 +87,7 @@ class Commands:
         pack_card_files(self.spark, self.settings.landing, self.settings.packed)
 
     def batch_etl(self, now: datetime) -> None:
-        """Replace the batch lake by the tables of all landed card files."""
+        """Load the landed card files into the batch lake. Rows of files that were archived or marked stay there."""
         lake, settings = self._lake("batch_data"), self.settings
         lake_jobs.batch_etl(settings.source, lake, now, settings.on_valid, settings.on_rejected, settings.tables)
         if settings.preview:
@@ -106,8 +111,21 @@ class Commands:
         etl.stream_etl(stream).awaitTermination()
 
     def rebuild_lake(self, now: datetime) -> None:
-        """Replace the batch lake by the tables of all stored site A pages, as after a parser fix."""
-        lake_jobs.pages_to_lake(self._pages("advert_pages"), self._lake("batch_data"), now)
+        """Build a lake of its own from all stored site A pages, as after a parser fix."""
+        lake_jobs.pages_to_lake(self._pages("advert_pages"), self._lake("rebuilt_data"), now)
+
+    def compact_lake(self, lake: str) -> None:
+        """Merge the small files of a lake that no job is writing."""
+        lake_upkeep.compact_lake(self._lake(lake), self.settings.compacted_file_mib << 20)
+
+    def recover_cards(self, lake: str, now: datetime) -> None:
+        """Load the quarantined files that are in Python's notation into a lake that no job is writing."""
+        cards = lake_upkeep.recover_cards(self.settings.source, self._lake(lake), now)
+        log.info("%d of %d corrupt records hold a card", cards.where("not corrupt").count(), cards.count())
+
+    def status(self, lake: str, now: datetime) -> None:
+        """Print how much work is waiting in the registry, and the market as a lake shows it."""
+        live_status(self._registry(), self._lake(lake), now, self.settings.refresh_hours).show(vertical=True)
 
     def upsert_listings(self) -> None:
         """Merge the landed cards into the table of each advert's latest listing."""
@@ -126,14 +144,21 @@ class Commands:
 
     def monitor(self, name: str, once: bool) -> None:
         """Keep one of the live tables that watch the crawl."""
-        job, open_store, inputs = MONITORS[name]
-        store = open_store(self.spark, self.settings.folder(f"monitors/{name}"))
-        job(*map(self._stream, inputs), store, self._schedule(name, once)).awaitTermination()
+        settings = self.settings
+        folder, schedule = settings.folder(f"monitors/{name}"), self._schedule(name, once, settings.state_partitions)
+        if name == "alerts":
+            cards, store = input_path(settings.data_dir, "cards"), price_alerts.open_alerts(self.spark, folder)
+            stream = price_alerts.price_alerts(cards, store, schedule, accept_late=settings.accept_late_cards)
+        else:
+            job, open_store, inputs = MONITORS[name]
+            stream = job(*map(self._stream, inputs), open_store(self.spark, folder), schedule)
+        stream.awaitTermination()
 
     def report(self, query: str, now: datetime, output: str | None) -> None:
-        """Run a ready-made query on the input tables, and print its first rows or write them all."""
-        run = catalog()[query]
-        result = run(self.spark, self.settings.data_dir, **{"now": now} if "now" in signature(run).parameters else {})
+        """Run a ready-made query on the live registry and lakes, and print its first rows or write them all."""
+        run, registry = catalog()[query], Registry(self.spark, self.settings.folder("registry"))
+        tables = live_folder(self.settings.data_dir, registry, [self._lake(name) for name in LAKES])
+        result = run(self.spark, tables, **{"now": now} if "now" in signature(run).parameters else {})
         if output:
             write_table(result, output, self.settings.file_format, mode="errorifexists")
         else:
@@ -154,7 +179,8 @@ def _parser() -> argparse.ArgumentParser:
         "once": ("--once", dict(action="store_true", help="stop when the waiting input is used up")),
         "output": ("--output", dict(metavar="FOLDER", help="a new folder for the whole result")),
         "table": ("table", dict(metavar="TABLE")),
-        "name": ("name", dict(choices=MONITORS)),
+        "name": ("name", dict(choices=[*MONITORS, "alerts"])),
+        "lake": ("--lake", dict(choices=LAKES, default=LAKES[0], help="default: %(default)s")),
         "query": ("query", dict(choices=catalog(), metavar="QUERY", help="one of those that `list` prints")),
     }
     parser = argparse.ArgumentParser(prog="forecourt", description=__doc__)

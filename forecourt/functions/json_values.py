@@ -1,32 +1,75 @@
-"""Strict access to free-form JSON, through Spark's variant type."""
+"""Exact parsing of JSON texts, and the translation of Python's record notation into JSON."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
+from forecourt.schemas import TEXT, table
 
-def enveloped(text: Column, key: str) -> Column:
-    """A JSON text as the value of `key` in an object that ends with `"complete": true`.
+# A field of this type keeps its JSON type for `has_type`, whereas a text field takes any value as text.
+ANY = VariantType()
 
-    Spark's parsers stop after the first value. Inside the envelope, anything that follows it is an error.
+# A text in Python's notation is a row of quoted strings and of what lies between them. A string is a row of escapes
+# and of what lies between those.
+STRINGS_AND_REST = r"""(?s)'(?:[^'\\]++|\\.?)*+'?|"(?:[^"\\]++|\\.?)*+"?|[^'"]++"""
+CODE_ESCAPE = r"\\(?:x\p{XDigit}{2}|U00(?:0\p{XDigit}|10)\p{XDigit}{4})"
+ESCAPES_AND_REST = rf"(?s){CODE_ESCAPE}|\\.?|[^\\]++"
+PYTHON_CONSTANTS = {"None": "null", "True": "true", "False": "false"}
+
+
+def parse_object(text: Column, schema: StructType, single_quotes: bool = False) -> Column:
+    """The fields of a text that is exactly one JSON object and fits the schema. Null for any other text.
+
+    Unknown keys are ignored, and the last of a repeated key wins. Spark stops reading after the first value, so the
+    text is parsed as the middle of a list between two seals. They hold its hash, which the text cannot imitate.
     """
-    return F.concat(F.lit(f'{{"{key}":'), text, F.lit(',"complete":true}'))
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"list":[{"_seal":'), seal, F.lit("},"), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    options = {
+        "columnNameOfCorruptRecord": "malformed",
+        "allowNonNumericNumbers": "false",
+        "allowSingleQuotes": str(single_quotes).lower(),
+    }
+
+    def unsealed(parsed: Column) -> Column:
+        first, value, last = (F.get(parsed["list"], place) for place in range(3))
+        intact = (F.array_size(parsed["list"]) == 3) & (first["_seal"] == seal) & (last["_seal"] == seal)
+        return F.when(parsed["malformed"].isNull() & intact, value)
+
+    envelope = table(list=ArrayType(table(schema, _seal=TEXT)), malformed=TEXT)
+    return F.transform(F.array(F.from_json(sealed, envelope, options)), unsealed)[0]
 
 
-def parse_document(text: Column) -> Column:
-    """A JSON text as a variant for `value_at`. Null if it is cut off or malformed."""
-    return F.try_parse_json(enveloped(text, "document"))
+def has_type(value: Column, *types: str) -> Column:
+    """Whether a field of type `ANY` is missing, is null, or has one of the types, such as `ARRAY<STRING>`."""
+    return value.isNull() | F.schema_of_variant(value).isin("VOID", *types)
 
 
-def value_at(document: Column, path: str, data_type: str = "variant") -> Column:
-    """The value at a path such as `a.b`, or null if there is none that fits the type."""
-    return F.try_variant_get(document, f"$.document.{path}", data_type)
+def as_type(value: Column, data_type: str) -> Column:
+    """A field of type `ANY` as an ordinary value."""
+    return F.try_variant_get(value, "$", data_type)
+
+
+def python_to_json(text: Column) -> Column:
+    r"""Rewrite `None`, `True` and `False` outside strings, and `\x` and `\U` escapes inside them, as JSON has them.
+
+    All else stays as it is, quotes included. Nothing is evaluated or guessed.
+    """
 
+    def pieces(whole: Column, pattern: str) -> Column:
+        return F.regexp_extract_all(whole, F.lit(pattern), 0)
 
-def string_at(document: Column, path: str) -> Column:
-    """The value at a path if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value_at(document, path)) == "STRING", value_at(document, path, "string"))
+    def json_escape(piece: Column) -> Column:
+        code = F.conv(F.substr(piece, F.lit(3)), 16, 10).cast("int")
+        pair = F.format_string(r"\u%04x\u%04x", 0xD7C0 + F.shiftright(code, 10), 0xDC00 + code % 1024)
+        escape = F.when(code > 0xFFFF, pair).otherwise(F.format_string(r"\u%04x", code))
+        return F.when(piece.rlike(CODE_ESCAPE), escape).otherwise(piece)
 
+    def json_piece(piece: Column) -> Column:
+        bare = piece
+        for python, json in PYTHON_CONSTANTS.items():
+            bare = F.regexp_replace(bare, rf"\b{python}\b", json)
+        string = F.array_join(F.transform(pieces(piece, ESCAPES_AND_REST), json_escape), "")
+        return F.when(piece.rlike("^['\"]"), string).otherwise(bare)
 
-def length_at(document: Column, path: str) -> Column:
-    """The number of elements at a path if it holds a JSON list, else null."""
-    return F.array_size(value_at(document, path, "array<boolean>"))
+    return F.array_join(F.transform(pieces(text, STRINGS_AND_REST), json_piece), "")

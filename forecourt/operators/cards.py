@@ -73,20 +73,30 @@ def is_valid() -> Column:
     return ~reduce(or_, _failed_checks().values())
 
 
+def validity(tokens: DataFrame) -> Column:
+    """`is_valid`, read from the column of that name if the cards have been checked already."""
+    return F.col("is_valid") if "is_valid" in tokens.columns else is_valid()
+
+
+def checked_cards(cards: DataFrame, *extra_columns: str) -> DataFrame:
+    """The raw table as it is stored: every card with its lineage, when it landed, and whether it `is_valid`."""
+    return tokenize(cards).withColumn("is_valid", is_valid()).select(*schemas.CHECKED_CARD.names, *extra_columns)
+
+
 def valid_cards(tokens: DataFrame) -> DataFrame:
     """The tokenized cards that may enter the clean tables."""
-    return tokens.where(is_valid())
+    return tokens.where(validity(tokens))
 
 
 def rejected_cards(tokens: DataFrame) -> DataFrame:
     """Exactly the cards that `valid_cards` leaves out, each with the names of all its failing fields."""
     reasons = F.concat_ws(",", *(F.when(failed, name) for name, failed in _failed_checks().items()))
-    return tokens.where(~is_valid()).withColumn("reject_reasons", reasons).select(schemas.REJECTED_CARDS.names)
+    return tokens.where(~validity(tokens)).withColumn("reject_reasons", reasons).select(schemas.REJECTED_CARDS.names)
 
 
 def batch_counts(tokens: DataFrame) -> DataFrame:
     """One row with the numbers of valid and rejected cards."""
-    verdicts = tokens.select(is_valid().alias("valid"))
+    verdicts = tokens.select(validity(tokens).alias("valid"))
     return verdicts.agg(F.count_if("valid").alias("n_valid"), F.count_if(~F.col("valid")).alias("n_rejected"))
 
 
@@ -159,3 +169,11 @@ def selected_tables(selection: str | None) -> list[str]:
     if not selection or selection == "*":
         return list(CARD_TABLES)
     return [name for name in CARD_TABLES if name in selection.split(";")]
+
+
+def derived_tables(checked: DataFrame, selection: str | None = None) -> dict[str, DataFrame]:
+    """The selected clean tables and the rejects of `checked_cards`. Only two of them read the description."""
+    tokens, untyped = tokenize(checked), with_attributes(checked, "source_file_name")
+    clean = [name for name in selected_tables(selection) if name in CLEAN_TABLES]
+    tables = {name: CLEAN_TABLES[name](tokens if name == "card_tokenized" else untyped) for name in clean}
+    return tables | {"rejected_cards": rejected_cards(tokens)}

@@ -18,25 +18,22 @@ def new_urls(results: DataFrame, ads: DataFrame) -> DataFrame:
     """The links of `search_results` that the registry lacks, with how often and on which page first they appeared."""
     found = listing_links(results).groupBy(URL_KEY)
     counted = found.agg(F.count("*").alias("n_found"), F.min(fetch_order())["page_id"].alias("first_page_id"))
-    return _unregistered(counted, ads)
-
-
-def _unregistered(found: DataFrame, ads: DataFrame) -> DataFrame:
-    """Only `ads` is consulted, not the archive, so an advert that was retired can come back."""
-    return found.join(ads.select(URL_KEY).distinct(), URL_KEY, "left_anti")
+    # Only `ads` is consulted, not the archive, so an advert that was retired can come back.
+    return counted.join(ads.select(URL_KEY).distinct(), URL_KEY, "left_anti")
 
 
 def new_groups(results: DataFrame, first_id: int, page_size: int, run_id: int, now: datetime) -> DataFrame:
-    """The pages of `search_results` that have links, with the columns of `ad_groups` added. Ids follow fetch order."""
-    numbered = number_rows(results.where(F.size("links") > 0), "ad_group_id", ["fetched_at", "page_id"], first_id)
+    """An `ad_groups` row, with its `page_id`, for each page of `search_results` with links. Ids follow fetch order."""
+    cells = results.where(F.size("links") > 0).select("page_id", "fetched_at", "year", "price_min", "page_num")
+    numbered = number_rows(cells, "ad_group_id", ["fetched_at", "page_id"], first_id)
     return numbered.withColumns(
         {"page_size": F.lit(page_size), "process_log_id": F.lit(run_id).cast("long"), "insert_date": instant(now)}
     )
 
 
-def new_ads(groups: DataFrame, ads: DataFrame, first_id: int, run_id: int, now: datetime) -> DataFrame:
-    """One `ads` row per unregistered link of `new_groups`, under the first group that lists it."""
-    found = listing_links(groups).groupBy(URL_KEY).agg(F.min("ad_group_id").alias("ad_group_id"))
+def new_ads(urls: DataFrame, groups: DataFrame, first_id: int, run_id: int, now: datetime) -> DataFrame:
+    """One `ads` row for each of `new_urls`, under the first of `new_groups` that lists it."""
+    found = urls.join(groups.select(F.col("page_id").alias("first_page_id"), "ad_group_id"), "first_page_id")
     registration = {
         "insert_process_log_id": F.lit(run_id).cast("long"),
         "insert_date": instant(now),
@@ -44,5 +41,5 @@ def new_ads(groups: DataFrame, ads: DataFrame, first_id: int, run_id: int, now:
         "ad_status": F.lit(NEW),
         "change_status_date": F.lit(None).cast(schemas.TIME),
     }
-    numbered = number_rows(_unregistered(found, ads), "ads_id", start=first_id)
+    numbered = number_rows(found, "ads_id", start=first_id)
     return numbered.withColumns(registration).select(schemas.ADS.names)

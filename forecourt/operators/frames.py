@@ -11,6 +11,9 @@ from forecourt.functions.lists import flat_gallery, flat_options
 
 T = TypeVar("T")
 
+# `touched_by` broadcasts this many 64-bit keys at most.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def built_once(build: Callable[[], T]) -> Callable[[], T]:
     """Keep the columns that a function builds for as long as the Spark context lives.
@@ -52,6 +55,16 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return with_fresh_key(rows.join(with_fresh_key(lookup), list(keys), how))
 
 
+def touched_by(history: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The rows of a large table whose 64-bit `key` is in the one column of `keys`, which come from a batch.
+
+    If the keys are few, they are broadcast and the large table is not shuffled.
+    """
+    wanted = keys.toDF("_wanted")
+    is_small = wanted.count() <= MAX_BROADCAST_KEYS
+    return history.join(F.broadcast(wanted) if is_small else wanted.distinct(), key == F.col("_wanted"), "left_semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
     return reduce(lambda left, right: left.unionByName(right), frames)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.utc import utc_day
 from forecourt.operators.frames import union_all
 from forecourt.operators.pages import fetch_order
+from forecourt.session import checkpointed
 from forecourt.sites import BAND_WIDTH, SITES, Site
 
 PENDING, SKIPPED, FETCHED = 0, 1, 2
@@ -77,8 +78,8 @@ def prune_frontier(all_searches: DataFrame, results: DataFrame, sites: Sequence[
     """Every cell with its `state`, judged by the newest successful fetch of each among `search_results`.
 
     A cell with links is fetched. An empty page ends its search, and so does a short one on a site with a fixed
-    page size; other cells from there on are skipped. The evidence is joined per search, before the pages are
-    laid out, so the cells themselves are never shuffled.
+    page size; other cells from there on are skipped. The evidence is joined and stored per search, before the
+    pages are laid out, so it is weighed once and the cells themselves are never shuffled.
     """
     page, links = F.col("page_num"), F.col("n_links")
     full_page = _per_site(sites, [site.page_size or 1 for site in sites])
@@ -97,7 +98,8 @@ def prune_frontier(all_searches: DataFrame, results: DataFrame, sites: Sequence[
         .when(page >= F.col("final_page"), SKIPPED)
         .otherwise(PENDING)
     )
-    return _cells(all_searches.join(evidence, SEARCH, "left"), sites).select(*CELL, state.alias("state"))
+    judged = checkpointed(all_searches.join(evidence, SEARCH, "left"))
+    return _cells(judged, sites).select(*CELL, state.alias("state"))
 
 
 def frontier_summary(frontier: DataFrame) -> DataFrame:

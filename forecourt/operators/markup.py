@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType
 
-from forecourt.operators.tags import Tags
+from forecourt.operators.tags import ROOT, Tags
 from forecourt.schemas import FLAG, TEXT, table
 
 # Enough pages to spread the cost of an array operation, and few enough to stay near the processor's caches.
@@ -114,12 +114,14 @@ def each(selector: str, value: Value = FULL_TEXT) -> Value:
     return first(container, Value(ArrayType(value.data_type), read))
 
 
-def sibling(name: str, value: Value) -> Value:
-    """A value of the next sibling if it has this tag name, else null."""
+def definition(value: Value) -> Value:
+    """For a `dt`, a value of the first `dd` that comes before the next `dt` and within the list, else null."""
 
     def read(tags: Tags, elements: np.ndarray) -> pa.Array:
-        following = tags.next_siblings(elements)
-        return _or_null(value, tags, following, tags.names[following] == tags.number(name))
+        dd, dt, dl = map(tags.number, ("dd", "dt", "dl"))
+        marks = np.flatnonzero(np.isin(tags.names, [dd, dt, dl, -dl, ROOT]))
+        following = marks[np.searchsorted(marks, elements, "right")]
+        return _or_null(value, tags, following, tags.names[following] == dd)
 
     return Value(value.data_type, read)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forecourt import schemas
 from forecourt.functions.prices import scraped_price
 from forecourt.functions.text import first_word
+from forecourt.operators.frames import join_lookup
 from forecourt.operators.ordering import number_rows
 from forecourt.operators.pages import EMPTY, PARSED
 
@@ -13,6 +14,10 @@ from forecourt.operators.pages import EMPTY, PARSED
 NEW, SCRAPED, DELISTED, BAD_DATA = 0, 2, 1, -1
 RETIRED = (DELISTED, BAD_DATA)
 
+# What the registry needs to know of an attempt.
+REPORT = schemas.table(
+    ads_id=schemas.LONG, process_log_id=schemas.LONG, attempted_at=schemas.TIME, ad_status=schemas.INT
+)
 VISIT_COLUMNS = ("change_status_process_log_id", "ad_status", "change_status_date")
 
 
@@ -48,10 +53,20 @@ def _visits(outcomes: DataFrame) -> DataFrame:
 
 def archive_rows(ads: DataFrame, outcomes: DataFrame, first_id: int) -> DataFrame:
     """A copy of the advert for every attempt, with that attempt's outcome, run and time. Unknown ids give none."""
-    copies = _visits(outcomes).join(ads.drop(*VISIT_COLUMNS), "ads_id")
+    copies = join_lookup(_visits(outcomes), ads.drop(*VISIT_COLUMNS), ["ads_id"])
     return number_rows(copies, "row_id", start=first_id).select(schemas.ADS_ARCHIVE.names)
 
 
+def deciding_reports(visits: DataFrame) -> DataFrame:
+    """One report per advert of `archive_rows` that does to it what all would: one that retires it, or the last."""
+    deciding = F.max(F.struct(F.col("ad_status").isin(*RETIRED), _visit_order().alias("order"), "ad_status"))
+    return visits.groupBy("ads_id").agg(
+        deciding["order"]["change_status_process_log_id"].alias("process_log_id"),
+        deciding["order"]["change_status_date"].alias("attempted_at"),
+        deciding["ad_status"].alias("ad_status"),
+    )
+
+
 def _with_verdict(ads: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Join each advert to one row that sums up its attempts: whether any `retired` it, and its `last_scrape`."""
     status = F.col("ad_status")

@@ -5,31 +5,42 @@ A state is used whole or not at all: if any expected key is missing, the card gi
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from forecourt.functions.json_values import length_at, parse_document, value_at
+from forecourt.functions.json_values import parse_object
 from forecourt.operators.frames import with_column_once
+from forecourt.schemas import TEXT, table, texts
 
-# Where the state keeps the page's own advert, and the list of similar ones.
-ADVERT = "props.initialState.advert.advert"
-SIMILAR = "props.initialState.advert.similarAdverts"
+# Where the state keeps the page's own `advert` and the list of `similarAdverts`.
+ADVERTS = "props.initialState.advert"
+
+# Ids are read as text first, so that a fraction is refused rather than cut off.
+IDENTITY = texts("id", "publicUrl")
+LISTS = ("photos", "properties")
+
+
+def _state_schema(**adverts: DataType) -> StructType:
+    schema = table(**adverts)
+    for key in reversed(ADVERTS.split(".")):
+        schema = table(**{key: schema})
+    return schema
 
 
 def _usable_states(cards: DataFrame) -> DataFrame:
-    state = F.col("state")
+    own = table(IDENTITY, **dict.fromkeys(LISTS, ArrayType(TEXT)))
+    state = parse_object(F.col("page_state"), _state_schema(advert=own, similarAdverts=ArrayType(IDENTITY)))
+    advert, similar = (F.col(f"state.{ADVERTS}.{name}") for name in ("advert", "similarAdverts"))
     required = {
-        "advert_id": value_at(state, f"{ADVERT}.id", "string").try_cast("long"),
-        "public_url": value_at(state, f"{ADVERT}.publicUrl", "string"),
-        "n_photos": length_at(state, f"{ADVERT}.photos"),
-        "n_properties": length_at(state, f"{ADVERT}.properties"),
-        # Ids are read as text first, so that a fraction is refused rather than cut off.
-        "similar": value_at(state, SIMILAR, "array<struct<id: string, publicUrl: string>>").try_cast(
-            "array<struct<similar_id: long, similar_url: string>>"
-        ),
+        "advert_id": advert["id"].try_cast("long"),
+        "public_url": advert["publicUrl"],
+        **{f"n_{name}": F.array_size(advert[name]) for name in LISTS},
+        "similar": similar.try_cast("array<struct<similar_id: long, similar_url: string>>"),
+        "properties": advert["properties"],
     }
-    states = with_column_once(cards, "state", parse_document(F.col("page_state")))
+    states = with_column_once(cards, "state", state)
     return (
         with_column_once(states, "parts", F.struct(*(value.alias(name) for name, value in required.items())))
-        .select("url", "scrap_date", "page_state", state, "parts.*")
+        .select("url", "scrap_date", "page_state", "parts.*")
         .dropna(subset=list(required))
         .where(F.forall("similar", lambda link: link["similar_id"].isNotNull() & link["similar_url"].isNotNull()))
     )
@@ -41,17 +52,18 @@ def extract_page_state(cards: DataFrame) -> DataFrame:
 
     def tagged(name: str) -> Column:
         """The list as the first member of an object, followed by the members of the tag."""
-        listed = F.get_json_object("advert_json", f"$.{name}")
+        listed = F.from_json("advert_json", texts(name))[name]
         return F.concat(F.lit(f'{{"{name}":'), listed, F.lit(","), F.substr(tag, F.lit(2)))
 
-    adverts = _usable_states(cards).withColumn("advert_json", F.get_json_object("page_state", f"$.{ADVERT}"))
-    lists = {f"{name}_json": tagged(name) for name in ("photos", "properties")}
-    return adverts.withColumns(lists).drop("page_state", "state", "similar")
+    as_text = with_column_once(_usable_states(cards), "state", F.from_json("page_state", _state_schema(advert=TEXT)))
+    adverts = as_text.withColumn("advert_json", F.col(f"state.{ADVERTS}.advert"))
+    lists = {f"{name}_json": tagged(name) for name in LISTS}
+    return adverts.withColumns(lists).drop("page_state", "state", "similar", "properties")
 
 
 def advert_properties(cards: DataFrame) -> DataFrame:
     """One row per property that an advert's state lists, such as its brand or mileage, with the value as text."""
-    listed = value_at(F.col("state"), f"{ADVERT}.properties", "array<struct<name: string, value: string>>")
+    listed = F.transform("properties", lambda entry: F.from_json(entry, texts("name", "value")))
     return _usable_states(cards).select("advert_id", F.inline(listed), "scrap_date")
 
 

@@ -28,8 +28,8 @@ def fetch_order() -> Column:
     return F.struct("fetched_at", "page_id")
 
 
-def latest_pages(pages: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The newest stored page of every `url` in `wanted`.
+def latest_pages(pages: DataFrame, wanted: DataFrame, selector: str = "") -> DataFrame:
+    """The newest stored page of every `url` in `wanted`, with only its `html_worth_reading` for the selector.
 
     The choice is made on the key columns alone, and the HTML is then picked up by its unique `page_id`,
     so a URL that was fetched very often loads no task more than any other. The ids are stored first:
@@ -37,7 +37,8 @@ def latest_pages(pages: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     newest = pages.groupBy("url").agg(F.max(fetch_order())["page_id"].alias("page_id"))
     chosen = newest.join(wanted.select("url").distinct(), "url", "left_semi").select("page_id")
-    return pages.join(stored(chosen, "page-ids"), "page_id", "left_semi")
+    readable = pages.withColumn("html", html_worth_reading(selector))
+    return readable.join(stored(chosen, "page-ids"), "page_id", "left_semi")
 
 
 def cards_of(parsed: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.functions import compose
-from forecourt.functions.json_values import parse_document, string_at
+from forecourt.functions.json_values import ANY, as_type, has_type, parse_object
 from forecourt.functions.lists import last_match, until_first_null
 from forecourt.functions.text import first_word, normalize_nested, one_line
 from forecourt.operators.frames import built_once, with_column_once
@@ -15,19 +15,19 @@ from forecourt.operators.markup import (
     PIECES,
     TRIMMED_TEXT,
     attribute,
+    definition,
     each,
     first,
     read_html,
     record,
-    sibling,
 )
 from forecourt.operators.pages import EMPTY, ERROR, PARSED, html_worth_reading
 
 # Where a detail page shows each value.
 OVERVIEW = "section.listing-overview"
 TERMS = "dl.fancy-description-list dt"
-DEFINITIONS = each(TERMS, record(term=TRIMMED_TEXT, pieces=sibling("dd", PIECES)))
-FACTS = each(TERMS, record(term=LOWER_CASE_TEXT, pieces=sibling("dd", PIECES)))
+DEFINITIONS = each(TERMS, record(term=TRIMMED_TEXT, pieces=definition(PIECES)))
+FACTS = each(TERMS, record(term=LOWER_CASE_TEXT, pieces=definition(PIECES)))
 PAGE_LAYOUT = record(
     overview=first(
         OVERVIEW,
@@ -147,8 +147,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     found = read_html(readable, PAGE_LAYOUT, "page").select("*", "page.*")
     found = found.withColumns({"terms": F.col("content.basics.term"), "definitions": F.col("content.basics.pieces")})
     found = with_column_once(found, "basics", _basics())
-    found = with_column_once(found, "payload", parse_document(F.col("overview.payload")))
-    found = found.withColumn("body_style", string_at(F.col("payload"), "bodystyle"))
+    found = with_column_once(found, "payload", parse_object(F.col("overview.payload"), schemas.table(bodystyle=ANY)))
+    style = F.col("payload.bodystyle")
+    found = found.withColumn("body_style", F.when(has_type(style, "STRING"), as_type(style, "string")))
     contents = {
         "card_id": compose.card_id(F.col("basics")),
         "title": F.col("overview.title"),

@@ -12,8 +12,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# From the HTML standard: elements without content, elements that hold code, and those that a start tag closes.
+# From the HTML standard: elements without content, inline elements, elements that hold code, and those that a
+# start tag closes, together with any inline elements that are open inside them.
 VOID_TAGS = "area base br col embed hr img input link meta param source track wbr".split()
+INLINE_TAGS = "a abbr b big cite code del em font i ins label mark q s small span strong sub sup time u".split()
 CODE_TAGS = ("script", "style")
 IMPLIED_ENDS = {
     "p": {"p"},
@@ -97,14 +99,15 @@ def _attribute(tags: pa.DictionaryArray, name: str) -> pa.DictionaryArray:
     return values.dictionary_encode().take(tags.indices)
 
 
-def _end_tidy_elements(tags: np.ndarray, names: np.ndarray, may_close: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _end_tidy_elements(tags: np.ndarray, names: np.ndarray, numbers: dict[str, int], ends: np.ndarray) -> np.ndarray:
     """Peel off start tags that are followed by their own end tag, for as long as that pays. Returns the other tags."""
+    may_close, is_inline = (np.array([name in kind for name in numbers]) for kind in (IMPLIED_ENDS, INLINE_TAGS))
     while True:
         name = names[tags]
         opens = (name > 0) & (name == -np.roll(name, -1))
         # A start tag stays if it might have to close the element before it.
         outer = name[np.maximum.accumulate(np.where(opens | np.roll(opens, 1), 0, np.arange(len(tags))))]
-        tidy = np.flatnonzero(opens & ~(may_close[name] & ((outer < 0) | may_close[outer])))
+        tidy = np.flatnonzero(opens & ~(may_close[name] & ((outer < 0) | (may_close | is_inline)[outer])))
         if 20 * len(tidy) < len(tags):
             return tags
         ends[tags[tidy]] = tags[tidy + 1]
@@ -117,21 +120,22 @@ def _find_ends(names: np.ndarray, numbers: dict[str, int]) -> np.ndarray:
     closes[ROOT] = set(range(ROOT, len(numbers)))
     ends = np.arange(len(names))
     has_content = np.array([name not in ("", *VOID_TAGS) for name in numbers])[abs(names)]
-    untidy = _end_tidy_elements(np.flatnonzero(has_content), names, np.array(list(map(bool, closes))), ends)
+    untidy = _end_tidy_elements(np.flatnonzero(has_content), names, numbers, ends)
 
-    # `element` is the innermost open element, `top` its name, and `stack` holds those around it.
-    stack, n_open, top, element = [], [0] * len(numbers), 0, 0
+    # `element` is the innermost open element, `top` its name, `block` that of the innermost one that is not inline.
+    stack, n_open, top, block, element = [], [0] * len(numbers), 0, 0, 0
+    inline = {numbers.get(name) for name in INLINE_TAGS}
     for position, name in zip(untidy.tolist(), names[untidy].tolist()):
-        while (top in closes[name]) if name > 0 else n_open[-name]:
+        while (block in closes[name]) if name > 0 else n_open[-name]:
             ends[element], ended = position, top
             n_open[top] -= 1
-            top, element = stack.pop()
+            top, block, element = stack.pop()
             if ended == -name:
                 break
         if name > 0:
-            stack.append((top, element))
+            stack.append((top, block, element))
             n_open[name] += 1
-            top, element = name, position
+            top, block, element = name, block if name in inline else name, position
     return ends
 
 
@@ -178,9 +182,3 @@ class Tags:
     def text_after(self, positions: np.ndarray) -> pa.Array:
         """The text between each of these tags and the next, with entities decoded unless it is code."""
         return _decode(self._parts.take(2 * positions + 1), unescape, ~self.is_code(positions))
-
-    def next_siblings(self, elements: np.ndarray) -> np.ndarray:
-        """The tag that follows the end of each element."""
-        ends, named = self.ends[elements], np.flatnonzero(self.names)
-        has_own_end = (self.names[ends] == -self.names[elements]) | (ends == elements)
-        return named[np.searchsorted(named, ends + has_own_end)]

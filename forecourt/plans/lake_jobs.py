@@ -6,35 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators import site_a
-from forecourt.operators.cards import CLEAN_TABLES, card_direct, rejected_cards, selected_tables, tokenize, with_lineage
+from forecourt.operators.cards import checked_cards, derived_tables, with_lineage
 from forecourt.operators.pages import PARSED, cards_of
 from forecourt.session import cached, stored
 from forecourt.sources.card_files import CardSource, parse_card_files
 from forecourt.sources.dispositions import KEEP, archive_files, check_actions, file_dispositions
-from forecourt.sources.lake import Lake
+from forecourt.sources.lake import BATCH_RUNS, Lake
 
 # A card that was rebuilt from a stored page has this, followed by the page's id, as its file name.
 PAGE_FILE_PREFIX = "page:"
 
 
 def load_lake(cards: DataFrame, lake: Lake, load_time: datetime, selection: str | None = None) -> DataFrame:
-    """Write the raw table, the selected clean tables and the rejects. Returns the stored cards, tokenized.
+    """Write the raw table, the selected clean tables and the rejects. Returns the stored `checked_cards`.
 
-    The input is parsed once, into the raw table. Every other table then reads only the columns that it
-    needs from that copy, so nothing has to fit in a cache.
+    The input is parsed and validated once, into the raw table. Every other table then reads only the rows and
+    columns that it needs from that copy, so nothing has to fit in a cache.
     """
-    raw = card_direct(with_lineage(cards, load_time))
+    raw = checked_cards(with_lineage(cards, load_time))
     if lake.file_format == "csv":
         # CSV would turn null text into '', so the clean tables are derived from an exact copy.
         raw = stored(raw, "raw-cards")
         lake.write({"card_direct": raw})
     else:
         lake.write({"card_direct": raw})
-        raw = lake.read("card_direct")
-    tokens = tokenize(raw)
-    clean = {name: CLEAN_TABLES[name](tokens) for name in selected_tables(selection) if name in CLEAN_TABLES}
-    lake.write({**clean, "rejected_cards": rejected_cards(tokens)})
-    return tokens
+        raw = lake.read_stored("card_direct")
+    lake.write(derived_tables(raw, selection))
+    return raw
 
 
 def batch_etl(
@@ -45,21 +43,37 @@ def batch_etl(
     on_rejected: str = KEEP,
     selection: str | None = None,
 ) -> None:
-    """Replace the lake's tables by those of all cards in the source. By default the files stay in place."""
+    """Load the cards of a source into the lake. By default the files stay, and the next run replaces these rows.
+
+    A run that archives or marks files is closed by its manifest, and its rows stay for good. The next run first
+    completes its moves, and then loads only files that the lake lacks, so a stopped run can simply be repeated.
+    """
     check_actions(on_valid, on_rejected)
-    files, sorts_files = source.read(lake.spark), (on_valid, on_rejected) != (KEEP, KEEP)
+    number = lake.last_batches().get(BATCH_RUNS, 0)
+    number += lake.batch(BATCH_RUNS, number).is_written("file_dispositions")
+    if number and source.base:
+        archive_files(lake.batch(BATCH_RUNS, number - 1).read("file_dispositions"), source.base)
+
+    run, sorts_files, loaded = lake.batch(BATCH_RUNS, number), (on_valid, on_rejected) != (KEEP, KEEP), None
+    if number or lake.merged_batches().has_table("card_direct"):
+        loaded = lake.read_stored("card_direct", without=[run]).withColumnRenamed("input_file_name", "file_path")
+    files = source.read(lake.spark, loaded)
     with cached(files, sorts_files):
-        tokens = load_lake(parse_card_files(files), lake, load_time, selection)
+        if sorts_files and number and files.isEmpty():
+            return
+        cards = load_lake(parse_card_files(files), run, load_time, selection)
         if sorts_files:
-            manifest = file_dispositions(tokens, source.with_empty_files(files), on_valid, on_rejected)
-            lake.write({"file_dispositions": manifest})
+            run.write({"file_dispositions": file_dispositions(cards, files, on_valid, on_rejected)})
     if sorts_files and source.base:
-        archive_files(lake.read("file_dispositions"), source.base)
+        archive_files(run.read("file_dispositions"), source.base)
 
 
 def pages_to_lake(pages: DataFrame, lake: Lake, load_time: datetime) -> None:
     """Rebuild the lake from stored site A pages, as after a parser fix. Pages without a card go to `failed_pages`."""
     parsed = stored(site_a.parse_pages(pages).select("page_id", "url", "parse_status", "card"), "parsed-pages")
     lake.write({"failed_pages": parsed.where(F.col("parse_status") != PARSED).drop("card")})
-    file_name = F.concat(F.lit(PAGE_FILE_PREFIX), F.col("page_id").cast("string"))
-    load_lake(cards_of(parsed).withColumn("input_file_name", file_name), lake, load_time)
+    origin = {
+        "input_file_name": F.concat(F.lit(PAGE_FILE_PREFIX), F.col("page_id").cast("string")),
+        "landed_at": F.col("scrap_date"),
+    }
+    load_lake(cards_of(parsed).withColumns(origin), lake, load_time)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.utc import instant
 from forecourt.operators import discovery, frontier, outcomes, site_a
+from forecourt.operators.frames import join_lookup
 from forecourt.operators.pages import latest_pages, search_results
 from forecourt.operators.refresh import REFRESH_HOURS, due_ads, refresh_priority
 from forecourt.session import stored
@@ -12,6 +13,7 @@ from forecourt.sites import SITE_A, Site
 from forecourt.sources.card_files import CardFolder
 from forecourt.sources.landing import landable_cards, run_name, write_landing
 from forecourt.sources.registry import Registry, Run
+from forecourt.sources.snapshots import Changes
 
 
 def discover_ads(search_pages: DataFrame, registry: Registry, run: Run, site: Site = SITE_A) -> DataFrame:
@@ -21,35 +23,38 @@ def discover_ads(search_pages: DataFrame, registry: Registry, run: Run, site: Si
     """
     registry.start_run(run, "finder")
     results = stored(search_results(search_pages, [site]), "search-results")
-    groups = discovery.new_groups(results, registry.next_id("ad_group_id"), site.page_size, run.run_id, run.now)
-    ads = discovery.new_ads(groups, registry.read("ads"), registry.next_id("ads_id"), run.run_id, run.now)
     cells = frontier.prune_frontier(frontier.searches(search_pages, [site]), results, [site])
-    registry.finish_run(
-        run,
-        replace={"frontier": cells, "frontier_progress": frontier.frontier_progress(cells)},
-        append={"ad_groups": groups, "ads": ads},
-    )
+
+    def register() -> Changes:
+        groups = discovery.new_groups(results, registry.next_id("ad_group_id"), site.page_size, run.run_id, run.now)
+        urls = discovery.new_urls(results, registry.read("ads"))
+        ads = discovery.new_ads(urls, groups, registry.next_id("ads_id"), run.run_id, run.now)
+        return Changes(
+            replace={"frontier": cells, "frontier_progress": frontier.frontier_progress(cells)},
+            append={"ad_groups": groups, "ads": ads},
+        )
+
+    registry.finish_run(run, register)
     return registry.read_last_write("ads")
 
 
-def refresh_ads(
-    pages: DataFrame,
-    registry: Registry,
-    landing: CardFolder,
-    run: Run,
-    refresh_hours: int = REFRESH_HOURS,
-    most_urgent: int | None = None,
+def pick_adverts(
+    registry: Registry, run: Run, refresh_hours: int = REFRESH_HOURS, most_urgent: int | None = None
 ) -> DataFrame:
-    """Read the newest stored page of every due advert, land the cards, and record the outcomes.
+    """Start a scraper run, and give the `ads_id` and `url` of the adverts that are due now, or of the most urgent."""
+    registry.start_run(run, "scraper")
+    due = due_ads(registry.read("ads"), run.now, refresh_hours)
+    return (due if most_urgent is None else refresh_priority(due, most_urgent)).select("ads_id", "url")
+
+
+def scrape_adverts(picked: DataFrame, pages: DataFrame, registry: Registry, landing: CardFolder, run: Run) -> DataFrame:
+    """Finish a scraper run: read the newest stored page of each picked advert, land the cards, record the outcomes.
 
-    An advert without a stored page stays due. `most_urgent` restricts the run to that many adverts.
+    An advert without a stored page stays due, and whatever other jobs have stored since the pick is kept.
     Returns one row per attempt, with `ads_id`, `url`, the outcome `ad_status` and the page's `card`.
     """
-    registry.start_run(run, "scraper")
-    ads = registry.read("ads")
-    due = due_ads(ads, run.now, refresh_hours)
-    due = (due if most_urgent is None else refresh_priority(due, most_urgent)).select("ads_id", "url")
-    visited = due.join(site_a.parse_pages(latest_pages(pages, due)), "url").withColumns(
+    parsed = site_a.parse_pages(latest_pages(pages, picked, site_a.OVERVIEW))
+    visited = join_lookup(picked, parsed, ["url"]).withColumns(
         {"process_log_id": F.lit(run.run_id).cast("long"), "attempted_at": instant(run.now)}
     )
     attempts = stored(outcomes.classify_outcomes(visited), "attempts")
@@ -60,10 +65,18 @@ def refresh_ads(
     scraped = attempts.where(F.col("ad_status") == outcomes.SCRAPED).select("card.*")
     mode = "append" if registry.notes.get("last_landed_run") == folder else "overwrite"
     write_landing(landable_cards(scraped), landing, folder, mode)
-    registry.finish_run(
-        run,
-        replace={"ads": outcomes.merge_outcomes(ads, attempts)},
-        append={"ads_archive": outcomes.archive_rows(ads, attempts, registry.next_id("row_id"))},
-        notes={"last_landed_run": folder},
-    )
+    registry.finish_run(run, lambda: registry.outcome_changes(attempts)._replace(notes={"last_landed_run": folder}))
+    registry.merge_appends()
     return attempts
+
+
+def refresh_ads(
+    pages: DataFrame,
+    registry: Registry,
+    landing: CardFolder,
+    run: Run,
+    refresh_hours: int = REFRESH_HOURS,
+    most_urgent: int | None = None,
+) -> DataFrame:
+    """A whole scraper run: `pick_adverts`, and then `scrape_adverts`."""
+    return scrape_adverts(pick_adverts(registry, run, refresh_hours, most_urgent), pages, registry, landing, run)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.prices import price_range
 from forecourt.functions.urls import LANDING_FOLDER
 from forecourt.operators import site_b
+from forecourt.operators.frames import join_lookup
 from forecourt.operators.pages import PARSED, latest_pages, listing_links, search_results
 from forecourt.session import run_together, stored
 from forecourt.sites import SITE_B, Site
@@ -26,16 +27,16 @@ def site_b_etl(
 
     Cards land with their page state, by the year and price band of the search that found them. The tables of
     `site_b.TABLES`, and `failed_pages` for pages without a card, are written as CSV and returned as stored.
-    A page is parsed once, however many results link to it.
+    A page is parsed and stored once, however many results link to it.
     """
     links = stored(listing_links(search_results(search_pages, [site])).select("url", "year", "price_min"), "links")
-    linked = stored(links.join(site_b.parse_pages(latest_pages(detail_pages, links)), "url"), "linked-pages")
+    parsed = stored(site_b.parse_pages(latest_pages(detail_pages, links, site_b.CARD)), "parsed-pages")
     has_card = F.col("parse_status") == PARSED
-    cards = linked.where(has_card).select("card.*", "year", price_range(F.col("price_min")).alias("price_range"))
+    linked = join_lookup(links, parsed.where(has_card), ["url"])
+    cards = linked.select("card.*", "year", price_range(F.col("price_min")).alias("price_range"))
 
     tables = {name: derive(cards) for name, derive in site_b.TABLES.items()}
-    failures = linked.where(~has_card).select("page_id", "url", "parse_status", "missing_class")
-    tables["failed_pages"] = failures.distinct()
+    tables["failed_pages"] = parsed.where(~has_card).select("page_id", "url", "parse_status", "missing_class")
     paths = {name: f"{base}/{TABLE_SUBFOLDER}/{run}/{name}" for name in tables}
     writes = [partial(write_table, table, paths[name], "csv") for name, table in tables.items()]
     spark = search_pages.sparkSession

@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.operators.cards import card_tokenized, tokenize
-from forecourt.operators.outcomes import SCRAPED
-from forecourt.plans import lake_jobs, listings_job, registry_jobs, site_b_job
+from forecourt.operators.frames import flatten_lists, union_all
+from forecourt.operators.outcomes import SCRAPED, classify_outcomes
+from forecourt.plans import lake_jobs, lake_upkeep, listings_job, registry_jobs, site_b_job, status
 from forecourt.queries.defaults import FINDER_RUN, NOW, SCRAPER_RUN
-from forecourt.session import scratch_folder
+from forecourt.queries.streams import backlog_settings
+from forecourt.session import checkpointed, scratch_folder
 from forecourt.sources.card_files import CardFolder, PackedFiles, read_cards
 from forecourt.sources.lake import Lake
 from forecourt.sources.landing import landing_folders, run_name
 from forecourt.sources.registry import Registry, Run
 from forecourt.sources.tables import read_input, read_pages
+from forecourt.streaming import etl
 
 
 def batch_etl(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
@@ -48,6 +51,54 @@ def refresh_ads(spark: SparkSession, data_dir: str, now: datetime = NOW, run_id:
     )
 
 
+def find_while_scraping(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Run the finder in the middle of a scraper run on one registry, and return the adverts that both leave."""
+    root = scratch_folder(spark, "registry")
+    scrapers_view, scraping = Registry(spark, root, data_dir), Run(SCRAPER_RUN, now)
+    first_new_id = scrapers_view.next_id("ads_id")
+    picked = registry_jobs.pick_adverts(scrapers_view, scraping)
+    search_pages, advert_pages = (read_pages(spark, data_dir, name) for name in ("search_pages", "advert_pages"))
+    registry_jobs.discover_ads(search_pages, Registry(spark, root), Run(FINDER_RUN, now))
+    landing = CardFolder(scratch_folder(spark, "landing"))
+    registry_jobs.scrape_adverts(picked, advert_pages, scrapers_view, landing, scraping)
+
+    earlier_id = F.when(F.col("ads_id") < first_new_id, F.col("ads_id")).alias("earlier_ads_id")
+    adverts = Registry(spark, root).ads_with_visit_counts()
+    return adverts.select("source_id", "card_url", earlier_id, *schemas.ADS.names[3:], "n_archived")
+
+
+def live_status(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Run the merge, the finder, the scraper and the stream in turn, and report on the live stores after each."""
+    registry = Registry(spark, scratch_folder(spark, "registry"), data_dir)
+    stream = backlog_settings(spark, PackedFiles.among(data_dir), now)
+    landing = CardFolder(scratch_folder(spark, "landing"))
+    search_pages, advert_pages = (read_pages(spark, data_dir, name) for name in ("search_pages", "advert_pages"))
+    attempts = classify_outcomes(read_input(spark, data_dir, "scrape_attempts"))
+    stages = {
+        "start": lambda: lake_jobs.load_lake(read_input(spark, data_dir, "cards"), stream.lake.merged_batches(), now),
+        "merged": lambda: registry.update(lambda: registry.outcome_changes(attempts)),
+        "found": lambda: registry_jobs.discover_ads(search_pages, registry, Run(FINDER_RUN, now)),
+        "scraped": lambda: registry_jobs.refresh_ads(advert_pages, registry, landing, Run(SCRAPER_RUN, now)),
+        "streamed": lambda: etl.stream_etl(stream).awaitTermination(),
+    }
+    reports = []
+    for stage, run_job in stages.items():
+        run_job()
+        report = status.live_status(registry, stream.lake, now)
+        reports.append(checkpointed(report.select(F.lit(stage).alias("stage"), "*")))
+    return union_all(reports)
+
+
+def recover_card_files(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Load the card files, win back those that were corrupt only for their notation, and return what became of each."""
+    source, lake = PackedFiles.among(data_dir), Lake(spark, scratch_folder(spark, "lake"))
+    lake_jobs.batch_etl(source, lake, now)
+    outcome = F.when(F.col("corrupt"), "unreadable").when(F.col("is_valid"), "valid").otherwise("rejected")
+    in_lake_order = [name for name in schemas.CARD_DIRECT.names if name in schemas.CARD.names]
+    cards = flatten_lists(lake_upkeep.recover_cards(source, lake, now))
+    return cards.select("input_file_name", outcome.alias("outcome"), *in_lake_order)
+
+
 def crawl_to_lake(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Run the finder, the scraper and the batch job in turn, and return the typed cards of the due adverts."""
     base = scratch_folder(spark, "crawl")

@@ -88,7 +88,7 @@ def file_dispositions(
     """Store a manifest that says where each landed file belongs. No file is moved."""
     files = card_files.PackedFiles.among(data_dir).read(spark)
     tokens = cards.tokenize(card_files.parse_card_files(files))
-    manifest = dispositions.file_dispositions(tokens, files, on_valid, on_rejected)
+    manifest = dispositions.file_dispositions(tokens, files, on_valid, on_rejected).drop("landed_at")
     return materialize(manifest, scratch_folder(spark, "file-dispositions"))
 
 

@@ -11,7 +11,7 @@ from forecourt.sources.card_files import CardSource, PackedFiles
 from forecourt.sources.lake import Lake
 from forecourt.sources.registry import Registry
 from forecourt.sources.snapshots import Snapshots
-from forecourt.sources.tables import read_input_stream
+from forecourt.sources.tables import input_path, read_input_stream
 from forecourt.sources.warehouse import Warehouse, without_replays
 from forecourt.streaming import etl, monitors
 from forecourt.streaming.landing_delays import landing_delays, open_delays
@@ -21,7 +21,8 @@ from forecourt.streaming.runner import Schedule
 
 
 def _until_done(store: Snapshots) -> Schedule:
-    return Schedule(f"{store.root}/checkpoint", trigger_seconds=None)
+    """A schedule whose checkpoint is used only once, so its state can be cut to fit the present cluster."""
+    return Schedule(f"{store.root}/checkpoint", None, store.spark.sparkContext.defaultParallelism)
 
 
 def backlog_settings(spark: SparkSession, source: CardSource, now: datetime = NOW) -> etl.StreamSettings:
@@ -30,7 +31,7 @@ def backlog_settings(spark: SparkSession, source: CardSource, now: datetime = NO
     return etl.StreamSettings(
         source=source,
         lake=Lake(spark, f"{output}/lake"),
-        schedule=Schedule(f"{output}/checkpoint", trigger_seconds=None),
+        schedule=Schedule(f"{output}/checkpoint", None, spark.sparkContext.defaultParallelism),
         warehouse=Warehouse(output + "/warehouse/{table}"),
         load_time=now,
     )
@@ -84,7 +85,7 @@ def stream_landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert whenever a newly landed card shows a changed price."""
     store = open_alerts(spark, scratch_folder(spark, "price-alerts"))
-    price_alerts(read_input_stream(spark, data_dir, "cards"), store, _until_done(store)).awaitTermination()
+    price_alerts(input_path(data_dir, "cards"), store, _until_done(store)).awaitTermination()
     return store.read("alerts")
 
 
@@ -93,5 +94,4 @@ def stream_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = Registry(spark, scratch_folder(spark, "registry"), data_dir)
     attempts = read_input_stream(spark, data_dir, "scrape_attempts")
     merge_attempts(attempts, registry, _until_done(registry)).awaitTermination()
-    visits = registry.read("ads_archive").groupBy("ads_id").agg(F.count("*").alias("n_archived"))
-    return registry.read("ads").join(visits, "ads_id", "left").fillna({"n_archived": 0})
+    return registry.ads_with_visit_counts()

@@ -114,6 +114,8 @@ CARD_DIRECT = table(
     AUDIT,
     input_file_name=TEXT,
 )
+# As it is stored, the raw table also keeps when each card landed and whether it is valid.
+CHECKED_CARD = table(CARD_DIRECT, landed_at=TIME, is_valid=FLAG)
 DESCRIPTION_FIELDS = table(
     table(transmission=TEXT, transmission_type=TEXT, engine=TEXT, engine_vol=DOUBLE),
     texts("fuel", "mpg", "milage", "milage_unit", "body", "drive", "color"),
@@ -137,7 +139,7 @@ LAKE_TABLES = {
     "card_gallery": table(table(card_id=TEXT, num=INT, url=TEXT), AUDIT),
     "card_price_history": table(table(card_id=TEXT, date=DATE, price=DOLLARS), AUDIT),
     "rejected_cards": REJECTED_CARDS,
-    "file_dispositions": table(input_file_name=TEXT, valid=FLAG, action=TEXT, target_path=TEXT),
+    "file_dispositions": table(input_file_name=TEXT, landed_at=TIME, valid=FLAG, action=TEXT, target_path=TEXT),
     "batch_counts": table(n_valid=LONG, n_rejected=LONG),
     "failed_pages": table(page_id=LONG, url=TEXT, parse_status=TEXT),
 }

@@ -27,22 +27,34 @@ SESSION_SETTINGS = {
 }
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Have Spark list many paths in a few tasks per core rather than in one each."""
+    n_tasks = 2 * spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_tasks)}
+
+
 def build_session(app_name: str = "forecourt", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Results are the same in any other session, whatever its time zone."""
-    return SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in listing_settings(spark).items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a `with` block, except those that the user has chosen already."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
+def session_settings(spark: SparkSession, settings: Mapping[str, str], override: bool = False) -> Iterator[None]:
+    """Apply SQL settings for the length of a `with` block. Without `override`, the user's own choices prevail."""
+    before = {key: value for key in settings if (value := spark.conf.get(key, None)) is None or override}
+    for key in before:
         spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

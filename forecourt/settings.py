@@ -12,7 +12,7 @@ from forecourt.sources.card_files import CardFolder, CardSource, PackedFiles
 from forecourt.sources.dispositions import KEEP, check_actions
 from forecourt.sources.warehouse import Warehouse
 
-CARD_SOURCES = ("files", "json_lines", "packed")
+CARD_SOURCES = ("files", "packed")
 
 
 @dataclass(frozen=True)
@@ -22,6 +22,7 @@ class Settings:
     data_dir: str
     base: str
     card_source: str = "files"
+    json_lines: bool = True
     file_format: str = "parquet"
     tables: str = "*"
     preview: bool = False
@@ -29,6 +30,9 @@ class Settings:
     on_rejected: str = KEEP
     max_files: int = 100
     trigger_seconds: float = 10
+    state_partitions: int = 200
+    accept_late_cards: bool = False
+    compacted_file_mib: int = 128
     refresh_hours: int = REFRESH_HOURS
     site_a_origin: str = SITE_A.origin
     site_b_origin: str = SITE_B.origin
@@ -54,7 +58,7 @@ class Settings:
     @property
     def landing(self) -> CardFolder:
         """Where site A's cards land."""
-        return CardFolder(self.base, json_lines=self.card_source == "json_lines")
+        return CardFolder(self.base, json_lines=self.json_lines)
 
     @property
     def packed(self) -> PackedFiles:

@@ -1,51 +1,60 @@
 """Card files, loose in the landing folder or packed into a table, and the cards in them."""
 
-from dataclasses import dataclass
-from urllib.parse import unquote, urlsplit
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from forecourt import schemas
-from forecourt.functions.json_values import enveloped
+from forecourt.functions.json_values import ANY, as_type, has_type, parse_object
 from forecourt.functions.text import first_word, replace_text
-from forecourt.functions.urls import LANDING_FOLDER
-from forecourt.operators.frames import built_once, spread, with_column_once
+from forecourt.functions.urls import ARCHIVE_FOLDER, BAD_DATA_FOLDER, LANDING_FOLDER
+from forecourt.operators.frames import built_once, spread, union_all, with_column_once
+from forecourt.operators.ordering import number_rows
 from forecourt.session import stored
 from forecourt.sources import filesystem, small_files
-from forecourt.sources.tables import NO_AGE_LIMIT, input_path, limit_listing_tasks, read_table_stream
+from forecourt.sources.tables import input_path, read_table_stream
 
 # Folders between the landing folder and a card file.
 FOLDER_LEVELS = ("run", "year", "price_range")
 
-CARD_TIME_SHAPE = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
+# A file that is rewritten, or put back later, is another delivery.
+DELIVERY = ["file_path", "landed_at"]
 
-# The columns of Spark's `binaryFile` source.
-WHOLE_FILES = "path string, modificationTime timestamp, length long, content binary"
-FILES_PER_TASK = 5_000
+CARD_TIME_SHAPE = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
+TEXT_LISTS = ("ARRAY<STRING>", "ARRAY<VOID>")
 
 
 @built_once
 def _parsed_content() -> Column:
-    as_written = schemas.table(schemas.CARD[:-1], scrap_date=schemas.TEXT)
-    envelope = schemas.table(card=as_written, complete=schemas.FLAG, malformed=schemas.TEXT)
-    options = {"columnNameOfCorruptRecord": "malformed", "allowNonNumericNumbers": "false"}
-    return F.from_json(enveloped(F.col("content"), "card"), envelope, options)
+    unchecked = {"gallery": ANY, "options": ArrayType(schemas.table(category=ANY, items=ANY))}
+    as_written = schemas.table(**dict.fromkeys(schemas.CARD.names, schemas.TEXT) | unchecked)
+    return parse_object(F.col("content"), as_written, single_quotes=True)
 
 
 @built_once
-def _parsed_time() -> Column:
-    text = F.col("parsed.card.scrap_date")
-    return F.when(text.rlike(CARD_TIME_SHAPE), F.concat(text, F.lit("Z")).try_cast(schemas.TIME))
+def _checked_card() -> Column:
+    """The card in `parsed` with its proper types, or null if its time or one of its lists does not fit."""
+    card = F.col("parsed")
+    written_time = card["scrap_date"]
+    time = F.when(written_time.rlike(CARD_TIME_SHAPE), F.concat(written_time, F.lit("Z")).try_cast(schemas.TIME))
 
+    def fits(group: Column) -> Column:
+        return has_type(group["category"], "STRING") & has_type(group["items"], *TEXT_LISTS)
 
-@built_once
-def _card_columns() -> list[Column]:
-    card, time = F.col("parsed.card"), F.col("parsed_time")
-    is_one_card = F.col("parsed.malformed").isNull() & card.isNotNull() & F.col("parsed.complete").isNotNull()
-    readable = is_one_card & (card["scrap_date"].isNull() | time.isNotNull())
-    fields = {name: card[name] for name in schemas.CARD.names} | {"scrap_date": time}
-    return [(~readable).alias("corrupt"), *(F.when(readable, value).alias(name) for name, value in fields.items())]
+    def typed(group: Column) -> Column:
+        category, items = as_type(group["category"], "string"), as_type(group["items"], "array<string>")
+        return F.when(group.isNotNull(), F.struct(category.alias("category"), items.alias("items")))
+
+    lists_fit = has_type(card["gallery"], *TEXT_LISTS) & F.coalesce(F.forall(card["options"], fits), F.lit(True))
+    fields = {name: card[name] for name in schemas.CARD.names} | {
+        "gallery": as_type(card["gallery"], "array<string>"),
+        "options": F.transform(card["options"], typed),
+        "scrap_date": time,
+    }
+    readable = card.isNotNull() & lists_fit & (written_time.isNull() | time.isNotNull())
+    return F.when(readable, F.struct(*(value.alias(name) for name, value in fields.items())))
 
 
 def parse_card_files(files: DataFrame) -> DataFrame:
@@ -57,26 +66,24 @@ def parse_card_files(files: DataFrame) -> DataFrame:
     content = F.col("content")
     filled = files.where(content.startswith("{") | first_word(content).isNotNull())
     parsed = with_column_once(filled, "parsed", _parsed_content())
-    return with_column_once(parsed, "parsed_time", _parsed_time()).select(
+    return with_column_once(parsed, "card", _checked_card()).select(
         F.col("file_path").alias("input_file_name"),
-        *_card_columns(),
+        F.col("card").isNull().alias("corrupt"),
+        "card.*",
         *(name for name in files.columns if name not in ("file_path", "content")),
     )
 
 
-def _records(files: DataFrame) -> DataFrame:
-    """A file holds one card, on one line or many, except that the `part-` files of a Spark job hold one per line."""
-    holds_lines = F.substring_index("file_path", "/", -1).startswith("part-")
-    records = F.when(holds_lines, F.split("content", "\n")).otherwise(F.array("content"))
-    return files.withColumn("content", F.explode(records))
+def _other_than(files: DataFrame, known: DataFrame | None) -> DataFrame:
+    return files if known is None else files.join(known.select(DELIVERY).distinct(), DELIVERY, "left_anti")
 
 
 @dataclass(frozen=True)
 class CardFolder:
     """Where cards land. File names are recorded relative to `base`, so they do not depend on where it is mounted.
 
-    Files must appear whole, as by a rename. Set `json_lines` if they are large and have a card on each line,
-    as those of `write_landing` do: each file is then split among tasks.
+    Files must appear whole, as by a rename. Each holds one card, on one line or many. With `json_lines` each has
+    a card on every line instead, as those of `write_landing` do, and a large one is split among tasks.
     """
 
     base: str
@@ -89,50 +96,28 @@ class CardFolder:
         return f"{self.base}/{self.subfolder}"
 
     def list_files(self, spark: SparkSession) -> DataFrame:
-        """The `file_path`, `n_bytes` and `modified_at` of every card file."""
-        return small_files.list_files(spark, self.base, self.subfolder, len(FOLDER_LEVELS))
+        """The `file_path`, `n_bytes` and `landed_at` of every card file."""
+        files = small_files.list_files(spark, self.base, self.subfolder, len(FOLDER_LEVELS))
+        return files.withColumnRenamed("modified_at", "landed_at")
+
+    def whereabouts(self, spark: SparkSession) -> DataFrame:
+        """`list_files` for waiting, archived and bad files alike, each with the path that it `landed_as`."""
+        tops = (ARCHIVE_FOLDER, BAD_DATA_FOLDER, LANDING_FOLDER)
+        folders = {replace(self, subfolder=self.subfolder.replace(LANDING_FOLDER, top)): top for top in tops}
+        return union_all(
+            folder.list_files(spark).withColumn("landed_as", replace_text(F.col("file_path"), top, LANDING_FOLDER))
+            for folder, top in folders.items()
+        )
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The `file_path`, unparsed `content` and `landed_at` of every record in the files that are there now."""
+    def waiting_files(self, spark: SparkSession, known: DataFrame | None = None) -> DataFrame:
+        """`list_files` as of now, without the `known` deliveries."""
         if not filesystem.exists(spark, self.path):
             raise FileNotFoundError(f"There is no landing folder at {self.path}.")
-        if self.json_lines:
-            limit_listing_tasks(spark)
-            return self._located(spark.read.text(self.path, recursiveFileLookup=True), F.col("value"))
-        files = small_files.read_files(stored(self.list_files(spark), "card-file-names"), self.base)
-        return _records(files.withColumnRenamed("modified_at", "landed_at"))
+        return stored(_other_than(self.list_files(spark), known), "card-file-names")
 
-    def read_stream(self, spark: SparkSession, max_files: int) -> DataFrame:
-        """`read` as a stream of present and future files, at most `max_files` per micro-batch.
-
-        Spark remembers the name of every file that it has streamed. Beyond a few million, stream `PackedFiles`.
-        """
-        limit_listing_tasks(spark)
-        reader = spark.readStream.options(maxFilesPerTrigger=max_files, maxFileAge=NO_AGE_LIMIT)
-        reader = reader.option("recursiveFileLookup", True)
-        if self.json_lines:
-            return self._located(reader.text(self.path), F.col("value"))
-        files = reader.format("binaryFile").schema(WHOLE_FILES).load(self.path)
-        # Spark would give each task only a few dozen files, however small they are.
-        n_tasks = max(spark.sparkContext.defaultParallelism, max_files // FILES_PER_TASK)
-        return _records(self._located(files, F.col("content").cast("string"))).coalesce(n_tasks)
-
-    def with_empty_files(self, records: DataFrame) -> DataFrame:
-        """The `file_path` of each record that was read, and of each empty file, which Spark's readers pass over."""
-        empty_files = self.list_files(records.sparkSession).where(F.col("n_bytes") == 0)
-        return records.select("file_path").unionByName(empty_files.select("file_path"))
-
-    def _located(self, scan: DataFrame, content: Column) -> DataFrame:
-        encoded = F.regexp_replace("_metadata.file_path", r"^[^/]*(//[^/]*)?", "")
-        prefix = unquote(urlsplit(filesystem.full_uri(scan.sparkSession, self.base)).path).rstrip("/") + "/"
-        files = scan.select(
-            F.substr(F.url_decode(replace_text(encoded, "+", "%2B")), F.lit(len(prefix) + 1)).alias("file_path"),
-            content.alias("content"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-        )
-        depth = len(self.subfolder.split("/")) + len(FOLDER_LEVELS) + 1
-        in_place = F.size(F.split("file_path", "/")) == depth
-        return with_column_once(files, "in_place", in_place).where("in_place").drop("in_place")
+    def read(self, spark: SparkSession, known: DataFrame | None = None) -> DataFrame:
+        """The `file_path`, `landed_at` and unparsed `content` of each record of the `waiting_files`, empty ones too."""
+        return small_files.read_files(self.waiting_files(spark, known), self.base, self.json_lines)
 
 
 @dataclass(frozen=True)
@@ -147,17 +132,17 @@ class PackedFiles:
         """The table `card_files` of a data folder."""
         return cls(input_path(data_dir, "card_files"))
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def table(self, spark: SparkSession) -> DataFrame:
         """The `file_path`, unparsed `content` and `landed_at` of every record."""
-        return spread(spark.read.schema(schemas.CARD_FILE).parquet(self.path))
+        return spark.read.schema(schemas.CARD_FILE).parquet(self.path, recursiveFileLookup=True)
+
+    def read(self, spark: SparkSession, known: DataFrame | None = None) -> DataFrame:
+        """The `table` without the `known` deliveries, shared out for parsing."""
+        return _other_than(spread(self.table(spark)), known)
 
     def read_stream(self, spark: SparkSession, max_files: int) -> DataFrame:
         """`read` as a stream of present and future rows, from at most `max_files` Parquet files per micro-batch."""
-        return read_table_stream(spark, self.path, schemas.CARD_FILE, max_files)
-
-    def with_empty_files(self, records: DataFrame) -> DataFrame:
-        """The `file_path` of each record that was read. Empty files are among them."""
-        return records.select("file_path")
+        return read_table_stream(spark, self.path, schemas.CARD_FILE, max_files, recursiveFileLookup=True)
 
 
 CardSource = CardFolder | PackedFiles
@@ -168,12 +153,17 @@ def read_cards(spark: SparkSession, source: CardSource) -> DataFrame:
     return parse_card_files(source.read(spark))
 
 
-def pack_card_files(spark: SparkSession, folder: CardFolder, packed: PackedFiles) -> None:
-    """Append the folder's new and rewritten files to a packed table. Files that it has already are not opened."""
-    files = folder.list_files(spark)
-    if filesystem.exists(spark, packed.path):
-        known = spark.read.schema(schemas.CARD_FILE).parquet(packed.path).withColumnRenamed("landed_at", "modified_at")
-        key = ["file_path", "modified_at"]
-        files = files.join(known.select(key).distinct(), key, "left_anti")
-    records = _records(small_files.read_files(stored(files, "card-file-names"), folder.base))
-    records.withColumnRenamed("modified_at", "landed_at").write.mode("append").parquet(packed.path)
+def pack_card_files(spark: SparkSession, folder: CardFolder, packed: PackedFiles, pack_size: int | None = None) -> None:
+    """Append the folder's new and rewritten files to a packed table. Files that it has already are not opened.
+
+    With `pack_size`, each Parquet file holds all records of at most that many card files.
+    """
+    is_new = not filesystem.exists(spark, packed.path)
+    files = folder.waiting_files(spark, None if is_new else packed.table(spark))
+    if not is_new and files.isEmpty():
+        return
+    if pack_size:
+        files = number_rows(files, "pack", start=0).withColumn("pack", F.floor(F.col("pack") / pack_size))
+    records = small_files.read_files(files, folder.base, folder.json_lines)
+    writer = records.repartition("pack").write.partitionBy("pack") if pack_size else records.write
+    writer.mode("append").parquet(packed.path)

@@ -1,38 +1,40 @@
 """What becomes of a card file once it is processed.
 
-The decision is a table, and the executors carry it out. Nothing here removes a file: `delete` only marks it
-in that table, for whoever owns the retention of the landing folder.
+The decision is a table, and the executors carry it out. Nothing here removes a file: `mark` leaves it in place
+and names it in that table, for whoever owns the retention of the landing folder.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.urls import ARCHIVE_FOLDER, BAD_DATA_FOLDER, relocated
-from forecourt.operators.cards import is_valid
+from forecourt.operators.cards import validity
 from forecourt.sources.small_files import move_files
 
-KEEP, ARCHIVE, DELETE = ACTIONS = ("keep", "archive", "delete")
+KEEP, ARCHIVE, MARK = ACTIONS = ("keep", "archive", "mark")
 
 
 def check_actions(*actions: str) -> None:
     """Refuse an unknown action before any work is done."""
+    if "delete" in actions:
+        raise ValueError(f"Input files are never deleted. Choose {ARCHIVE!r} or {MARK!r}, and set a retention rule.")
     if not set(actions) <= set(ACTIONS):
         raise ValueError(f"File actions must be among {ACTIONS}, not {actions}.")
 
 
-def file_dispositions(tokens: DataFrame, files: DataFrame, on_valid: str, on_rejected: str) -> DataFrame:
-    """One row per file: whether it holds a `valid` card, the `action` for it, and its `target_path`.
+def file_dispositions(cards: DataFrame, files: DataFrame, on_valid: str, on_rejected: str) -> DataFrame:
+    """One row per delivered file: whether it holds a `valid` card, the `action` for it, and its `target_path`.
 
-    `files` adds the `file_path` of files that may have given no card at all, such as empty ones.
-    A kept file's target is its own path, and a file to delete has none.
+    `files` adds those that may have given no card at all, such as empty ones. A kept file's target is its own
+    path, and a marked one has none.
     """
     check_actions(on_valid, on_rejected)
     path, valid, action = F.col("input_file_name"), F.col("valid"), F.col("action")
     archived = F.when(valid, relocated(path, ARCHIVE_FOLDER)).otherwise(relocated(path, BAD_DATA_FOLDER))
     return (
-        tokens.select(path, is_valid().alias("valid"))
-        .unionByName(files.select(F.col("file_path").alias("input_file_name"), F.lit(False).alias("valid")))
-        .groupBy(path)
+        cards.select(path, "landed_at", validity(cards).alias("valid"))
+        .union(files.select("file_path", "landed_at", F.lit(False)))
+        .groupBy(path, "landed_at")
         .agg(F.bool_or(valid).alias("valid"))
         .withColumn("action", F.when(valid, on_valid).otherwise(on_rejected))
         .withColumn("target_path", F.when(action == ARCHIVE, archived).when(action == KEEP, path))
@@ -40,6 +42,6 @@ def file_dispositions(tokens: DataFrame, files: DataFrame, on_valid: str, on_rej
 
 
 def archive_files(dispositions: DataFrame, base: str) -> None:
-    """Move the files under `base` that a manifest marks for archiving, replacing any file at the target."""
+    """Move the files under `base` that a manifest marks for archiving, unless they have been rewritten since."""
     due = dispositions.where((F.col("action") == ARCHIVE) & (F.col("target_path") != F.col("input_file_name")))
-    move_files(due.withColumnRenamed("input_file_name", "file_path"), base)
+    move_files(due.withColumnsRenamed({"input_file_name": "file_path", "landed_at": "modified_at"}), base)

@@ -1,5 +1,6 @@
 """Small metadata operations on whatever file system Spark itself is configured to use."""
 
+import os
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -29,11 +30,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The name of the file that sorts last among those that match a glob, if any does."""
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob."""
     filesystem, location = _locate(spark, pattern)
-    matches = filesystem.globStatus(location)
-    return matches[-1].getPath().getName() if matches else None
+    return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
+
+
+def numbered(folder: str, number: int) -> str:
+    """The path of a file in a folder whose files are numbered from 1 without gaps."""
+    return f"{folder}/{number:010d}"
+
+
+def last_numbered(spark: SparkSession, folder: str, known: int = 0) -> int:
+    """The number of the last such file, or 0. It is found by doubling steps from a `known` one, not by listing."""
+    step = 1
+    while step:
+        known, step = (known + step, 2 * step) if exists(spark, numbered(folder, known + step)) else (known, step // 2)
+    return known
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -47,7 +60,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that readers see whole or not at all. Raises `FileExistsError` if it is there already."""
+    """Create a small file that readers see whole or not at all. Raises `FileExistsError` if it is there already.
+
+    Of two writers only one succeeds on a local disk, NFS or HDFS. An object store may let both.
+    """
     filesystem, location = _locate(spark, path)
     _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = filesystem.create(draft)
@@ -55,5 +71,11 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if filesystem.exists(location) or not filesystem.rename(draft, location):
-        raise FileExistsError(path)
+    try:
+        if filesystem.getUri().getScheme() == "file":
+            # A local rename would overwrite, but a link does not.
+            os.link(*(filesystem.makeQualified(name).toUri().getPath() for name in (draft, location)))
+        elif filesystem.exists(location) or not filesystem.rename(draft, location):
+            raise FileExistsError(path)
+    finally:
+        filesystem.delete(draft, False)

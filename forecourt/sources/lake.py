@@ -1,5 +1,7 @@
 """The lake: one folder per card table."""
 
+import re
+import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
@@ -12,15 +14,23 @@ from forecourt.operators.cards import CLEAN_TABLES, card_direct, card_tokenized,
 from forecourt.operators.frames import union_all
 from forecourt.session import run_together
 from forecourt.sources import filesystem
-from forecourt.sources.tables import read_table, write_table
+from forecourt.sources.tables import decoded_table, scan_table, write_table
 
 # A replayed micro-batch goes by this marker, so it is written even where the cluster has switched it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# These stand in place of a stream's id for the runs of the batch job, and for rows that a rewrite has merged.
+BATCH_RUNS, MERGED = "runs", "merged"
+
+STORED_TABLES = schemas.LAKE_TABLES | {"card_direct": schemas.CHECKED_CARD}
+
 
 @dataclass(frozen=True)
 class Lake:
-    """The tables of `schemas.LAKE_TABLES` under `root`, or one `partition` of each."""
+    """The tables of `schemas.LAKE_TABLES` under `root`, or one `partition` of each.
+
+    Once the lake has been rewritten, they lie in the subfolder that the last file in `_generations` names.
+    """
 
     spark: SparkSession
     root: str
@@ -28,20 +38,66 @@ class Lake:
     partition: str = ""
 
     def batch(self, stream_id: str, batch_id: int) -> "Lake":
-        """The part of the lake that belongs to one micro-batch. Writing it again replaces only that part."""
+        """The part of the lake that belongs to one batch. Writing it again replaces only that part."""
         return replace(self, partition=f"/stream_id={stream_id}/batch_id={batch_id}")
 
+    def merged_batches(self) -> "Lake":
+        """The part that holds rows from before the present generation, or from before any job ran."""
+        return self.batch(MERGED, 0)
+
+    def last_batches(self) -> dict[str, int]:
+        """For each stream, and for `BATCH_RUNS`, the highest batch that has begun to be written."""
+        tables = self.path("{card_direct,batch_counts,file_dispositions}")
+        paths = filesystem.matches(self.spark, f"{tables}/stream_id=*/batch_id=*")
+        batches = (re.search(r"stream_id=([^/]+)/batch_id=(\d+)$", path).groups() for path in paths)
+        return dict(sorted((stream_id, int(number)) for stream_id, number in batches if stream_id != MERGED))
+
+    def _generation(self) -> int:
+        return filesystem.last_numbered(self.spark, f"{self.root}/_generations")
+
+    def new_generation(self) -> "Lake":
+        """An empty lake beside this one, which no reader sees until `switch_to`."""
+        return replace(self, root=f"{self.root}/generation-{self._generation() + 1}-{uuid.uuid4().hex[:8]}")
+
+    def switch_to(self, successor: "Lake") -> None:
+        """Make a `new_generation` the lake, unless another came first. The earlier one's files are left in place."""
+        name = successor.root.rpartition("/")[2]
+        pointer = filesystem.numbered(f"{self.root}/_generations", int(name.split("-")[1]))
+        filesystem.publish_text(self.spark, pointer, name)
+
     def path(self, name: str) -> str:
         """The folder of a table."""
+        if generation := self._generation():
+            pointer = filesystem.numbered(f"{self.root}/_generations", generation)
+            name = f"{filesystem.read_text(self.spark, pointer)}/{name}"
         return f"{self.root}/{name}{self.partition}"
 
+    def has_table(self, name: str) -> bool:
+        """Whether anything of this table has been written."""
+        return filesystem.exists(self.spark, self.path(name))
+
     def is_written(self, name: str) -> bool:
-        """Whether a write of this table ran to its end."""
+        """Whether a write of this table, or of this partition of it, ran to its end."""
         return filesystem.exists(self.spark, f"{self.path(name)}/_SUCCESS")
 
+    def _scan(self, name: str) -> DataFrame:
+        return scan_table(self.spark, self.path(name), STORED_TABLES[name], self.file_format)
+
+    def read_stored(self, name: str, without: Iterable["Lake"] = ()) -> DataFrame:
+        """A table with all its stored columns, but for the rows of some batches, whose files are not opened."""
+        rows = self._scan(name)
+        for batch in without:
+            rows = rows.where(~F.col("_metadata.file_path").contains(f"{batch.partition}/"))
+        return decoded_table(rows, STORED_TABLES[name], self.file_format)
+
     def read(self, name: str) -> DataFrame:
-        """A table as stored."""
-        return read_table(self.spark, self.path(name), schemas.LAKE_TABLES[name], self.file_format)
+        """A table as its consumers know it."""
+        return self.read_stored(name).select(schemas.LAKE_TABLES[name].names)
+
+    def data_files(self, name: str) -> tuple[int, int]:
+        """The number of a table's data files, and their bytes."""
+        files = self.spark.read.load(self.path(name), "binaryFile", recursiveFileLookup=True)
+        return tuple(files.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first())
 
     def write(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the given tables, all at the same time. Others are left alone."""
@@ -78,7 +134,7 @@ def row_counts(lake: Lake, names: Iterable[str]) -> DataFrame:
     """For each named table, whether it was `written`, and if so its `n_rows`."""
 
     def report(name: str) -> DataFrame:
-        written = filesystem.exists(lake.spark, lake.path(name))
+        written = lake.has_table(name)
         counted = lake.read(name).groupBy().count() if written else lake.spark.range(1, numPartitions=1)
         n_rows = F.col("count") if written else F.lit(None).cast("long")
         return counted.select(F.lit(name).alias("table_name"), F.lit(written).alias("written"), n_rows.alias("n_rows"))

@@ -14,8 +14,15 @@ from forecourt.operators.outcomes import can_land
 from forecourt.sources.card_files import FOLDER_LEVELS, CardFolder
 from forecourt.sources.tables import read_table, write_table
 
-# File systems refuse longer names, and one garbled title must not fail a run.
-MAX_FOLDER_NAME = 250
+# File systems refuse longer names, in bytes, and one garbled title must not fail a run.
+MAX_FOLDER_NAME = 255
+
+# The characters that Spark writes as three in a folder name, and the values that it cannot write or read back.
+ESCAPED_IN_FOLDERS = r"""[\x01-\x1f\x7f"#%'*/:=?\\\[\]^{]"""
+UNFIT_FOR_FOLDERS = r"\x00|^__HIVE_DEFAULT_PARTITION__\z"
+
+# A year that cannot name a folder gets this and its hash instead. No word starts so, since none has a space.
+STAND_IN = "see title "
 
 
 def run_name(start: datetime) -> str:
@@ -25,9 +32,13 @@ def run_name(start: datetime) -> str:
 
 def landing_folders(title: Column, price: Column) -> dict[str, Column]:
     """The `year` and `price_range` folders of a site A card. The year is whatever word its title starts with."""
-    word = first_word(title)
-    year = F.when(F.length(F.url_encode(word)) > MAX_FOLDER_NAME, "Unknown").otherwise(word)
-    return {"year": year, "price_range": price_range(scraped_price(price))}
+    return {"year": first_word(title), "price_range": price_range(scraped_price(price))}
+
+
+def _year_folder(year: Column) -> Column:
+    n_bytes = len("year=") + F.octet_length(year) + 2 * F.regexp_count(year, F.lit(ESCAPED_IN_FOLDERS))
+    unfit = (n_bytes > MAX_FOLDER_NAME) | year.rlike(UNFIT_FOR_FOLDERS)
+    return F.when(unfit, F.concat(F.lit(STAND_IN), F.md5(year))).otherwise(year)
 
 
 def landable_cards(cards: DataFrame) -> DataFrame:
@@ -39,10 +50,13 @@ def landable_cards(cards: DataFrame) -> DataFrame:
 def write_landing(cards: DataFrame, folder: CardFolder, run: str, mode: str = "overwrite") -> None:
     """Land cards as JSON Lines, with plain spaces, by their `year` and `price_range`. Other runs are not touched."""
     plain = cards.withColumns({field.name: normalize_column(field) for field in cards.schema})
-    dated = plain.withColumn("scrap_date", utc_text(F.col("scrap_date")))
+    year = _year_folder(F.col("year").cast("string"))
+    dated = plain.withColumns({"scrap_date": utc_text(F.col("scrap_date")), "year": year})
     write_table(dated, f"{folder.path}/run={run}", "json", mode, FOLDER_LEVELS[1:], {"ignoreNullFields": "false"})
 
 
 def read_landing(spark: SparkSession, folder: CardFolder, schema: StructType = schemas.CARD) -> DataFrame:
     """The cards that `write_landing` wrote, each with the run, year and price band of its folder."""
-    return read_table(spark, folder.path, schemas.table(schema, schemas.texts(*FOLDER_LEVELS)), "json")
+    cards = read_table(spark, folder.path, schemas.table(schema, schemas.texts(*FOLDER_LEVELS)), "json")
+    year = F.col("year")
+    return cards.withColumn("year", F.when(year.startswith(STAND_IN), first_word(F.col("title"))).otherwise(year))

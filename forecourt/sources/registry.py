@@ -2,7 +2,8 @@
 
 import socket
 import time
-from collections.abc import Mapping
+from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
@@ -12,17 +13,19 @@ from pyspark.sql.types import DecimalType
 
 from forecourt import schemas
 from forecourt.functions.utc import instant
+from forecourt.operators import outcomes
 from forecourt.operators.audit import process_log
-from forecourt.operators.frames import union_all
+from forecourt.operators.frames import touched_by, union_all
 from forecourt.schemas import INT, LONG, TEXT, table
 from forecourt.sources import filesystem
-from forecourt.sources.snapshots import Snapshots
+from forecourt.sources.snapshots import Changes, Snapshots
 from forecourt.sources.tables import input_path
 
 CORE_TABLES = ("ads", "ads_archive", "ad_groups", "process_log")
 REGISTRY_TABLES = {
     **{name: schemas.INPUT_TABLES[name] for name in CORE_TABLES},
     "process_ends": schemas.PROCESS_ENDS,
+    "pending_reports": outcomes.REPORT,
     "retired_ads": schemas.ADS,
     "frontier": table(source_id=TEXT, year=INT, price_min=INT, page_num=INT, state=INT),
     "frontier_progress": table(source_id=TEXT, total_cells=LONG, cells_left=LONG, progress=DecimalType(6, 3)),
@@ -36,6 +39,10 @@ ID_TABLES = {
     "process_log_id": ("process_log",),
 }
 
+# `ads` is rewritten once reports have come in this many batches, and for at least this share of its rows.
+BATCHES_PER_FOLD = 16
+SHARE_TO_FOLD = 0.1
+
 
 @dataclass(frozen=True)
 class Run:
@@ -51,7 +58,11 @@ class Run:
 
 
 class Registry(Snapshots):
-    """The registry under `root`. A new one starts from those of its tables that `data_dir` has."""
+    """The registry under `root`. A new one starts from those of its tables that `data_dir` has.
+
+    Jobs only append. What an attempt does to its advert waits in `pending_reports` and is applied when `ads` is
+    read, so a change costs what it holds, and the finder and the scraper can work at the same time.
+    """
 
     def __init__(self, spark: SparkSession, root: str, data_dir: str | None = None) -> None:
         super().__init__(spark, root, REGISTRY_TABLES)
@@ -59,6 +70,29 @@ class Registry(Snapshots):
             paths = {name: input_path(data_dir, name) for name in CORE_TABLES}
             self.start_from({name: path for name, path in paths.items() if filesystem.exists(spark, path)})
 
+    def read(self, name: str) -> DataFrame:
+        """A table as of the current snapshot, and `ads` with all reports applied."""
+        if name == "ads" and "pending_reports" in self.folders:
+            return outcomes.merge_outcomes(super().read("ads"), super().read("pending_reports"))
+        return super().read(name)
+
+    def outcome_changes(self, reports: DataFrame) -> Changes:
+        """Archive each classified attempt and apply it to its advert. One on a retired advert is still archived."""
+        ever_known = super().read("ads").unionByName(self.read("retired_ads"))
+        visited = touched_by(ever_known, F.col("ads_id"), reports.select("ads_id"))
+        visits = outcomes.archive_rows(visited, reports, self.next_id("row_id"))
+        return Changes(append={"ads_archive": visits, "pending_reports": outcomes.deciding_reports(visits)})
+
+    def merge_appends(self) -> None:
+        """Keep folders few, and rewrite `ads` if enough reports wait. If another job is in the way, that can wait."""
+        if len(self.folders.get("pending_reports", ())) >= BATCHES_PER_FOLD:
+            ads, reports = super().read("ads"), self.read("pending_reports")
+            if reports.count() >= SHARE_TO_FOLD * ads.count():
+                folded = {"ads": self.read("ads"), "pending_reports": reports.limit(0)}
+                with suppress(FileExistsError):
+                    self.commit(folded, {"retired_ads": ads.join(outcomes.retired_ids(reports), "ads_id", "left_semi")})
+        super().merge_appends()
+
     def next_id(self, column: str) -> int:
         """The lowest id above all that are in use.
 
@@ -72,6 +106,11 @@ class Registry(Snapshots):
         self.notes[column] = {"highest": highest, "scanned": [path for paths in folders.values() for path in paths]}
         return highest + 1
 
+    def ads_with_visit_counts(self) -> DataFrame:
+        """Each advert with `n_archived`, its number of rows in the archive."""
+        visits = self.read("ads_archive").groupBy("ads_id").agg(F.count("*").alias("n_archived"))
+        return self.read("ads").join(visits, "ads_id", "left").fillna({"n_archived": 0})
+
     def runs(self) -> DataFrame:
         """One row per run, with its end if it has finished."""
         return process_log(self.read("process_log"), self.read("process_ends"))
@@ -79,10 +118,7 @@ class Registry(Snapshots):
     def _record(self, run: Run, **values: Column) -> DataFrame:
         return self.spark.range(run.run_id, run.run_id + 1, numPartitions=1).toDF("process_log_id").withColumns(values)
 
-    def start_run(self, run: Run, description: str) -> None:
-        """Log that a run has begun, unless an earlier try of the same run did."""
-        if not self.read("process_log").where(F.col("process_log_id") == run.run_id).isEmpty():
-            return
+    def _start_record(self, run: Run, description: str) -> Changes:
         start = self._record(
             run,
             process_desc=F.lit(description),
@@ -91,14 +127,24 @@ class Registry(Snapshots):
             start_date=instant(run.now),
             end_date=F.lit(None).cast(schemas.TIME),
         )
-        self.commit(append={"process_log": start})
-
-    def finish_run(
-        self,
-        run: Run,
-        replace: Mapping[str, DataFrame],
-        append: Mapping[str, DataFrame],
-        notes: Mapping[str, str] | None = None,
-    ) -> None:
+        return Changes(append={"process_log": start})
+
+    def new_run(self, description: str, now: datetime) -> Run:
+        """Log the start of a run under an id that no other has, even if one starts at the same moment."""
+        self.update(lambda: self._start_record(Run(self.next_id("process_log_id"), now), description))
+        return Run(self.read_last_write("process_log").first().process_log_id, now)
+
+    def start_run(self, run: Run, description: str) -> None:
+        """Log that a run has begun, unless `new_run` or an earlier try of the same run did."""
+        self.refresh()
+        if self.read("process_log").where(F.col("process_log_id") == run.run_id).isEmpty():
+            self.update(lambda: self._start_record(run, description))
+
+    def finish_run(self, run: Run, plan: Callable[[], Changes]) -> None:
         """Store a run's changes together with its end, so that a run has taken effect exactly if it has finished."""
-        self.commit(replace, {**append, "process_ends": self._record(run, end_date=instant(run.clock()))}, notes)
+
+        def with_end() -> Changes:
+            replace, append, notes = plan()
+            return Changes(replace, {**append, "process_ends": self._record(run, end_date=instant(run.clock()))}, notes)
+
+        self.update(with_end)

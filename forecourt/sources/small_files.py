@@ -1,9 +1,10 @@
-"""List, read and move very many small files on the executors, through Arrow's file systems.
+"""List, read and move very many files on the executors, through Arrow's file systems.
 
-Spark's own readers gather every file name in one process and pay milliseconds to open each file, which is
-right for large files. Here the names are rows of a DataFrame, with paths relative to a `base` folder.
+Spark's own readers gather every file name in one process, pass over names that start with `_` or `.`, and pay
+milliseconds to open each file. Here the names are rows of a DataFrame, with paths relative to a `base` folder.
 """
 
+import io
 import posixpath
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -14,16 +15,27 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
+from forecourt.schemas import LONG, TEXT, TIME, table
 from forecourt.sources import filesystem
 
-# Spark's readers skip names that start so, and its writers use them for unfinished work.
-HIDDEN_PREFIXES = ("_", ".")
+LISTING = table(file_path=TEXT, n_bytes=LONG, modified_at=TIME)
+
+# What Spark and Hadoop leave beside the files of a job: markers, checksums and unfinished work.
+JOB_ARTEFACT = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\.spark-staging-.+|\..+\.crc")
+
+# A task gets about this many files or bytes. A file of lines is cut into ranges, which different tasks may get.
+FILES_PER_TASK = 5_000
+BYTES_PER_TASK = 128 << 20
+RANGE_BYTES = 16 << 20
 
 # Names and contents go back to Spark in batches of about these sizes.
 NAMES_PER_BATCH = 10_000
 BYTES_PER_BATCH = 8 << 20
 
+Work = Callable[[fs.FileSystem, pa.RecordBatch], Iterable[pa.RecordBatch]]
+
 
 def open_folder(uri: str) -> fs.FileSystem:
     """A file system, usable inside tasks, whose paths are relative to the folder at `uri`."""
@@ -31,10 +43,8 @@ def open_folder(uri: str) -> fs.FileSystem:
     return fs.SubTreeFileSystem(path, storage)
 
 
-def _map_paths(
-    paths: DataFrame, base: str, work: Callable[[fs.FileSystem, pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
-) -> DataFrame:
-    """Share rows out by their `file_path`. The count of tasks is fixed, since a short name stands for slow work."""
+def _map_paths(paths: DataFrame, base: str, work: Work, schema: StructType, n_tasks: int = 0) -> DataFrame:
+    """Share rows out among a fixed number of tasks, one per core at least, since a short name stands for slow work."""
     spark = paths.sparkSession
     base_uri = filesystem.full_uri(spark, base)
 
@@ -43,20 +53,25 @@ def _map_paths(
         for batch in batches:
             yield from work(storage, batch)
 
-    return paths.repartition(spark.sparkContext.defaultParallelism, "file_path").mapInArrow(run, schema)
+    shared_out = paths.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *paths.columns)
+    return shared_out.mapInArrow(run, schema)
+
+
+def _entries(storage: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
+    entries = storage.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+    return [entry for entry in entries if not JOB_ARTEFACT.fullmatch(entry.base_name)]
+
+
+def _modified_micros(entry: fs.FileInfo) -> int | None:
+    return entry.mtime_ns and entry.mtime_ns // 1_000
 
 
 def _list_batch(storage: fs.FileSystem, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    entries = (
-        entry
-        for folder in storage.get_file_info(batch["file_path"].to_pylist())
-        if not folder.is_file
-        for entry in storage.get_file_info(fs.FileSelector(folder.path, allow_not_found=True))
-        if not entry.base_name.startswith(HIDDEN_PREFIXES)
-    )
+    folders = (folder for folder in storage.get_file_info(batch["file_path"].to_pylist()) if not folder.is_file)
+    entries = (entry for folder in folders for entry in _entries(storage, folder.path))
     while some := list(islice(entries, NAMES_PER_BATCH)):
         sizes = pa.array([entry.size for entry in some], pa.int64())
-        times = pa.array([entry.mtime_ns and entry.mtime_ns // 1_000 for entry in some], pa.timestamp("us", "UTC"))
+        times = pa.array(map(_modified_micros, some), pa.timestamp("us", "UTC"))
         yield pa.record_batch({"file_path": [entry.path for entry in some], "n_bytes": sizes, "modified_at": times})
 
 
@@ -65,44 +80,65 @@ def list_files(spark: SparkSession, base: str, folder: str, depth: int) -> DataF
 
     Each level is shared out anew, so a crowded folder gives one task no more than its own entries to list.
     """
-    top = open_folder(filesystem.full_uri(spark, base)).get_file_info(fs.FileSelector(folder, allow_not_found=True))
-    names = pa.array([entry.path for entry in top if not entry.base_name.startswith(HIDDEN_PREFIXES)], pa.string())
-    entries = spark.createDataFrame(pa.table({"file_path": names}))
-    schema = "file_path string, n_bytes long, modified_at timestamp"
+    top = _entries(open_folder(filesystem.full_uri(spark, base)), folder)
+    entries = spark.createDataFrame(pa.table({"file_path": pa.array([entry.path for entry in top], pa.string())}))
     for _ in range(depth):
-        entries = _map_paths(entries.select("file_path"), base, _list_batch, schema)
+        entries = _map_paths(entries.select("file_path"), base, _list_batch, LISTING)
     return entries.where(F.col("n_bytes").isNotNull())
 
 
-def read_files(files: DataFrame, base: str) -> DataFrame:
-    """The `file_path`, `modified_at` and UTF-8 `content` of each row of `list_files`."""
+def _lines(file: pa.NativeFile, start: int) -> Iterator[bytes]:
+    """The lines that begin after `start` and within its range. The first range also has the first, even if empty."""
+    reader = io.BufferedReader(file, 1 << 20)
+    reader.seek(start)
+    line = reader.readline()
+    position = start + len(line)
+    if start == 0:
+        yield line
+    while position <= start + RANGE_BYTES and (line := reader.readline()):
+        position += len(line)
+        yield line
+
+
+def read_files(files: DataFrame, base: str, by_line: bool = False) -> DataFrame:
+    """Replace `n_bytes` in stored rows of `list_files` by the UTF-8 `content` of the file, or of each of its lines."""
+    n_files, n_bytes = files.agg(F.count("*"), F.sum("n_bytes")).first()
+    n_tasks = n_files // FILES_PER_TASK + (n_bytes or 0) // BYTES_PER_TASK
+    starts = F.explode(F.sequence(F.lit(0), "n_bytes", F.lit(RANGE_BYTES))) if by_line else F.lit(0)
+    ranges = files.withColumn("start", starts).drop("n_bytes")
 
     def read_batch(storage: fs.FileSystem, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        contents, size = [], 0
-        for done, path in enumerate(batch["file_path"].to_pylist(), 1):
+        rows, contents, size = [], [], 0
+        for row, (path, start) in enumerate(zip(batch["file_path"].to_pylist(), batch["start"].to_pylist())):
             with storage.open_input_file(path) as file:
-                contents.append(file.read())
-            size += len(contents[-1])
-            if size >= BYTES_PER_BATCH or done == len(batch):
-                yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))
-                contents, size = [], 0
+                for content in _lines(file, start) if by_line else [file.read()]:
+                    if size >= BYTES_PER_BATCH:
+                        yield batch.take(rows).append_column("content", pa.array(contents))
+                        rows, contents, size = [], [], 0
+                    rows.append(row)
+                    contents.append(content)
+                    size += len(content) + len(path)
+        if rows:
+            yield batch.take(rows).append_column("content", pa.array(contents))
 
-    schema = "file_path string, modified_at timestamp, content binary"
-    read = _map_paths(files.select("file_path", "modified_at"), base, read_batch, schema)
-    return read.withColumn("content", F.col("content").cast("string"))
+    read = _map_paths(ranges, base, read_batch, table(ranges.schema, content=BinaryType()), n_tasks)
+    return read.withColumn("content", F.col("content").cast("string")).drop("start")
 
 
 def move_files(moves: DataFrame, base: str) -> None:
-    """Move each `file_path` to its `target_path`, replacing any file there.
+    """Move each `file_path` to its `target_path`, replacing any file there, if it is still dated `modified_at`.
 
-    A file that is gone has been moved already, so a retried task or a replayed batch does no harm.
+    So a file that was rewritten since it was read stays, and a retried task or a replayed batch does no harm.
     """
 
     def move_batch(storage: fs.FileSystem, batch: pa.RecordBatch) -> Iterable[pa.RecordBatch]:
-        for source, target in zip(batch["file_path"].to_pylist(), batch["target_path"].to_pylist()):
-            storage.create_dir(posixpath.dirname(target))
-            with suppress(FileNotFoundError):
-                storage.move(source, target)
+        sources, targets, times = (column.to_pylist() for column in batch.columns)
+        for source, target, micros in zip(storage.get_file_info(sources), targets, times):
+            if source.is_file and _modified_micros(source) == micros:
+                storage.create_dir(posixpath.dirname(target))
+                with suppress(FileNotFoundError):
+                    storage.move(source.path, target)
         return ()
 
-    _map_paths(moves.select("file_path", "target_path"), base, move_batch, "file_path string").count()
+    paths = moves.select("file_path", "target_path", F.unix_micros("modified_at").alias("micros"))
+    _map_paths(paths, base, move_batch, table(file_path=TEXT), moves.count() // FILES_PER_TASK).count()

@@ -2,10 +2,11 @@
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from contextlib import suppress
 from functools import partial
 from itertools import count
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,32 +17,53 @@ from forecourt.sources import filesystem
 # `merge_appends` rewrites this many folders of one tier as one folder of the next.
 FOLDERS_PER_MERGE = 32
 
+# `update` gives up when other jobs have got in its way this often.
+MAX_TRIES = 10
+
+
+class Changes(NamedTuple):
+    """What one step does to a set of stored tables: the arguments of `commit`."""
+
+    replace: Mapping[str, DataFrame] | None = None
+    append: Mapping[str, DataFrame] | None = None
+    notes: Mapping[str, Any] | None = None
+
 
 class Snapshots:
     """A set of tables under `root` that change together or not at all.
 
     Every write goes to a new folder. A small numbered file, published last, lists the folders that make up
-    each table, so a job that stops earlier leaves the previous snapshot in force. One job writes at a time:
-    publishing fails if another has published since this object was created.
+    each table, so a job that stops earlier leaves the previous snapshot in force. Publishing raises
+    `FileExistsError` if another job has changed one of the same tables since this object last looked.
     """
 
     def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, StructType]) -> None:
         self.spark, self.root, self.schemas = spark, root, schemas
-        self.version = int(filesystem.last_match(spark, f"{root}/versions/[0-9]*") or 0)
-        current = json.loads(filesystem.read_text(spark, self._version_path(self.version))) if self.version else {}
-        self.folders: dict[str, list[str]] = current.get("folders", {})
-        self.notes: dict[str, Any] = current.get("notes", {})
+        self.version, self.folders, self.notes = 0, {}, {}
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Move on to the newest snapshot."""
+        if (version := filesystem.last_numbered(self.spark, f"{self.root}/versions", self.version)) > self.version:
+            current = json.loads(filesystem.read_text(self.spark, self._version_path(version)))
+            self.version, self.folders, self.notes = version, current["folders"], current["notes"]
 
     def _version_path(self, version: int) -> str:
-        return f"{self.root}/versions/{version:010d}"
+        return filesystem.numbered(f"{self.root}/versions", version)
 
     def _new_folder(self, name: str, tier: int = 0) -> str:
         return filesystem.absolute(self.spark, f"{self.root}/{name}/{self.version + 1}-{uuid.uuid4().hex}-tier{tier}")
 
     def _publish(self, folders: Mapping[str, list[str]], notes: Mapping[str, Any]) -> None:
-        snapshot = {"folders": self.folders | dict(folders), "notes": self.notes | dict(notes)}
-        filesystem.publish_text(self.spark, self._version_path(self.version + 1), json.dumps(snapshot, indent=1))
-        self.version, self.folders, self.notes = self.version + 1, snapshot["folders"], snapshot["notes"]
+        seen = self.folders
+        while all(self.folders.get(name) == seen.get(name) for name in folders):
+            snapshot = {"folders": self.folders | dict(folders), "notes": self.notes | dict(notes)}
+            with suppress(FileExistsError):
+                filesystem.publish_text(self.spark, self._version_path(self.version + 1), json.dumps(snapshot))
+                self.version, self.folders, self.notes = self.version + 1, snapshot["folders"], snapshot["notes"]
+                return
+            self.refresh()
+        raise FileExistsError(f"Another job has changed one of {list(folders)} in {self.root}.")
 
     def _read(self, name: str, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schemas[name]).parquet(*folders)
@@ -49,7 +71,8 @@ class Snapshots:
     def start_from(self, paths: Mapping[str, str]) -> None:
         """If there is no snapshot yet, make existing tables the first one. They are read in place and never changed."""
         if not self.version:
-            self._publish({name: [filesystem.absolute(self.spark, path)] for name, path in paths.items()}, {})
+            with suppress(FileExistsError):
+                self._publish({name: [filesystem.absolute(self.spark, path)] for name, path in paths.items()}, {})
 
     def read(self, name: str) -> DataFrame:
         """A table as of the current snapshot; empty if it was never written."""
@@ -73,6 +96,14 @@ class Snapshots:
         earlier = {name: self.folders.get(name, []) for name in append}
         self._publish({name: [*earlier.get(name, []), path] for name, path in paths.items()}, notes or {})
 
+    def update(self, plan: Callable[[], Changes]) -> None:
+        """Commit what `plan` makes of the newest snapshot, and plan again if another job changed the same tables."""
+        for _ in range(MAX_TRIES - 1):
+            self.refresh()
+            with suppress(FileExistsError):
+                return self.commit(*plan())
+        return self.commit(*plan())
+
     def merge_appends(self) -> None:
         """Keep the folders of every table few, however long a stream runs. A row is rewritten once per tier."""
         for name in list(self.folders):
@@ -82,4 +113,5 @@ class Snapshots:
                     break
                 merged = self._new_folder(name, tier + 1)
                 self._read(name, due).write.parquet(merged)
-                self._publish({name: [*(path for path in self.folders[name] if path not in due), merged]}, {})
+                with suppress(FileExistsError):
+                    self._publish({name: [*(path for path in self.folders[name] if path not in due), merged]}, {})

@@ -1,6 +1,7 @@
 """Read and write tables that are folders of Parquet, ORC, JSON or CSV files."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 
 from forecourt import schemas
 from forecourt.operators.frames import spread
-from forecourt.session import session_settings
+from forecourt.session import listing_settings, session_settings
 
 # RFC 4180 quoting with nothing trimmed, so that any text reads back as it was written.
 # Quoted line breaks make a file impossible to split among readers, hence many files rather than long ones.
@@ -35,23 +36,26 @@ MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 NO_AGE_LIMIT = "36500d"
 
 
-def limit_listing_tasks(spark: SparkSession) -> None:
-    """Have Spark list many paths in a few tasks per core rather than in one each, unless the user has chosen.
+@dataclass(frozen=True)
+class LiveFolder:
+    """Stands in for a data folder, and gives the tables in `readers` as they are now rather than as they began."""
 
-    The setting stays, because a stream looks it up again for each micro-batch.
-    """
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, 2 * spark.sparkContext.defaultParallelism)
+    path: str
+    readers: Mapping[str, Callable[[], DataFrame]]
+
+    def __str__(self) -> str:
+        return self.path
 
 
-def input_path(data_dir: str, name: str) -> str:
+def input_path(data_dir: str | LiveFolder, name: str) -> str:
     """Where a data folder keeps one of the input tables."""
     return f"{data_dir}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_input(spark: SparkSession, data_dir: str | LiveFolder, name: str) -> DataFrame:
     """One of `schemas.INPUT_TABLES` from a data folder."""
+    if isinstance(data_dir, LiveFolder) and name in data_dir.readers:
+        return data_dir.readers[name]()
     return spark.read.schema(schemas.INPUT_TABLES[name]).parquet(input_path(data_dir, name))
 
 
@@ -60,10 +64,11 @@ def read_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_input(spark, data_dir, name), "page_id")
 
 
-def read_table_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+def read_table_stream(
+    spark: SparkSession, path: str, schema: StructType, max_files: int | None = None, **options: str | bool
+) -> DataFrame:
     """A Parquet table as a stream of its present and future files, at most `max_files` per micro-batch if given."""
-    limit_listing_tasks(spark)
-    reader = spark.readStream.schema(schema).option("maxFileAge", NO_AGE_LIMIT)
+    reader = spark.readStream.schema(schema).options(maxFileAge=NO_AGE_LIMIT, **options)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # As a glob, the path may name a single file as well as a folder.
@@ -105,6 +110,26 @@ def write_table(
         df.write.format(file_format).mode(mode).options(**all_options).partitionBy(*partition_by).save(path)
 
 
+def scan_table(
+    spark: SparkSession, path: str, schema: StructType, file_format: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The files that `write_table` wrote, with nested columns of CSV still as JSON."""
+    nested = _nested_columns(schema) if file_format == "csv" else []
+    flat = schemas.table(**{field.name: schemas.TEXT if field.name in nested else field.dataType for field in schema})
+    reader = spark.read.format(file_format).options(**{**READ_OPTIONS.get(file_format, {}), **(options or {})})
+    with session_settings(spark, listing_settings(spark)):
+        return reader.schema(flat).load(path)
+
+
+def decoded_table(scan: DataFrame, schema: StructType, file_format: str) -> DataFrame:
+    """The rows of `scan_table` with just the schema's columns and types."""
+    rows = scan.select(schema.names)
+    if file_format != "csv":
+        return rows
+    decoded = {name: F.from_json(name, schema[name].dataType) for name in _nested_columns(schema)}
+    return rows.withColumns(decoded).fillna("")
+
+
 def read_table(
     spark: SparkSession,
     path: str,
@@ -113,14 +138,7 @@ def read_table(
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read what `write_table` wrote. CSV cannot tell null text from '', and gives '' for both."""
-    limit_listing_tasks(spark)
-    reader = spark.read.format(file_format).options(**{**READ_OPTIONS.get(file_format, {}), **(options or {})})
-    if file_format != "csv":
-        return reader.schema(schema).load(path).select(schema.names)
-    nested = _nested_columns(schema)
-    flat = schemas.table(**{field.name: schemas.TEXT if field.name in nested else field.dataType for field in schema})
-    decoded = {name: F.from_json(name, schema[name].dataType) for name in nested}
-    return reader.schema(flat).load(path).select(schema.names).withColumns(decoded).fillna("")
+    return decoded_table(scan_table(spark, path, schema, file_format, options), schema, file_format)
 
 
 def materialize(df: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -11,15 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.operators.cards import batch_counts, card_tokenized, tokenize
 from forecourt.operators.frames import spread
 from forecourt.plans.lake_jobs import load_lake
-from forecourt.session import cached
-from forecourt.sources.card_files import CardSource, parse_card_files
+from forecourt.sources.card_files import CardFolder, CardSource, PackedFiles, pack_card_files, parse_card_files
 from forecourt.sources.dispositions import KEEP, archive_files, check_actions, file_dispositions
 from forecourt.sources.lake import Lake, preview_tables
 from forecourt.sources.warehouse import Warehouse, load_warehouse_batch
+from forecourt.streaming.folder_stream import FolderStream
 from forecourt.streaming.runner import Schedule
 
 log = logging.getLogger(__name__)
 
+RunningStream = StreamingQuery | FolderStream
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -27,6 +30,7 @@ class StreamSettings:
 
     `tables` selects clean tables by name; the raw table and the rejects are always written. `on_valid` and
     `on_rejected` say what becomes of processed files. Without `load_time`, each batch takes the clock's.
+    `max_files` counts the card files of a landing folder, or the Parquet files of a packed table.
     """
 
     source: CardSource
@@ -57,17 +61,16 @@ def _log_counts(tokens: DataFrame, lake: Lake, batch_id: int) -> None:
 
 def _store(files: DataFrame, batch_id: int, stream_id: str, settings: StreamSettings) -> None:
     lake = settings.lake.batch(stream_id, batch_id)
-    tokens = load_lake(parse_card_files(files), lake, settings.load_time or datetime.now(UTC), settings.tables)
+    cards = load_lake(parse_card_files(files), lake, settings.load_time or datetime.now(UTC), settings.tables)
     if settings.preview:
         preview_tables(lake.read("card_direct"), settings.tables)
     if settings.warehouse:
         is_exact_copy = lake.file_format != "csv" and lake.is_written("card_tokenized")
-        typed = lake.read("card_tokenized") if is_exact_copy else card_tokenized(tokens)
+        typed = lake.read("card_tokenized") if is_exact_copy else card_tokenized(tokenize(cards))
         load_warehouse_batch(typed, settings.warehouse, settings.warehouse_table, stream_id, batch_id)
     if not settings.keeps_files:
-        all_files = settings.source.with_empty_files(files)
-        lake.write({"file_dispositions": file_dispositions(tokens, all_files, settings.on_valid, settings.on_rejected)})
-    _log_counts(tokens, lake, batch_id)
+        lake.write({"file_dispositions": file_dispositions(cards, files, settings.on_valid, settings.on_rejected)})
+    _log_counts(cards, lake, batch_id)
 
 
 def write_micro_batch(files: DataFrame, batch_id: int, stream_id: str, settings: StreamSettings) -> None:
@@ -78,21 +81,29 @@ def write_micro_batch(files: DataFrame, batch_id: int, stream_id: str, settings:
     """
     lake = settings.lake.batch(stream_id, batch_id)
     if not lake.is_written("batch_counts"):
-        with cached(files, not settings.keeps_files):
-            _store(files, batch_id, stream_id, settings)
+        _store(files, batch_id, stream_id, settings)
     if settings.source.base and not settings.keeps_files:
         archive_files(lake.read("file_dispositions"), settings.source.base)
 
 
-def _start(settings: StreamSettings, handle: Callable[[DataFrame, int, str, StreamSettings], None]) -> StreamingQuery:
-    spark = settings.lake.spark
-    stream_id = settings.schedule.stream_id(spark)
-    files = settings.source.read_stream(spark, settings.max_files)
-    writer = files.writeStream.foreachBatch(lambda batch, number: handle(spread(batch), number, stream_id, settings))
-    return settings.schedule.start(spark, writer)
+def _start(settings: StreamSettings, handle: Callable[[DataFrame, int, str, StreamSettings], None]) -> RunningStream:
+    spark, source, schedule = settings.lake.spark, settings.source, settings.schedule
+    stream_id = schedule.stream_id(spark)
+
+    def follow(files: DataFrame) -> StreamingQuery:
+        writer = files.writeStream.foreachBatch(lambda rows, number: handle(spread(rows), number, stream_id, settings))
+        return schedule.start(spark, writer)
+
+    if not isinstance(source, CardFolder):
+        return follow(source.read_stream(spark, settings.max_files))
+    packed = PackedFiles(f"{schedule.checkpoint}/packed")
+    pack = partial(pack_card_files, spark, source, packed, settings.max_files)
+    pack()
+    query = follow(packed.read_stream(spark, max_files=1))
+    return query if schedule.trigger_seconds is None else FolderStream(query, pack, schedule.trigger_seconds or 1)
 
 
-def stream_etl(settings: StreamSettings) -> StreamingQuery:
+def stream_etl(settings: StreamSettings) -> RunningStream:
     """Start the streaming job. Over all its batches, the lake gets the rows that the batch job would write."""
     return _start(settings, write_micro_batch)
 
@@ -101,6 +112,6 @@ def _count_micro_batch(files: DataFrame, batch_id: int, stream_id: str, settings
     _log_counts(tokenize(parse_card_files(files)), settings.lake.batch(stream_id, batch_id), batch_id)
 
 
-def stream_batch_counts(settings: StreamSettings) -> StreamingQuery:
+def stream_batch_counts(settings: StreamSettings) -> RunningStream:
     """Start a stream that only logs, in the table `batch_counts`, the valid and rejected cards of each batch."""
     return _start(settings, _count_micro_batch)

@@ -1,7 +1,8 @@
 """Match the stream of scrapes with the stream of cards, to measure how long each card takes to land.
 
 Either side may come any time later, so no row can ever be forgotten. That is too much for a state store:
-both sides are kept as Parquet, and a micro-batch reads back only the days that it touches.
+both sides are kept as Parquet, sorted by day. A micro-batch reads back only the days that it touches, and of
+those it shuffles only the events of its own URLs and minutes.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.analytics.quality import CLOCK_TOLERANCE, successful_scrapes
 from forecourt.functions.utc import DAY, SECOND, shifted, time_slot, whole_periods
+from forecourt.operators.frames import touched_by
 from forecourt.schemas import LONG, TEXT, TIME, table
-from forecourt.sources.snapshots import Snapshots
-from forecourt.streaming.runner import Changes, Schedule, commit_each_batch
+from forecourt.sources.snapshots import Changes, Snapshots
+from forecourt.streaming.runner import Schedule, commit_each_batch
 
 # An event is a scrape, which has ids, or a card, which has a file.
 DELAY_TABLES = {
@@ -60,9 +62,15 @@ def landing_delays(archive: DataFrame, cards: DataFrame, store: Snapshots, sched
         events = batch.withColumn("is_new", F.lit(True))
         if "events" in store.folders:
             days = batch.select(F.explode(_slots_in_reach(DAY)).alias("day")).agg(F.collect_set("day")).first()[0]
-            earlier = store.read("events").where(F.col("day").isin(days))
+            slots = batch.select("url", F.explode(_slots_in_reach(SLOT_SECONDS)).alias("slot"))
+            earlier = touched_by(
+                store.read("events").where(F.col("day").isin(days)),
+                F.xxhash64("url", time_slot(F.col("at"), SLOT_SECONDS)),
+                slots.select(F.xxhash64("url", "slot")),
+            )
             events = events.unionByName(earlier.withColumn("is_new", F.lit(False)))
-        return Changes(append={"landing_delays": _new_pairs(events), "events": batch})
+        by_day = batch.hint("rebalance", "day").sortWithinPartitions("day")
+        return Changes(append={"landing_delays": _new_pairs(events), "events": by_day})
 
     scrapes = successful_scrapes(archive).select("url", F.col("change_status_date").alias("at"), "row_id", "ads_id")
     landed = cards.select("url", F.col("scrap_date").alias("at"), "input_file_name", "landed_at")

@@ -13,8 +13,8 @@ from forecourt.functions.utc import HOUR, shifted, time_slot
 from forecourt.operators.cards import is_valid, tokenize
 from forecourt.operators.outcomes import BAD_DATA
 from forecourt.schemas import DOLLARS, DOUBLE, LONG, TEXT, TIME, table
-from forecourt.sources.snapshots import Snapshots
-from forecourt.streaming.runner import Changes, Schedule, commit_each_batch
+from forecourt.sources.snapshots import Changes, Snapshots
+from forecourt.streaming.runner import Schedule, commit_each_batch
 
 MONITOR_TABLES = {
     "deliveries": table(url=TEXT, scrap_date=TIME, card_id=TEXT, price_usd=DOLLARS),

@@ -12,11 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.analytics.listings import observations
 from forecourt.functions.utc import instant
+from forecourt.operators.frames import touched_by
 from forecourt.operators.ordering import Running, split_crowded, with_previous, with_running
-from forecourt.schemas import DOLLARS, TEXT, TIME, table
+from forecourt.schemas import DOLLARS, LANDED_CARD, TEXT, TIME, table
 from forecourt.session import checkpointed
-from forecourt.sources.snapshots import Snapshots
-from forecourt.streaming.runner import Changes, Schedule, commit_each_batch
+from forecourt.sources.snapshots import Changes, Snapshots
+from forecourt.sources.tables import read_table_stream
+from forecourt.streaming.runner import Schedule, commit_each_batch
 
 ALERT_TABLES = {
     "alerts": table(url=TEXT, scrap_date=TIME, previous_scrap_date=TIME, old_price=DOLLARS, new_price=DOLLARS),
@@ -27,6 +29,8 @@ SIGHTING = ["scrap_date", "price_usd"]
 # A batch appends only the prices that it changed. After this many, they are merged into one row per advert.
 BATCHES_PER_COMPACTION = 16
 
+MAX_CARDS = 50_000_000
+
 
 def open_alerts(spark: SparkSession, root: str) -> Snapshots:
     """The stored `alerts`, and the `last_prices` from which the next ones are raised."""
@@ -60,25 +64,55 @@ def accepted_cards(arrivals: DataFrame, last_prices: DataFrame) -> DataFrame:
     return accepted.where(landed_at > long_ago).select("url", *SIGHTING, "previous")
 
 
-def price_alerts(cards: DataFrame, store: Snapshots, schedule: Schedule) -> StreamingQuery:
-    """Append to `alerts` every price change among cards whose micro-batches arrive in the order of landing."""
-
-    def apply(batch: DataFrame) -> Changes:
-        last_prices = store.read("last_prices")
-        is_first = "last_prices" not in store.folders
-        relevant = last_prices if is_first else last_prices.join(batch.select("url").distinct(), "url", "left_semi")
-        accepted = checkpointed(accepted_cards(batch, relevant))
-        alerts = accepted.where(F.col("price_usd") != F.col("previous.price_usd")).select(
-            "url",
-            "scrap_date",
-            F.col("previous.scrap_date").alias("previous_scrap_date"),
-            F.col("previous.price_usd").alias("old_price"),
-            F.col("price_usd").alias("new_price"),
-        )
-        new_prices = accepted.drop("previous")
-        if len(store.folders.get("last_prices", [])) < BATCHES_PER_COMPACTION:
-            return Changes(append={"alerts": alerts, "last_prices": _last_sightings(new_prices)})
-        return Changes({"last_prices": _last_sightings(last_prices.unionByName(new_prices))}, {"alerts": alerts})
-
+def _alert_changes(arrivals: DataFrame, store: Snapshots) -> Changes:
+    """The alerts and last prices that follow from some cards. Cards that were applied before change nothing."""
+    last_prices = store.read("last_prices")
+    relevant = last_prices
+    if "last_prices" in store.folders:
+        relevant = touched_by(last_prices, F.xxhash64("url"), arrivals.select(F.xxhash64("url")))
+    accepted = checkpointed(accepted_cards(arrivals, relevant))
+    alerts = accepted.where(F.col("price_usd") != F.col("previous.price_usd")).select(
+        "url",
+        "scrap_date",
+        F.col("previous.scrap_date").alias("previous_scrap_date"),
+        F.col("previous.price_usd").alias("old_price"),
+        F.col("price_usd").alias("new_price"),
+    )
+    new_prices = accepted.drop("previous")
+    if len(store.folders.get("last_prices", [])) < BATCHES_PER_COMPACTION:
+        return Changes(append={"alerts": alerts, "last_prices": _last_sightings(new_prices)})
+    return Changes({"last_prices": _last_sightings(last_prices.unionByName(new_prices))}, {"alerts": alerts})
+
+
+def price_alerts(
+    cards_path: str, store: Snapshots, schedule: Schedule, max_cards: int = MAX_CARDS, accept_late: bool = False
+) -> StreamingQuery:
+    """Follow a Parquet table of cards, and append to `alerts` every price change, judged in the order of landing.
+
+    How cards are dealt over files does not matter: all waiting files are taken together, and cut by `landed_at`
+    into batches of about `max_cards`. A card that turns up after cards that landed later could call for alerts to
+    be withdrawn, so it stops the stream. With `accept_late` it is judged as if it had landed just now.
+    """
+    landed = F.unix_micros("landed_at")
+    place = F.struct(landed, F.unix_micros("scrap_date"), "input_file_name")
+
+    def apply(waiting: DataFrame) -> Changes:
+        waiting = checkpointed(waiting)
+        n_cards, first, last = waiting.agg(F.count("*"), F.min(place), F.max(place)).first()
+        if not n_cards:
+            return Changes()
+        reached = store.notes.get("reached", [])
+        if list(first) < reached and not accept_late:
+            raise ValueError(f"{first[-1]} landed before {reached[-1]}, which has been judged already.")
+        if n_cards > max_cards:
+            shares = [n_done / n_cards for n_done in range(max_cards, n_cards, max_cards)]
+            rest = waiting
+            for cut in sorted(set(waiting.agg(F.percentile_approx(landed, shares)).first()[0])):
+                store.commit(*_alert_changes(rest.where(landed <= cut), store))
+                rest = waiting.where(landed > cut)
+            waiting = rest
+        return _alert_changes(waiting, store)._replace(notes={"reached": max(list(last), reached)})
+
+    cards = read_table_stream(store.spark, cards_path, LANDED_CARD)
     arrivals = observations(cards).select("url", *SIGHTING, "landed_at", "input_file_name")
     return commit_each_batch(arrivals, "append", store, schedule, apply)

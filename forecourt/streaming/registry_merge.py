@@ -5,26 +5,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators import outcomes
 from forecourt.sources.registry import Registry
-from forecourt.streaming.runner import Changes, Schedule, commit_each_batch
+from forecourt.streaming.runner import Schedule, commit_each_batch
 
 
 def merge_attempts(attempts: DataFrame, registry: Registry, schedule: Schedule) -> StreamingQuery:
     """Archive every attempt and merge its outcome into `ads`, with the same result in any order of arrival.
 
-    Adverts that the stream deletes are kept in `retired_ads`, so that a report that arrives after the
-    deletion is still archived.
+    A micro-batch only appends rows for its own adverts, and the finder may run at the same time.
     """
-
-    def apply(batch: DataFrame) -> Changes:
-        ads = registry.read("ads")
-        ever_known = ads.unionByName(registry.read("retired_ads"))
-        return Changes(
-            replace={"ads": outcomes.merge_outcomes(ads, batch)},
-            append={
-                "ads_archive": outcomes.archive_rows(ever_known, batch, registry.next_id("row_id")),
-                "retired_ads": ads.join(outcomes.retired_ids(batch), "ads_id", "left_semi"),
-            },
-        )
-
-    reports = outcomes.classify_outcomes(attempts).select("ads_id", "process_log_id", "attempted_at", "ad_status")
-    return commit_each_batch(reports, "append", registry, schedule, apply)
+    reports = outcomes.classify_outcomes(attempts).select(outcomes.REPORT.names)
+    return commit_each_batch(reports, "append", registry, schedule, registry.outcome_changes)

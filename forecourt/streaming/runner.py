@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from forecourt.session import session_settings
 from forecourt.sources import filesystem
-from forecourt.sources.snapshots import Snapshots
+from forecourt.sources.snapshots import Changes, Snapshots
 
 # No row is ever too late for these streams, so their state outgrows the heap and is kept in RocksDB.
 STATE_SETTINGS = {
@@ -26,11 +26,14 @@ STATE_SETTINGS = {
 class Schedule:
     """Where a stream keeps its progress, and how often it looks for input.
 
-    Without `trigger_seconds` the stream works off the input that is there, and then stops.
+    Without `trigger_seconds` the stream works off the input that is there, and then stops. The first start fixes the
+    number of `state_partitions` for the life of the checkpoint, so choose it for the largest cluster that the stream
+    will run on. Without it, the session's number of shuffle partitions is taken.
     """
 
     checkpoint: str
     trigger_seconds: float | None = 10
+    state_partitions: int | None = None
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream, or resume it if the checkpoint was used before."""
@@ -38,9 +41,8 @@ class Schedule:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
-        # Stateful stages cannot be coalesced at run time, so by default they get one partition per core.
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with session_settings(spark, STATE_SETTINGS | partitions):
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        with session_settings(spark, STATE_SETTINGS), session_settings(spark, partitions, override=True):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
     def stream_id(self, spark: SparkSession) -> str:
@@ -51,14 +53,6 @@ class Schedule:
         return filesystem.read_text(spark, path)
 
 
-@dataclass(frozen=True)
-class Changes:
-    """What one micro-batch does to a set of stored tables."""
-
-    replace: dict[str, DataFrame] | None = None
-    append: dict[str, DataFrame] | None = None
-
-
 def commit_each_batch(
     rows: DataFrame, output_mode: str, store: Snapshots, schedule: Schedule, apply: Callable[[DataFrame], Changes]
 ) -> StreamingQuery:
@@ -73,8 +67,12 @@ def commit_each_batch(
             # A stateful stream saves its state only while the batch is being computed.
             batch.write.format("noop").mode("append").save()
             return
-        changes = apply(batch)
-        store.commit(changes.replace, changes.append, {stream_id: batch_id})
+
+        def with_number() -> Changes:
+            replace, append, notes = apply(batch)
+            return Changes(replace, append, {**(notes or {}), stream_id: batch_id})
+
+        store.update(with_number)
         store.merge_appends()
 
     return schedule.start(store.spark, rows.writeStream.outputMode(output_mode).foreachBatch(commit))

@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import tomllib
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -117,7 +118,7 @@ def card_file(name: str, content: str | None = None, **changes) -> dict:
 ODDLY_NAMED_FILES = [
     {"file_path": f"scrapped_data/site_a/json/{path}", "content": content.replace(', "', ',\n"'), "landed_at": NOW}
     for content in [card_file("")["content"]]
-    for path in ("run/2021/band/_u.json", "run/...NEW/band/a.json", "_run/2021/.band/.b.json", "run/2021/band/part-x.json")
+    for path in ("r/2021/band/_u.json", "r/...NEW/band/a.json", "_r/2021/.band/.b.json", "r/2021/band/part-x.json")
 ]
 
 
@@ -170,6 +171,22 @@ def run_sql(statement: str, data_dir: str) -> list[dict]:
         return [dict(zip(result.columns, map(naive, row), strict=True)) for row in result.fetchall()]
 
 
+def result_shape(name: str) -> dict:
+    """The `columns` that a query promises, and its `key` if it has one."""
+    shapes = tomllib.loads(Path(__file__).with_name("result_shapes.toml").read_text())["shapes"]
+    return next(shape for shape in shapes if name in shape["queries"])
+
+
+def checked_records(name: str, result: DataFrame) -> list[dict]:
+    """The `records` of a query, which must have its `result_shape`."""
+    shape = result_shape(name)
+    assert ", ".join(map(" ".join, result.dtypes)) == " ".join(shape["columns"].split()), result.dtypes
+    rows = records(result)
+    if "key" in shape:
+        assert len({tuple(row[column] for column in shape["key"]) for row in rows}) == len(rows)
+    return rows
+
+
 def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | Iterable[dict]) -> None:
     """Both sides have the same rows equally often, in any order. Floats may differ in their last digits."""
 

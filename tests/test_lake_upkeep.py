@@ -71,9 +71,10 @@ def test_recovered_sample_cards_are_what_python_reads(spark, data_dir):
         return tuple(map(record.get, fields))
 
     fields = [field.name for field in schemas.CARD if field.dataType == schemas.TEXT]
-    files = [file for file in table_rows(data_dir, "card_files") for read in brute_force.cards_in([file]) if read["corrupt"]]
+    files = table_rows(data_dir, "card_files")
+    corrupt = {card["input_file_name"] for card in brute_force.cards_in(files) if card["corrupt"]}
     found = jobs.recover_card_files(spark, data_dir).collect()
     assert {row.input_file_name: tuple(row[name] for name in fields) for row in found} == {
-        file["file_path"]: as_python_reads(file["content"]) for file in files
+        file["file_path"]: as_python_reads(file["content"]) for file in files if file["file_path"] in corrupt
     }
     assert {"unreadable", "valid"} <= {row.outcome for row in found}

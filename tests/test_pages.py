@@ -213,12 +213,14 @@ def test_a_page_state_is_usable_exactly_if_it_is_valid_json(spark):
     advert = {"id": 1, "publicUrl": "u", "photos": [{"a": 1.5}, None], "properties": [{"name": "year", "value": 2020}]}
     state = json.dumps({"props": {"initialState": {"advert": {"advert": advert, "similarAdverts": []}}}})
     # Made-up faults and oddities around and inside a sound state.
-    usable = [state, f" {state}\n", '{"x": 1, "x": {"y": 2, "y": 3},' + state[1:], state.replace('"id"', '"id": 9, "id"')]
+    repeated_keys = ['{"x": 1, "x": {"y": 2, "y": 3},' + state[1:], state.replace('"id"', '"id": 9, "id"')]
+    usable = [state, f" {state}\n", *repeated_keys]
     endings = ["} junk", ',"x":1', ",{}", "]}", ',"complete":true} junk', f'],"list":[{{}},{state}', " x"]
     broken = [*(state + ending for ending in endings), state.replace('"', "'"), f"[{state}]", json.dumps(state)]
     cards = frame(spark, [{"url": text, "page_state": text} for text in usable + broken], schemas.SITE_B_CARD)
     found = page_state.extract_page_state(cards).collect()
-    assert {row.url: (row.advert_id, json.loads(row.advert_json)) for row in found} == dict.fromkeys(usable, (1, advert))
+    adverts = {row.url: (row.advert_id, json.loads(row.advert_json)) for row in found}
+    assert adverts == dict.fromkeys(usable, (1, advert))
     assert {row[:3] for row in page_state.advert_properties(cards).collect()} == {(1, "year", "2020")}
 
 

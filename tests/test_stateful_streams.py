@@ -144,8 +144,9 @@ def test_a_small_batch_neither_rewrites_nor_shuffles_the_adverts_and_a_finder_do
     stored_ads = Registry(spark, registry.root).folders["ads"]
 
     deliver(tmp_path, "scrape_attempts", [attempt(7, parse_status="empty")])
+    attempts = read_input_stream(spark, str(tmp_path), "scrape_attempts")
     with shuffled_rows(spark) as n_rows:
-        merge_attempts(read_input_stream(spark, str(tmp_path), "scrape_attempts"), registry, schedule).awaitTermination()
+        merge_attempts(attempts, registry, schedule).awaitTermination()
     assert n_rows() < 100
     assert registry.folders["ads"] == stored_ads
     assert {row.ads_id for row in registry.read("ads").collect()} == set(range(5_001)) - {7}
