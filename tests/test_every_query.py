@@ -8,7 +8,7 @@ from forecourt.operators.cards import CARD_TABLES
 from forecourt.queries import cards_sql, jobs, pages, storage, storage_sql, streams
 from forecourt.queries.catalog import catalog
 from tests import brute_force
-from tests.support import assert_same_rows, run_sql, table_rows, write_tables
+from tests.support import assert_same_rows, checked_records, result_shape, run_sql, table_rows, write_tables
 from tests.test_queries_against_sql import stated_queries
 
 WITHOUT_SQL = sorted(set(catalog()) - {query.id for query in stated_queries()})
@@ -16,11 +16,16 @@ WITHOUT_SQL = sorted(set(catalog()) - {query.id for query in stated_queries()})
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    rows = [row[:2] for row in catalog()[name](spark, empty_dir).collect()]
+    rows = [tuple(row.values())[:2] for row in checked_records(name, catalog()[name](spark, empty_dir))]
     stages = ("start", "merged", "found", "scraped", "streamed")
     assert rows == {"stream_batch_counts": [(0, 0)], "live_status": [(stage, 0) for stage in stages]}.get(name, [])
 
 
+@pytest.mark.parametrize("name", [name for name in WITHOUT_SQL if "key" in result_shape(name)])
+def test_no_two_rows_share_a_key(spark, data_root, name):
+    assert checked_records(name, catalog()[name](spark, str(data_root / "sf0.001")))
+
+
 def test_lake_jobs_on_packed_files_match_brute_force(spark, any_dir, tmp_path):
     read = write_tables(tmp_path, cards=brute_force.cards_in(table_rows(any_dir, "card_files")))
     for job in (jobs.batch_etl, streams.stream_etl):

@@ -7,7 +7,7 @@ import pytest
 
 from forecourt import queries
 from forecourt.operators import ordering
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, checked_records, run_sql
 
 ORDERED_BY_KEY = ("price_versions", "price_at_delisting", "status_transitions", "stream_price_alerts")
 
@@ -26,7 +26,7 @@ each_query = pytest.mark.parametrize(("query", "statement"), list(stated_queries
 
 def check(spark, query, statement, folder) -> list[dict]:
     result, expected = query(spark, folder), run_sql(statement, folder)
-    assert_same_rows(result, expected)
+    assert_same_rows(checked_records(query.__name__, result), expected)
     assert all(list(row) == result.columns for row in expected[:1])
     return expected
 

@@ -215,7 +215,8 @@ def test_a_card_that_lands_after_exactly_an_hour_is_not_late(rows_of):
     landed = after(hours=1) + SECOND
     cards = [offer("a", 10, MONDAY, landed_at=landed), offer("b", 20, MONDAY + SECOND, landed_at=landed)]
     cards.append(card(scrap_date=after(hours=1), price_primary="Ask"))
-    assert rows_of(streams.stream_hourly_intake, cards=cards) == [(MONDAY, 2, 0, 1, 15), (after(hours=1), 1, 1, 0, None)]
+    expected = [(MONDAY, 2, 0, 1, 15), (after(hours=1), 1, 1, 0, None)]
+    assert rows_of(streams.stream_hourly_intake, cards=cards) == expected
 
 
 def test_a_copy_is_dropped_however_late_but_another_price_is_not(rows_of):
