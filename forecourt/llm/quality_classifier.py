@@ -1,12 +1,11 @@
 """Score quality by compression: a text resembles the class whose zstandard dictionary compresses it better.
 
-A null text counts as empty, and an empty one scores as if both dictionaries did equally well. Every row is
-scored by its text alone, so repeated rows score alike and no other column matters. With no usable labels
-every score is 0.5.
+A null text counts as empty, and an empty one gets the lowest score. Every row is scored by its text alone, so
+repeated rows score alike and no other column matters. With no usable labels every other text scores 0.5.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +19,15 @@ from forecourt.llm.training import MAX_TRAINING_ROWS, calibrate, labelled_texts
 MIN_QUALITY = 0.3
 
 # A long text would soon serve as its own dictionary, so all of it is compressed in pieces of at most this size.
-PIECE_BYTES = 1024
+PIECE_BYTES = 512
 LEVEL = 3
 
+# A few bytes prove little, so every text is judged as if this many bytes of average text were added to it.
+PRIOR_BYTES = 128
+LOWEST_MARGIN, HIGHEST_MARGIN = -1, 1
+
 DICTIONARY_BYTES = 256 << 10
-PIECES_PER_DICTIONARY = 8192
+PIECES_PER_DICTIONARY = 16_384
 
 # The lengths in bytes of the segments that a dictionary is made of, and of the matches that they are chosen by.
 SEGMENT_BYTES = 200
@@ -43,20 +46,23 @@ def _even_pieces(text: bytes) -> list[bytes]:
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """A zstandard dictionary of good text and one of bad text."""
+    """A zstandard dictionary of good text and one of bad text, and the margin between them on an average text."""
 
     good: bytes
     bad: bytes
+    usual_margin: float = 0.0
 
     def margins(self, texts: pa.Array) -> np.ndarray:
         """Per byte of each text, how many fewer bytes the good dictionary needs than the bad one."""
         good, bad = _compressor(self.good).compress, _compressor(self.bad).compress
-        return np.array(
-            [
-                sum(len(bad(piece)) - len(good(piece)) for piece in _even_pieces(text)) / max(len(text), 1)
-                for text in texts.cast(pa.binary()).to_pylist()
-            ]
-        )
+        contents = texts.cast(pa.binary()).to_pylist()
+        sizes = np.array(list(map(len, contents)))
+        saved = np.array([sum(len(bad(piece)) - len(good(piece)) for piece in _even_pieces(text)) for text in contents])
+        return np.where(sizes > 0, (saved + PRIOR_BYTES * self.usual_margin) / (sizes + PRIOR_BYTES), LOWEST_MARGIN)
+
+    def margin(self, text: Column) -> Column:
+        """`margins` as a column."""
+        return map_texts(text, lambda texts: pa.array(self.margins(texts)), "double")
 
 
 @dataclass(frozen=True)
@@ -115,9 +121,11 @@ def fit_quality_model(
 
     # The commoner class must not win by having the larger dictionary.
     scarcer_bytes = min(sum(map(len, pieces)) for pieces in classes)
-    size = min(max(scarcer_bytes, 4 * PIECE_BYTES), DICTIONARY_BYTES)
+    size = min(max(scarcer_bytes, 8 * PIECE_BYTES), DICTIONARY_BYTES)
     dictionaries = Dictionaries(*(_train_dictionary(pieces, size) for pieces in classes))
 
-    margin = map_texts(F.col("text"), lambda texts: pa.array(dictionaries.margins(texts)), "double")
-    curve = calibrate(calibrating.withColumn("raw", margin), lowest=-1, highest=1)
+    text = F.col("text")
+    usual_margin = calibrating.where(text != "").agg(F.avg(dictionaries.margin(text))).first()[0]
+    dictionaries = replace(dictionaries, usual_margin=round(usual_margin or 0.0, 6))
+    curve = calibrate(calibrating.withColumn("raw", dictionaries.margin(text)), LOWEST_MARGIN, HIGHEST_MARGIN)
     return QualityModel(dictionaries, curve.boundaries.toArray().tolist(), curve.predictions.toArray().tolist())

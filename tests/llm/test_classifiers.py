@@ -77,7 +77,7 @@ def test_quality_weighs_whole_texts_and_keeps_rows_as_they_are(spark, lessons, c
     late_junk = document(700, f"{prose(300, 1)} {junk(30_000, 2)}")
     docs = with_clashes(documents(spark, [*odd_rows(), late_junk]))
     scores = dict(docs.select("text", model.score(F.col("text"))).collect())
-    assert all(0 <= score <= 1 for score in scores.values()) and scores[None] == scores[""]
+    assert all(0 <= score <= 1 for score in scores.values()) and scores[None] == scores[""] == 0
     assert scores[late_junk["text"]] < 0.1 and scores[prose(60_000, seed=0)] > 0.9
     kept = model.keep_good(docs)
     assert kept.collect() == [row for row in docs.collect() if scores[row.text] >= 0.3]
@@ -99,13 +99,15 @@ def test_toxicity_learns_its_lexicon_sees_through_disguises_and_scores_odd_rows(
 def test_models_without_labels_or_with_one_class_still_score(spark):
     docs, no_labels = documents(spark, odd_rows()), rows_frame(spark, [], TABLES["labels"])
     quality = fit_quality_model(docs.limit(0), no_labels)
-    assert {row[0] for row in docs.select(quality.score(F.col("text"))).collect()} == {0.5}
+    scored = docs.select("text", quality.score(F.col("text"))).collect()
+    assert all(score == (0.5 if text else 0) for text, score in scored)
     toxicity = fit_toxicity_model(docs.limit(0), no_labels, n_trees=2)
     [score] = {row.toxicity for row in toxicity.with_scores(docs).collect()}
     assert score < 0.5 and toxicity.with_scores(docs.limit(0)).collect() == []
 
     all_ones = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(1).alias("toxic"))
-    assert fit_quality_model(docs, all_ones).keep_good(docs).count() == docs.count()
+    filled = docs.where("text != ''")
+    assert fit_quality_model(docs, all_ones).keep_good(filled).count() == filled.count()
     assert fit_toxicity_model(docs, all_ones, n_trees=2).with_scores(docs).where("toxicity is null").isEmpty()
 
 
