@@ -14,9 +14,10 @@ from forecourt.session import cached, checkpointed, stored
 
 DAMPING = 0.85
 ITERATIONS = 20
-ITERATIONS_PER_CHECKPOINT = 5
+ITERATIONS_PER_CHECKPOINT = 2
 
 NODE = ["trusted", "host"]
+SHARD = [*NODE, "shard"]
 
 
 def _steps(edges: DataFrame) -> DataFrame:
@@ -52,13 +53,8 @@ def propagate_trust(
     n_shards = F.ceil(F.col("degree") / links_per_shard)
 
     # A hub's links are cut into shards. They keep their partitioning in the cache, so only scores are shuffled.
-    shards = (
-        join_lookup(steps, nodes, NODE)
-        .select(*NODE, F.pmod(F.xxhash64("target"), n_shards).alias("shard"), "target")
-        .repartition(n_tasks, *NODE, "shard")
-        .groupBy(*NODE, "shard")
-        .agg(F.collect_list("target").alias("targets"))
-    )
+    sharded = join_lookup(steps, nodes, NODE).groupBy(*NODE, F.pmod(F.xxhash64("target"), n_shards).alias("shard"))
+    shards = stored(sharded.agg(F.collect_list("target").alias("targets")), "link-shards").repartition(n_tasks, *SHARD)
     scores = nodes
     with cached(shards):
         for remaining in reversed(range(iterations if n_steps else 0)):
@@ -67,7 +63,9 @@ def propagate_trust(
                 F.explode(F.sequence(F.lit(0), n_shards - 1)).alias("shard"),
                 (damping * F.col("score") / F.col("degree")).alias("score"),
             )
-            flows = shards.join(shares, [*NODE, "shard"]).select("trusted", F.explode("targets").alias("host"), "score")
+            # Without the hint, small scores would be broadcast anew in every iteration and pile up in memory.
+            met = shards.join(shares.hint("merge"), SHARD)
+            flows = met.select("trusted", F.explode("targets").alias("host"), "score")
             received = flows.unionByName(nodes, allowMissingColumns=True).groupBy(NODE)
             scores = received.agg(F.sum("score").alias("score"), F.sum("degree").alias("degree"))
             if remaining % ITERATIONS_PER_CHECKPOINT == 0:
