@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.urls import advert_url
@@ -45,6 +45,11 @@ def refresh_priority(due: DataFrame, k: int = 0) -> DataFrame:
     order = ["score", "ads_id"]
     if length <= SHORT_LIST:
         scored = scored.orderBy(order).limit(length)
+    else:
+        # There is one score per hour of age. Their counts tell which adverts cannot make the list and need no sorting.
+        n_ahead = F.sum("count").over(Window.orderBy("score")) - F.col("count")
+        within = scored.groupBy("score").count().withColumn("n_ahead", n_ahead).where(F.col("n_ahead") < length)
+        scored = scored.where(F.coalesce(F.col("score") <= within.agg(F.max("score")).scalar(), F.lit(True)))
     ranked = number_rows(scored, "priority", order).where(F.col("priority") <= length)
     return ranked.select("ads_id", "url", "score", F.col("priority").cast("int"))
 

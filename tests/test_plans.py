@@ -4,9 +4,14 @@ import re
 
 import pytest
 
+from forecourt.operators.cards import derived_tables
 from forecourt.operators.frames import join_lookup
+from forecourt.operators.pages import latest_pages
+from forecourt.operators.site_a import OVERVIEW
 from forecourt.queries import cards, history, market, pages, registry, site_b
+from forecourt.schemas import CHECKED_CARD
 from forecourt.session import session_settings
+from forecourt.sources.tables import input_path, read_input
 
 ROW_BY_ROW = [
     *(cards.card_tokenized, cards.card_info, cards.card_options, cards.card_gallery, cards.card_price_history),
@@ -61,6 +66,24 @@ def test_unused_columns_are_not_read(plan_of, query, unread):
     assert read and not read & unread
 
 
+@pytest.mark.parametrize("name", ["card_options", "card_info", "card_gallery", "card_price_history"])
+def test_stored_cards_are_not_validated_again(plan_of, name):
+    def derive(spark, folder):
+        return derived_tables(spark.read.schema(CHECKED_CARD).parquet(input_path(folder, "cards")))[name]
+
+    plan = plan_of(derive)
+    assert "description" not in plan and re.search("PushedFilters: .*EqualTo.is_valid,true", plan)
+
+
+def test_html_that_will_not_be_parsed_is_dropped_before_any_shuffle(plan_of):
+    def newest(spark, folder):
+        stored_pages = read_input(spark, folder, "advert_pages")
+        return latest_pages(stored_pages, stored_pages, OVERVIEW)
+
+    plan = plan_of(newest)
+    assert plan.index("listing-overview") < plan.index("hashpartitioning")
+
+
 def test_filters_reach_the_parquet_reader(plan_of):
     assert re.search("PushedFilters: .*LessThanOrEqual.change_status_date", plan_of(registry.due_ads))
     assert re.search("PushedFilters: .*EqualTo.status_code,200", plan_of(pages.extract_listing_links))

@@ -258,7 +258,9 @@ def test_a_retired_advert_returns_under_a_new_id(spark, tmp_path):
     assert [row.ads_id for row in discover_ads(results, registry, Run(3, NOW)).collect()] == [2]
 
 
-def test_the_most_urgent_adverts_are_new_ones_and_then_the_stalest(spark, tmp_path):
+@pytest.mark.parametrize("short_list", [0, 1_000])
+def test_the_most_urgent_adverts_are_new_ones_and_then_the_stalest(spark, tmp_path, monkeypatch, short_list):
+    monkeypatch.setattr("forecourt.operators.refresh.SHORT_LIST", short_list)
     ages = {2: ago(hours=24, minutes=59), 3: ago(hours=25), 4: ago(hours=99)}
     ads = [advert(9), *(advert(ads_id, ad_status=2, change_status_date=seen) for ads_id, seen in ages.items())]
     folder = write_tables(tmp_path, ads=ads)
