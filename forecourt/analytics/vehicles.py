@@ -1,14 +1,14 @@
 """Follow physical cars across the adverts that show them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.analytics.listings import first_observed, last_observed, observations
 from forecourt.functions.card_fields import usable_vin, vin
-from forecourt.functions.utc import HOUR, SECOND, time_slot, whole_periods
+from forecourt.functions.utc import SECOND, whole_periods
 from forecourt.operators.frames import join_lookup
 from forecourt.operators.graphs import connected_components
-from forecourt.operators.ordering import with_previous
+from forecourt.operators.ordering import split_crowded, with_previous
 from forecourt.session import stored
 
 # A smaller fall in mileage is taken for a typing error or an estimate.
@@ -29,9 +29,12 @@ def relisted_vehicles(cards: DataFrame) -> DataFrame:
         .dropna(subset=["VIN"])
     )
     now, before = F.col("first"), F.col("previous.last")
-    chained = with_previous(
-        adverts, ["VIN"], ["first.scrap_date", "url"], time_slot(now["scrap_date"], HOUR), ["url", "last"]
-    )
+    order = ["first.scrap_date", "url"]
+
+    def chain(rows: DataFrame, block: Column | None) -> DataFrame:
+        return with_previous(rows, ["VIN"], order, block, ["url", "last"])
+
+    chained = split_crowded(stored(adverts, "adverts"), "VIN", order, chain)
     miles_change = now["miles"] - before["miles"]
     same_dealer = (now["location"] == before["location"]) & (now["location"] != "")
     return chained.where(F.col("previous").isNotNull()).select(

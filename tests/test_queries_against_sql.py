@@ -9,7 +9,13 @@ from forecourt import queries
 from forecourt.operators import ordering
 from tests.support import assert_same_rows, checked_records, run_sql
 
-ORDERED_BY_KEY = ("price_versions", "price_at_delisting", "status_transitions", "stream_price_alerts")
+ORDERED_BY_KEY = (
+    "price_versions",
+    "price_at_delisting",
+    "relisted_vehicles",
+    "status_transitions",
+    "stream_price_alerts",
+)
 
 
 def stated_queries():
