@@ -88,15 +88,16 @@ class ItemIndex:
         self._starts = {size: np.concatenate(starts[size]) for size in starts}
         self._indexes = {size: HammingIndex(np.concatenate(fingerprints[size]), matching.radius) for size in starts}
 
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
+    def _candidates(self, words: Words) -> Iterator[list[int]]:
         """A text, an item, and the word at which that item would begin, for all pairs of close windows."""
         for size, first, run in window_fingerprints(words, self._indexes):
             windows, entries = self._indexes[size].search(run)
             windows, item_windows = first + windows, self._starts[size][entries]
             texts, items = np.searchsorted(words.bounds, windows, "right") - 1, self._owners[item_windows]
             begins = windows - (item_windows - self._words.bounds[items])
-            inside = windows + size <= words.bounds[texts + 1]
-            yield from set(zip(texts[inside].tolist(), items[inside].tolist(), begins[inside].tolist()))
+            inside = np.flatnonzero(windows + size <= words.bounds[texts + 1])
+            ordered = np.stack([texts, items, begins])[:, inside[np.lexsort([begins[inside], items[inside]])]]
+            yield from ordered[:, np.diff(ordered, prepend=-1).any(axis=0)].T.tolist()
 
     def _shingles(self, words: Words, first: int, end: int) -> list[bytes]:
         starts = np.arange(first, end - self._matching.shingle_words + 1)
@@ -123,6 +124,9 @@ class ItemIndex:
         """For each text, its most similar passage for every item that it leaks; the earliest in a tie."""
         words, best = _bare_words(texts), {}
         for text, item, begin in self._candidates(words):
+            # Nothing beats an earlier exact quotation. This spares a text that repeats one item again and again.
+            if best.get((text, item), (0, 0))[:2] <= (-1, begin - words.bounds[text]):
+                continue
             for similarity, first_word, n_words in self._passages(words, text, item, begin):
                 if similarity >= self._matching.min_similarity:
                     rank = (-similarity, first_word, n_words)
