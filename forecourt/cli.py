@@ -13,7 +13,7 @@ from forecourt.functions.utc import as_utc
 from forecourt.plans import lake_jobs, lake_upkeep, listings_job, registry_jobs, site_b_job
 from forecourt.plans.status import live_status
 from forecourt.queries.catalog import catalog
-from forecourt.session import build_session
+from forecourt.session import build_session, scratch_folder, storage_scope
 from forecourt.settings import Settings, load_settings
 from forecourt.sources.card_files import pack_card_files, read_cards
 from forecourt.sources.lake import Lake, preview_tables
@@ -125,7 +125,10 @@ class Commands:
 
     def status(self, lake: str, now: datetime) -> None:
         """Print how much work is waiting in the registry, and the market as a lake shows it."""
-        live_status(self._registry(), self._lake(lake), now, self.settings.refresh_hours).show(vertical=True)
+        registry = Registry(self.spark, self.settings.folder("registry"))
+        if not registry.version:
+            registry = Registry(self.spark, scratch_folder(self.spark, "registry"), self.settings.data_dir)
+        live_status(registry, self._lake(lake), now, self.settings.refresh_hours).show(vertical=True)
 
     def upsert_listings(self) -> None:
         """Merge the landed cards into the table of each advert's latest listing."""
@@ -210,4 +213,6 @@ def main(arguments: Sequence[str] | None = None, start: Callable[..., SparkSessi
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
-    action(Commands(start(f"forecourt {action.__name__}", settings.spark), settings), **options)
+    spark = start(f"forecourt {action.__name__}", settings.spark)
+    with storage_scope(spark):
+        action(Commands(spark, settings), **options)

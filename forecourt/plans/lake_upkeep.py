@@ -86,6 +86,8 @@ def recover_cards(source: CardSource, lake: Lake, load_time: datetime) -> DataFr
     Returns each such record as a checked card, which is still `corrupt` if nothing could be made of it.
     Source files and all other rows stay as they are, and without a recovered card the lake is not touched.
     """
+    if lake.file_format == "csv":
+        raise ValueError("A CSV lake cannot tell a corrupt row from one of empty texts.")
     delivery = ["input_file_name", "landed_at"]
     blank_rows = lake.read_stored("card_direct").where(~F.col("is_valid") & _is_blank(schemas.CARD.names))
     records = _read_again(source, blank_rows.select(delivery).toDF(*DELIVERY).distinct())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.analytics.listings import latest_listings
 from forecourt.analytics.medians import price_counts, summarise_prices
 from forecourt.operators.refresh import REFRESH_HOURS, due_ads
+from forecourt.schemas import CHECKED_CARD
 from forecourt.sources.lake import Lake
 from forecourt.sources.registry import Registry
 
@@ -15,7 +16,8 @@ from forecourt.sources.registry import Registry
 def live_status(registry: Registry, lake: Lake, now: datetime, refresh_hours: int = REFRESH_HOURS) -> DataFrame:
     """The numbers of adverts, visits, due adverts, raw cards and listings, and the listings' mean and median price."""
     registry.refresh()
-    ads, cards = registry.read("ads"), lake.read_stored("card_direct")
+    ads, no_cards = registry.read("ads"), lake.spark.read.schema(CHECKED_CARD).parquet()
+    cards = lake.read_stored("card_direct") if lake.has_table("card_direct") else no_cards
     counted = {
         "n_ads": ads,
         "n_archived": registry.read("ads_archive"),

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,9 @@ from forecourt.sources import filesystem
 
 T = TypeVar("T")
 
+# The folders that `stored` has made inside the innermost `storage_scope` of this thread.
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -85,9 +89,23 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """Like `checkpointed`, but as Parquet, so that later steps prune columns and plan with the true size."""
     path = scratch_folder(df.sparkSession, label)
     df.write.parquet(path)
+    _scoped_folders.get([]).append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def storage_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of a `with` block, remove the folders that `stored` made in it. No result may outlive the block."""
+    made = []
+    outer = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in made:
+            filesystem.remove_own_folder(spark, folder)
+
+
 @contextmanager
 def cached(df: DataFrame, wanted: bool = True) -> Iterator[None]:
     """Cache `df` for the length of a `with` block. Whatever an executor takes with it is computed again."""

@@ -10,9 +10,9 @@ from forecourt import schemas
 from forecourt.functions.json_values import ANY, as_type, has_type, parse_object
 from forecourt.functions.text import first_word, replace_text
 from forecourt.functions.urls import ARCHIVE_FOLDER, BAD_DATA_FOLDER, LANDING_FOLDER
-from forecourt.operators.frames import built_once, spread, union_all, with_column_once
+from forecourt.operators.frames import built_once, spread, touched_by, union_all, with_column_once
 from forecourt.operators.ordering import number_rows
-from forecourt.session import stored
+from forecourt.session import storage_scope, stored
 from forecourt.sources import filesystem, small_files
 from forecourt.sources.tables import input_path, read_table_stream
 
@@ -113,7 +113,11 @@ class CardFolder:
         """`list_files` as of now, without the `known` deliveries."""
         if not filesystem.exists(spark, self.path):
             raise FileNotFoundError(f"There is no landing folder at {self.path}.")
-        return stored(_other_than(self.list_files(spark), known), "card-file-names")
+        files = stored(self.list_files(spark), "card-file-names")
+        if known is None:
+            return files
+        relevant = touched_by(known, F.xxhash64(*DELIVERY), files.select(F.xxhash64(*DELIVERY)))
+        return stored(_other_than(files, relevant), "new-card-file-names")
 
     def read(self, spark: SparkSession, known: DataFrame | None = None) -> DataFrame:
         """The `file_path`, `landed_at` and unparsed `content` of each record of the `waiting_files`, empty ones too."""
@@ -159,11 +163,12 @@ def pack_card_files(spark: SparkSession, folder: CardFolder, packed: PackedFiles
     With `pack_size`, each Parquet file holds all records of at most that many card files.
     """
     is_new = not filesystem.exists(spark, packed.path)
-    files = folder.waiting_files(spark, None if is_new else packed.table(spark))
-    if not is_new and files.isEmpty():
-        return
-    if pack_size:
-        files = number_rows(files, "pack", start=0).withColumn("pack", F.floor(F.col("pack") / pack_size))
-    records = small_files.read_files(files, folder.base, folder.json_lines)
-    writer = records.repartition("pack").write.partitionBy("pack") if pack_size else records.write
-    writer.mode("append").parquet(packed.path)
+    with storage_scope(spark):
+        files = folder.waiting_files(spark, None if is_new else packed.table(spark))
+        if not is_new and files.isEmpty():
+            return
+        if pack_size:
+            files = number_rows(files, "pack", start=0).withColumn("pack", F.floor(F.col("pack") / pack_size))
+        records = small_files.read_files(files, folder.base, folder.json_lines)
+        writer = records.repartition("pack").write.partitionBy("pack") if pack_size else records.write
+        writer.mode("append").parquet(packed.path)

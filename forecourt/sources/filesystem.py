@@ -49,6 +49,12 @@ def last_numbered(spark: SparkSession, folder: str, known: int = 0) -> int:
     return known
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that the caller itself has made under a fresh name."""
+    filesystem, location = _locate(spark, path)
+    filesystem.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, location = _locate(spark, path)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.operators.cards import batch_counts, card_tokenized, tokenize
 from forecourt.operators.frames import spread
 from forecourt.plans.lake_jobs import load_lake
+from forecourt.session import storage_scope
 from forecourt.sources.card_files import CardFolder, CardSource, PackedFiles, pack_card_files, parse_card_files
 from forecourt.sources.dispositions import KEEP, archive_files, check_actions, file_dispositions
 from forecourt.sources.lake import Lake, preview_tables
@@ -81,7 +82,8 @@ def write_micro_batch(files: DataFrame, batch_id: int, stream_id: str, settings:
     """
     lake = settings.lake.batch(stream_id, batch_id)
     if not lake.is_written("batch_counts"):
-        _store(files, batch_id, stream_id, settings)
+        with storage_scope(lake.spark):
+            _store(files, batch_id, stream_id, settings)
     if settings.source.base and not settings.keeps_files:
         archive_files(lake.read("file_dispositions"), settings.source.base)
 

@@ -78,6 +78,8 @@ def test_an_advert_travels_from_a_search_page_to_the_warehouse(spark, tmp_path,
 
 
 def test_jobs_and_reports_that_start_from_the_input_tables(spark, tmp_path, run, capsys):
+    run("status")
+    assert re.search(r"n_cards +\| 0 ", capsys.readouterr().out) and not (tmp_path / "registry").exists()
     run("rebuild-lake", more='file_format = "orc"')
     assert Lake(spark, f"{tmp_path}/rebuilt_data", "orc").read("card_gallery").count() == 2
     run("site-b-etl", "--now", "2023-06-01")
