@@ -9,17 +9,23 @@ has rate zero. Draws depend only on a row's `doc_id`, token count and cell, so r
 and a retried task draws the same sample. An empty table gives an empty sample.
 """
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.corpus import MAX_BROADCAST_ROWS, group_key, join_per_group, unused_name
+from forecourt.llm.corpus import group_key, join_per_group, unused_name
 from forecourt.llm.topics import text_profile
 from forecourt.operators.frames import join_lookup, with_column_once
 from forecourt.session import checkpointed, stored
 
+log = logging.getLogger(__name__)
+
+# More cells than this are fitted by joins across the cluster. The rates are the same either way.
+MAX_CELLS_IN_ONE_TASK = 100_000
+
 
 @dataclass(frozen=True)
 class Target:
@@ -61,50 +67,52 @@ BALANCED = Recipe(
 )
 
 
-def _wanted_tokens(cells: DataFrame, value: str, target: Target, budget: float) -> DataFrame:
-    """Each value of one dimension by its `key`, with the tokens that are `wanted` of it."""
+def _with_margin(cells: DataFrame, value: str, amount: Column, are_few: bool) -> DataFrame:
+    """Set `margin` to the sum of an amount over all cells that share a dimension's value."""
+    if are_few:
+        # One task goes through a whole sweep sooner than Spark can plan a single join.
+        return cells.coalesce(1).withColumn("margin", F.sum(amount).over(Window.partitionBy(value)))
+    keyed = cells.drop("margin").withColumn("key", group_key(F.col(value)))
+    return join_lookup(keyed, keyed.groupBy("key").agg(F.sum(amount).alias("margin")), ["key"]).drop("key")
+
+
+def _wanted_tokens(cells: DataFrame, value: str, target: Target, budget: float) -> Column:
+    """The tokens that are wanted of a dimension's value, given as `margin` those that it has."""
     shares = target.shares or {}
     listed = F.create_map(*(F.lit(part) for name, share in shares.items() for part in (name, float(share))))
     fixed = F.try_element_at(listed.cast("map<string, double>"), F.col(value))
-    flexible = F.when(fixed.isNull(), F.pow("tokens", target.exponent))
-    margins = cells.groupBy(value).agg(F.sum("tokens").alias("tokens"))
+    flexible = F.when(fixed.isNull(), F.pow("margin", target.exponent))
+    margins = cells.groupBy(value).agg(F.sum("tokens").alias("margin"))
     fixed_total, flexible_total = (total or 0.0 for total in margins.agg(F.sum(fixed), F.sum(flexible)).first())
     rest = max(1 - fixed_total, 0.0) if flexible_total else 0.0
     share = F.coalesce(fixed, rest * F.try_divide(flexible, F.lit(flexible_total)))
-    scale = budget / (fixed_total + rest) if fixed_total + rest else 0.0
-    return margins.select(group_key(F.col(value)).alias("key"), (share * scale).alias("wanted"))
+    return share * (budget / (fixed_total + rest) if fixed_total + rest else 0.0)
 
 
 def _rake(cells: DataFrame, targets: Mapping[str, Target], recipe: Recipe) -> DataFrame:
     """Give a `rate` to stored cells that have `tokens` and one column per target."""
     n_cells, total = cells.agg(F.count("*"), F.sum("tokens")).first()
-    budget = recipe.token_share * (total or 0)
+    budget, are_few = recipe.token_share * (total or 0), n_cells <= MAX_CELLS_IN_ONE_TASK
     rate = F.least("weight", F.lit(float(recipe.max_epochs)))
 
-    def with_margins(df: DataFrame, value: str, margins: DataFrame) -> DataFrame:
-        # A dimension has no more values than there are cells.
-        keyed = df.withColumn("key", group_key(F.col(value)))
-        if n_cells <= MAX_BROADCAST_ROWS:
-            return keyed.join(F.broadcast(margins), "key").drop("key")
-        return join_lookup(keyed, margins, ["key"]).drop("key")
-
     fitted = cells.withColumn("weight", F.lit(float(recipe.token_share)))
     for value, target in targets.items():
-        fitted = with_margins(fitted, value, _wanted_tokens(cells, value, target, budget))
-        fitted = fitted.withColumnRenamed("wanted", f"wanted_{value}")
+        fitted = _with_margin(fitted, value, F.col("tokens"), are_few)
+        fitted = fitted.withColumn(f"wanted_{value}", _wanted_tokens(cells, value, target, budget))
     fitted = checkpointed(fitted)
 
     for _ in range(recipe.max_sweeps):
         fitted = fitted.withColumn("before", rate)
         for value in targets:
-            margins = fitted.groupBy(group_key(F.col(value)).alias("key"))
-            fitted = with_margins(fitted, value, margins.agg(F.sum(rate * F.col("tokens")).alias("drawn")))
-            factor = F.coalesce(F.try_divide(f"wanted_{value}", "drawn"), F.lit(0.0))
-            fitted = fitted.withColumn("weight", F.col("weight") * factor).drop("drawn")
+            factor = F.coalesce(F.try_divide(f"wanted_{value}", "margin"), F.lit(0.0))
+            fitted = _with_margin(fitted, value, rate * F.col("tokens"), are_few)
+            fitted = fitted.withColumn("weight", F.col("weight") * factor)
         fitted = checkpointed(fitted)
         moved = fitted.agg(F.sum(F.abs(rate - F.col("before")) * F.col("tokens"))).first()[0] or 0.0
         if moved <= recipe.tolerance * budget:
             break
+    else:
+        log.warning("The rates had not settled after %d sweeps, so targets may be missed.", recipe.max_sweeps)
     return fitted.withColumn("rate", rate)
 
 

@@ -36,10 +36,10 @@ def token_shares(drawn, column: str, weight: str) -> dict:
     return (tokens / tokens.sum()).to_dict()
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [1_000, 0])
-def test_rates_equal_a_dense_fit_and_the_sample_follows_them(counted, monkeypatch, max_broadcast_rows):
-    for module in (mixing, corpus):
-        monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+@pytest.mark.parametrize("few_cells", [1_000, 0])
+def test_rates_equal_a_dense_fit_and_the_sample_follows_them(counted, monkeypatch, few_cells):
+    monkeypatch.setattr(mixing, "MAX_CELLS_IN_ONE_TASK", few_cells)
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", few_cells)
     drawn = with_draws(counted, RECIPE).toPandas()
     rates, budget = np.ones(len(drawn)), 0.1 * drawn.n_tokens.sum()
     for _ in range(30):
