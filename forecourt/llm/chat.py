@@ -42,7 +42,7 @@ def _flatten_parts(messages: DataFrame, placeholders: PartVisitor, costs: PartVi
 
     def reference(part: Column) -> Column:
         earlier = F.slice(F.col("parts.shown"), 1, part["place"])
-        start = _total(F.transform(earlier, lambda shown: F.length(shown) + len(PART_BREAK)))
+        start = _total(F.transform(earlier, lambda shown: F.octet_length(shown) + len(PART_BREAK)))
         return F.struct(start.alias("start"), *(part[name].alias(name) for name in ("type", "uri", "n_tokens")))
 
     flattened = messages.select(
@@ -72,7 +72,7 @@ def format_conversations(
 
     A sample has its `formatted` text, the `loss_spans` (`start`, `length`) over what the `loss_roles` say, its
     `attachments` (`start`, `type`, `uri`, `n_tokens`) in the order of their placeholders, and `expanded_tokens`.
-    Positions count code points from 0.
+    Positions and lengths count UTF-8 bytes, from 0.
 
     A sample is one row, so it has to fit in a task's memory. Where a conversation may not, `turns_per_sample`
     cuts it by turn number into numbered samples, which different tasks build.
@@ -83,13 +83,13 @@ def format_conversations(
     header = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
     shown = F.concat(header, "content", F.lit(TURN_END))
     in_order = Window.partitionBy("conv_id", "sample").orderBy("turn", "role", "content", "attachments")
-    offset = F.coalesce(F.sum(F.length(shown)).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    placed = turns.withColumn("start", offset + F.length(header))
+    offset = F.zeroifnull(F.sum(F.octet_length(shown)).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    placed = turns.withColumn("start", offset + F.octet_length(header))
 
     def in_turn_order(value: Column) -> Column:
         return F.sort_array(F.collect_list(F.struct("start", value.alias("value"))))["value"]
 
-    loss_span = F.when(F.col("role").isin(*loss_roles), F.struct("start", F.length("content").alias("length")))
+    loss_span = F.when(F.col("role").isin(*loss_roles), F.struct("start", F.octet_length("content").alias("length")))
     attachments = F.transform("attachments", lambda part: part.withField("start", F.col("start") + part["start"]))
     return placed.groupBy("conv_id", "sample").agg(
         F.array_join(in_turn_order(shown), "").alias("formatted"),
@@ -110,8 +110,13 @@ def parse_turns(formatted: Column) -> Column:
 
 def loss_text(formatted: Column, loss_spans: Column) -> Column:
     """All text of a sample that lies under its loss mask, unescaped and joined with nothing between."""
-    texts = F.transform(loss_spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["length"])))
-    return F.array_join(texts, "")
+
+    def masked(content: Column) -> Column:
+        texts = F.transform(loss_spans, lambda span: F.substr(content, span["start"] + 1, span["length"]))
+        return F.array_join(F.transform(texts.cast("array<string>"), unescape), "")
+
+    # The text becomes bytes once, after which a span costs only its own length.
+    return F.transform(F.array(formatted.cast("binary")), masked)[0]
 
 
 def digest_samples(samples: DataFrame) -> DataFrame:

@@ -111,7 +111,7 @@ class Words:
 
     def phrases(self, first: np.ndarray, end: np.ndarray) -> Iterator[bytes]:
         """The words from each `first` up to its `end`, joined by spaces."""
-        return map(self.data.__getitem__, map(slice, self.starts[first].tolist(), (self.starts[end] - 1).tolist()))
+        return map(self.data.__getitem__, map(slice, self.starts[first].data, (self.starts[end] - 1).data))
 
 
 def split_words(texts: pa.Array, table: bytes = separating(WHITE_SPACE)) -> Words:

@@ -38,9 +38,10 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
         "<|im_start|>user\n<|im_end|>\n"
     )
     expected = [("image", "a.png", 3), ("audio", "b.wav", 38), ("document", "c.pdf", 512), ("image", None, 1)]
-    starts = [found.start() for found in re.finditer(r"<\|(image|audio|document)", sample.formatted)]
+    content = sample.formatted.encode()
+    starts = [found.start() for found in re.finditer(rb"<\|(image|audio|document)", content)]
     assert [(found.start, found[1:]) for found in sample.attachments] == list(zip(starts, expected, strict=True))
-    assert [sample.formatted[start:][:length] for start, length in sample.loss_spans] == ["<|document|>\n\n<|image|>"]
+    assert [content[start:][:length] for start, length in sample.loss_spans] == [b"<|document|>\n\n<|image|>"]
     assert sample.expanded_tokens == 3 * 5 + (2 + 1 + 5) + (3 + 38 + 512 + 1)
 
 
@@ -76,5 +77,11 @@ def test_a_long_conversation_can_be_cut_into_samples_that_lose_no_turn(spark):
     assert "".join(sample.formatted for sample in samples) == formatted(spark, rows).first().formatted
 
 
+def test_a_conversation_of_very_many_turns_reads_back_whole(spark):
+    text = "é" * 200
+    [digest] = digest_samples(formatted(spark, [(1, turn, "assistant", text) for turn in range(50_000)])).collect()
+    assert (digest.n_turns, digest.loss_sha256) == (50_000, hashlib.sha256(50_000 * text.encode()).hexdigest())
+
+
 def test_an_empty_table_gives_no_samples(spark):
     assert digest_samples(formatted(spark, [])).collect() == []
