@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
     time.tzset()
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.sql.ui.retainedExecutions": "20",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
