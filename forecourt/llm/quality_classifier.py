@@ -91,8 +91,11 @@ def _training_pieces(texts: DataFrame, max_pieces: int) -> list[bytes]:
     starts = F.sequence(F.lit(1), F.length(content), F.lit(PIECE_BYTES))
     pieces = F.explode(F.transform(starts, lambda start: F.substring(content, start, PIECE_BYTES))).alias("piece")
     filled = texts.select(F.col("text").cast("binary").alias("content")).where(F.length(content) > 0)
-    chosen = filled.select(pieces).withColumn("draw", F.xxhash64("piece")).orderBy("draw").limit(max_pieces)
-    return [bytes(row.piece) for row in chosen.collect()]
+    # Without this cut, every task would send its own `max_pieces` best.
+    n_pieces = filled.agg(F.sum(F.size(starts))).first()[0] or 1
+    draw = F.shiftrightunsigned(F.xxhash64("piece"), 11) / float(1 << 53)
+    chosen = filled.select(pieces).withColumn("draw", draw).where(F.col("draw") < max_pieces / n_pieces)
+    return [bytes(row.piece) for row in chosen.orderBy("draw").limit(max_pieces).collect()]
 
 
 def _train_dictionary(pieces: list[bytes], size: int) -> bytes:
