@@ -52,13 +52,13 @@ def extract_page_state(cards: DataFrame) -> DataFrame:
 
     def tagged(name: str) -> Column:
         """The list as the first member of an object, followed by the members of the tag."""
-        listed = F.from_json("advert_json", texts(name))[name]
-        return F.concat(F.lit(f'{{"{name}":'), listed, F.lit(","), F.substr(tag, F.lit(2)))
+        return F.concat(F.lit(f'{{"{name}":'), f"{name}_json", F.lit(","), F.substr(tag, F.lit(2)))
 
     as_text = with_column_once(_usable_states(cards), "state", F.from_json("page_state", _state_schema(advert=TEXT)))
     adverts = as_text.withColumn("advert_json", F.col(f"state.{ADVERTS}.advert"))
     lists = {f"{name}_json": tagged(name) for name in LISTS}
-    return adverts.withColumns(lists).drop("page_state", "state", "similar", "properties")
+    untagged = adverts.select("*", F.json_tuple("advert_json", *LISTS).alias(*lists))
+    return untagged.withColumns(lists).drop("page_state", "state", "similar", "properties")
 
 
 def advert_properties(cards: DataFrame) -> DataFrame:

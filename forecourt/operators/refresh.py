@@ -45,7 +45,7 @@ def refresh_priority(due: DataFrame, k: int = 0) -> DataFrame:
     order = ["score", "ads_id"]
     if length <= SHORT_LIST:
         scored = scored.orderBy(order).limit(length)
-    else:
+    elif scored.count() > length:
         # There is one score per hour of age. Their counts tell which adverts cannot make the list and need no sorting.
         n_ahead = F.sum("count").over(Window.orderBy("score")) - F.col("count")
         within = scored.groupBy("score").count().withColumn("n_ahead", n_ahead).where(F.col("n_ahead") < length)
