@@ -30,6 +30,7 @@ ENDORSED_HOST = (
     r"""(?i)<a(?=\s)(?![^<>]*\srel\s*=\s*["']?[^"'<>=]*\b(?:nofollow|sponsored|ugc)\b)"""
     r"""[^<>]*?\shref\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 )
+AROUND_NAME = r"(?s)^.*@|\.?(?::\d*)?\z"
 DOMAIN_NAME = r"^(?=.{1,253}\z)[^:@]*\.[^\d.:@][^.:@]*\z"
 
 
@@ -64,6 +65,11 @@ def url_host(url: Column) -> Column:
     return _lower_case(F.coalesce(F.regexp_extract(url, URL_PARTS, 1), F.lit("")))
 
 
+def bare_host(host: Column) -> Column:
+    """A host as the link graph knows it: in lower case, without a user, a port or a last dot."""
+    return F.regexp_replace(_lower_case(host), AROUND_NAME, "")
+
+
 def url_path(url: Column) -> Column:
     """What follows the host, up to a `?` or `#`."""
     return F.coalesce(F.regexp_extract(url, URL_PARTS, 2), F.lit(""))
@@ -83,13 +89,14 @@ def _longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """An edge (`src`, `dst`) from each page's host to every host that it links to.
+    """An edge (`src`, `dst`) from each page's `bare_host` to every one that it links to.
 
     Links in comments and scripts, and those marked `nofollow`, `sponsored` or `ugc`, are no endorsement.
     """
     targets = F.regexp_extract_all(F.regexp_replace("html", NOT_MARKUP, ""), F.lit(ENDORSED_HOST), 1)
-    links = pages.select(url_host(F.col("url")).alias("src"), F.explode(F.array_distinct(targets)).alias("dst"))
-    return links.where(F.col("src") != "").withColumn("dst", _lower_case(F.col("dst")))
+    src = bare_host(url_host(F.col("url")))
+    links = pages.where(src != "").select(src.alias("src"), F.array_distinct(targets).alias("dst"))
+    return links.withColumn("dst", F.explode(F.array_remove(F.transform("dst", bare_host), "")))
 
 
 def family_links(hosts: DataFrame) -> DataFrame:
@@ -134,18 +141,22 @@ def judge_pages(
     """Each row's `page_id`, `host` and `path`, the `rule` that fits, its `verdict`, and its host's two scores.
 
     `rules` become part of the plan, so they suit a few hundred exceptions. Lists of hosts, of any length, go into
-    `seeds` (`host`, `trusted`), and add to the `named_seeds`.
+    `seeds` (`host`, `trusted`), and add to the `named_seeds`. The graph includes hosts that are only linked to,
+    since the worst ones are seldom crawled. Rules see a host as it is written, and the graph sees its `bare_host`.
     """
     url = F.col("url")
     located = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))
-    hosts = stored(located.select("host").distinct(), "page-hosts")
+    host = bare_host(F.col("host")).alias("host")
+    links = stored(host_links(pages).distinct(), "page-links")
+    hosts = stored(located.select(host).union(links.select("dst")).distinct(), "known-hosts")
     all_seeds = named_seeds(hosts, rules)
     if seeds is not None:
-        all_seeds = all_seeds.unionByName(seeds.select(_lower_case(F.col("host")).alias("host"), "trusted"))
-    standing = judge_hosts(host_links(pages).unionByName(family_links(hosts)), all_seeds, threshold, iterations)
+        all_seeds = all_seeds.unionByName(seeds.select(host, "trusted").where(F.col("host") != ""))
+    standing = judge_hosts(links.unionByName(family_links(hosts)), all_seeds, threshold, iterations)
 
     rule = _longest_rule(F.col("host"), F.col("path"), rules)
-    return join_lookup(located, standing, ["host"], "left").select(
+    by_node = located.withColumn("node", host), standing.withColumnRenamed("host", "node")
+    return join_lookup(*by_node, ["node"], "left").select(
         *located.columns,
         rule["name"].alias("rule"),
         F.coalesce(rule["verdict"], "verdict", F.lit(ALLOW)).alias("verdict"),

@@ -54,6 +54,26 @@ def test_linking_to_a_blocked_host_blocks_unless_a_trusted_one_vouches(spark):
     assert len(judged) == 8 and sorted(row.page_id for row in judged if row.verdict == "block") == [1, 2, 3, 7]
 
 
+def test_hosts_that_are_only_linked_to_can_be_seeds_and_have_parents(spark):
+    pages = [
+        page(1, "farm.test", "casino.test"),
+        page(2, "fan.test", "www.bad.test"),
+        page(3, "reader.test", "library.test"),
+    ]
+    seeds = rows_frame(spark, [("bad.test", False)], SEEDS)
+    judged = judge_pages(rows_frame(spark, pages, TABLES["pages"]), seeds=seeds).collect()
+    assert sorted((row.page_id, row.verdict) for row in judged) == [(1, "block"), (2, "block"), (3, "allow")]
+
+
+def test_a_port_a_user_or_a_last_dot_does_not_hide_a_host(spark):
+    spellings = ["bad.test:8080", "good.test@bad.test", "bad.test.", "a:b@bad.test.:"]
+    pages = [page(1, "farm.test", "BAD.test:443"), page(2, "bad.test@good.test"), *(page(3, s) for s in spellings)]
+    seeds = rows_frame(spark, [("bad.test.", False)], SEEDS)
+    judged = judge_pages(rows_frame(spark, pages, TABLES["pages"]), seeds=seeds, iterations=1).collect()
+    expected = dict.fromkeys(["farm.test", *spellings], "block") | {"bad.test@good.test": "allow"}
+    assert sorted((row.host, row.verdict) for row in judged) == sorted(expected.items())
+
+
 def test_the_longest_fitting_rule_decides_whatever_the_url_looks_like(spark):
     cases = {
         "https://WWW.Example.COM/en/A?x=/#y": ("www.example.com", "/en/A", "www.example.com/en/", "allow"),
