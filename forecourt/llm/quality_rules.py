@@ -60,6 +60,7 @@ RULES = (
     Rule("capitals", "n_capitals", "word_chars", min_range=0.04),
     Rule("repeated_lines", "n_dup_lines", "n_lines", min_range=0.15),
     Rule("repeated_words", "n_repeat_words", "n_words", min_range=0.06),
+    Rule("echoed_words", "n_echoes", "n_words", min_range=0.1),
 )
 
 

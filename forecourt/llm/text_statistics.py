@@ -15,7 +15,10 @@ REPEAT_WORDS = 5
 # Each code point has exactly one byte that is not a UTF-8 continuation byte.
 FIRST_BYTES = bytes(byte for byte in range(256) if byte >> 6 != 0b10 and byte != SPACE)
 
-STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks")
+STATISTICS = (
+    *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+    *("n_lines", "n_capitals", "n_marks", "n_echoes"),
+)
 
 
 def _line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -28,9 +31,13 @@ def _line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.bincount(owners, minlength=len(texts)), np.bincount(distinct, minlength=len(texts))
 
 
-def _repeated_words(words: Words) -> np.ndarray:
+def _echoed_words(words: Words, ids: np.ndarray) -> np.ndarray:
+    """Per text, the words that equal the word before them."""
+    return words.count_per_text((np.diff(ids, prepend=-1) == 0) & (np.diff(words.owners(), prepend=-1) == 0))
+
+
+def _repeated_words(words: Words, ids: np.ndarray) -> np.ndarray:
     """Per text, the words that lie in a window which the text has more than once."""
-    _, ids = words.vocabulary()
     starts = ranges(words.bounds[:-1], np.maximum(words.counts - REPEAT_WORDS + 1, 0))
     windows = np.column_stack([words.owners()[starts], *(ids[offset:][starts] for offset in range(REPEAT_WORDS))])
     as_keys = pa.Array.from_buffers(pa.binary(4 * (REPEAT_WORDS + 1)), len(starts), [None, pa.py_buffer(windows)])
@@ -43,16 +50,18 @@ def _repeated_words(words: Words) -> np.ndarray:
 
 def _count(texts: pa.Array) -> pa.Array:
     words = split_words(texts)
+    _, ids = words.vocabulary()
     n_lines, n_distinct_lines = _line_counts(texts)
     counts = {
         "n_words": words.counts,
         "word_chars": count_characters(words, FIRST_BYTES),
         "n_symbols": count_characters(words, SYMBOLS),
         "n_dup_lines": n_lines - n_distinct_lines,
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": _repeated_words(words, ids),
         "n_lines": n_lines,
         "n_capitals": count_characters(words, string.ascii_uppercase.encode()),
         "n_marks": count_characters(words, string.punctuation.encode()),
+        "n_echoes": _echoed_words(words, ids),
     }
     return pa.StructArray.from_arrays([counts[name] for name in STATISTICS], STATISTICS)
 
@@ -63,5 +72,6 @@ def text_statistics(text: Column) -> Column:
     `word_chars` counts the code points in words, `n_symbols` those of `SYMBOLS`, `n_capitals` those of A-Z and
     `n_marks` ASCII punctuation. `n_lines` counts lines with a word, and `n_dup_lines` those that equal an earlier
     one. `n_repeat_words` counts the words in any five-word window that occurs twice, its first occurrence included.
+    `n_echoes` counts the words that equal the word before them.
     """
     return map_texts(text, _count, f"struct<{', '.join(f'{name}: long' for name in STATISTICS)}>")

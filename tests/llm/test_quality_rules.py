@@ -3,6 +3,7 @@
 import re
 import string
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -37,6 +38,7 @@ def plain_statistics(row: dict) -> dict:
         "n_lines": len(lines),
         "n_capitals": len(re.findall("[A-Z]", text)),
         "n_marks": sum(character in string.punctuation for character in text),
+        "n_echoes": sum(left == right for left, right in pairwise(words)),
         "base_failed": len(words) < 10 or 100 * len(repeated) > 20 * len(words),
     }
 
@@ -49,7 +51,7 @@ def markup(seed: int) -> str:
 def test_statistics_of_odd_rows_match_brute_force(spark):
     again = "a b c d e"
     boundaries = [prose(9, 1), prose(10, 1), f"{again} {prose(40, 1)} {again}", f"{again} {prose(39, 1)} {again}"]
-    rows = odd_rows() + [document(200 + number, text) for number, text in enumerate(boundaries)]
+    rows = odd_rows() + [document(200 + number, text) for number, text in enumerate(["so", "", "so so", *boundaries])]
     judged = [row.asDict() for row in judge_documents(with_clashes(documents(spark, rows))).collect()]
     assert not any(row["kept"] and row["base_failed"] for row in judged)
     expected = [plain_statistics(row) for row in rows]
@@ -86,6 +88,13 @@ def test_the_same_text_passes_where_it_is_usual_and_small_groups_borrow_wider_li
     assert Counter(kept.collect()) == Counter(row for row in docs.collect() if row.doc_id not in failed)
 
 
+def test_a_text_that_doubles_every_word_fails_though_no_window_repeats(spark):
+    doubled = " ".join(f"{word} {word}" for word in prose(40, 900).split())
+    rows = [document(number, f"so {prose(80, number)} so") for number in range(60)]
+    judged = judge_documents(documents(spark, [*rows, document(900, doubled)])).where("not kept").collect()
+    assert [(row.doc_id, row.n_repeat_words, row.failed_rules) for row in judged] == [(900, 0, ["echoed_words"])]
+
+
 def test_an_empty_table_gives_no_verdicts(spark):
     assert judge_documents(documents(spark, [])).collect() == []
 
