@@ -21,12 +21,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.corpus import unused_name
 from forecourt.llm.texts import WHITE_SPACE, Words, map_texts, plain_text, separating, split_words
 from forecourt.llm.window_index import MAX_WINDOW_WORDS, HammingIndex, window_fingerprints
+from forecourt.operators.frames import join_lookup, union_all
 from forecourt.session import stored
 
 # Tasks get about this much benchmark text at a time. A larger benchmark takes one pass over the documents per block.
@@ -145,6 +146,28 @@ def _find_leaks(texts: pa.Array, block: Broadcast, matching: Matching) -> pa.Arr
     return worker["index"].leaks(texts)
 
 
+def _item_blocks(benchmark: DataFrame, n_blocks: int) -> Iterator[Broadcast]:
+    """The distinct items, dealt into blocks by their hashes. A block is fetched only when it is asked for."""
+    items = benchmark.select(F.col("item_id").cast("long"), plain_text(F.col("text")).alias("text")).distinct()
+    for number in range(n_blocks):
+        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
+        yield benchmark.sparkSession.sparkContext.broadcast({"items": some.toArrow()})
+
+
+def _leaks_from(block: Broadcast, matching: Matching) -> Column:
+    return map_texts(F.col("text"), partial(_find_leaks, block=block, matching=matching), LEAKS)
+
+
+def _leaks_by_digest(docs: DataFrame, digest: Column, blocks: Iterator[Broadcast], matching: Matching) -> DataFrame:
+    """The `leaks` of each distinct text that has any. Each pass stores only its hits, with copies collapsed."""
+    passes = []
+    for block in blocks:
+        searched = docs.select(digest.alias("digest"), _leaks_from(block, matching).alias("leaks"))
+        passes.append(stored(searched.select("digest", F.explode("leaks").alias("leak")).distinct(), "block-leaks"))
+        block.destroy()
+    return stored(union_all(passes).groupBy("digest").agg(F.collect_list("leak").alias("leaks")), "leaks")
+
+
 def with_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -152,23 +175,22 @@ def with_leaks(
     matching: Matching = Matching(),
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Set `column` to the list of items that each document leaks, in order of `item_id`. Nothing is shuffled.
+    """Set `column` to the list of items that each document leaks, in order of `item_id`.
 
     Each entry has the `similarity` of the best passage, and its place as `first_word` (from 0) and `n_words`.
+    A benchmark of one block is searched for where the documents lie, without a shuffle. With more blocks the
+    texts are read once for each, and all hits are joined to them at the end. The result is the same.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), plain_text(F.col("text")).alias("text")).distinct()
-    n_bytes = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_blocks = n_bytes // block_bytes + 1
-    found = unused_name(docs, "leaks")
-    docs = docs.withColumn(found, F.array().cast(LEAKS))
-    for number in range(n_blocks):
-        if number:
-            docs = stored(docs, "searched")
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
-        block = docs.sparkSession.sparkContext.broadcast({"items": some.toArrow()})
-        leaks = map_texts(F.col("text"), partial(_find_leaks, block=block, matching=matching), LEAKS)
-        docs = docs.withColumn(found, F.concat(found, leaks))
-    return docs.withColumn(column, F.sort_array(found)).drop(found)
+    n_blocks = (benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
+    blocks = _item_blocks(benchmark, n_blocks)
+    if n_blocks == 1:
+        return docs.withColumn(column, F.sort_array(F.array_distinct(_leaks_from(next(blocks), matching))))
+
+    key, found = unused_name(docs, "digest"), unused_name(docs, "leaks")
+    digest = F.unhex(F.sha2(plain_text(F.col("text")), 256))
+    hits = _leaks_by_digest(docs, digest, blocks, matching).toDF(key, found)
+    joined = join_lookup(docs.withColumn(key, digest), hits, [key], "left")
+    return joined.withColumn(column, F.sort_array(F.array_distinct(F.coalesce(found, F.array())))).drop(key, found)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
