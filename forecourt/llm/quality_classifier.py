@@ -4,17 +4,20 @@ A null text counts as empty, and an empty one gets the lowest score. Every row i
 repeated rows score alike and no other column matters. With no usable labels every other text scores 0.5.
 """
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.texts import map_texts
 from forecourt.llm.training import MAX_TRAINING_ROWS, calibrate, labelled_texts
+from forecourt.sources import filesystem
 
 MIN_QUALITY = 0.3
 
@@ -85,6 +88,18 @@ class QualityModel:
         """The rows whose text scores at least `min_score`, with all their columns and without a shuffle."""
         return docs.where(self.score(F.col("text")) >= min_score)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the model in a new folder, so that later batches are judged alike. Nothing is overwritten."""
+        filesystem.publish_text(spark, f"{folder}/quality.json", json.dumps(asdict(self), default=bytes.hex))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that `save` put into a folder."""
+        saved = json.loads(filesystem.read_text(spark, f"{folder}/quality.json"))
+        dictionaries = saved.pop("dictionaries")
+        good, bad = (bytes.fromhex(dictionaries[name]) for name in ("good", "bad"))
+        return cls(Dictionaries(good, bad, dictionaries["usual_margin"]), **saved)
+
 
 def _training_pieces(texts: DataFrame, max_pieces: int) -> list[bytes]:
     content = F.col("content")

@@ -4,15 +4,17 @@ A null text counts as empty, and an empty one has all features zero. Every row i
 repeated rows score alike and no other column matters. With no usable labels all texts get one score below 0.5.
 """
 
+import json
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.texts import map_texts, split_words, text_slices
@@ -20,6 +22,7 @@ from forecourt.llm.toxicity_features import INSULTS, Lexicon, plain_spellings, s
 from forecourt.llm.training import MAX_TRAINING_ROWS, calibrate, labelled_texts
 from forecourt.operators.frames import union_all
 from forecourt.session import stored
+from forecourt.sources import filesystem
 
 MAX_TOXICITY = 0.5
 N_FOLDS = 5
@@ -121,6 +124,26 @@ class ToxicityModel:
         scored = self.calibration.transform(_with_raw_score(self.trees, rows))
         return scored.select(F.col("doc").withField(column, F.col("score")).alias("doc")).select("doc.*")
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the model in a new folder, so that later batches are judged alike. Nothing is overwritten.
+
+        The lexicon is written last, so a model that was saved only in part cannot be loaded.
+        """
+        if filesystem.exists(spark, folder):
+            raise FileExistsError(folder)
+        self.trees.save(f"{folder}/trees")
+        self.calibration.save(f"{folder}/calibration")
+        filesystem.publish_text(spark, f"{folder}/lexicon.json", json.dumps(asdict(self.lexicon)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that `save` put into a folder."""
+        return cls(
+            Lexicon(**json.loads(filesystem.read_text(spark, f"{folder}/lexicon.json"))),
+            GBTClassificationModel.load(f"{folder}/trees"),
+            IsotonicRegressionModel.load(f"{folder}/calibration"),
+        )
+
 
 def fit_toxicity_model(
     docs: DataFrame,

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import queries
 from forecourt.llm.corpus import TABLES, read_corpus
-from forecourt.llm.quality_classifier import fit_quality_model
-from forecourt.llm.toxicity import fit_toxicity_model
+from forecourt.llm.quality_classifier import QualityModel, fit_quality_model
+from forecourt.llm.toxicity import ToxicityModel, fit_toxicity_model
 from forecourt.llm.toxicity_features import Lexicon, plain_spellings, text_features
 from forecourt.llm.training import labelled_texts
 from tests.llm.corpora import document, documents, odd_rows, physical_plan, prose, rows_frame, sample_rows, with_clashes
@@ -96,6 +96,19 @@ def test_toxicity_learns_its_lexicon_sees_through_disguises_and_scores_odd_rows(
     assert "Exchange" not in physical_plan(scored, capsys)
 
 
+def test_saved_models_score_as_before_and_are_never_overwritten(spark, lessons, tmp_path):
+    def scores(quality: QualityModel, toxicity: ToxicityModel) -> list:
+        return toxicity.with_scores(lessons[0]).select("toxicity", quality.score(F.col("text"))).collect()
+
+    fitted = {f"{tmp_path}/a": fit_quality_model(*lessons), f"{tmp_path}/b": fit_toxicity_model(*lessons, n_trees=2)}
+    for folder, model in fitted.items():
+        model.save(spark, folder)
+        with pytest.raises(FileExistsError):
+            model.save(spark, folder)
+    loaded = scores(*(type(model).load(spark, folder) for folder, model in fitted.items()))
+    assert loaded == scores(*fitted.values()) and len(set(loaded)) > 2
+
+
 def test_models_without_labels_or_with_one_class_still_score(spark):
     docs, no_labels = documents(spark, odd_rows()), rows_frame(spark, [], TABLES["labels"])
     quality = fit_quality_model(docs.limit(0), no_labels)
