@@ -41,9 +41,9 @@ def bounded_slices(bounds: np.ndarray, limit: int) -> Iterator[slice]:
         first = last
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of texts that hold about `SLICE_BYTES` each."""
-    return bounded_slices(bounds_of(pc.binary_length(texts).to_numpy()), SLICE_BYTES)
+def text_slices(texts: pa.Array, scale: int = 1) -> Iterator[slice]:
+    """Runs of texts that hold about `scale` times `SLICE_BYTES` each."""
+    return bounded_slices(bounds_of(pc.binary_length(texts).to_numpy()), scale * SLICE_BYTES)
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

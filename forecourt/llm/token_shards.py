@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import simple8b
-from forecourt.llm.texts import bounded_slices, bounds_of, plain_text, text_slices
+from forecourt.llm.texts import bounded_slices, bounds_of, plain_text
 from forecourt.llm.tokenizing import TextEncoder
 from forecourt.operators.ordering import Running, with_running
 from forecourt.session import stored
@@ -117,9 +117,9 @@ def write_token_shards(
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, task = open_folder(folder_uri), TaskContext.get()
         runs = (
-            EncodedDocuments(batch["doc_id"][rows], *encoder.encode(batch["text"][rows], end_id))
+            EncodedDocuments(batch["doc_id"][rows], tokens, lengths)
             for batch in batches
-            for rows in text_slices(batch["text"])
+            for rows, tokens, lengths in encoder.encode_slices(batch["text"], end_id)
         )
         for number, first_run in enumerate(runs):
             name = f"shards/{task.partitionId():07d}-{number:05d}.s8b"

@@ -7,6 +7,7 @@ Most words recur, and looking them up is many times faster than encoding them ag
 import json
 import os
 import string
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
 
@@ -16,18 +17,28 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from forecourt.llm.texts import SPACE, as_flags, bounded_slices, bounds_of, cut_text, text_bytes
+from forecourt.llm.texts import SPACE, as_flags, bounded_slices, bounds_of, cut_text, text_bytes, text_slices
 from forecourt.sources import filesystem
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# A worker starts afresh when the words that it remembers, with their ids, take this much memory.
+# A worker forgets its rarer words when those that it remembers, with their ids, take this much memory.
 MEMORY_BYTES = 48 << 20
 
+# Beside its bytes and its ids, a remembered word takes two offsets and a count of uses.
+BYTES_PER_ENTRY = 24
+
+# Each slice of texts costs a pass over all remembered words, so slices are this many times the usual size.
+SLICE_SCALE = 2
+
 # The library's results are large, so it gets this much text at a time.
 BYTES_PER_CALL = 64 << 10
 
+# Each text has a fixed cost in the library, so it gets up to this many new words as one.
+WORDS_PER_RUN = 32
+
 # In UTF-8, the last byte but one of each white-space character beyond ASCII is among these.
 WIDE_SPACE_BYTES = b"\x80\x81\x9a\xa0\xc2"
 
@@ -44,6 +55,12 @@ def _encodes_words_apart(definition: dict) -> bool:
     return by_pattern and not splitter.get("add_prefix_space") and not definition.get("normalizer")
 
 
+def _spells_bytes(model: dict) -> bool:
+    """Whether a model has a token for every byte, and writes each token with one character per byte."""
+    is_marked = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    return "merges" in model and not is_marked and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+
+
 def _among(data: bytes, characters: bytes) -> np.ndarray:
     return np.frombuffer(data.translate(bytes(byte in characters for byte in range(256))), bool)
 
@@ -61,6 +78,14 @@ def _word_ends(data: bytes) -> np.ndarray:
     return ends
 
 
+def _most_used(words: pa.Array, ids: pa.Array, uses: np.ndarray, room: int) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """The commonest words that fit into `room` bytes. Their counts are halved, so that old favourites fade."""
+    sizes = pc.binary_length(words).to_numpy() + 4 * pc.list_value_length(ids).to_numpy() + BYTES_PER_ENTRY
+    order = np.argsort(-uses, kind="stable")
+    kept = order[np.cumsum(sizes[order]) <= room]
+    return words.take(kept), ids.take(kept), uses[kept] // 2
+
+
 class TextEncoder:
     """A tokenizer for use inside tasks. It adds no special tokens of its own, and neither truncates nor pads."""
 
@@ -69,7 +94,7 @@ class TextEncoder:
         definition = filesystem.read_text(spark, tokenizer_file)
         settings = json.loads(definition)
         self._special_as_text = special_as_text
-        self._by_words = _encodes_words_apart(settings)
+        self._by_words = _encodes_words_apart(settings) and _spells_bytes(settings["model"])
         self._added_tokens = [token["content"] for token in settings.get("added_tokens", [])]
         # A worker keeps the value of a broadcast from task to task, and with it the words that it has met.
         self._shared: Broadcast = spark.sparkContext.broadcast({"definition": definition})
@@ -87,6 +112,16 @@ class TextEncoder:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return worker["tokenizer"]
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        worker = self._shared.value
+        if "token_bytes" not in worker:
+            vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
+            lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
+            lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+            worker["token_bytes"] = lengths
+        return worker["token_bytes"]
+
     def _ask_library(self, texts: pa.Array) -> pa.LargeListArray:
         lengths, ids = [], [np.empty(0, np.uint32)]
         for rows in bounded_slices(bounds_of(pc.binary_length(texts).to_numpy()), BYTES_PER_CALL):
@@ -96,22 +131,37 @@ class TextEncoder:
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
         return pa.LargeListArray.from_arrays(bounds_of(lengths), np.concatenate(ids))
 
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of each word. Neighbours that cannot merge are encoded together, and parted by their lengths."""
+        data, bounds = text_bytes(words)
+        if not self._by_words or any(token.encode() in data for token in self._added_tokens):
+            return self._ask_library(words)
+        begins_run = ~_word_ends(data)[bounds]
+        begins_run[::WORDS_PER_RUN] = True
+        ids = self._ask_library(cut_text(data, bounds[begins_run])).values
+        token_bounds = bounds_of(self._token_bytes[ids.to_numpy()])
+        return pa.LargeListArray.from_arrays(np.searchsorted(token_bounds, bounds), ids)
+
     def _look_up(self, words: pa.Array) -> pa.LargeListArray:
         """The ids of distinct words, from memory where possible."""
         worker = self._shared.value
-        known, known_ids = worker.pop("memory", None) or (words[:0], self._ask_library(words[:0]))
+        nothing = words[:0], self._ask_library(words[:0]), np.zeros(0, np.int64)
+        known, known_ids, uses = worker.pop("memory", nothing)
         # Hashing the batch's few words, and probing with the many known ones, is cheaper than the reverse.
-        met = pc.index_in(known, words).fill_null(len(words)).to_numpy()
-        places = np.full(len(words) + 1, -1)
-        places[met] = np.arange(len(known))
-        new = np.flatnonzero(places[:-1] < 0)
+        met = pc.index_in(known, words)
+        places = np.full(len(words), -1)
+        places[met.drop_null().to_numpy()] = np.flatnonzero(as_flags(met.is_valid()))
+        new = np.flatnonzero(places < 0)
         places[new] = len(known) + np.arange(len(new))
         new_words = words.take(new)
         known = pa.concat_arrays([known, new_words])
-        known_ids = pa.concat_arrays([known_ids, self._ask_library(new_words)])
-        if known.nbytes + known_ids.nbytes <= MEMORY_BYTES:
-            worker["memory"] = known, known_ids
-        return known_ids.take(places[:-1])
+        known_ids = pa.concat_arrays([known_ids, self._encode_words(new_words)])
+        uses = np.pad(uses, (0, len(new)))
+        uses[places] += 1
+        memory = known, known_ids, uses
+        is_full = sum(part.nbytes for part in memory) > MEMORY_BYTES
+        worker["memory"] = _most_used(*memory, MEMORY_BYTES // 3) if is_full else memory
+        return known_ids.take(places)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts in a row, each text's followed by `end_id`, and how many each text has."""
@@ -130,3 +180,8 @@ class TextEncoder:
         encoded = self._look_up(words.dictionary).take(words.indices)
         id_bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
         return np.insert(encoded.values.to_numpy(), id_bounds[1:], end_id), np.diff(id_bounds) + 1
+
+    def encode_slices(self, texts: pa.Array, end_id: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """`encode` a batch of any size in bounded memory: each slice of its rows, with their ids and lengths."""
+        for rows in text_slices(texts, SLICE_SCALE):
+            yield rows, *self.encode(texts[rows], end_id)

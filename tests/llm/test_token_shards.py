@@ -52,6 +52,30 @@ def test_forgetting_words_changes_no_id(encoder, library, monkeypatch):
         assert ids_by_text(encoder, [text]) == [plain_ids(library, text)]
 
 
+def test_a_full_memory_keeps_its_common_words(spark, library, monkeypatch):
+    monkeypatch.setattr(tokenizing, "MEMORY_BYTES", 4_000)
+    encoder, asked = TextEncoder(spark, default_tokenizer_file()), []
+    encode_words = encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda words: asked.extend(words.to_pylist()) or encode_words(words))
+    for text in (f"{prose(30, seed % 10)} recurring" for seed in range(20)):
+        assert ids_by_text(encoder, [text]) == [plain_ids(library, text)]
+    assert asked.count(" recurring") == 1 and len(asked) > len(set(asked))
+
+
+def test_new_words_that_would_merge_or_spell_a_special_token_stay_apart(spark, library):
+    for batch in (["to", "get", "her", " ", "\n", "\n\n", "it", "'s"], ["<|endoftext", "|>"]):
+        fresh = TextEncoder(spark, default_tokenizer_file())
+        assert ids_by_text(fresh, batch) == [plain_ids(library, text) for text in batch]
+
+
+def test_a_vocabulary_that_lacks_a_byte_gets_whole_texts(spark, library, tmp_path):
+    definition = json.loads(library.to_str())
+    del definition["model"]["vocab"][library.encode("\x01").tokens[0]]
+    (tmp_path / "other.json").write_text(json.dumps(definition))
+    batch, other = ["a\x01\x01 b c", " c b"], Tokenizer.from_file(f"{tmp_path}/other.json")
+    assert ids_by_text(TextEncoder(spark, f"{tmp_path}/other.json"), batch) == [plain_ids(other, t) for t in batch]
+
+
 def test_a_special_token_can_be_taken_as_text(spark, encoder):
     assert ids_by_text(encoder, ["<|endoftext|>"]) == [[50_256, 0]]
     assert 50_256 not in ids_by_text(TextEncoder(spark, default_tokenizer_file(), True), ["a<|endoftext|>"])[0]
