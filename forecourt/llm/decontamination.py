@@ -89,11 +89,18 @@ class ItemIndex:
         self._starts = {size: np.concatenate(starts[size]) for size in starts}
         self._indexes = {size: HammingIndex(np.concatenate(fingerprints[size]), matching.radius) for size in starts}
 
+    def _close_windows(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """A size, and the first words of close windows of that size in texts and in items, a bounded lot at a time."""
+        for size, first, run in window_fingerprints(words, self._indexes):
+            index = self._indexes[size]
+            for lot in index.lots(run):
+                windows, entries = index.search(run[lot])
+                if len(windows):
+                    yield size, first + lot.start + windows, self._starts[size][entries]
+
     def _candidates(self, words: Words) -> Iterator[list[int]]:
         """A text, an item, and the word at which that item would begin, for all pairs of close windows."""
-        for size, first, run in window_fingerprints(words, self._indexes):
-            windows, entries = self._indexes[size].search(run)
-            windows, item_windows = first + windows, self._starts[size][entries]
+        for size, windows, item_windows in self._close_windows(words):
             texts, items = np.searchsorted(words.bounds, windows, "right") - 1, self._owners[item_windows]
             begins = windows - (item_windows - self._words.bounds[items])
             inside = np.flatnonzero(windows + size <= words.bounds[texts + 1])

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-from forecourt.llm.texts import Words, bounds_of, ranges
+from forecourt.llm.texts import Words, bounded_slices, bounds_of, ranges
 
 # The votes for a bit are counted in one byte, which is enough for the 255 word pairs of this many words.
 MAX_WINDOW_WORDS = 256
@@ -12,6 +12,9 @@ MAX_WINDOW_WORDS = 256
 # The votes of this many windows fit a processor's cache.
 WINDOWS_PER_STEP = 8192
 
+# A search compares at most this many pairs at once, unless a single query has more.
+PAIRS_PER_STEP = 1 << 18
+
 N_BLOCKS = 4
 BLOCK_VALUES = 1 << 16
 
@@ -62,6 +65,7 @@ class HammingIndex:
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius, self._tables = fingerprints, radius, []
+        self._most_pairs = 0
         values = np.arange(BLOCK_VALUES, dtype=np.uint16)
         flips = values[np.bitwise_count(values) <= radius // N_BLOCKS]
         for block in fingerprints.view(np.uint16).reshape(-1, N_BLOCKS).T:
@@ -69,6 +73,16 @@ class HammingIndex:
             counts = np.bincount(keys, minlength=BLOCK_VALUES)
             entries = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)
             self._tables.append((counts > 0, bounds_of(counts).astype(np.int32), entries))
+            self._most_pairs += int(counts.max())
+
+    def lots(self, queries: np.ndarray) -> Iterable[slice]:
+        """Cut queries into runs that can each be searched in bounded memory, however crowded their buckets are."""
+        if len(queries) * self._most_pairs <= PAIRS_PER_STEP:
+            return [slice(0, len(queries))]
+        n_pairs = np.zeros(len(queries), np.int64)
+        for block, (_, bounds, _) in zip(queries.view(np.uint16).reshape(-1, N_BLOCKS).T, self._tables):
+            n_pairs += bounds[1:].take(block) - bounds.take(block)
+        return bounded_slices(bounds_of(n_pairs), PAIRS_PER_STEP)
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of each query and each indexed fingerprint within the radius. A pair may come up to four times."""
