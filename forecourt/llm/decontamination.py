@@ -28,11 +28,15 @@ from forecourt.llm.corpus import unused_name
 from forecourt.llm.texts import WHITE_SPACE, Words, map_texts, plain_text, separating, split_words
 from forecourt.llm.window_index import MAX_WINDOW_WORDS, HammingIndex, window_fingerprints
 from forecourt.operators.frames import join_lookup, union_all
-from forecourt.session import stored
+from forecourt.operators.ordering import Running, with_running
+from forecourt.session import checkpointed, stored
 
 # Tasks get about this much benchmark text at a time. A larger benchmark takes one pass over the documents per block.
 BLOCK_BYTES = 4 << 20
 
+# Beside its text, an item takes an id and an offset.
+BYTES_PER_ITEM = 16
+
 LEAKS = "array<struct<item_id: long, similarity: double, first_word: long, n_words: long>>"
 LEAK = pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64(), "n_words": pa.int64()})
 
@@ -153,22 +157,32 @@ def _find_leaks(texts: pa.Array, block: Broadcast, matching: Matching) -> pa.Arr
     return worker["index"].leaks(texts)
 
 
-def _item_blocks(benchmark: DataFrame, n_blocks: int) -> Iterator[Broadcast]:
-    """The distinct items, dealt into blocks by their hashes. A block is fetched only when it is asked for."""
+def _item_blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The distinct items, cut by running size. A block is one outsize item, or has at most twice `block_bytes`."""
     items = benchmark.select(F.col("item_id").cast("long"), plain_text(F.col("text")).alias("text")).distinct()
-    for number in range(n_blocks):
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
-        yield benchmark.sparkSession.sparkContext.broadcast({"items": some.toArrow()})
+    size = F.octet_length("text") + BYTES_PER_ITEM
+    if (items.agg(F.sum(size)).first()[0] or 0) <= block_bytes:
+        return [items]
+    hashed = items.withColumn("hash", F.xxhash64(*items.columns))
+    summed = with_running(hashed, [], ["hash", *items.columns], F.shiftright("hash", 54), end=Running(F.sum, size))
+    place = 2 * F.floor((F.col("end") - size) / block_bytes) + (size > block_bytes).cast("int")
+    dealt = checkpointed(summed.select(*items.columns, place.alias("number")))
+    numbers = sorted(row.number for row in dealt.select("number").distinct().collect())
+    return [dealt.where(F.col("number") == number).drop("number") for number in numbers]
+
+
+def _sent_to_tasks(items: DataFrame) -> Broadcast:
+    return items.sparkSession.sparkContext.broadcast({"items": items.toArrow()})
 
 
 def _leaks_from(block: Broadcast, matching: Matching) -> Column:
     return map_texts(F.col("text"), partial(_find_leaks, block=block, matching=matching), LEAKS)
 
 
-def _leaks_by_digest(docs: DataFrame, digest: Column, blocks: Iterator[Broadcast], matching: Matching) -> DataFrame:
+def _leaks_by_digest(docs: DataFrame, digest: Column, blocks: Sequence[DataFrame], matching: Matching) -> DataFrame:
     """The `leaks` of each distinct text that has any. Each pass stores only its hits, with copies collapsed."""
     passes = []
-    for block in blocks:
+    for block in map(_sent_to_tasks, blocks):
         searched = docs.select(digest.alias("digest"), _leaks_from(block, matching).alias("leaks"))
         passes.append(stored(searched.select("digest", F.explode("leaks").alias("leak")).distinct(), "block-leaks"))
         block.destroy()
@@ -188,10 +202,9 @@ def with_leaks(
     A benchmark of one block is searched for where the documents lie, without a shuffle. With more blocks the
     texts are read once for each, and all hits are joined to them at the end. The result is the same.
     """
-    n_blocks = (benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
-    blocks = _item_blocks(benchmark, n_blocks)
-    if n_blocks == 1:
-        return docs.withColumn(column, F.sort_array(F.array_distinct(_leaks_from(next(blocks), matching))))
+    blocks = _item_blocks(benchmark, block_bytes)
+    if len(blocks) == 1:
+        return docs.withColumn(column, F.sort_array(F.array_distinct(_leaks_from(_sent_to_tasks(blocks[0]), matching))))
 
     key, found = unused_name(docs, "digest"), unused_name(docs, "leaks")
     digest = F.unhex(F.sha2(plain_text(F.col("text")), 256))
