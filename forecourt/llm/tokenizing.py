@@ -6,6 +6,7 @@ Most words recur, and looking them up is many times faster than encoding them ag
 
 import json
 import os
+import re
 import string
 from collections.abc import Iterator
 from functools import cached_property
@@ -42,6 +43,9 @@ WORDS_PER_RUN = 32
 # In UTF-8, the last byte but one of each white-space character beyond ASCII is among these.
 WIDE_SPACE_BYTES = b"\x80\x81\x9a\xa0\xc2"
 
+# An ideographic comma or full stop, or a full-width comma, after one of the ideographs from U+5000 to U+8FFF.
+CLAUSE_MARKS = [re.compile(mark.encode() + rb"(?<=[\xe5-\xe8].{5})") for mark in "、。，"]
+
 
 def default_tokenizer_file() -> str:
     """The 50k byte-level BPE vocabulary in the local folder that `TOKENIZER_DIR` names."""
@@ -68,13 +72,16 @@ def _among(data: bytes, characters: bytes) -> np.ndarray:
 def _word_ends(data: bytes) -> np.ndarray:
     """Flag the places, from 0 to the length, where the byte-level pattern is sure to begin a new match.
 
-    Those are before white space that follows anything else, and before punctuation that follows an ASCII letter.
+    Those are before white space that follows anything else, before punctuation that follows an ASCII letter or
+    digit, and before `CLAUSE_MARKS`. So the library never gets a long table of numbers or Chinese text whole.
     """
     codes = np.frombuffer(data, np.uint8)
     visible = (codes > SPACE) & ((codes < 0x80) | ~np.roll(_among(data, WIDE_SPACE_BYTES), 1))
-    letters, marks = _among(data, string.ascii_letters.encode()), _among(data, string.punctuation.encode())
+    letters = _among(data, (string.ascii_letters + string.digits).encode())
+    marks = _among(data, string.punctuation.encode())
     ends = np.zeros(len(data) + 1, bool)
     ends[1:-1] = visible[:-1] & _among(data, b" \n")[1:] | letters[:-1] & marks[1:]
+    ends[[found.start() for mark in CLAUSE_MARKS for found in mark.finditer(data)]] = True
     return ends
 
 

@@ -18,6 +18,7 @@ from forecourt.llm.tokenizing import TextEncoder, default_tokenizer_file
 from tests.llm.corpora import document, documents, odd_rows, prose, sample_rows, with_clashes
 
 SPLINTERS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000'.,!a9é中😀", "'s", "'ll", "the", "<|endoftext|>"]
+SPLINTERS += [*"文\u4dc0、。，", "文。"]
 SOME_TEXTS = st.lists(st.lists(st.sampled_from(SPLINTERS) | st.text(max_size=3), max_size=25).map("".join), max_size=5)
 
 
@@ -68,6 +69,20 @@ def test_new_words_that_would_merge_or_spell_a_special_token_stay_apart(spark, l
         assert ids_by_text(fresh, batch) == [plain_ids(library, text) for text in batch]
 
 
+@pytest.mark.parametrize("clause", ["中文没有空格，所以很长。", "3.14,2.72;"])
+def test_a_long_text_without_spaces_reaches_the_library_in_small_pieces(spark, library, monkeypatch, clause):
+    encoder, asked = TextEncoder(spark, default_tokenizer_file()), []
+    ask_library = encoder._ask_library
+    monkeypatch.setattr(encoder, "_ask_library", lambda runs: asked.extend(runs.to_pylist()) or ask_library(runs))
+    assert ids_by_text(encoder, [clause * 2_000]) == [plain_ids(library, clause * 2_000)]
+    assert max(map(len, asked)) < 100
+
+
+def test_every_ideograph_keeps_its_ids_before_a_clause_mark(encoder, library):
+    text = "".join(chr(code) + "、。，"[code % 3] for code in range(0x4D00, 0xA100))
+    assert ids_by_text(encoder, [text]) == [plain_ids(library, text)]
+
+
 def test_a_vocabulary_that_lacks_a_byte_gets_whole_texts(spark, library, tmp_path):
     definition = json.loads(library.to_str())
     del definition["model"]["vocab"][library.encode("\x01").tokens[0]]
