@@ -3,9 +3,15 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder with the labels and
 the benchmark. All but the last return those of their rows that stay, with every column as it came. What a stage
 makes of nulls, empty texts and repeated rows is stated by the operator that it calls.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT [--tokenizer FILE]
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.llm.corpus import read_corpus
 from forecourt.llm.decontamination import drop_contaminated
@@ -13,8 +19,10 @@ from forecourt.llm.mixing import mix_documents
 from forecourt.llm.near_duplicates import drop_near_duplicates
 from forecourt.llm.quality_classifier import fit_quality_model
 from forecourt.llm.queries import export_tokens, training_labels
+from forecourt.llm.tokenizing import default_tokenizer_file
 from forecourt.operators.frames import spread
-from forecourt.session import stored
+from forecourt.session import build_session, storage_scope, stored
+from forecourt.sources import filesystem
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +45,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_documents(docs)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write Simple-8b token shards into the shared folder, and return each document's place and checksum in them."""
-    return export_tokens(docs)
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, *, output: str | None = None, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Write Simple-8b token shards, and return each document's place and checksum in them."""
+    return export_tokens(docs, output, tokenizer_file)
 
 
 STAGES = [
@@ -51,9 +61,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is stored as Parquet, so a lost executor never costs a stage."""
+def run(spark: SparkSession, sf_dir: str, *, output: str | None = None, tokenizer_file: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`. Each result is stored as Parquet, so a lost executor never costs a stage.
+
+    The shards go into the new folder `output`, or else into the shared folder. A folder that is taken, or a
+    tokenizer that is missing, stops the run before its first stage rather than in its last.
+    """
+    tokenizer_file = tokenizer_file or default_tokenizer_file()
+    if not filesystem.exists(spark, tokenizer_file):
+        raise FileNotFoundError(tokenizer_file)
+    if output and filesystem.exists(spark, output):
+        raise FileExistsError(output)
+    options = {"token_output": {"output": output, "tokenizer_file": tokenizer_file}}
     docs = spread(read_corpus(spark, sf_dir, "documents"))
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored(stage(spark, docs, sf_dir, **options.get(name, {})), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline as a job that keeps its shards and removes the tables that it stored between its stages."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token shards and their manifest")
+    parser.add_argument("--tokenizer", help="a vocabulary file; by default the 50k byte-level one in TOKENIZER_DIR")
+    arguments = parser.parse_args(argv)
+    spark = build_session("corpus-pipeline")
+    with storage_scope(spark):
+        written = run(spark, arguments.data_dir, output=arguments.output, tokenizer_file=arguments.tokenizer)
+        n_docs, n_tokens = written.agg(F.count("*"), F.sum("n_tokens")).first()
+    print(f"Wrote {n_docs} documents with {n_tokens or 0} tokens to {arguments.output}")
+
+
+if __name__ == "__main__":
+    main()
