@@ -1,9 +1,13 @@
 """Each stage of the corpus pipeline acts on what the one before it kept."""
 
 from itertools import accumulate
+from pathlib import Path
+
+import pytest
 
 import corpus_pipeline
 from forecourt.llm.corpus import TABLES
+from forecourt.llm.token_shards import read_token_shards
 from forecourt.session import stored
 from tests.llm.corpora import document, documents, odd_rows, prose, rows_frame, with_clashes
 
@@ -39,6 +43,21 @@ def test_each_stage_removes_what_was_planted_for_it_and_survives_odd_rows(spark,
     assert [row.start for row in written] == list(accumulate((row.n_tokens for row in written[:-1]), initial=0))
 
 
+def test_the_job_leaves_its_shards_and_no_table_in_between(spark, data_root, tmp_path, capsys):
+    data_dir, output = str(data_root / "sf0.001"), f"{tmp_path}/tokens"
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("forecourt/*"))
+    corpus_pipeline.main([data_dir, output])
+    lengths = [row.n_tokens for row in read_token_shards(spark, output).collect()]
+    assert lengths and f"{len(lengths)} documents with {sum(lengths)} tokens" in capsys.readouterr().out
+
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, data_dir, output=output)
+    with pytest.raises(FileNotFoundError):
+        corpus_pipeline.run(spark, data_dir, tokenizer_file=f"{tmp_path}/missing.json")
+    assert set(shared.glob("forecourt/*")) == before
+
+
 def test_empty_tables_give_no_tokens(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path))
     assert (result.columns, result.collect()) == (["doc_id", "start", "n_tokens", "ids_crc32"], [])
