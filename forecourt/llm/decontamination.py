@@ -15,7 +15,7 @@ import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,9 @@ BLOCK_BYTES = 4 << 20
 # Beside its text, an item takes an id and an offset.
 BYTES_PER_ITEM = 16
 
+# Neighbouring windows propose the same passage, so the verdicts on this many recent ones are kept.
+RECENT_PASSAGES = 1 << 16
+
 LEAKS = "array<struct<item_id: long, similarity: double, first_word: long, n_words: long>>"
 LEAK = pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64(), "n_words": pa.int64()})
 
@@ -135,11 +138,12 @@ class ItemIndex:
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, its most similar passage for every item that it leaks; the earliest in a tie."""
         words, best = _bare_words(texts), {}
+        passages = lru_cache(RECENT_PASSAGES)(lambda *candidate: list(self._passages(words, *candidate)))
         for text, item, begin in self._candidates(words):
             # Nothing beats an earlier exact quotation. This spares a text that repeats one item again and again.
             if best.get((text, item), (0, 0))[:2] <= (-1, begin - words.bounds[text]):
                 continue
-            for similarity, first_word, n_words in self._passages(words, text, item, begin):
+            for similarity, first_word, n_words in passages(text, item, begin):
                 if similarity >= self._matching.min_similarity:
                     rank = (-similarity, first_word, n_words)
                     best[text, item] = min(rank, best.get((text, item), rank))
