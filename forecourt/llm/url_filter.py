@@ -27,7 +27,7 @@ MAX_NET_DISTRUST = 0.5
 URL_PARTS = r"://([^/?#]*)([^?#]*)"
 NOT_MARKUP = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z))"
 ENDORSED_HOST = (
-    r"""(?i)<a(?=\s)(?![^<>]*\srel\s*=\s*["']?[^"'<>=]*\b(?:nofollow|sponsored|ugc)\b)"""
+    r"""(?i)<a(?=\s)(?![^<>]*\srel\s*=\s*+["']?[^"'<>=]*\b(?:nofollow|sponsored|ugc)\b)"""
     r"""[^<>]*?\shref\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 )
 AROUND_NAME = r"(?s)^.*@|\.?(?::\d*)?\z"

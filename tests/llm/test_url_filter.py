@@ -1,6 +1,7 @@
 """URL rules, and trust that spreads over links. All hosts and pages here are made up."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -102,6 +103,13 @@ def test_only_endorsing_links_to_hosts_are_edges(spark):
     assert sorted(map(tuple, host_links(pages).collect())) == [("src.test", "one.test"), ("src.test", "two.test")]
 
 
+def test_a_tag_padded_with_white_space_is_read_in_one_pass(spark):
+    html = f'<a rel={" " * 100_000}"next" href="//one.test">'
+    pages, started = rows_frame(spark, [(1, "http://src.test/", html)], TABLES["pages"]), time.monotonic()
+    assert [row.dst for row in host_links(pages).collect()] == ["one.test"]
+    assert time.monotonic() - started < 15
+
+
 def test_subdomains_are_tied_to_their_parents_but_addresses_are_not(spark):
     names = ["m.a.b.test", "b.test", "10.0.0.1", "", "a." * 200 + "test"]
     hosts = rows_frame(spark, [(name,) for name in names], "host string")
