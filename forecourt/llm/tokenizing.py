@@ -26,14 +26,11 @@ from forecourt.sources import filesystem
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # A worker forgets its rarer words when those that it remembers, with their ids, take this much memory.
-MEMORY_BYTES = 48 << 20
+MEMORY_BYTES = 16 << 20
 
 # Beside its bytes and its ids, a remembered word takes two offsets and a count of uses.
 BYTES_PER_ENTRY = 24
 
-# Each slice of texts costs a pass over all remembered words, so slices are this many times the usual size.
-SLICE_SCALE = 2
-
 # The library's results are large, so it gets this much text at a time.
 BYTES_PER_CALL = 64 << 10
 
@@ -190,5 +187,5 @@ class TextEncoder:
 
     def encode_slices(self, texts: pa.Array, end_id: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """`encode` a batch of any size in bounded memory: each slice of its rows, with their ids and lengths."""
-        for rows in text_slices(texts, SLICE_SCALE):
+        for rows in text_slices(texts):
             yield rows, *self.encode(texts[rows], end_id)
