@@ -88,15 +88,16 @@ def valid_cards(tokens: DataFrame) -> DataFrame:
     return tokens.where(validity(tokens))
 
 
-def rejected_cards(tokens: DataFrame) -> DataFrame:
+def rejected_cards(tokens: DataFrame, *extra_columns: str) -> DataFrame:
     """Exactly the cards that `valid_cards` leaves out, each with the names of all its failing fields."""
     reasons = F.concat_ws(",", *(F.when(failed, name) for name, failed in _failed_checks().items()))
-    return tokens.where(~validity(tokens)).withColumn("reject_reasons", reasons).select(schemas.REJECTED_CARDS.names)
+    rejected = tokens.where(~validity(tokens)).withColumn("reject_reasons", reasons)
+    return rejected.select(*schemas.REJECTED_CARDS.names, *extra_columns)
 
 
-def batch_counts(tokens: DataFrame) -> DataFrame:
-    """One row with the numbers of valid and rejected cards."""
-    verdicts = tokens.select(validity(tokens).alias("valid"))
+def batch_counts(tokens: DataFrame, *keys: str) -> DataFrame:
+    """One row with the numbers of valid and rejected cards, or one for each value of `keys`."""
+    verdicts = tokens.select(*keys, validity(tokens).alias("valid")).groupBy(*keys)
     return verdicts.agg(F.count_if("valid").alias("n_valid"), F.count_if(~F.col("valid")).alias("n_rejected"))
 
 
@@ -127,20 +128,20 @@ def card_tokenized(tokens: DataFrame, *extra_columns: str) -> DataFrame:
     return with_history_columns(valid_cards(tokens)).select(*schemas.CARD_TOKENIZED.names, *extra_columns)
 
 
-def card_options(tokens: DataFrame) -> DataFrame:
+def card_options(tokens: DataFrame, *extra_columns: str) -> DataFrame:
     """One row per equipment item of each valid card."""
-    groups = valid_cards(tokens).select("card_id", F.inline("options"), *AUDIT)
-    return groups.select("card_id", "category", F.explode("items").alias("item"), *AUDIT)
+    groups = valid_cards(tokens).select("card_id", F.inline("options"), *AUDIT, *extra_columns)
+    return groups.select("card_id", "category", F.explode("items").alias("item"), *AUDIT, *extra_columns)
 
 
-def card_info(tokens: DataFrame) -> DataFrame:
+def card_info(tokens: DataFrame, *extra_columns: str) -> DataFrame:
     """Where each valid card came from: its advert, and its file once that is archived."""
-    return valid_cards(tokens).select("card_id", "url", "source_file_name", *AUDIT)
+    return valid_cards(tokens).select("card_id", "url", "source_file_name", *AUDIT, *extra_columns)
 
 
-def card_gallery(tokens: DataFrame) -> DataFrame:
+def card_gallery(tokens: DataFrame, *extra_columns: str) -> DataFrame:
     """One row per photo of each valid card, numbered from 0."""
-    return valid_cards(tokens).select("card_id", F.posexplode("gallery").alias("num", "url"), *AUDIT)
+    return valid_cards(tokens).select("card_id", F.posexplode("gallery").alias("num", "url"), *AUDIT, *extra_columns)
 
 
 def price_history_entries(cards: DataFrame) -> DataFrame:
@@ -149,12 +150,12 @@ def price_history_entries(cards: DataFrame) -> DataFrame:
     return entries.withColumns(prices.price_history_entry(F.col("entry")))
 
 
-def card_price_history(tokens: DataFrame) -> DataFrame:
+def card_price_history(tokens: DataFrame, *extra_columns: str) -> DataFrame:
     """One dated price per history entry of each valid card. Malformed entries stay, with nulls."""
-    return price_history_entries(valid_cards(tokens)).select("card_id", "date", "price", *AUDIT)
+    return price_history_entries(valid_cards(tokens)).select("card_id", "date", "price", *AUDIT, *extra_columns)
 
 
-CLEAN_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
+CLEAN_TABLES: dict[str, Callable[..., DataFrame]] = {
     "card_tokenized": card_tokenized,
     "card_options": card_options,
     "card_info": card_info,
@@ -171,9 +172,10 @@ def selected_tables(selection: str | None) -> list[str]:
     return [name for name in CARD_TABLES if name in selection.split(";")]
 
 
-def derived_tables(checked: DataFrame, selection: str | None = None) -> dict[str, DataFrame]:
+def derived_tables(checked: DataFrame, selection: str | None = None, *extra_columns: str) -> dict[str, DataFrame]:
     """The selected clean tables and the rejects of `checked_cards`. Only two of them read the description."""
     tokens, untyped = tokenize(checked), with_attributes(checked, "source_file_name")
     clean = [name for name in selected_tables(selection) if name in CLEAN_TABLES]
-    tables = {name: CLEAN_TABLES[name](tokens if name == "card_tokenized" else untyped) for name in clean}
-    return tables | {"rejected_cards": rejected_cards(tokens)}
+    sources = {name: tokens if name == "card_tokenized" else untyped for name in clean}
+    tables = {name: CLEAN_TABLES[name](source, *extra_columns) for name, source in sources.items()}
+    return tables | {"rejected_cards": rejected_cards(tokens, *extra_columns)}

@@ -23,7 +23,7 @@ def load_lake(cards: DataFrame, lake: Lake, load_time: datetime, selection: str
     The input is parsed and validated once, into the raw table. Every other table then reads only the rows and
     columns that it needs from that copy, so nothing has to fit in a cache.
     """
-    raw = checked_cards(with_lineage(cards, load_time))
+    raw = checked_cards(with_lineage(cards, load_time), *lake.keys)
     if lake.file_format == "csv":
         # CSV would turn null text into '', so the clean tables are derived from an exact copy.
         raw = stored(raw, "raw-cards")
@@ -31,7 +31,7 @@ def load_lake(cards: DataFrame, lake: Lake, load_time: datetime, selection: str
     else:
         lake.write({"card_direct": raw})
         raw = lake.read_stored("card_direct")
-    lake.write(derived_tables(raw, selection))
+    lake.write(derived_tables(raw, selection, *lake.keys))
     return raw
 
 

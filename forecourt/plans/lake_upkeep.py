@@ -30,11 +30,13 @@ def _rewrite(lake: Lake, file_bytes: int, change: Callable[[str, DataFrame], Dat
     last_batches, successor = lake.last_batches(), lake.new_generation()
     finished, unfinished = [], []
     for stream_id, batch_id in last_batches.items():
-        is_finished = any(map(lake.batch(stream_id, batch_id).is_written, RECEIPTS))
-        finished.append((stream_id, batch_id if is_finished else batch_id - 1))
-        # A stream will replay the batch in which it stopped, so what that had written is left out.
-        if not is_finished and stream_id != BATCH_RUNS:
-            unfinished.append(lake.batch(stream_id, batch_id))
+        receipt = "file_dispositions" if stream_id == BATCH_RUNS else "batch_counts"
+        while batch_id >= 0 and not lake.batch(stream_id, batch_id).is_written(receipt):
+            # A stream will replay the batches in which it stopped, so what those had written is left out.
+            if stream_id != BATCH_RUNS:
+                unfinished.append(lake.batch(stream_id, batch_id))
+            batch_id -= 1
+        finished.append((stream_id, batch_id))
 
     merged = {}
     for name in filter(lake.has_table, schemas.LAKE_TABLES):

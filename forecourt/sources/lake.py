@@ -3,11 +3,14 @@
 import re
 import uuid
 from collections.abc import Iterable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from forecourt import schemas
 from forecourt.operators.cards import CLEAN_TABLES, card_direct, card_tokenized, selected_tables, tokenize
@@ -37,10 +40,17 @@ class Lake:
     file_format: str = "parquet"
     partition: str = ""
 
+    # The columns that rows carry besides those of their table, to say in which folder they lie.
+    keys: ClassVar[Mapping[str, DataType]] = {}
+
     def batch(self, stream_id: str, batch_id: int) -> "Lake":
         """The part of the lake that belongs to one batch. Writing it again replaces only that part."""
         return replace(self, partition=f"/stream_id={stream_id}/batch_id={batch_id}")
 
+    def batches(self, stream_id: str, batch_ids: range) -> "Batches":
+        """The part of the lake that belongs to consecutive batches of a stream."""
+        return Batches(self.spark, self.root, self.file_format, f"/stream_id={stream_id}", batch_ids)
+
     def merged_batches(self) -> "Lake":
         """The part that holds rows from before the present generation, or from before any job ran."""
         return self.batch(MERGED, 0)
@@ -80,29 +90,70 @@ class Lake:
         """Whether a write of this table, or of this partition of it, ran to its end."""
         return filesystem.exists(self.spark, f"{self.path(name)}/_SUCCESS")
 
+    def _schema(self, name: str) -> StructType:
+        return schemas.table(STORED_TABLES[name], **self.keys)
+
     def _scan(self, name: str) -> DataFrame:
-        return scan_table(self.spark, self.path(name), STORED_TABLES[name], self.file_format)
+        return scan_table(self.spark, self.path(name), self._schema(name), self.file_format)
 
     def read_stored(self, name: str, without: Iterable["Lake"] = ()) -> DataFrame:
         """A table with all its stored columns, but for the rows of some batches, whose files are not opened."""
         rows = self._scan(name)
         for batch in without:
             rows = rows.where(~F.col("_metadata.file_path").contains(f"{batch.partition}/"))
-        return decoded_table(rows, STORED_TABLES[name], self.file_format)
+        return decoded_table(rows, self._schema(name), self.file_format)
 
     def read(self, name: str) -> DataFrame:
         """A table as its consumers know it."""
-        return self.read_stored(name).select(schemas.LAKE_TABLES[name].names)
+        return self.read_stored(name).select(*schemas.LAKE_TABLES[name].names, *self.keys)
 
     def data_files(self, name: str) -> tuple[int, int]:
         """The number of a table's data files, and their bytes."""
         files = self.spark.read.load(self.path(name), "binaryFile", recursiveFileLookup=True)
         return tuple(files.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first())
 
+    def _write(self, name: str, df: DataFrame) -> None:
+        write_table(df, self.path(name), self.file_format, options=MARK_SUCCESS)
+
     def write(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the given tables, all at the same time. Others are left alone."""
-        write = partial(write_table, file_format=self.file_format, options=MARK_SUCCESS)
-        run_together(self.spark, [partial(write, df, self.path(name)) for name, df in tables.items()])
+        run_together(self.spark, [partial(self._write, name, df) for name, df in tables.items()])
+
+
+@dataclass(frozen=True)
+class Batches(Lake):
+    """Batches of a stream that one Spark job reads or writes together, each in its own folder of a table.
+
+    The marker of a finished write lies in the folder of the `last` batch, and speaks for all of them.
+    """
+
+    batch_ids: range = range(1)
+
+    keys = {"batch_id": schemas.LONG}
+
+    @property
+    def last(self) -> Lake:
+        """The part of the lake that belongs to the last of the batches."""
+        return Lake(self.spark, self.root, self.file_format, f"{self.partition}/batch_id={self.batch_ids[-1]}")
+
+    def is_written(self, name: str) -> bool:
+        """Whether a write of these batches of a table ran to its end."""
+        return self.last.is_written(name)
+
+    def _scan(self, name: str) -> DataFrame:
+        path = self.path(name)
+        folders = (f"{path}/batch_id={batch_id}" for batch_id in self.batch_ids)
+        present = [folder for folder in folders if filesystem.exists(self.spark, folder)]
+        return scan_table(self.spark, present, self._schema(name), self.file_format, {"basePath": path})
+
+    def _write(self, name: str, df: DataFrame) -> None:
+        if len(self.batch_ids) == 1:
+            self.last._write(name, df.drop("batch_id"))
+            return
+        options = {"partitionOverwriteMode": "dynamic"}
+        write_table(df, self.path(name), self.file_format, partition_by=["batch_id"], options=options, rebalance=False)
+        with suppress(FileExistsError):
+            filesystem.publish_text(self.spark, f"{self.last.path(name)}/_SUCCESS", "")
 
 
 def card_tables(cards: DataFrame, selection: str | None = None) -> dict[str, DataFrame]:

@@ -93,25 +93,32 @@ def write_table(
     partition_by: Sequence[str] = (),
     options: Mapping[str, str] | None = None,
     num_files: int | None = None,
+    rebalance: bool = True,
 ) -> None:
     """Write a table; in CSV, nested columns become JSON.
 
     With `partition_by`, rows are first rebalanced, so that a small folder gets one file and a large one
     is still written by many tasks. `num_files` instead fixes the number of writing tasks.
+    Rows that already lie together by folder can do without the `rebalance`.
     """
     if file_format == "csv":
         df = df.withColumns({name: F.to_json(name) for name in _nested_columns(df.schema)})
+    by_folder = partition_by and rebalance
     if num_files:
         df = df.repartition(num_files)
-    elif partition_by:
+    elif by_folder:
         df = df.hint("rebalance", *partition_by)
     all_options = {"partitionOverwriteMode": "static", **WRITE_OPTIONS.get(file_format, {}), **(options or {})}
-    with session_settings(df.sparkSession, MANY_FOLDERS if partition_by else {}):
+    with session_settings(df.sparkSession, MANY_FOLDERS if by_folder else {}):
         df.write.format(file_format).mode(mode).options(**all_options).partitionBy(*partition_by).save(path)
 
 
 def scan_table(
-    spark: SparkSession, path: str, schema: StructType, file_format: str, options: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str | list[str],
+    schema: StructType,
+    file_format: str,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The files that `write_table` wrote, with nested columns of CSV still as JSON."""
     nested = _nested_columns(schema) if file_format == "csv" else []

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.session import stored
@@ -45,13 +45,15 @@ def copy_warehouse_table(
     return target.read(spark, copy)
 
 
-def load_warehouse_batch(df: DataFrame, warehouse: Warehouse, table: str, stream_id: str, batch_id: int) -> None:
-    """Append a micro-batch, tagged with its batch and the time of this load.
+def load_warehouse_batch(
+    df: DataFrame, warehouse: Warehouse, table: str, stream_id: str, batch_id: int | Column
+) -> None:
+    """Append one or more micro-batches, each row tagged with its batch and the time of this load.
 
     A store cannot be assumed to undo a load, so a replayed batch is appended again; the tags tell the loads apart.
     """
     tags = {"stream_id": F.lit(stream_id), "batch_id": F.lit(batch_id).cast("long"), "loaded_at": F.current_timestamp()}
-    warehouse.write(df.withColumns(tags), table, "append")
+    warehouse.write(df.withColumns(tags).select(*df.drop(*tags).columns, *tags), table, "append")
 
 
 def without_replays(loaded: DataFrame) -> DataFrame:

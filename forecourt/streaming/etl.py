@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators.cards import batch_counts, card_tokenized, tokenize
@@ -15,7 +16,7 @@ from forecourt.plans.lake_jobs import load_lake
 from forecourt.session import storage_scope
 from forecourt.sources.card_files import CardFolder, CardSource, PackedFiles, pack_card_files, parse_card_files
 from forecourt.sources.dispositions import KEEP, archive_files, check_actions, file_dispositions
-from forecourt.sources.lake import Lake, preview_tables
+from forecourt.sources.lake import Batches, Lake, preview_tables
 from forecourt.sources.warehouse import Warehouse, load_warehouse_batch
 from forecourt.streaming.folder_stream import FolderStream
 from forecourt.streaming.runner import Schedule
@@ -24,6 +25,10 @@ log = logging.getLogger(__name__)
 
 RunningStream = StreamingQuery | FolderStream
 
+# One batch is work for about one task, while the Spark jobs that store it take seconds to plan, start and commit.
+# So up to this many batches of a landing folder's backlog share those jobs.
+BATCHES_AT_ONCE = 64
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -31,7 +36,8 @@ class StreamSettings:
 
     `tables` selects clean tables by name; the raw table and the rejects are always written. `on_valid` and
     `on_rejected` say what becomes of processed files. Without `load_time`, each batch takes the clock's.
-    `max_files` counts the card files of a landing folder, or the Parquet files of a packed table.
+    `max_files` counts the card files of a landing folder, or the Parquet files of a packed table, in one batch.
+    Without a pause or a preview between them, the waiting batches of a landing folder are stored side by side.
     """
 
     source: CardSource
@@ -55,53 +61,73 @@ class StreamSettings:
         return self.on_valid == self.on_rejected == KEEP
 
 
-def _log_counts(tokens: DataFrame, lake: Lake, batch_id: int) -> None:
-    lake.write({"batch_counts": batch_counts(tokens)})
-    log.info("Batch %d: %d valid and %d rejected cards", batch_id, *lake.read("batch_counts").first())
+def _log_counts(tokens: DataFrame, lake: Batches) -> None:
+    # A batch of empty files has no card to count, and still gets its entry.
+    batches = lake.spark.range(lake.batch_ids.start, lake.batch_ids.stop).toDF("batch_id")
+    counts = batches.join(F.broadcast(batch_counts(tokens, "batch_id")), "batch_id", "left").fillna(0)
+    lake.write({"batch_counts": counts.coalesce(len(lake.batch_ids))})
+    for entry in sorted(lake.read("batch_counts").select("batch_id", "n_valid", "n_rejected").collect()):
+        log.info("Batch %d: %d valid and %d rejected cards", *entry)
 
 
-def _store(files: DataFrame, batch_id: int, stream_id: str, settings: StreamSettings) -> None:
-    lake = settings.lake.batch(stream_id, batch_id)
+def _store(files: DataFrame, lake: Batches, stream_id: str, settings: StreamSettings) -> None:
     cards = load_lake(parse_card_files(files), lake, settings.load_time or datetime.now(UTC), settings.tables)
     if settings.preview:
         preview_tables(lake.read("card_direct"), settings.tables)
     if settings.warehouse:
         is_exact_copy = lake.file_format != "csv" and lake.is_written("card_tokenized")
-        typed = lake.read("card_tokenized") if is_exact_copy else card_tokenized(tokenize(cards))
-        load_warehouse_batch(typed, settings.warehouse, settings.warehouse_table, stream_id, batch_id)
+        typed = lake.read("card_tokenized") if is_exact_copy else card_tokenized(tokenize(cards), "batch_id")
+        load_warehouse_batch(typed, settings.warehouse, settings.warehouse_table, stream_id, F.col("batch_id"))
     if not settings.keeps_files:
-        lake.write({"file_dispositions": file_dispositions(cards, files, settings.on_valid, settings.on_rejected)})
-    _log_counts(cards, lake, batch_id)
+        lake.last.write({"file_dispositions": file_dispositions(cards, files, settings.on_valid, settings.on_rejected)})
+    _log_counts(cards, lake)
 
 
-def write_micro_batch(files: DataFrame, batch_id: int, stream_id: str, settings: StreamSettings) -> None:
-    """Store one micro-batch, and only then move its files. Any failure fails the batch, which is later replayed.
+def write_micro_batch(files: DataFrame, batch_ids: range, stream_id: str, settings: StreamSettings) -> None:
+    """Store the batches of one trigger, and only then move their files. After any failure, all of them are replayed.
 
-    The batch's entry in `batch_counts` is written last and marks it as stored. A replay before that point
-    replaces the batch's own partitions. A replay after it must not, since some files may have moved already.
+    Each file carries its `batch_id`. The entries in `batch_counts` are written last and mark the batches as stored.
+    A replay before that point replaces the batches' own partitions. A replay after it must not, since some files may
+    have moved already. One manifest, kept with the last batch, names all the moves.
     """
-    lake = settings.lake.batch(stream_id, batch_id)
+    lake = settings.lake.batches(stream_id, batch_ids)
     if not lake.is_written("batch_counts"):
         with storage_scope(lake.spark):
-            _store(files, batch_id, stream_id, settings)
+            _store(files, lake, stream_id, settings)
     if settings.source.base and not settings.keeps_files:
-        archive_files(lake.read("file_dispositions"), settings.source.base)
+        archive_files(lake.last.read("file_dispositions"), settings.source.base)
+
 
+def _in_batches(files: DataFrame, trigger: int, schedule: Schedule) -> tuple[DataFrame, range]:
+    """A trigger's files with their `batch_id`, and those ids. Each `pack` is a batch; files without packs are one."""
+    packs, batch_ids = [], range(trigger, trigger + 1)
+    if "pack" in files.columns:
+        packs = sorted(row.pack for row in files.select("pack").distinct().collect())
+        batch_ids = schedule.batch_ids(files.sparkSession, trigger, max(len(packs), 1))
+    first = F.lit(batch_ids.start).cast("long")
+    if len(batch_ids) == 1:
+        return spread(files.drop("pack")).withColumn("batch_id", first), batch_ids
+    numbered = files.withColumn("batch_id", first + F.array_position(F.lit(packs), F.col("pack")) - 1)
+    return spread(numbered.drop("pack"), "batch_id"), batch_ids
 
-def _start(settings: StreamSettings, handle: Callable[[DataFrame, int, str, StreamSettings], None]) -> RunningStream:
+
+def _start(settings: StreamSettings, handle: Callable[[DataFrame, range, str, StreamSettings], None]) -> RunningStream:
     spark, source, schedule = settings.lake.spark, settings.source, settings.schedule
     stream_id = schedule.stream_id(spark)
 
+    def on_trigger(files: DataFrame, trigger: int) -> None:
+        handle(*_in_batches(files, trigger, schedule), stream_id, settings)
+
     def follow(files: DataFrame) -> StreamingQuery:
-        writer = files.writeStream.foreachBatch(lambda rows, number: handle(spread(rows), number, stream_id, settings))
-        return schedule.start(spark, writer)
+        return schedule.start(spark, files.writeStream.foreachBatch(on_trigger))
 
     if not isinstance(source, CardFolder):
         return follow(source.read_stream(spark, settings.max_files))
     packed = PackedFiles(f"{schedule.checkpoint}/packed")
     pack = partial(pack_card_files, spark, source, packed, settings.max_files)
     pack()
-    query = follow(packed.read_stream(spark, max_files=1))
+    n_packs = BATCHES_AT_ONCE if schedule.trigger_seconds is None and not settings.preview else 1
+    query = follow(packed.read_stream(spark, n_packs).withColumn("pack", F.col("_metadata.file_path")))
     return query if schedule.trigger_seconds is None else FolderStream(query, pack, schedule.trigger_seconds or 1)
 
 
@@ -110,8 +136,8 @@ def stream_etl(settings: StreamSettings) -> RunningStream:
     return _start(settings, write_micro_batch)
 
 
-def _count_micro_batch(files: DataFrame, batch_id: int, stream_id: str, settings: StreamSettings) -> None:
-    _log_counts(tokenize(parse_card_files(files)), settings.lake.batch(stream_id, batch_id), batch_id)
+def _count_micro_batch(files: DataFrame, batch_ids: range, stream_id: str, settings: StreamSettings) -> None:
+    _log_counts(tokenize(parse_card_files(files)), settings.lake.batches(stream_id, batch_ids))
 
 
 def stream_batch_counts(settings: StreamSettings) -> RunningStream:

@@ -52,6 +52,17 @@ class Schedule:
             filesystem.publish_text(spark, path, f"s{uuid.uuid4().hex[:16]}")
         return filesystem.read_text(spark, path)
 
+    def batch_ids(self, spark: SparkSession, trigger: int, n_batches: int) -> range:
+        """Numbers for the batches of a trigger. They follow those of the trigger before, and a replay gets the same.
+
+        Triggers of which the checkpoint has no such record have had one batch each.
+        """
+        own, following = (f"{self.checkpoint}/first_batch_ids/{number}" for number in (trigger, trigger + 1))
+        first = int(filesystem.read_text(spark, own)) if filesystem.exists(spark, own) else trigger
+        if not filesystem.exists(spark, following):
+            filesystem.publish_text(spark, following, str(first + n_batches))
+        return range(first, first + n_batches)
+
 
 def commit_each_batch(
     rows: DataFrame, output_mode: str, store: Snapshots, schedule: Schedule, apply: Callable[[DataFrame], Changes]

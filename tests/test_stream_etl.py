@@ -56,6 +56,12 @@ def totals(lake: Lake) -> tuple[int, int]:
     return tuple(lake.read("batch_counts").groupBy().sum().first())
 
 
+def calls_of(step: str, monkeypatch) -> list[tuple]:
+    calls, original = [], getattr(etl, step)
+    monkeypatch.setattr(etl, step, lambda *arguments: calls.append(arguments) or original(*arguments))
+    return calls
+
+
 def test_stream_stores_what_the_batch_job_would(spark, settings, tmp_path):
     etl.stream_etl(settings).awaitTermination()
     whole = Lake(spark, f"{tmp_path}/whole")
@@ -108,6 +114,50 @@ def test_a_stream_that_stopped_in_mid_batch_carries_on_in_the_compacted_lake(spa
     assert totals(settings.lake) == (6, 2) and files_under(tmp_path)["later"] == "archived_data"
 
 
+def test_waiting_batches_share_their_jobs_and_keep_their_own_folders(spark, settings, tmp_path, monkeypatch):
+    writes, moves = calls_of("load_lake", monkeypatch), calls_of("archive_files", monkeypatch)
+    archiving = replace(settings, warehouse=None, tables="card_direct", on_valid="archive", on_rejected="archive")
+    etl.stream_etl(replace(archiving, max_files=1)).awaitTermination()
+    assert (len(writes), len(moves)) == (1, 1)
+
+    counts = spark.read.parquet(settings.lake.path("batch_counts")).orderBy("batch_id").collect()
+    assert [entry.batch_id for entry in counts] == list(range(9))
+    assert sorted(entry[:2] for entry in counts) == [(0, 0)] * 2 + [(0, 1)] * 2 + [(1, 0)] * 5
+    cards = spark.read.parquet(settings.lake.path("card_direct")).select("batch_id", "is_valid").collect()
+    assert sorted(cards) == [(entry.batch_id, entry.n_valid == 1) for entry in counts if any(entry[:2])]
+    assert sorted(files_under(tmp_path).values()) == ["archived_data"] * 5 + ["bad_data"] * 4
+
+
+@pytest.mark.parametrize("step", ["load_lake", "batch_counts", "_log_counts"])
+def test_batches_that_stopped_together_carry_on_in_the_compacted_lake(settings, tmp_path, monkeypatch, step):
+    monkeypatch.setattr(etl, "BATCHES_AT_ONCE", 2)
+    archiving = replace(settings, warehouse=None, tables="card_direct", on_valid="archive", on_rejected="archive")
+    etl.stream_etl(archiving).awaitTermination()
+    land_files(tmp_path, [card_file(f"later{number}") for number in range(3)])
+    run_until_outage_after(step, replace(archiving, max_files=1))
+    compact_lake(settings.lake)
+
+    etl.stream_etl(archiving).awaitTermination()
+    counts = {"card_direct": 10, "rejected_cards": 2, "file_dispositions": 12, "batch_counts": 5}
+    assert {name: settings.lake.read(name).count() for name in counts} == counts
+    assert totals(settings.lake) == (8, 2)
+    assert sorted(files_under(tmp_path).values()) == ["archived_data"] * 8 + ["bad_data"] * 4
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_waiting_batches_reach_the_warehouse_in_one_load_under_their_own_ids(spark, settings, monkeypatch, file_format):
+    lake = replace(settings.lake, file_format=file_format)
+    one_by_one = replace(settings, lake=lake, tables="card_tokenized", max_files=1)
+    run_until_outage_after("load_warehouse_batch", one_by_one)
+    loads = calls_of("load_warehouse_batch", monkeypatch)
+    etl.stream_etl(one_by_one).awaitTermination()
+
+    loaded = settings.warehouse.read(spark, "card_tokenized")
+    assert (len(loads), without_replays(loaded).count()) == (1, 5)
+    assert loaded.columns == [*lake.read("card_tokenized").columns, "stream_id", "batch_id", "loaded_at"]
+    assert [row["count"] for row in loaded.groupBy("batch_id").count().collect()] == [2] * 5
+
+
 def test_a_csv_lake_does_not_turn_nulls_in_the_warehouse_into_empty_text(spark, settings):
     etl.stream_etl(replace(settings, lake=replace(settings.lake, file_format="csv"), max_files=100)).awaitTermination()
     assert [row.clean_title for row in settings.warehouse.read(spark, "card_tokenized").collect()] == [None] * 5
