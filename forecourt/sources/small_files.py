@@ -67,8 +67,7 @@ def _modified_micros(entry: fs.FileInfo) -> int | None:
 
 
 def _list_batch(storage: fs.FileSystem, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    folders = (folder for folder in storage.get_file_info(batch["file_path"].to_pylist()) if not folder.is_file)
-    entries = (entry for folder in folders for entry in _entries(storage, folder.path))
+    entries = (entry for folder in batch["file_path"].to_pylist() for entry in _entries(storage, folder))
     while some := list(islice(entries, NAMES_PER_BATCH)):
         sizes = pa.array([entry.size for entry in some], pa.int64())
         times = pa.array(map(_modified_micros, some), pa.timestamp("us", "UTC"))
@@ -81,9 +80,11 @@ def list_files(spark: SparkSession, base: str, folder: str, depth: int) -> DataF
     Each level is shared out anew, so a crowded folder gives one task no more than its own entries to list.
     """
     top = _entries(open_folder(filesystem.full_uri(spark, base)), folder)
-    entries = spark.createDataFrame(pa.table({"file_path": pa.array([entry.path for entry in top], pa.string())}))
+    paths = pa.array([entry.path for entry in top if not entry.is_file], pa.string())
+    folders = spark.createDataFrame(pa.table({"file_path": paths}))
     for _ in range(depth):
-        entries = _map_paths(entries.select("file_path"), base, _list_batch, LISTING)
+        entries = _map_paths(folders, base, _list_batch, LISTING)
+        folders = entries.where(F.col("n_bytes").isNull()).select("file_path")
     return entries.where(F.col("n_bytes").isNotNull())
 
 

@@ -3,7 +3,9 @@
 import json
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -261,3 +263,17 @@ def test_reading_a_table_leaves_the_session_as_it_was(spark, tmp_path):
     before = session.conf.getAll
     materialize(session.range(1), str(tmp_path))
     assert session.conf.getAll == before
+
+
+def test_listing_asks_the_file_system_once_for_each_folder(tmp_path):
+    land_files(tmp_path, [{"file_path": f"{folder}/card.json", "content": "{}"} for folder in "ab"])
+    storage = Mock(wraps=small_files.open_folder(tmp_path.as_uri()))
+    [listed] = small_files._list_batch(storage, pa.record_batch({"file_path": ["a", "b", "gone"]}))
+    assert listed["file_path"].to_pylist() == ["a/card.json", "b/card.json"]
+    assert storage.get_file_info.call_count == 3
+
+
+def test_listing_passes_over_stray_files_on_every_other_level(spark, tmp_path):
+    paths = ["top/stray", "top/a/stray", "top/a/b/stray", "top/a/b/c/card", "top/a/b/c/d/stray"]
+    land_files(tmp_path, [{"file_path": path, "content": ""} for path in paths])
+    assert [row.file_path for row in small_files.list_files(spark, str(tmp_path), "top", 3).collect()] == [paths[3]]
