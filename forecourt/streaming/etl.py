@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.operators.cards import batch_counts, card_tokenized, tokenize
 from forecourt.operators.frames import spread
 from forecourt.plans.lake_jobs import load_lake
-from forecourt.session import storage_scope
+from forecourt.session import listing_settings, session_settings, storage_scope
 from forecourt.sources.card_files import CardFolder, CardSource, PackedFiles, pack_card_files, parse_card_files
 from forecourt.sources.dispositions import KEEP, archive_files, check_actions, file_dispositions
 from forecourt.sources.lake import Batches, Lake, preview_tables
@@ -62,11 +63,12 @@ class StreamSettings:
 
 
 def _log_counts(tokens: DataFrame, lake: Batches) -> None:
+    counted = {entry.batch_id: entry for entry in batch_counts(tokens, "batch_id").collect()}
     # A batch of empty files has no card to count, and still gets its entry.
-    batches = lake.spark.range(lake.batch_ids.start, lake.batch_ids.stop).toDF("batch_id")
-    counts = batches.join(F.broadcast(batch_counts(tokens, "batch_id")), "batch_id", "left").fillna(0)
-    lake.write({"batch_counts": counts.coalesce(len(lake.batch_ids))})
-    for entry in sorted(lake.read("batch_counts").select("batch_id", "n_valid", "n_rejected").collect()):
+    entries = [counted.get(batch_id, (batch_id, 0, 0)) for batch_id in lake.batch_ids]
+    counts = pa.table(list(zip(*entries)), ["batch_id", "n_valid", "n_rejected"])
+    lake.write({"batch_counts": lake.spark.createDataFrame(counts)})
+    for entry in entries:
         log.info("Batch %d: %d valid and %d rejected cards", *entry)
 
 
@@ -127,7 +129,8 @@ def _start(settings: StreamSettings, handle: Callable[[DataFrame, range, str, St
     pack = partial(pack_card_files, spark, source, packed, settings.max_files)
     pack()
     n_packs = BATCHES_AT_ONCE if schedule.trigger_seconds is None and not settings.preview else 1
-    query = follow(packed.read_stream(spark, n_packs).withColumn("pack", F.col("_metadata.file_path")))
+    with session_settings(spark, listing_settings(spark)):
+        query = follow(packed.read_stream(spark, n_packs).withColumn("pack", F.col("_metadata.file_path")))
     return query if schedule.trigger_seconds is None else FolderStream(query, pack, schedule.trigger_seconds or 1)
 
 

@@ -13,7 +13,7 @@ from forecourt.operators.cards import CARD_TABLES
 from forecourt.plans.lake_jobs import batch_etl
 from forecourt.plans.lake_upkeep import compact_lake
 from forecourt.sources.card_files import CardFolder
-from forecourt.sources.lake import Lake
+from forecourt.sources.lake import Batches, Lake
 from forecourt.sources.warehouse import Warehouse, without_replays
 from forecourt.streaming import etl
 from forecourt.streaming.runner import Schedule
@@ -163,6 +163,19 @@ def test_a_csv_lake_does_not_turn_nulls_in_the_warehouse_into_empty_text(spark,
     assert [row.clean_title for row in settings.warehouse.read(spark, "card_tokenized").collect()] == [None] * 5
 
 
+def test_every_batch_is_reported_without_reading_its_counts_back(spark, settings, monkeypatch, caplog):
+    scanned, scan = [], Batches._scan
+    monkeypatch.setattr(Batches, "_scan", lambda lake, name: scanned.append(name) or scan(lake, name))
+    with caplog.at_level("INFO", etl.log.name):
+        etl.stream_batch_counts(replace(settings, max_files=1)).awaitTermination()
+    assert scanned == []
+
+    stored = spark.read.parquet(settings.lake.path("batch_counts")).select("batch_id", "n_valid", "n_rejected")
+    reported = [entry.args for entry in caplog.records if entry.name == etl.log.name]
+    assert reported == sorted(map(tuple, stored.collect()))
+    assert (len(reported), totals(settings.lake)) == (9, (5, 2))
+
+
 def test_a_file_counts_however_old_it_is(settings, tmp_path):
     etl.stream_batch_counts(settings).awaitTermination()
     land_files(tmp_path, [card_file("ancient")])
