@@ -18,10 +18,14 @@ from pyspark.sql.types import ArrayType, DataType
 
 from forecourt.operators.tags import ROOT, Tags
 from forecourt.schemas import FLAG, TEXT, table
+from forecourt.session import session_settings, stored
 
 # Enough pages to spread the cost of an array operation, and few enough to stay near the processor's caches.
 PAGES_PER_STEP = 2_000
 
+# The arrays of a step take about ten times the size of its HTML, so a step also ends once it has this many bytes.
+BYTES_PER_STEP = 2 << 20
+
 
 class Value(NamedTuple):
     """How to read one value from each of an array of elements, and the Spark type of the result."""
@@ -136,14 +140,29 @@ def select(html: pa.Array, value: Value) -> pa.Array:
     return _or_null(value, tags, tags.roots, np.asarray(html.is_valid()))
 
 
+def _steps(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of whole pages. Each ends with the page that fills it, however large that page is."""
+    offsets = np.append(0, np.cumsum(pc.binary_length(batch["html"]).fill_null(0).to_numpy(), dtype=np.int64))
+    start = 0
+    while start < len(batch):
+        stop = min(int(np.searchsorted(offsets, offsets[start] + BYTES_PER_STEP)), start + PAGES_PER_STEP)
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def read_html(pages: DataFrame, value: Value, name: str) -> DataFrame:
     """Replace the `html` column by a column `name` that holds `value`."""
     kept = [field for field in pages.schema if field.name != "html"]
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), PAGES_PER_STEP):
-                step = batch.slice(start, PAGES_PER_STEP)
+            for step in _steps(batch):
                 yield step.drop_columns("html").append_column(name, select(step["html"], value))
 
     return pages.mapInArrow(read_batches, table(kept, **{name: value.data_type}))
+
+
+def stored_from_html(parsed: DataFrame, label: str) -> DataFrame:
+    """`stored`, for rows that come through `read_html`: a worker is sent one step of pages at a time, not thousands."""
+    with session_settings(parsed.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BYTES_PER_STEP)}):
+        return stored(parsed, label)

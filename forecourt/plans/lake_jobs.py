@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import site_a
 from forecourt.operators.cards import checked_cards, derived_tables, with_lineage
+from forecourt.operators.markup import stored_from_html
 from forecourt.operators.pages import PARSED, cards_of
 from forecourt.session import cached, stored
 from forecourt.sources.card_files import CardSource, parse_card_files
@@ -70,7 +71,7 @@ def batch_etl(
 
 def pages_to_lake(pages: DataFrame, lake: Lake, load_time: datetime) -> None:
     """Rebuild the lake from stored site A pages, as after a parser fix. Pages without a card go to `failed_pages`."""
-    parsed = stored(site_a.parse_pages(pages).select("page_id", "url", "parse_status", "card"), "parsed-pages")
+    parsed = stored_from_html(site_a.parse_pages(pages).select("page_id", "url", "parse_status", "card"), "parsed-pages")
     lake.write({"failed_pages": parsed.where(F.col("parse_status") != PARSED).drop("card")})
     origin = {
         "input_file_name": F.concat(F.lit(PAGE_FILE_PREFIX), F.col("page_id").cast("string")),

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from forecourt.functions.utc import instant
 from forecourt.operators import discovery, frontier, outcomes, site_a
 from forecourt.operators.frames import join_lookup
+from forecourt.operators.markup import stored_from_html
 from forecourt.operators.pages import latest_pages, search_results
 from forecourt.operators.refresh import REFRESH_HOURS, due_ads, refresh_priority
-from forecourt.session import stored
 from forecourt.sites import SITE_A, Site
 from forecourt.sources.card_files import CardFolder
 from forecourt.sources.landing import landable_cards, run_name, write_landing
@@ -22,7 +22,7 @@ def discover_ads(search_pages: DataFrame, registry: Registry, run: Run, site: Si
     Returns the new adverts as stored. Only the new rows are written; the earlier registry is not copied.
     """
     registry.start_run(run, "finder")
-    results = stored(search_results(search_pages, [site]), "search-results")
+    results = stored_from_html(search_results(search_pages, [site]), "search-results")
     cells = frontier.prune_frontier(frontier.searches(search_pages, [site]), results, [site])
 
     def register() -> Changes:
@@ -57,7 +57,7 @@ def scrape_adverts(picked: DataFrame, pages: DataFrame, registry: Registry, land
     visited = join_lookup(picked, parsed, ["url"]).withColumns(
         {"process_log_id": F.lit(run.run_id).cast("long"), "attempted_at": instant(run.now)}
     )
-    attempts = stored(outcomes.classify_outcomes(visited), "attempts")
+    attempts = stored_from_html(outcomes.classify_outcomes(visited), "attempts")
 
     # Cards land before the registry changes, so a stopped run loses none. Its retry replaces them,
     # whereas the cards of a run that finished are never replaced.

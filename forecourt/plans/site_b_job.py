@@ -9,8 +9,9 @@ from forecourt.functions.prices import price_range
 from forecourt.functions.urls import LANDING_FOLDER
 from forecourt.operators import site_b
 from forecourt.operators.frames import join_lookup
+from forecourt.operators.markup import stored_from_html
 from forecourt.operators.pages import PARSED, latest_pages, listing_links, search_results
-from forecourt.session import run_together, stored
+from forecourt.session import run_together
 from forecourt.sites import SITE_B, Site
 from forecourt.sources.card_files import CardFolder
 from forecourt.sources.landing import write_landing
@@ -29,8 +30,9 @@ def site_b_etl(
     `site_b.TABLES`, and `failed_pages` for pages without a card, are written as CSV and returned as stored.
     A page is parsed and stored once, however many results link to it.
     """
-    links = stored(listing_links(search_results(search_pages, [site])).select("url", "year", "price_min"), "links")
-    parsed = stored(site_b.parse_pages(latest_pages(detail_pages, links, site_b.CARD)), "parsed-pages")
+    results = search_results(search_pages, [site])
+    links = stored_from_html(listing_links(results).select("url", "year", "price_min"), "links")
+    parsed = stored_from_html(site_b.parse_pages(latest_pages(detail_pages, links, site_b.CARD)), "parsed-pages")
     has_card = F.col("parse_status") == PARSED
     linked = join_lookup(links, parsed.where(has_card), ["url"])
     cards = linked.select("card.*", "year", price_range(F.col("price_min")).alias("price_range"))
