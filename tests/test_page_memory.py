@@ -62,3 +62,7 @@ def test_a_page_that_is_larger_than_a_step_is_read_whole(spark):
 def test_the_live_status_holds_few_pages_at_a_time(spark, long_pages_dir):
     last = jobs.live_status(spark, long_pages_dir).where("stage = 'streamed'").first()
     assert (last.n_ads, last.n_archived, last.n_due) == (2 * N_PAGES, N_PAGES, N_PAGES)
+
+
+def test_a_whole_cycle_holds_few_pages_at_a_time(spark, long_pages_dir):
+    assert [row.card_id for row in jobs.crawl_to_lake(spark, long_pages_dir).collect()] == ["S7"] * N_PAGES
