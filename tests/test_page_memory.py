@@ -66,3 +66,8 @@ def test_the_live_status_holds_few_pages_at_a_time(spark, long_pages_dir):
 
 def test_a_whole_cycle_holds_few_pages_at_a_time(spark, long_pages_dir):
     assert [row.card_id for row in jobs.crawl_to_lake(spark, long_pages_dir).collect()] == ["S7"] * N_PAGES
+
+
+def test_overlapping_runs_hold_few_pages_at_a_time(spark, long_pages_dir):
+    adverts = jobs.find_while_scraping(spark, long_pages_dir).select("ad_status", "n_archived")
+    assert sorted(map(tuple, adverts.collect())) == [(0, 0)] * N_PAGES + [(2, 1)] * N_PAGES
