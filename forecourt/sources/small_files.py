@@ -30,9 +30,9 @@ FILES_PER_TASK = 5_000
 BYTES_PER_TASK = 128 << 20
 RANGE_BYTES = 16 << 20
 
-# Names and contents go back to Spark in batches of about these sizes.
+# Names and contents go back to Spark in batches of about these sizes. A worker needs several times a batch's size.
 NAMES_PER_BATCH = 10_000
-BYTES_PER_BATCH = 8 << 20
+BYTES_PER_BATCH = 1 << 20
 
 Work = Callable[[fs.FileSystem, pa.RecordBatch], Iterable[pa.RecordBatch]]
 

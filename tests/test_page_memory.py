@@ -7,6 +7,8 @@ from forecourt import schemas
 from forecourt.operators import markup
 from forecourt.queries import jobs
 from forecourt.session import session_settings
+from forecourt.sources import small_files
+from forecourt.sources.card_files import CardFolder
 from tests.html_pages import search_page, site_a_html, stored_page
 from tests.support import ORIGIN_A, advert, frame, write_tables
 
@@ -71,3 +73,24 @@ def test_a_whole_cycle_holds_few_pages_at_a_time(spark, long_pages_dir):
 def test_overlapping_runs_hold_few_pages_at_a_time(spark, long_pages_dir):
     adverts = jobs.find_while_scraping(spark, long_pages_dir).select("ad_status", "n_archived")
     assert sorted(map(tuple, adverts.collect())) == [(0, 0)] * N_PAGES + [(2, 1)] * N_PAGES
+
+
+def test_a_long_file_of_landed_cards_is_read_a_few_cards_at_a_time(spark, tmp_path, monkeypatch):
+    map_paths = small_files._map_paths
+
+    def with_limit(paths, base, work, *args):
+        def checked(storage, batch):
+            for result in work(storage, batch):
+                if result.nbytes > 2 << 20:
+                    raise MemoryError(f"{result.nbytes} bytes at once")
+                yield result
+
+        return map_paths(paths, base, checked, *args)
+
+    monkeypatch.setattr(small_files, "_map_paths", with_limit)
+    landing = CardFolder(str(tmp_path), json_lines=True)
+    file = tmp_path / landing.subfolder / "run=1/year=2020/price_range=0/cards.json"
+    file.parent.mkdir(parents=True)
+    lines = [f'{{"card_id": "{number:02}", "comment": "{PADDING}"}}\n' for number in range(N_PAGES)]
+    file.write_text("".join(lines))
+    assert sorted(row.content for row in landing.read(spark).collect()) == lines
