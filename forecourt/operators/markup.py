@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, DataType
 
 from forecourt.operators.tags import ROOT, Tags
 from forecourt.schemas import FLAG, TEXT, table
-from forecourt.session import session_settings, stored
+from forecourt.session import RequiredSettings, stored
 
 # Enough pages to spread the cost of an array operation, and few enough to stay near the processor's caches.
 PAGES_PER_STEP = 2_000
@@ -26,6 +26,8 @@ PAGES_PER_STEP = 2_000
 # The arrays of a step take about ten times the size of its HTML, so a step also ends once it has this many bytes.
 BYTES_PER_STEP = 2 << 20
 
+_ONE_STEP_PER_BATCH = RequiredSettings({"spark.sql.execution.arrow.maxBytesPerBatch": str(BYTES_PER_STEP)})
+
 
 class Value(NamedTuple):
     """How to read one value from each of an array of elements, and the Spark type of the result."""
@@ -164,5 +166,5 @@ def read_html(pages: DataFrame, value: Value, name: str) -> DataFrame:
 
 def stored_from_html(parsed: DataFrame, label: str) -> DataFrame:
     """`stored`, for rows that come through `read_html`: a worker is sent one step of pages at a time, not thousands."""
-    with session_settings(parsed.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BYTES_PER_STEP)}):
+    with _ONE_STEP_PER_BATCH.applied(parsed.sparkSession):
         return stored(parsed, label)

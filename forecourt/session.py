@@ -1,10 +1,12 @@
 """The Spark session, and the shared folder that holds intermediate results."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import TypeVar
 
@@ -61,6 +63,32 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str], override:
                 spark.conf.set(key, value)
 
 
+class RequiredSettings:
+    """SQL settings that a step needs whatever the session's own are, also while runs overlap in several threads."""
+
+    def __init__(self, settings: Mapping[str, str]) -> None:
+        self._settings, self._lock = settings, threading.Lock()
+        self._n_open: Counter[SparkSession] = Counter()
+        self._undo: dict[SparkSession, ExitStack] = {}
+
+    @contextmanager
+    def applied(self, spark: SparkSession) -> Iterator[None]:
+        """Apply the settings for a `with` block. The session gets its own back when the last open block ends."""
+        with self._lock:
+            if not self._n_open[spark]:
+                self._undo[spark] = ExitStack()
+                self._undo[spark].enter_context(session_settings(spark, self._settings, override=True))
+            self._n_open[spark] += 1
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._n_open[spark] -= 1
+                if not self._n_open[spark]:
+                    del self._n_open[spark]
+                    self._undo.pop(spark).close()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext

@@ -1,12 +1,14 @@
 """A Python worker holds a few megabytes of pages at a time, however many there are. The pages are made up."""
 
+from threading import Event
+
 import pyarrow as pa
 import pytest
 
 from forecourt import schemas
 from forecourt.operators import markup
 from forecourt.queries import jobs
-from forecourt.session import session_settings
+from forecourt.session import run_together, session_settings, stored
 from forecourt.sources import small_files
 from forecourt.sources.card_files import CardFolder
 from tests.html_pages import search_page, site_a_html, stored_page
@@ -14,6 +16,7 @@ from tests.support import ORIGIN_A, advert, frame, write_tables
 
 N_PAGES = 40
 PADDING = f"<!--{'x' * 250_000}-->"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def limit_html(monkeypatch, parsed_bytes: int, held_bytes: int | None = None) -> None:
@@ -94,3 +97,37 @@ def test_a_long_file_of_landed_cards_is_read_a_few_cards_at_a_time(spark, tmp_pa
     lines = [f'{{"card_id": "{number:02}", "comment": "{PADDING}"}}\n' for number in range(N_PAGES)]
     file.write_text("".join(lines))
     assert sorted(row.content for row in landing.read(spark).collect()) == lines
+
+
+def test_a_session_with_large_arrow_batches_still_holds_few_pages_at_a_time(spark, long_pages_dir):
+    with session_settings(spark, {BATCH_BYTES: "256MB"}, override=True):
+        adverts = jobs.find_while_scraping(spark, long_pages_dir).select("ad_status", "n_archived")
+        assert spark.conf.get(BATCH_BYTES) == "256MB"
+    assert sorted(map(tuple, adverts.collect())) == [(0, 0)] * N_PAGES + [(2, 1)] * N_PAGES
+
+
+def test_a_run_that_ends_first_leaves_the_other_its_small_batches(spark, monkeypatch):
+    limit_html(monkeypatch, 3 << 20, 3 << 20)
+    pages = [stored_page(number, "url", f"{PADDING}<p>{number}") for number in range(N_PAGES)]
+    found = markup.read_html(frame(spark, pages, schemas.DETAIL_PAGE).repartition(1), markup.first("p"), "text")
+    first_began, second_began, first_ended = Event(), Event(), Event()
+
+    def in_turn(parsed, label):
+        began, may_store = (first_began, second_began) if label == "first" else (second_began, first_ended)
+        began.set()
+        assert may_store.wait(300)
+        return stored(parsed, label)
+
+    def first():
+        try:
+            return markup.stored_from_html(found, "first")
+        finally:
+            first_ended.set()
+
+    def second():
+        assert first_began.wait(300)
+        return markup.stored_from_html(found, "second")
+
+    monkeypatch.setattr(markup, "stored", in_turn)
+    assert [texts.count() for texts in run_together(spark, [first, second])] == [N_PAGES, N_PAGES]
+    assert spark.conf.get(BATCH_BYTES, None) is None
